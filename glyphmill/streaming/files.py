@@ -1,0 +1,86 @@
+"""The stream of arriving IDX files."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from glyphmill.operators.pair_table import (
+    PAIR_KEY_SCHEMA,
+    REFUSED_PAIR_SCHEMA,
+    SAMPLE_ROW_SCHEMA,
+    to_sample_rows,
+)
+from glyphmill.sources.file_store import FileStore, FolderStore, TableStore, has_file_table
+from glyphmill.sources.filesystem import qualify, without_scheme
+from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs, pair_members, unsound_pairs
+from glyphmill.sources.idx_reader import read_pairs
+from glyphmill.sources.scratch import materialize, output_folder
+from glyphmill.sources.versioned import VersionedTable
+from glyphmill.streaming.feeds import catch_up, feed_reader, read_feed
+
+
+def stream_idx_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Append the records of each pair to ``samples`` as soon as both its files have arrived.
+
+    A file that comes alone waits in the table ``held``, however long its partner takes. Records
+    whose label is no class go to the quarantine partition, and unsound pairs to ``refused_pairs``.
+    Each table takes one version per batch, so a batch that is delivered again adds nothing.
+    """
+    output = output_folder(spark, output, "stream-ingest")
+    samples = VersionedTable(
+        spark, f"{output}/samples", f"{PAIR_KEY_SCHEMA}, {SAMPLE_ROW_SCHEMA}", "outcome"
+    )
+    refused = VersionedTable(spark, f"{output}/refused_pairs", REFUSED_PAIR_SCHEMA)
+    arrivals, store_of = _watch(spark, data_dir, files_per_batch)
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        store = store_of(batch)
+        arrived = pair_members(store.files).where("suffix = ''")
+        held = VersionedTable(spark, f"{output}/held", store.files.schema.toNullable().toDDL())
+        # A path arrives only once, so a held file is picked up exactly once: by its partner.
+        earlier = held.read().where(F.col("version") < batch_id).drop("version")
+        partners = pair_members(earlier).join(arrived.select(PAIR_KEY), PAIR_KEY, "left_semi")
+        members = arrived.unionByName(partners)
+
+        pairs = materialize(describe_pairs(members))
+        is_half = F.expr("images IS NULL OR labels IS NULL")
+        held.write(arrived.join(pairs.where(is_half), PAIR_KEY, "left_semi"), batch_id)
+        refused.write(unsound_pairs(pairs.where(~is_half)), batch_id)
+        samples.write(to_sample_rows(read_pairs(store, members)), batch_id)
+
+    catch_up(arrivals.writeStream.foreachBatch(ingest), spark, output)
+    return (
+        samples.read()
+        .where("outcome = 'loaded'")
+        .select("folder", "split", "record_no", "pixels", "label", "ready_at")
+    )
+
+
+def _watch(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None
+) -> tuple[DataFrame, Callable[[DataFrame], FileStore]]:
+    """The stream of a data folder's new files, and how to read a batch of it as a store."""
+    root = qualify(spark, data_dir)
+    if has_file_table(root):
+        return read_feed(spark, root, "idx_files", files_per_batch), TableStore.from_rows
+
+    # Leaving out ``content`` makes this a stream of names, so no file is too large for it.
+    listing = (
+        feed_reader(spark, files_per_batch)
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", True)
+        .load(root, "binaryFile")
+    )
+    path = F.regexp_replace("path", r"^[^:]*:(//[^/]*)?", "")
+    files = listing.select(
+        F.substr(path, F.lit(len(without_scheme(root)) + 1)).alias("file_path"),
+        F.col("length").alias("n_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+    return files, lambda batch: FolderStore.from_listing(root, batch)

@@ -1,0 +1,144 @@
+"""Streams of arriving images: pairing, scoring, monitoring and training."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from glyphmill.operators.fitting import Recipe, Splits, fetch_models, open_trainer, starting_models
+from glyphmill.operators.metrics import loss_and_accuracy
+from glyphmill.operators.models import INITIAL_MODEL, SERVING_MODEL, TRAINED_MODEL, stored_network
+from glyphmill.operators.samples import once_per_sample, packed_samples
+from glyphmill.operators.scoring import classify_or_reject, score_images
+from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
+from glyphmill.operators.training import MODEL_SCHEMA, SHUFFLED
+from glyphmill.sources.scratch import materialize, output_folder
+from glyphmill.sources.tables import read_table
+from glyphmill.sources.versioned import KeyedTable, VersionedTable
+from glyphmill.streaming.feeds import append_to_table, catch_up, read_feed
+
+DAILY_SCHEMA = "scan_day date, n_samples bigint, loss double, accuracy double"
+
+SECONDS_PER_DAY = 86_400
+
+
+def stream_attach_labels(
+    spark: SparkSession,
+    data_dir: str,
+    max_gap_days: int = 7,
+    max_delay: str | None = None,
+    files_per_batch: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Append each image with its label to ``samples`` if their times are close enough.
+
+    By default a row waits for its partner for ever, so no order of arrival loses a pair. Where a
+    feed guarantees how late a row can be, pass that as ``max_delay``, such as '5 days', and Spark
+    drops the state that can no longer be matched.
+    """
+
+    def deliveries(table: str, value: str, time: str) -> DataFrame:
+        rows = read_feed(spark, data_dir, table, files_per_batch).select("sample_id", value, time)
+        if max_delay is not None:
+            rows = rows.withWatermark(time, max_delay)
+        return rows.dropDuplicates(["sample_id", time])
+
+    images = deliveries("images", "pixels", "scanned_at")
+    labels = deliveries("image_labels", "label", "labelled_at")
+    gap = f"INTERVAL {max_gap_days * SECONDS_PER_DAY} SECONDS"
+    belongs = f"sample_id = labelled_id AND labelled_at >= scanned_at - {gap} AND labelled_at <= scanned_at + {gap}"
+    pairs = images.join(labels.withColumnRenamed("sample_id", "labelled_id"), F.expr(belongs))
+    samples = pairs.select("sample_id", "pixels", "label", "scanned_at", "labelled_at")
+    return append_to_table(samples, output_folder(spark, output, "stream-labels"), "samples")
+
+
+def stream_predict(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = SERVING_MODEL,
+    files_per_batch: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Classify each arriving image exactly once, appending to the table ``predictions``.
+
+    Images that cannot be scored go to its quarantine partition. Copies are removed after scoring,
+    so pixels are neither shuffled nor kept as state.
+    """
+    images = read_feed(spark, data_dir, "images", files_per_batch).drop("split")
+    classified = classify_or_reject(images, stored_network(spark, data_dir, model))
+    stored = append_to_table(
+        once_per_sample(classified.drop("probability")),
+        output_folder(spark, output, "stream-predict"),
+        "predictions",
+        partition_by="outcome",
+    )
+    return stored.where("outcome = 'scored'").select(
+        "sample_id", "dataset_id", "scanned_at", "prediction", "confidence"
+    )
+
+
+def stream_daily_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = SERVING_MODEL,
+    files_per_batch: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep a model's loss and accuracy per UTC scan day up to date in the table ``metrics``."""
+    output = output_folder(spark, output, "stream-metrics")
+    scores = score_images(
+        read_feed(spark, data_dir, "images", files_per_batch),
+        read_table(spark, data_dir, "image_labels"),
+        stored_network(spark, data_dir, model),
+        "scanned_at",
+    )
+    utc_day = F.expr(f"date_from_unix_date(int(floor(unix_seconds(scanned_at) / {SECONDS_PER_DAY})))")
+    daily = loss_and_accuracy(scores.withColumn("scan_day", utc_day), ["scan_day"])
+
+    table = KeyedTable(spark, f"{output}/metrics", DAILY_SCHEMA, ["scan_day"])
+    writer = daily.writeStream.outputMode("update").foreachBatch(
+        lambda changed_days, batch_id: table.replace(changed_days, version=batch_id)
+    )
+    catch_up(writer, spark, output)
+    return table.read()
+
+
+def stream_train_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    n_shards: int = DEFAULT_SHARDS,
+    files_per_batch: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Train one round on each batch of new samples, and return the newest model's test metrics.
+
+    The table ``models`` gets the averaged weights of every batch under the batch's number, which
+    is how a batch that is delivered again after a stop is known to be trained already.
+    """
+    require_count("n_shards", n_shards, 1)
+    output = output_folder(spark, output, "stream-train")
+    labels = read_table(spark, data_dir, "image_labels")
+    initial = stored_network(spark, data_dir, INITIAL_MODEL)
+    stored = VersionedTable(spark, f"{output}/models", MODEL_SCHEMA)
+
+    def newest_network():
+        return next((model.network for model in fetch_models(stored.latest())), initial)
+
+    def train_batch(batch: DataFrame, batch_id: int) -> None:
+        # The stream's state advances as the batch is read, so it is read once, whole, in any case.
+        samples = materialize(batch)
+        versions = stored.versions()
+        if batch_id in versions or samples.isEmpty():
+            return
+        splits = Splits.of(samples, ["sample_id"])
+        recipes = [Recipe(TRAINED_MODEL, newest_network(), min(n_shards, splits.n_train), "spread")]
+        with open_trainer(splits, recipes, SHUFFLED) as trainer:
+            trained = trainer.train_round(starting_models(splits, recipes, len(versions)))
+        stored.write(trained, batch_id)
+
+    arriving = read_feed(spark, data_dir, "images", files_per_batch).where("split = 'train'")
+    catch_up(packed_samples(arriving, labels, "split").writeStream.foreachBatch(train_batch), spark, output)
+
+    (n_train,) = stored.read().selectExpr("nvl(sum(n_train), 0)").first()
+    tests = read_table(spark, data_dir, "images").where("split = 'test'")
+    return loss_and_accuracy(score_images(tests, labels, newest_network()), []).selectExpr(
+        f"{n_train}L AS n_train", "n_samples AS n_test", "loss", "accuracy"
+    )

@@ -1,0 +1,53 @@
+"""The stream of models that training tasks send back."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from glyphmill.operators.shard_results import (
+    ROUND_KEY,
+    average_results,
+    check_results,
+    in_complete_rounds,
+    rows_of_attempts,
+)
+from glyphmill.sources.scratch import materialize, output_folder
+from glyphmill.sources.tables import SCHEMAS, read_table
+from glyphmill.sources.versioned import KeyedTable, VersionedTable
+from glyphmill.streaming.feeds import catch_up, read_feed
+
+ROUND_SCHEMA = "run_id bigint, round_no int"
+AVERAGE_SCHEMA = f"{ROUND_SCHEMA}, layer int, i int, j int, weight double"
+
+
+def stream_average_weights(
+    spark: SparkSession,
+    data_dir: str,
+    files_per_batch: int | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Keep the table ``averages`` at the mean model of every round that is complete so far.
+
+    A retry can come at any time and replace or spoil a round, so reports are kept in a table
+    rather than in stream state. Each batch judges again just the rounds that it touches, and
+    reads just the earlier batches that touched them too.
+    """
+    output = output_folder(spark, output, "stream-average")
+    runs = read_table(spark, data_dir, "train_runs")
+    received = VersionedTable(spark, f"{output}/reports", SCHEMAS["shard_weights"])
+    touched_rounds = VersionedTable(spark, f"{output}/touched_rounds", ROUND_SCHEMA)
+    averages = KeyedTable(spark, f"{output}/averages", AVERAGE_SCHEMA, ROUND_KEY)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        received.write(batch, batch_id)
+        touched_rounds.write(received.read([batch_id]).select(ROUND_KEY).distinct(), batch_id)
+        touched = touched_rounds.read([batch_id]).select(ROUND_KEY)
+        related = touched_rounds.read().join(touched, ROUND_KEY, "left_semi")
+        (batch_ids,) = related.agg(F.collect_set("version")).first()
+
+        reports = received.read(batch_ids).join(touched, ROUND_KEY, "left_semi")
+        complete = in_complete_rounds(materialize(check_results(reports, runs)))
+        averages.replace(average_results(rows_of_attempts(reports, complete)), touched, batch_id)
+
+    arrivals = read_feed(spark, data_dir, "shard_weights", files_per_batch)
+    catch_up(arrivals.writeStream.foreachBatch(update), spark, output)
+    return averages.read()
