@@ -4,6 +4,9 @@
 integer list and cross between the JVM and Python as one copy instead of one call per element.
 """
 
+from collections.abc import Iterator
+from itertools import groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +21,19 @@ def arrow_schema_of(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
+def consecutive_groups(
+    batches: Iterator[pa.RecordBatch], key: str
+) -> Iterator[tuple[object, pa.Table]]:
+    """Regroup a stream of batches into one table for each stretch of equal keys."""
+    stretches = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([0, *pc.run_end_encode(batch[key]).run_ends.to_pylist()])
+    )
+    for value, parts in groupby(stretches, lambda stretch: stretch[key][0].as_py()):
+        yield value, pa.Table.from_batches(parts)
+
+
 def as_matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """Packed pixels or number lists as a matrix of ``width`` columns."""
     if isinstance(column, pa.ChunkedArray):
@@ -36,24 +52,23 @@ def as_labels(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return labels
 
 
-def as_ragged(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Packed pixels or number lists as row offsets from 0, and the values they point into."""
+def as_ragged(column: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+    """Number lists, or binary vectors of ``dtype``, as row offsets from 0 and all their values."""
     if len(column) == 0:
-        return np.zeros(1, np.int32), np.zeros(0, np.uint8)
+        return np.zeros(1, np.int32), np.zeros(0, dtype)
     if pa.types.is_list(column.type):
         offsets = column.offsets.to_numpy()
-        values = column.values[offsets[0] : offsets[-1]].to_numpy()
-    else:
-        column = column.cast(pa.binary())
-        _, offset_buffer, value_buffer = column.buffers()
-        offsets = np.frombuffer(offset_buffer, np.int32, len(column) + 1, 4 * column.offset)
-        values = np.frombuffer(value_buffer or b"", np.uint8)[offsets[0] : offsets[-1]]
-    return offsets - offsets[0], values
-
-
-def as_packed(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
-    """Rows of values in 0..255 as packed pixels."""
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype(np.uint8))]
+        return offsets - offsets[0], column.values[offsets[0] : offsets[-1]].to_numpy()
+    column = column.cast(pa.binary())
+    _, offset_buffer, value_buffer = column.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32, len(column) + 1, 4 * column.offset)
+    values = np.frombuffer(value_buffer or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
+    return (offsets - offsets[0]) // values.itemsize, values
+
+
+def as_binary(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Each row's values as one binary value, in the machine's layout of their type."""
+    buffers = [None, pa.py_buffer(offsets * values.itemsize), pa.py_buffer(values)]
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 

@@ -34,12 +34,12 @@ def parameter_keys(n_inputs: int, n_hidden: int) -> np.ndarray:
     return np.hstack([first, second]).astype(np.int32)
 
 
-def _features(inputs: np.ndarray) -> np.ndarray:
-    """Integers are pixels and are scaled to 0..1; real numbers are features already."""
-    features = inputs.astype(np.float64)
-    if inputs.dtype.kind != "f":
-        features /= MAX_INK
-    return features
+def _divisor(inputs: np.ndarray) -> int:
+    """Integers are pixels, to be scaled to 0..1; real numbers are features already.
+
+    The network divides the results of its products by this, as they are fewer than the inputs.
+    """
+    return 1 if inputs.dtype.kind == "f" else MAX_INK
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,11 +69,11 @@ class Network:
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """One row of class probabilities for each row of ``inputs``."""
         result = np.empty((len(inputs), N_CLASSES))
-        window = np.zeros((SCORING_ROWS, self.n_inputs), inputs.dtype)
+        window, divisor = np.zeros((SCORING_ROWS, self.n_inputs)), _divisor(inputs)
         for start in range(0, len(inputs), SCORING_ROWS):
             rows = inputs[start : start + SCORING_ROWS]
             window[: len(rows)] = rows
-            result[start : start + len(rows)] = self._forward(_features(window))[1][: len(rows)]
+            result[start : start + len(rows)] = self._forward(window, divisor)[1][: len(rows)]
         return result
 
     def score(self, inputs: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -84,17 +84,17 @@ class Network:
 
     def gradient(self, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the batch's mean cross-entropy, in the order of ``weights``."""
-        features = _features(inputs)
-        hidden, output_error = self._forward(features)
+        values, divisor = inputs.astype(np.float64), _divisor(inputs)
+        hidden, output_error = self._forward(values, divisor)
         output_error[np.arange(len(labels)), labels] -= 1
         output_error /= len(labels)
         hidden_error = output_error @ self._layers(self.weights)[1][1:].T * hidden * (1 - hidden)
 
         gradient = np.empty_like(self.weights)
-        flows = (features, hidden_error), (hidden, output_error)
-        for layer, (incoming, error) in zip(self._layers(gradient), flows):
-            error.sum(axis=0, out=layer[0])
-            np.matmul(incoming.T, error, out=layer[1:])
+        first, second = self._layers(gradient)
+        first[0], second[0] = hidden_error.sum(axis=0), output_error.sum(axis=0)
+        np.matmul(values.T, hidden_error / divisor, out=first[1:])
+        np.matmul(hidden.T, output_error, out=second[1:])
         return gradient
 
     def _layers(self, vector: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +102,10 @@ class Network:
         border = (self.n_inputs + 1) * self.n_hidden
         return vector[:border].reshape(-1, self.n_hidden), vector[border:].reshape(-1, N_CLASSES)
 
-    def _forward(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forward(self, values: np.ndarray, divisor: int) -> tuple[np.ndarray, np.ndarray]:
         first, second = self._layers(self.weights)
         with np.errstate(over="ignore"):
-            hidden = 1 / (1 + np.exp(-(features @ first[1:] + first[0])))
+            hidden = 1 / (1 + np.exp(-(values @ first[1:] / divisor + first[0])))
         logits = hidden @ second[1:] + second[0]
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return hidden, odds / odds.sum(axis=1, keepdims=True)

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import is_class
 from glyphmill.functions.pixels import DIGIT_COLS, DIGIT_ROWS
-from glyphmill.operators.packing import pack_features
-from glyphmill.operators.pair_table import PairTable
+from glyphmill.operators.pair_table import PairTable, read_cached_splits
 from glyphmill.operators.samples import SPLITS
 from glyphmill.operators.sharding import require_count
 from glyphmill.sources.file_store import FileStore
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs, unsound_pairs
-from glyphmill.sources.idx_reader import TEST_RECORDS, read_pairs, split_members
+from glyphmill.sources.idx_reader import read_pairs, split_members
 
 RECORD_ORDER = ["folder", "record_no"]
 
@@ -42,8 +41,7 @@ class DigitFiles:
     def cached_records(self, cache: PairTable) -> tuple[DataFrame, bool]:
         """The same records from a feature cache, and whether it already held all of them."""
         was_stored = cache.refresh(self._store, self.pairs).where("action != 'kept'").isEmpty()
-        stored = cache.read().where(f"split = 'train' OR record_no < {TEST_RECORDS}")
-        return pack_features(stored.select("split", *RECORD_ORDER, "features", "label")), was_stored
+        return read_cached_splits(cache), was_stored
 
     def refused_pairs(self) -> DataFrame:
         """The pairs that are left out, with the ``reason``."""

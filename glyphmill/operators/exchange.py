@@ -29,7 +29,7 @@ def fan_out(
         strides.insert(0, strides[0] * width)
     n_tasks = rows.sparkSession.sparkContext.defaultParallelism
 
-    first_level = F.expr(f"explode(sequence(0L, {copies} - 1, {strides[0]}L))")
+    first_level = F.expr(f"explode(sequence(0L, greatest({copies} - 1, 0), {strides[0]}L))")
     rows = rows.where(f"{copies} > 0").withColumn(name, first_level)
     for stride in strides[1:]:
         last = f"least({name} + {stride * width}, {copies}) - 1"

@@ -5,12 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.functions.batches import arrow_schema_of
 from glyphmill.functions.labels import N_CLASSES
 from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Network
 from glyphmill.operators.metrics import loss_and_accuracy
@@ -29,10 +28,10 @@ from glyphmill.operators.training import (
     IN_ORDER,
     MODEL_SCHEMA,
     SHARD_COLUMNS,
-    Epoch,
     ShardTrainer,
+    TrainingOptions,
 )
-from glyphmill.sources.tables import table_path, write_table
+from glyphmill.sources.tables import local_table, table_path, write_table
 
 HISTORY_SCHEMA = (
     "model_name string, round_no int, n_train bigint, n_test bigint, loss double, accuracy double"
@@ -51,11 +50,10 @@ class Splits:
     @classmethod
     def of(cls, records: DataFrame, order: Sequence[str], inputs: str = "pixels") -> Splits:
         """Number the records of ``split`` 'train' and 'test' in the given order, and count them."""
-        keys = [f"order_{position}" for position in range(len(order))]
-        selected = records.select("split", *order, inputs, "label")
-        numbered = number_rows(selected.toDF("split", *keys, "inputs", "label"), ["split"], keys)
-        sizes = dict(numbered.groupBy("split").count().collect())
-        train, test = numbered.where("split = 'train'"), numbered.where("split = 'test'")
+        selected = records.selectExpr("split", *order, f"{inputs} AS inputs", "label")
+        numbered = number_rows(selected, ["split"], order)
+        sizes = dict(numbered.sizes.collect())
+        train, test = numbered.rows.where("split = 'train'"), numbered.rows.where("split = 'test'")
         return cls(train, test, sizes.get("train", 0), sizes.get("test", 0))
 
 
@@ -81,18 +79,20 @@ class Recipe:
             return 0
         return available - available % self.n_shards if self.remainder == "drop" else available
 
-    def shards(self, splits: Splits) -> DataFrame:
+    def shards(self, splits: Splits, first_shard: int = 0) -> DataFrame:
         """The training split, repeated and cut as this recipe says."""
         records = repeat_records(splits.train, self.copies)
+        owner = {"model_name": F.lit(self.name), "first_shard": F.lit(first_shard)}
         shards = cut_into_shards(records, self.n_shards, self.remainder)
-        return shards.withColumn("model_name", F.lit(self.name)).select(SHARD_COLUMNS)
+        return shards.withColumns(owner).select(SHARD_COLUMNS)
 
-    def model_row(self, splits: Splits, round_no: int = 0) -> dict:
+    def model_row(self, splits: Splits, first_shard: int, round_no: int) -> dict:
         """The starting model, following ``MODEL_SCHEMA``."""
         return row_of(self.start) | {
             "model_name": self.name,
             "round_no": round_no,
             "n_shards": self.n_shards,
+            "first_shard": first_shard,
             "n_train": self.count_records(splits),
             "learning_rate": self.learning_rate,
         }
@@ -107,7 +107,8 @@ class Fitted:
 
     def summary(self) -> DataFrame:
         """Each model's layer sizes and settings, with the metrics of its last round."""
-        described = self.models.drop("weights").withColumn("n_classes", F.lit(N_CLASSES))
+        settings = self.models.drop("weights", "first_shard")
+        described = settings.withColumn("n_classes", F.lit(N_CLASSES))
         return described.join(self.history.drop("n_train"), ["model_name", "round_no"], "left")
 
     def save(self, output: str) -> Fitted:
@@ -122,7 +123,7 @@ def fit(
     splits: Splits,
     recipes: Sequence[Recipe],
     rounds: int = DEFAULT_ROUNDS,
-    epoch: Epoch = IN_ORDER,
+    options: TrainingOptions = IN_ORDER,
     report_start: bool = False,
 ) -> Fitted:
     """Train all recipes side by side, so that they share the jobs of each round.
@@ -130,27 +131,28 @@ def fit(
     A recipe with more shards than records is left out. The history has no rows without test
     records; ``report_start`` adds the starting models to it as round 0.
     """
-    require_count("rounds", rounds, 1)
     start = starting_models(splits, recipes)
-    with open_trainer(splits, recipes, epoch) as trainer:
-        trained = list(trainer.train_rounds(start, rounds))
-    reported = reduce(DataFrame.unionByName, [start, *trained] if report_start else trained)
-    return Fitted(trained[-1], history_of(splits, recipes, fetch_models(reported)))
+    with open_trainer(splits, recipes, options) as trainer:
+        trained = trainer.train_rounds(start, rounds)
+    reported = fetch_models(start.union(trained) if report_start else trained)
+    return Fitted(trained.where(f"round_no = {rounds}"), history_of(splits, recipes, reported))
 
 
 def starting_models(splits: Splits, recipes: Sequence[Recipe], round_no: int = 0) -> DataFrame:
     """One model row for each recipe that has enough records."""
     if len({recipe.name for recipe in recipes}) < len(recipes):
         raise ValueError("every recipe needs a name of its own")
-    rows = [recipe.model_row(splits, round_no) for recipe in recipes if recipe.count_records(splits)]
-    table = pa.Table.from_pylist(rows, arrow_schema_of(MODEL_SCHEMA))
-    return splits.train.sparkSession.createDataFrame(table)
+    rows = [recipe.model_row(splits, first, round_no) for recipe, first in _first_shards(recipes)]
+    trainable = [row for row in rows if row["n_train"]]
+    return local_table(splits.train.sparkSession, trainable, MODEL_SCHEMA)
 
 
-def open_trainer(splits: Splits, recipes: Sequence[Recipe], epoch: Epoch = IN_ORDER) -> ShardTrainer:
+def open_trainer(
+    splits: Splits, recipes: Sequence[Recipe], options: TrainingOptions = IN_ORDER
+) -> ShardTrainer:
     """Place the shards of all recipes for training."""
-    shards = reduce(DataFrame.union, [recipe.shards(splits) for recipe in recipes])
-    return ShardTrainer(shards, starting_models(splits, recipes), epoch)
+    shards = [recipe.shards(splits, first) for recipe, first in _first_shards(recipes)]
+    return ShardTrainer(reduce(DataFrame.union, shards), starting_models(splits, recipes), options)
 
 
 def fetch_models(models: DataFrame) -> Iterator[Model]:
@@ -174,3 +176,7 @@ def history_of(splits: Splits, recipes: Sequence[Recipe], models: Iterable[Model
         "loss",
         "accuracy",
     )
+
+
+def _first_shards(recipes: Sequence[Recipe]) -> Iterator[tuple[Recipe, int]]:
+    return zip(recipes, accumulate((recipe.n_shards for recipe in recipes), initial=0))

@@ -5,35 +5,35 @@ than training it, so one task runs all its rounds. Every larger model is trained
 across the cluster. The two ways give the same result.
 """
 
+import math
 from collections.abc import Callable, Iterator
-from functools import reduce
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from glyphmill.functions.batches import arrow_schema_of, as_labels, as_matrix
 from glyphmill.functions.network import Network
+from glyphmill.operators.exchange import cogroup
 from glyphmill.operators.fitting import Fitted
 from glyphmill.operators.models import network_of, row_of
+from glyphmill.operators.numbering import total_before
 from glyphmill.operators.scoring import evaluate_model_rows
 from glyphmill.operators.sharding import cut_into_shards, require_count
 from glyphmill.operators.training import (
     DEFAULT_ROUNDS,
     IN_ORDER,
     MODEL_SCHEMA,
-    Epoch,
     ShardTrainer,
+    TrainingOptions,
     share_of_mean,
     train_epochs,
 )
-from glyphmill.operators.exchange import cogroup
-from glyphmill.sources.scratch import checkpoint, materialize
+from glyphmill.sources.scratch import materialize
 
 SMALL_MODEL_BYTES = 16 << 20
 
 _SETTINGS = ["model_name", "n_shards", "n_train", "learning_rate", "n_inputs", "n_hidden"]
-_METRICS_SCHEMA = "n_test bigint, loss double, accuracy double"
 _HISTORY_COLUMNS = ["model_name", "round_no", "n_train", "n_test", "loss", "accuracy"]
 
 Start = Callable[[int, int], Network]
@@ -45,7 +45,7 @@ def fit_fleet(
     test: DataFrame,
     start: Start,
     rounds: int = DEFAULT_ROUNDS,
-    epoch: Epoch = IN_ORDER,
+    options: TrainingOptions = IN_ORDER,
     small_bytes: int = SMALL_MODEL_BYTES,
 ) -> Fitted:
     """Train one model for each row of ``plans`` and test it after every round.
@@ -57,70 +57,84 @@ def fit_fleet(
     A model without test records has null metrics.
     """
     require_count("rounds", rounds, 1)
-    plans = materialize(plans)
-    is_small = F.expr(f"(n_train + n_test) * n_inputs <= {small_bytes}")
-    small = _fit_within_tasks(plans.where(is_small), train, test, start, rounds, epoch)
-    if plans.where(~is_small).isEmpty():
+    plans = materialize(plans.selectExpr("*", "(n_train + n_test) * n_inputs AS n_bytes"))
+    is_small = f"n_bytes <= {small_bytes}"
+    n_large, bytes_of_small = plans.selectExpr(
+        f"count_if(NOT {is_small})", f"nvl(sum(n_bytes) FILTER (WHERE {is_small}), 0)"
+    ).first()
+
+    # Training takes far longer per byte than Spark expects when it sizes tasks by itself.
+    cores = plans.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(2 * cores, math.ceil(bytes_of_small / SMALL_MODEL_BYTES))
+    fleet = _Fleet(train, test, start, rounds, options)
+    small = fleet.fit_within_tasks(plans.where(is_small), n_tasks)
+    if not n_large:
         return small
-    large = _fit_across_tasks(plans.where(~is_small), train, test, start, rounds, epoch)
-    return Fitted(small.models.unionByName(large.models), small.history.unionByName(large.history))
-
-
-def _shards(plans: DataFrame, train: DataFrame) -> DataFrame:
-    return cut_into_shards(train.join(plans.select("train_set", *_SETTINGS), "train_set"), "n_shards")
+    large = fleet.fit_across_tasks(plans.where(f"NOT {is_small}"), cores)
+    return Fitted(small.models.union(large.models), small.history.union(large.history))
+
+
+@dataclass(frozen=True)
+class _Fleet:
+    train: DataFrame
+    test: DataFrame
+    start: Start
+    rounds: int
+    options: TrainingOptions
+
+    def fit_within_tasks(self, plans: DataFrame, n_tasks: int) -> Fitted:
+        start, rounds, options = self.start, self.rounds, self.options
+        schema = f"{MODEL_SCHEMA}, n_test bigint, loss double, accuracy double"
+        arrow_schema = arrow_schema_of(schema)
+
+        def fit_one(records: pa.Table, tests: pa.Table) -> pa.Table:
+            model = _starting_model(records.select(_SETTINGS)[:1].to_pylist()[0], start)
+            inputs = as_matrix(tests["inputs"], model["n_inputs"])
+            labels = as_labels(tests["label"])
+            reports = []
+            for round_no in range(1, rounds + 1):
+                model["round_no"] = round_no
+                model["weights"] = share_of_mean(model, train_epochs(records, model, {}, options))
+                report = model | {"weights": None, "n_test": len(labels)}
+                if len(labels):
+                    predictions, losses = network_of(model).score(inputs, labels)
+                    report |= {"loss": losses.mean(), "accuracy": (predictions == labels).mean()}
+                reports.append(report)
+            reports[-1]["weights"] = model["weights"]
+            return pa.Table.from_pylist(reports, arrow_schema)
+
+        shards = self._shards(plans).select(*_SETTINGS, "shard_no", "position", "inputs", "label")
+        tests = self.test.join(plans, "test_set").select("model_name", "inputs", "label")
+        spread = (rows.repartition(n_tasks, "model_name") for rows in (shards, tests))
+        reports = materialize(cogroup(*spread, ["model_name"]).applyInArrow(fit_one, schema))
+        models = reports.where(f"round_no = {rounds}").drop("n_test", "loss", "accuracy")
+        return Fitted(models, reports.select(_HISTORY_COLUMNS))
+
+    def fit_across_tasks(self, plans: DataFrame, n_tasks: int) -> Fitted:
+        start, arrow_schema = self.start, arrow_schema_of(MODEL_SCHEMA)
+
+        def initialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for settings in batch.to_pylist():
+                    model = _starting_model(settings, start)
+                    yield pa.RecordBatch.from_pylist([model], arrow_schema)
+
+        plans = materialize(total_before(plans, [], ["model_name"], "n_shards", "first_shard"))
+        settings = plans.select(*_SETTINGS, "first_shard").repartition(n_tasks, "model_name")
+        untrained = settings.mapInArrow(initialise, MODEL_SCHEMA)
+        with ShardTrainer(self._shards(plans), plans, self.options) as trainer:
+            trained = trainer.train_rounds(untrained, self.rounds)
+
+        key = ["model_name", "round_no"]
+        to_test = trained.join(plans.select("model_name", "test_set"), "model_name")
+        metrics = evaluate_model_rows(to_test, self.test, key, ["test_set"]).drop("n_test")
+        every_round = plans.selectExpr("*", f"explode(sequence(1, {self.rounds})) AS round_no")
+        history = every_round.join(metrics, key, "left").select(_HISTORY_COLUMNS)
+        return Fitted(trained.where(f"round_no = {self.rounds}"), history)
+
+    def _shards(self, plans: DataFrame) -> DataFrame:
+        return cut_into_shards(self.train.join(plans, "train_set"), "n_shards")
 
 
 def _starting_model(settings: dict, start: Start) -> dict:
     return settings | row_of(start(settings["n_inputs"], settings["n_hidden"])) | {"round_no": 0}
-
-
-def _fit_within_tasks(
-    plans: DataFrame, train: DataFrame, test: DataFrame, start: Start, rounds: int, epoch: Epoch
-) -> Fitted:
-    schema = f"{MODEL_SCHEMA}, {_METRICS_SCHEMA}"
-    arrow_schema = arrow_schema_of(schema)
-
-    def fit_one(records: pa.Table, tests: pa.Table) -> pa.Table:
-        model = _starting_model(records.select(_SETTINGS)[:1].to_pylist()[0], start)
-        inputs, labels = as_matrix(tests["inputs"], model["n_inputs"]), as_labels(tests["label"])
-        reports = []
-        for round_no in range(1, rounds + 1):
-            model["round_no"] = round_no
-            model = share_of_mean(model, train_epochs(records, model, {}, epoch))
-            reports.append(model | {"weights": None, "n_test": len(labels)})
-            if len(labels):
-                predictions, losses = network_of(model).score(inputs, labels)
-                reports[-1] |= {"loss": losses.mean(), "accuracy": (predictions == labels).mean()}
-        reports[-1]["weights"] = model["weights"]
-        return pa.Table.from_pylist(reports, arrow_schema)
-
-    shards = _shards(plans, train).select(*_SETTINGS, "shard_no", "position", "inputs", "label")
-    tests = test.join(plans, "test_set").select("model_name", "inputs", "label")
-    reports = checkpoint(cogroup(shards, tests, ["model_name"]).applyInArrow(fit_one, schema))
-    models = reports.where("weights IS NOT NULL").drop("n_test", "loss", "accuracy")
-    return Fitted(models, reports.select(_HISTORY_COLUMNS))
-
-
-def _fit_across_tasks(
-    plans: DataFrame, train: DataFrame, test: DataFrame, start: Start, rounds: int, epoch: Epoch
-) -> Fitted:
-    arrow_schema = arrow_schema_of(MODEL_SCHEMA)
-
-    def initialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for settings in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([_starting_model(settings, start)], arrow_schema)
-
-    n_tasks = plans.sparkSession.sparkContext.defaultParallelism
-    settings = plans.select(_SETTINGS).repartition(n_tasks, "model_name")
-    with ShardTrainer(_shards(plans, train), plans, epoch) as trainer:
-        trained = list(trainer.train_rounds(settings.mapInArrow(initialise, MODEL_SCHEMA), rounds))
-
-    every_round = reduce(DataFrame.union, trained).join(
-        plans.select("model_name", "test_set"), "model_name"
-    )
-    metrics = evaluate_model_rows(every_round, test, ["model_name", "round_no"], ["test_set"])
-    history = plans.selectExpr("*", f"explode(sequence(1, {rounds})) AS round_no").join(
-        metrics.drop("n_test"), ["model_name", "round_no"], "left"
-    )
-    return Fitted(trained[-1], history.select(_HISTORY_COLUMNS))

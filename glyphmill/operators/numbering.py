@@ -5,6 +5,7 @@ instead, which splits a group of any size, and only one subtotal per range meets
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +13,18 @@ from pyspark.sql import functions as F
 from glyphmill.sources.scratch import materialize
 
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+class Numbered(NamedTuple):
+    """Numbered ``rows``, and the ``sizes`` of their groups, which cost no pass over the rows."""
+
+    rows: DataFrame
+    sizes: DataFrame
+
+
+def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Numbered:
     """Add ``record_no``, counting each group's rows from 0, and the group's size ``n_records``.
 
-    The ``by`` columns must not be null, and ``order`` must be unique within a group.
+    The ``by`` columns must not be null, and ``order`` must be unique within a group. An earlier
+    ``record_no`` may be part of the order and is replaced.
     """
     ranged = materialize(
         _sort_into_ranges(rows, [*by, *order]).withColumn("_seat", F.monotonically_increasing_id())
@@ -23,11 +32,13 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Dat
     subtotals = ranged.groupBy(*by, "_range").agg(
         F.expr("count(*) AS _subtotal"), F.expr("min(_seat) AS _first_seat")
     )
-    return ranged.join(_accumulate(subtotals, by), [*by, "_range"]).select(
-        *rows.columns,
-        F.expr("_before + _seat - _first_seat AS record_no"),
-        F.expr("_total AS n_records"),
+    offsets = _accumulate(subtotals, by)
+    numbered = ranged.join(offsets, [*by, "_range"]).selectExpr(
+        *rows.drop("record_no", "n_records").columns,
+        "_before + _seat - _first_seat AS record_no",
+        "_total AS n_records",
     )
+    return Numbered(numbered, offsets.where("_before = 0").selectExpr(*by, "_total AS n_records"))
 
 
 def total_before(

@@ -5,38 +5,23 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import (
-    ArrayType,
-    BinaryType,
-    DoubleType,
-    IntegerType,
-    LongType,
-    StructField,
-    StructType,
-)
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from glyphmill.functions.batches import as_packed, as_ragged, restore_nulls
-from glyphmill.functions.pixels import MAX_INK
-
-_PACKED = StructField("pixels", BinaryType())
-_LIST = StructField("pixels", ArrayType(IntegerType()))
-_FEATURES = StructField("features", ArrayType(DoubleType()))
-_INK = StructField("ink", LongType())
+from glyphmill.functions.batches import as_binary, as_ragged, restore_nulls
+from glyphmill.functions.pixels import MAX_INK, holds_only_ink
 
 
 def replace_column(
-    rows: DataFrame,
-    source: str,
-    fields: list[StructField],
-    convert: Callable[[pa.Array], list[pa.Array]],
+    rows: DataFrame, source: str, fields: str, convert: Callable[[pa.Array], list[pa.Array]]
 ) -> DataFrame:
-    """Replace one column by those that ``convert`` computes from it, a batch at a time.
+    """Replace one column by the ``fields`` that ``convert`` computes from it, a batch at a time.
 
     ``convert`` sees no nulls: rows whose ``source`` is null get nulls.
     """
     position = rows.columns.index(source)
-    kept = rows.schema.fields
-    schema = StructType([*kept[:position], *fields, *kept[position + 1 :]]).toNullable()
+    kept, added = rows.schema.fields, StructType.fromDDL(fields).fields
+    schema = StructType([*kept[:position], *added, *kept[position + 1 :]]).toNullable()
     names = schema.names
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,49 +36,91 @@ def replace_column(
 
 def pack_pixels(rows: DataFrame) -> DataFrame:
     """Turn ``pixels`` from lists of values in 0..255 into one byte each."""
-    return replace_column(rows, "pixels", [_PACKED], lambda lists: [as_packed(*as_ragged(lists))])
+
+    def pack(lists: pa.Array) -> list[pa.Array]:
+        offsets, values = as_ragged(lists)
+        return [as_binary(offsets, values.astype(np.uint8))]
+
+    return replace_column(rows, "pixels", "pixels binary", pack)
+
+
+def unpack_pixels(rows: DataFrame) -> DataFrame:
+    """Turn packed ``pixels`` into integer lists."""
+
+    def unpack(packed: pa.Array) -> list[pa.Array]:
+        offsets, values = as_ragged(packed)
+        return [pa.ListArray.from_arrays(offsets, values.astype(np.int32))]
+
+    return replace_column(rows, "pixels", "pixels array<int>", unpack)
+
+
+def pack_any_pixels(rows: DataFrame) -> DataFrame:
+    """Pack without loss: a list that bytes cannot hold moves to ``damaged_pixels`` instead."""
+    packable = holds_only_ink()
+    sorted_out = {
+        "pixels": F.when(packable, F.col("pixels")),
+        "damaged_pixels": F.when(~packable, F.col("pixels")),
+    }
+    return pack_pixels(rows.withColumns(sorted_out))
 
 
-def unpack_pixels(rows: DataFrame, with_ink: bool = False) -> DataFrame:
-    """Turn packed ``pixels`` into integer lists, on request with their sum as ``ink``."""
-    if with_ink:
-        return replace_column(rows, "pixels", [_LIST, _INK], lambda p: [_lists(p), _sums(p)])
-    return replace_column(rows, "pixels", [_LIST], lambda packed: [_lists(packed)])
+def unpack_any_pixels(rows: DataFrame) -> DataFrame:
+    """The inverse of :func:`pack_any_pixels`."""
+    unpacked = unpack_pixels(rows).withColumn("pixels", F.coalesce("pixels", "damaged_pixels"))
+    return unpacked.drop("damaged_pixels")
 
 
 def sum_pixels(rows: DataFrame) -> DataFrame:
     """Replace packed ``pixels`` by their sum, ``ink``."""
-    return replace_column(rows, "pixels", [_INK], lambda packed: [_sums(packed)])
+    return replace_column(
+        rows, "pixels", "ink bigint", lambda packed: [_row_sums(*as_ragged(packed), np.int64)]
+    )
 
 
-def unpack_features(rows: DataFrame) -> DataFrame:
-    """Replace packed ``pixels`` by ``features``, each pixel divided by 255."""
+def to_feature_lists(rows: DataFrame) -> DataFrame:
+    """Replace packed ``pixels`` by ``features``, a list of each pixel divided by 255."""
 
     def scale(packed: pa.Array) -> list[pa.Array]:
         offsets, values = as_ragged(packed)
         return [pa.ListArray.from_arrays(offsets, values / MAX_INK)]
 
-    return replace_column(rows, "pixels", [_FEATURES], scale)
+    return replace_column(rows, "pixels", "features array<double>", scale)
+
+
+def to_feature_vectors(rows: DataFrame) -> DataFrame:
+    """Like :func:`to_feature_lists`, but as one binary vector of doubles.
+
+    Parquet writes and reads such a vector several times faster than a list.
+    """
+
+    def scale(packed: pa.Array) -> list[pa.Array]:
+        offsets, values = as_ragged(packed)
+        return [as_binary(offsets, values / MAX_INK)]
+
+    return replace_column(rows, "pixels", "features binary", scale)
+
+
+def from_feature_vectors(rows: DataFrame) -> DataFrame:
+    """The exact inverse of :func:`to_feature_vectors`, which leaves an eighth of the bytes."""
 
+    def unscale(vectors: pa.Array) -> list[pa.Array]:
+        offsets, values = as_ragged(vectors, np.float64)
+        return [as_binary(offsets, np.rint(values * MAX_INK).astype(np.uint8))]
 
-def pack_features(rows: DataFrame) -> DataFrame:
-    """The exact inverse of :func:`unpack_features`, which leaves an eighth of the bytes."""
+    return replace_column(rows, "features", "pixels binary", unscale)
 
-    def unscale(features: pa.Array) -> list[pa.Array]:
-        offsets, values = as_ragged(features)
-        return [as_packed(offsets, np.rint(values * MAX_INK))]
 
-    return replace_column(rows, "features", [_PACKED], unscale)
+def sum_feature_vectors(rows: DataFrame) -> DataFrame:
+    """Replace the binary vector ``features`` by its sum, ``feature_sum``."""
 
+    def add(vectors: pa.Array) -> list[pa.Array]:
+        return [_row_sums(*as_ragged(vectors, np.float64), np.float64)]
 
-def _lists(packed: pa.Array) -> pa.Array:
-    offsets, values = as_ragged(packed)
-    return pa.ListArray.from_arrays(offsets, values.astype(np.int32))
+    return replace_column(rows, "features", "feature_sum double", add)
 
 
-def _sums(packed: pa.Array) -> pa.Array:
-    offsets, values = as_ragged(packed)
-    sums = np.zeros(len(packed), np.int64)
+def _row_sums(offsets: np.ndarray, values: np.ndarray, dtype: type) -> pa.Array:
     filled = np.diff(offsets) > 0
-    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=np.int64)
+    sums = np.zeros(len(filled), dtype)
+    sums[filled] = np.add.reduceat(values, offsets[:-1][filled], dtype=dtype)
     return pa.array(sums)

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import N_CLASSES, is_class, to_target
 from glyphmill.functions.pixels import MAX_INK
-from glyphmill.operators.packing import unpack_features, unpack_pixels
+from glyphmill.operators.packing import from_feature_vectors, to_feature_vectors
 from glyphmill.sources.file_store import FileStore
 from glyphmill.sources.idx_catalog import PAIR_KEY, pair_members
-from glyphmill.sources.idx_reader import read_pairs
+from glyphmill.sources.idx_reader import TEST_RECORDS, read_pairs
 from glyphmill.sources.scratch import materialize
 from glyphmill.sources.versioned import VersionedTable
 
 PAIR_KEY_SCHEMA = "folder string, split string, suffix string"
 REFUSED_PAIR_SCHEMA = f"{PAIR_KEY_SCHEMA}, reason string"
 SAMPLE_ROW_SCHEMA = (
-    "record_no bigint, n_rows int, n_cols int, pixels array<int>, ink bigint, label int,"
-    " ready_at timestamp, reason string, outcome string"
+    "record_no bigint, n_rows int, n_cols int, pixels binary, label int, ready_at timestamp,"
+    " reason string, outcome string"
 )
 
 _FILE = "struct<file_path: string, n_bytes: bigint, modified_at: timestamp>"
@@ -91,22 +91,25 @@ class PairTable:
 
 
 def feature_cache(spark: SparkSession, path: str) -> PairTable:
-    """The table of features and one-hot targets for every record whose label names a class."""
+    """The features, as a binary vector of doubles, and one-hot target of every usable record."""
 
     def prepare(records: DataFrame) -> DataFrame:
         usable = records.where(is_class()).select(*PAIR_KEY, "record_no", "pixels", "label")
-        return unpack_features(usable).withColumn("target", to_target())
+        return to_feature_vectors(usable).withColumn("target", to_target())
 
-    schema = "record_no bigint, features array<double>, label int, target array<double>"
+    schema = "record_no bigint, features binary, label int, target array<double>"
     return PairTable(spark, path, schema, prepare, f"divisor={MAX_INK}, classes={N_CLASSES}")
 
 
-def to_sample_rows(records: DataFrame) -> DataFrame:
-    """Records of pairs as rows of a sample table, each with ``outcome`` 'loaded' or 'quarantined'.
+def read_cached_splits(cache: PairTable) -> DataFrame:
+    """A feature cache's records as training takes them: packed, with test splits cut to length."""
+    stored = cache.read().where(f"split = 'train' OR record_no < {TEST_RECORDS}")
+    return from_feature_vectors(stored.select(*PAIR_KEY, "record_no", "features", "label"))
 
-    ``ink`` is the image's pixel total, which lets reports check a load without reading pixels.
-    """
-    return unpack_pixels(records, with_ink=True).withColumns(
+
+def to_sample_rows(records: DataFrame) -> DataFrame:
+    """Records of pairs as rows of a sample table, with ``outcome`` 'loaded' or 'quarantined'."""
+    return records.withColumns(
         {
             "reason": F.when(~is_class(), "bad_label"),
             "outcome": F.when(is_class(), "loaded").otherwise("quarantined"),

@@ -1,5 +1,9 @@
 """Turn deliveries of images and labels into samples: one row each, labelled and checked."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +16,26 @@ SPLITS = ("train", "test")
 
 def once_per_sample(deliveries: DataFrame) -> DataFrame:
     """Keep one row per ``sample_id``. Copies collapse within each task, before the shuffle."""
+    if deliveries.isStreaming:
+        deliveries = thin_out_copies(deliveries)
     return deliveries.dropDuplicates(["sample_id"])
 
 
+def thin_out_copies(deliveries: DataFrame) -> DataFrame:
+    """Drop the copies that lie in one batch of a task.
+
+    Spark does this by itself only outside streams. Without it, every delivery of a sample that is
+    sent over and over would travel to the same task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["sample_id"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return deliveries.mapInArrow(thin_out, deliveries.schema.toNullable())
+
+
 def with_labels(images: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Pair images with their ``label``, one to one however often either was delivered.
 

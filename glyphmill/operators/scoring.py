@@ -11,12 +11,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField
 
 from glyphmill.functions.batches import as_labels, as_lists, as_matrix
 from glyphmill.functions.labels import cross_entropy
 from glyphmill.functions.network import Network
 from glyphmill.functions.pixels import is_digit_image, pixel_fault
+from glyphmill.operators.exchange import cogroup, fan_out
 from glyphmill.operators.models import (
     MAX_BROADCAST_BYTES,
     NETWORK_COLUMNS,
@@ -26,7 +26,6 @@ from glyphmill.operators.models import (
 )
 from glyphmill.operators.packing import replace_column
 from glyphmill.operators.samples import with_classes
-from glyphmill.operators.exchange import fan_out
 from glyphmill.sources.scratch import materialize
 
 TILE_MODELS = 32
@@ -47,11 +46,7 @@ def classify(rows: DataFrame, network: Network, inputs: str = "pixels") -> DataF
         predictions = probabilities.argmax(axis=1).astype(np.int32)
         return [as_lists(probabilities), pa.array(predictions), pa.array(probabilities.max(axis=1))]
 
-    fields = [
-        StructField("probability", ArrayType(DoubleType())),
-        StructField("prediction", IntegerType()),
-        StructField("confidence", DoubleType()),
-    ]
+    fields = "probability array<double>, prediction int, confidence double"
     return replace_column(rows, inputs, fields, predict)
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import N_CLASSES
-from glyphmill.functions.network import DEFAULT_HIDDEN
+from glyphmill.functions.network import DEFAULT_HIDDEN, count_parameters
 from glyphmill.functions.pixels import DIGIT_PIXELS
 from glyphmill.operators.sharding import DEFAULT_SHARDS
+from glyphmill.sources.scratch import materialize
 
 ROUND_KEY = ["run_id", "round_no"]
 SHARD_KEY = [*ROUND_KEY, "shard_no"]
@@ -32,6 +33,7 @@ RUN_DEFAULTS = {
 
 # Spark orders NaN above infinity, so this one comparison rules out both.
 _IS_FINITE = "abs(weight) < double('inf')"
+_IS_EXPECTED = "shard_no >= 0 AND shard_no < nr_tasks"
 
 
 def with_defaults(runs: DataFrame) -> DataFrame:
@@ -40,13 +42,49 @@ def with_defaults(runs: DataFrame) -> DataFrame:
 
 
 def latest_attempts(reports: DataFrame) -> DataFrame:
-    """Each shard's highest attempt."""
-    return reports.groupBy(SHARD_KEY).agg(F.expr("max(attempt) AS attempt"))
+    """One row per shard that describes its result, found without shuffling the reports.
 
+    It has the ``attempt``, its number of distinct parameters, whether it ``has_repeats``, whether
+    every row ``is_plausible`` for some network, and the smallest layer sizes that hold them all.
+    """
+    # Distinct parameters are counted as bits of a long, one per tile of 16 by 4 parameters,
+    # which tasks can fill on their own and merge.
+    tile = F.expr("shiftright(i + 1L, 4)"), F.expr("shiftright(j, 2)")
+    bit = "shiftleft(1L, int((i + 1L) & 15) * 4 + (j & 3))"
+    plausible = f"i >= -1 AND j >= 0 AND (layer = 1 OR layer = 2 AND j < {N_CLASSES})"
+    tiles = reports.groupBy(*ATTEMPT_KEY, "layer", *tile).agg(
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"bit_count(bit_or({bit})) AS n_distinct"),
+        F.expr(f"every({plausible} AND {_IS_FINITE}) AS is_plausible"),
+        F.expr("max(i) + 1L AS height"),
+        F.expr("max(j) + 1L AS width"),
+    )
+    attempts = (
+        tiles.repartition(*SHARD_KEY)
+        .groupBy(ATTEMPT_KEY)
+        .agg(
+            F.expr("sum(n_distinct) AS n_parameters"),
+            F.expr("any(n_rows > n_distinct) AS has_repeats"),
+            F.expr("every(is_plausible) AS is_plausible"),
+            F.expr("max(IF(layer = 1, height, 0)) AS least_inputs"),
+            F.expr("max(IF(layer = 1, width, height)) AS least_hidden"),
+        )
+    )
+    latest = F.max(F.struct(attempts.drop(*SHARD_KEY).columns))
+    return attempts.groupBy(SHARD_KEY).agg(latest.alias("latest")).select(*SHARD_KEY, "latest.*")
+
+
+def rows_of_attempts(reports: DataFrame, attempts: DataFrame, *columns: str) -> DataFrame:
+    """The distinct rows of some of the latest attempts, with further ``columns`` of these.
 
-def rows_of_attempts(reports: DataFrame, attempts: DataFrame) -> DataFrame:
-    """The distinct rows of the given attempts, with any further columns of ``attempts``."""
-    return _distinct_rows(reports).join(attempts, ATTEMPT_KEY)
+    Repeats are rare, so only the attempts that have any pay for a shuffle to remove them. The
+    attempts are stored first, which lets the planner broadcast them if they are few.
+    """
+    attempts = materialize(attempts.select(*ATTEMPT_KEY, "has_repeats", *columns))
+    rows = reports.join(attempts, ATTEMPT_KEY)
+    kept = [*SHARD_KEY, *columns, *PARAMETER_KEY, "weight"]
+    repeated = rows.where("has_repeats").select(kept).distinct()
+    return rows.where("NOT has_repeats").select(kept).union(repeated)
 
 
 def average_results(results: DataFrame, *columns: str) -> DataFrame:
@@ -62,38 +100,24 @@ def check_results(reports: DataFrame, runs: DataFrame) -> DataFrame:
 
     The rows also carry the run's ``nr_tasks``, ``n_inputs`` and ``n_hidden``.
     """
-    # Distinct parameters fill a layer exactly if they lie within its bounds and are as many as it
-    # has. So the run's shape is only needed once the parameters have been reduced to their extent.
-    layers = _distinct_rows(reports).groupBy(*ATTEMPT_KEY, "layer").agg(
-        F.expr("count(*) AS n_parameters"),
-        F.expr("max(i) AS last_i"),
-        F.expr("max(j) AS last_j"),
-        F.expr(f"every(i >= -1 AND j >= 0 AND {_IS_FINITE}) AS is_plausible"),
-    )
-    options = ["nr_tasks", "n_inputs", "n_hidden"]
-    fits = f"""is_plausible AND CASE layer WHEN 1 THEN last_i < n_inputs AND last_j < n_hidden
-                                           WHEN 2 THEN last_i < n_hidden AND last_j < {N_CLASSES}
-                                           ELSE false END"""
-    expected = f"(n_inputs + 1L) * n_hidden + (n_hidden + 1L) * {N_CLASSES}"
-    attempts = (
-        layers.join(with_defaults(runs).select("run_id", *options), "run_id")
-        .repartition(*SHARD_KEY)
-        .groupBy(*ATTEMPT_KEY, *options)
-        .agg(F.expr(f"every({fits}) AND sum(n_parameters) = {expected} AS is_whole"))
-    )
-    return attempts.groupBy(*SHARD_KEY, *options).agg(
-        F.expr("max(attempt) AS attempt"), F.expr("max_by(is_whole, attempt) AS is_whole")
+    # Distinct parameters are exactly a network's if they lie within it and are as many as it has.
+    options = with_defaults(runs).select("run_id", "nr_tasks", "n_inputs", "n_hidden")
+    fits = F.expr("is_plausible AND least_inputs <= n_inputs AND least_hidden <= n_hidden")
+    expected = count_parameters(F.expr("bigint(n_inputs)"), F.expr("bigint(n_hidden)"))
+    return (
+        latest_attempts(reports)
+        .join(options, "run_id")
+        .withColumn("is_whole", fits & (F.col("n_parameters") == expected))
     )
 
 
 def audit_rounds(checked: DataFrame) -> DataFrame:
     """Count each round's whole, broken, missing, unexpected and retried shards."""
-    expected = "shard_no >= 0 AND shard_no < nr_tasks"
     counts = checked.groupBy(ROUND_KEY).agg(
-        F.expr(f"count_if({expected} AND is_whole) AS n_whole"),
-        F.expr(f"count_if({expected} AND NOT is_whole) AS n_broken"),
-        F.expr(f"greatest(max(nr_tasks), 0) - count_if({expected}) AS n_missing"),
-        F.expr(f"count_if(NOT ({expected})) AS n_unexpected"),
+        F.expr(f"count_if({_IS_EXPECTED} AND is_whole) AS n_whole"),
+        F.expr(f"count_if({_IS_EXPECTED} AND NOT is_whole) AS n_broken"),
+        F.expr(f"greatest(max(nr_tasks), 0) - count_if({_IS_EXPECTED}) AS n_missing"),
+        F.expr(f"count_if(NOT ({_IS_EXPECTED})) AS n_unexpected"),
         F.expr("count_if(attempt > 0) AS n_retried"),
     )
     return counts.selectExpr("*", "n_broken + n_missing + n_unexpected = 0 AS complete")
@@ -101,8 +125,6 @@ def audit_rounds(checked: DataFrame) -> DataFrame:
 
 def in_complete_rounds(checked: DataFrame) -> DataFrame:
     """The checked results that belong to a complete round."""
-    return checked.join(audit_rounds(checked).where("complete"), ROUND_KEY, "left_semi")
-
-
-def _distinct_rows(reports: DataFrame) -> DataFrame:
-    return reports.select(*ATTEMPT_KEY, *PARAMETER_KEY, "weight").distinct()
+    in_round = f"OVER (PARTITION BY {', '.join(ROUND_KEY)})"
+    complete = f"count(*) {in_round} = nr_tasks AND every(is_whole AND {_IS_EXPECTED}) {in_round}"
+    return checked.withColumn("complete", F.expr(complete)).where("complete").drop("complete")

@@ -1,65 +1,84 @@
-"""One round of training by weight averaging, for any number of models at once.
+"""Rounds of training by weight averaging, for any number of models at once.
 
 In a round every shard trains one epoch from its model's weights with a fresh optimiser, and the
 plain mean of the shard models becomes the new model (McDonald, Hall and Mann, 2010). The number of
 shards therefore changes the result, while the size of the cluster does not.
 
-Records are shuffled once, into cached *lanes* of one task each; after that only weights move. An
-epoch is a chain of steps that cannot run side by side, but no task holds more than a bounded *leg*
-of it: a long shard is passed on from leg to leg together with its optimiser.
+Records are shuffled once, into cached *lanes* of one task each; after that only weights move, and
+each lane adds up its shards before it passes anything on. While all the weights that a round moves
+fit a fixed bound, they are broadcast and collected. Beyond it they stay in DataFrames: they are
+shuffled to the lanes, averaged by executors and checkpointed.
+
+An epoch is a chain of steps that cannot run side by side, but no task holds more than a bounded
+*leg* of it: a long shard is handed from leg to leg together with its optimiser.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.functions.batches import arrow_schema_of, as_labels, as_matrix
-from glyphmill.functions.network import Adam
-from glyphmill.operators.models import NETWORK_SCHEMA, network_of
-from glyphmill.operators.sharding import require_count
+from glyphmill.functions.batches import arrow_schema_of, as_labels, as_matrix, consecutive_groups
+from glyphmill.functions.network import Adam, count_parameters
 from glyphmill.operators.exchange import add_up, fan_out
+from glyphmill.operators.models import MAX_BROADCAST_BYTES, NETWORK_SCHEMA, network_of
+from glyphmill.operators.sharding import require_count
 from glyphmill.sources.scratch import checkpoint, output_folder
-from glyphmill.sources.tables import write_table
+from glyphmill.sources.tables import local_table, write_table
 
 DEFAULT_ROUNDS = 10
 
-# A model in training. ``n_train`` counts the records in its shards.
+# A model in training. ``n_train`` counts the records in its shards, and ``first_shard`` the shards
+# of the models before it, by which the shards of all models are dealt out evenly to the lanes.
 MODEL_SCHEMA = (
-    "model_name string, round_no int, n_shards int, n_train bigint, learning_rate double,"
-    f" {NETWORK_SCHEMA}"
+    "model_name string, round_no int, n_shards int, first_shard bigint, n_train bigint,"
+    f" learning_rate double, {NETWORK_SCHEMA}"
 )
-SHARD_COLUMNS = ["model_name", "shard_no", "position", "shard_size", "inputs", "label"]
+SHARD_COLUMNS = [
+    "model_name",
+    "first_shard",
+    "shard_no",
+    "position",
+    "shard_size",
+    "inputs",
+    "label",
+]
 
 _HANDOVER_SCHEMA = "lane int, model_name string, shard_no int, n_steps bigint, weights binary"
 
+TrainedShards = Iterator[tuple[int, Adam]]
+Finish = Callable[[dict, TrainedShards], Iterable[dict]]
+
 
 @dataclass(frozen=True)
-class Epoch:
-    """How a shard goes through its records.
+class TrainingOptions:
+    """How a shard goes through its records, and how much may be held in one place.
 
     With ``shuffle``, each leg is put in an order that depends on ``seed``, round and shard.
-    Without it ``leg_bytes``, the most input that one task holds per shard, changes no result.
+    Otherwise the limits change no result: ``leg_bytes`` is the most input that a task holds per
+    shard, and ``broadcast_bytes`` the most weights that a round may broadcast or collect.
     """
 
     batch_size: int = 32
     shuffle: bool = False
     seed: int = 0
     leg_bytes: int = 128 << 20
+    broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def __post_init__(self):
         require_count("batch_size", self.batch_size, 1)
 
 
-IN_ORDER = Epoch()
-SHUFFLED = Epoch(shuffle=True)
+IN_ORDER = TrainingOptions()
+SHUFFLED = TrainingOptions(shuffle=True)
 
 
 class ShardTrainer:
@@ -69,24 +88,29 @@ class ShardTrainer:
     sizes from which lanes and legs are laid out.
     """
 
-    def __init__(self, shards: DataFrame, models: DataFrame, epoch: Epoch = IN_ORDER):
-        self._epoch = epoch
-        value_bytes = 1 if dict(shards.dtypes)["inputs"] == "binary" else 8
-        batch_bytes = f"(n_inputs * {value_bytes * epoch.batch_size}L)"
-        sizes = models.selectExpr(
-            "nvl(sum(n_shards), 1) AS n_shards",
-            f"nvl(min(greatest({epoch.leg_bytes} DIV {batch_bytes}, 1)), 1) AS leg_batches",
-            "nvl(max(n_train DIV n_shards + n_train % n_shards), 1) AS longest_shard",
-            f"""nvl(sum(least(n_shards, n_train * n_inputs * {value_bytes} / {epoch.leg_bytes})), 0)
-                AS full_legs""",
+    def __init__(self, shards: DataFrame, models: DataFrame, options: TrainingOptions = IN_ORDER):
+        self._options = options
+        record_bytes = "n_inputs" if dict(shards.dtypes)["inputs"] == "binary" else "8 * n_inputs"
+        leg_batches = f"{options.leg_bytes} DIV ({options.batch_size}L * {record_bytes})"
+        full_legs = f"least(n_shards, n_train * {record_bytes} / {options.leg_bytes})"
+        sizes = models.agg(
+            F.expr("count(*) AS n_models"),
+            F.expr("nvl(sum(n_shards), 1) AS n_shards"),
+            F.expr("nvl(max(n_train DIV n_shards + n_train % n_shards), 1) AS longest_shard"),
+            F.expr(f"greatest(min({leg_batches}), 1) AS leg_batches"),
+            F.expr(f"nvl(ceil(sum({full_legs})), 0) AS full_legs"),
+            F.max(count_parameters(F.expr("bigint(n_inputs)"), F.col("n_hidden"))).alias("widest"),
         ).first()
+
         cores = shards.sparkSession.sparkContext.defaultParallelism
-        self._n_lanes = min(sizes.n_shards, max(cores, math.ceil(sizes.full_legs)))
+        self._n_lanes = min(sizes.n_shards, max(cores, sizes.full_legs))
+        leg_records = sizes.leg_batches * options.batch_size
+        n_legs = math.ceil(sizes.longest_shard / leg_records)
+        moved_bytes = min(sizes.n_shards, sizes.n_models * self._n_lanes) * 8 * (sizes.widest or 0)
+        self._can_broadcast = n_legs == 1 and moved_bytes <= options.broadcast_bytes
 
-        records = shards.select(*SHARD_COLUMNS, self._lane("shard_no"))
-        leg_records = sizes.leg_batches * epoch.batch_size
-        legs = _cut_into_legs(records, leg_records, math.ceil(sizes.longest_shard / leg_records))
-        self._legs = [self._place(leg) for leg in legs]
+        records = shards.selectExpr(*SHARD_COLUMNS, self._lane("shard_no"))
+        self._legs = [self._place(leg) for leg in _cut_into_legs(records, leg_records, n_legs)]
 
     def __enter__(self) -> ShardTrainer:
         return self
@@ -95,28 +119,32 @@ class ShardTrainer:
         for leg in self._legs:
             leg.unpersist()
 
-    def train_round(self, models: DataFrame) -> DataFrame:
-        """The models after one more round, checkpointed so that no loss of executors undoes it."""
-        shares = self._run_epochs(models, _share_of_mean, f"lane int, {MODEL_SCHEMA}")
-        return checkpoint(add_up(shares, ["model_name"], "weights", self._n_lanes))
-
-    def train_rounds(self, models: DataFrame, rounds: int) -> Iterator[DataFrame]:
-        """Yield the models after each of the next ``rounds`` rounds."""
+    def train_rounds(self, models: DataFrame, rounds: int = 1) -> DataFrame:
+        """The models after each of the next ``rounds`` rounds, safe from the loss of executors."""
+        require_count("rounds", rounds, 1)
+        if self._can_broadcast:
+            rows, trained = [row.asDict() for row in models.collect()], []
+            for _ in range(rounds):
+                rows = self._round_by_broadcast(rows)
+                trained += rows
+            return local_table(models.sparkSession, trained, MODEL_SCHEMA)
+
+        tables = []
         for _ in range(rounds):
-            models = self.train_round(models)
-            yield models
+            shares = self._run_epochs(models, _lane_share, f"lane int, {MODEL_SCHEMA}")
+            models = checkpoint(add_up(shares, ["model_name"], "weights", self._n_lanes))
+            tables.append(models)
+        return reduce(DataFrame.union, tables)
 
     def train_shards(self, models: DataFrame) -> DataFrame:
         """Every shard's own model after one epoch, with its ``shard_no``, not averaged."""
         return checkpoint(self._run_epochs(models, _shard_models, f"shard_no int, {MODEL_SCHEMA}"))
 
-    def _lane(self, shard_no: str):
-        """A model's shards take consecutive lanes, from a first one that depends on its name."""
-        first = f"pmod(xxhash64(model_name), {self._n_lanes})"
-        return F.expr(f"int(({first} + {shard_no}) % {self._n_lanes}) AS lane")
+    def _lane(self, shard_no: str) -> str:
+        return f"int((first_shard + {shard_no}) % {self._n_lanes}) AS lane"
 
     def _place(self, records: DataFrame) -> DataFrame:
-        """Hashing would put several shards in one task and leave others idle; ids do not."""
+        """Hashing would put several lanes in one task and leave others idle; ids do not."""
         placed = (
             records.select("lane", "model_name", "shard_no", "position", "inputs", "label")
             .repartitionById(self._n_lanes, "lane")
@@ -127,9 +155,26 @@ class ShardTrainer:
         placed.count()
         return placed
 
-    def _run_epochs(self, models: DataFrame, finish: Callable, schema: str) -> DataFrame:
+    def _round_by_broadcast(self, rows: list[dict]) -> list[dict]:
+        (leg,), options = self._legs, self._options
+        models = {row["model_name"]: row | {"round_no": row["round_no"] + 1} for row in rows}
+        shared = leg.sparkSession.sparkContext.broadcast(models)
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name, records in consecutive_groups(batches, "model_name"):
+                model = shared.value[name]
+                share = share_of_mean(model, train_epochs(records, model, {}, options))
+                yield pa.record_batch({"model_name": [name], "weights": [share]})
+
+        means = defaultdict(float)
+        for name, share in leg.mapInArrow(train, "model_name string, weights binary").collect():
+            means[name] += np.frombuffer(share)
+        shared.destroy()
+        return [model | {"weights": means[name].tobytes()} for name, model in models.items()]
+
+    def _run_epochs(self, models: DataFrame, finish: Finish, schema: str) -> DataFrame:
         copies = fan_out(models, "copy_no", f"least(n_shards, {self._n_lanes})", self._n_lanes)
-        starts = copies.select(self._lane("copy_no"), *models.columns).withColumn(
+        starts = copies.selectExpr(self._lane("copy_no"), *models.columns).withColumn(
             "round_no", F.expr("round_no + 1")
         )
         arriving = starts
@@ -138,23 +183,25 @@ class ShardTrainer:
             arriving = starts.unionByName(handovers, allowMissingColumns=True)
         return self._visit(self._legs[-1], arriving, finish, schema)
 
-    def _visit(self, leg: DataFrame, arriving: DataFrame, finish: Callable, schema: str):
-        arrow_schema = arrow_schema_of(schema)
-        train = partial(train_epochs, epoch=self._epoch)
+    def _visit(self, leg: DataFrame, arriving: DataFrame, finish: Finish, schema: str) -> DataFrame:
+        """Bring models, and the optimisers of shards under way, to the records of a leg."""
+        arrow_schema, options = arrow_schema_of(schema), self._options
 
-        def visit(records: pa.Table, arrivals: pa.Table) -> pa.Table:
-            by_shard = {row.pop("shard_no", None): row for row in arrivals.to_pylist()}
-            model = by_shard.pop(None, None)
-            rows = finish(model, train(records, model, by_shard)) if model and len(records) else []
+        def train(records: pa.Table, arrivals: pa.Table) -> pa.Table:
+            handovers = {row.pop("shard_no", None): row for row in arrivals.to_pylist()}
+            model = handovers.pop(None, None)
+            if model is None or not len(records):
+                return arrow_schema.empty_table()
+            rows = finish(model, train_epochs(records, model, handovers, options))
             return pa.Table.from_pylist(list(rows), arrow_schema)
 
         in_lanes = arriving.repartitionById(self._n_lanes, "lane").groupBy("lane", "model_name")
-        return leg.groupBy("lane", "model_name").cogroup(in_lanes).applyInArrow(visit, schema)
+        return leg.groupBy("lane", "model_name").cogroup(in_lanes).applyInArrow(train, schema)
 
 
 def train_epochs(
-    records: pa.Table, model: dict, handovers: dict[int, dict], epoch: Epoch
-) -> Iterator[tuple[int, Adam]]:
+    records: pa.Table, model: dict, handovers: dict[int, dict], options: TrainingOptions
+) -> TrainedShards:
     """Inside a task: run each shard in ``records`` through an optimiser of its own."""
     inputs = as_matrix(records["inputs"], model["n_inputs"])
     labels = as_labels(records["label"])
@@ -165,33 +212,33 @@ def train_epochs(
         adam = Adam(network_of(model), model["learning_rate"])
         if shard_no in handovers:
             adam.restore(handovers[shard_no]["weights"], handovers[shard_no]["n_steps"])
-        if epoch.shuffle:
-            seed = [epoch.seed, model["round_no"], shard_no, adam.n_steps]
+        if options.shuffle:
+            seed = [options.seed, model["round_no"], shard_no, adam.n_steps]
             rows = np.random.default_rng(seed).permutation(rows)
-        for start in range(0, len(rows), epoch.batch_size):
-            batch = rows[start : start + epoch.batch_size]
+        for start in range(0, len(rows), options.batch_size):
+            batch = rows[start : start + options.batch_size]
             adam.step(adam.network.gradient(inputs[batch], labels[batch]))
         yield shard_no, adam
 
 
-def share_of_mean(model: dict, trained: Iterator[tuple[int, Adam]]) -> dict:
-    """What some shards add to their model's mean: the mean itself if they are all of them."""
-    total = sum(adam.network.weights for _, adam in trained)
-    return model | {"weights": (total / model["n_shards"]).tobytes()}
+def share_of_mean(model: dict, trained: TrainedShards) -> bytes:
+    """What some shards add to their model's mean weights; the mean itself if they are all."""
+    return (sum(adam.network.weights for _, adam in trained) / model["n_shards"]).tobytes()
 
 
-def _share_of_mean(model: dict, trained: Iterator[tuple[int, Adam]]) -> list[dict]:
-    return [share_of_mean(model, trained)]
+def _lane_share(model: dict, trained: TrainedShards) -> Iterator[dict]:
+    yield model | {"weights": share_of_mean(model, trained)}
 
 
-def _shard_models(model: dict, trained: Iterator[tuple[int, Adam]]) -> Iterator[dict]:
+def _shard_models(model: dict, trained: TrainedShards) -> Iterator[dict]:
     for shard_no, adam in trained:
         yield model | {"shard_no": shard_no, "weights": adam.network.weights.tobytes()}
 
 
-def _handovers(model: dict, trained: Iterator[tuple[int, Adam]]) -> Iterator[dict]:
+def _handovers(model: dict, trained: TrainedShards) -> Iterator[dict]:
     for shard_no, adam in trained:
-        yield model | {"shard_no": shard_no, "n_steps": adam.n_steps, "weights": adam.state.tobytes()}
+        state = {"n_steps": adam.n_steps, "weights": adam.state.tobytes()}
+        yield model | state | {"shard_no": shard_no}
 
 
 def _cut_into_legs(records: DataFrame, leg_records: int, n_legs: int) -> list[DataFrame]:
@@ -200,7 +247,7 @@ def _cut_into_legs(records: DataFrame, leg_records: int, n_legs: int) -> list[Da
     Legs are lined up at their end: every shard finishes in the last one, and a short shard joins
     late instead of being handed through legs in which it has nothing to do.
     """
-    if n_legs <= 1:
+    if n_legs == 1:
         return [records]
     legs_to_go = f"(shard_size - 1) DIV {leg_records} - position DIV {leg_records} AS legs_to_go"
     folder = output_folder(records.sparkSession, None, "legs")

@@ -23,7 +23,7 @@ from glyphmill.operators.fitting import (
 from glyphmill.operators.models import INITIAL_MODEL, TRAINED_MODEL, stored_network
 from glyphmill.operators.pair_table import feature_cache
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, Epoch
+from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, TrainingOptions
 from glyphmill.plans.enlargement import DEFAULT_COPIES, enlarge_dataset
 from glyphmill.sources.file_store import FolderStore, open_store
 from glyphmill.sources.fingerprints import fingerprint
@@ -62,7 +62,7 @@ def train_digit_classifier(
         records, _ = files.cached_records(feature_cache(spark, cache_dir or f"{output}/cache"))
     else:
         records = files.records()
-    fitted = fit(Splits.of(records, RECORD_ORDER), [recipe], rounds, Epoch(shuffle=True, seed=seed))
+    fitted = fit(Splits.of(records, RECORD_ORDER), [recipe], rounds, TrainingOptions(shuffle=True, seed=seed))
     return fitted.save(output).history.drop("model_name").orderBy("round_no")
 
 
@@ -85,7 +85,7 @@ def train_on_enlarged_dataset(
     train = DigitFiles(FolderStore.from_listing(f"{output}/files", written), scale, ["train"])
     test = DigitFiles(open_store(spark, data_dir), splits=["test"])
     splits = Splits.of(train.records().union(test.records()), RECORD_ORDER)
-    fitted = fit(splits, [recipe], rounds, Epoch(shuffle=True, seed=seed))
+    fitted = fit(splits, [recipe], rounds, TrainingOptions(shuffle=True, seed=seed))
     return fitted.save(output).history.drop("model_name")
 
 
@@ -167,7 +167,7 @@ def train_resumably(
         can_train = splits.n_test and recipes[0].count_records(splits)
         with open_trainer(splits, recipes) as trainer:
             for round_no in range(finished + 1, rounds + 1) if can_train else ():
-                models = trainer.train_round(models)
+                models = trainer.train_rounds(models)
                 metrics = history_of(splits, recipes, fetch_models(models)).drop("n_train")
                 measured = models.join(metrics, ["model_name", "round_no"])
                 stored.write(measured.withColumns(launch), round_no)

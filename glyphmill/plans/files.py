@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import is_class
-from glyphmill.operators.packing import sum_pixels, unpack_pixels
+from glyphmill.operators.packing import sum_feature_vectors, sum_pixels, unpack_pixels
 from glyphmill.operators.pair_table import (
     REFUSED_PAIR_SCHEMA,
     SAMPLE_ROW_SCHEMA,
@@ -158,8 +158,9 @@ def load_split(
 def ingest_idx_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all training and test pairs into the table ``samples`` and return a load report.
 
-    Records whose label is no class go to that table's quarantine partition, and pairs that cannot
-    be read to ``refused_pairs``. A second run loads only pairs that are new or changed.
+    The table keeps pixels packed, one byte each. Records whose label is no class go to its
+    quarantine partition, and pairs that cannot be read to ``refused_pairs``. A second run loads
+    only pairs that are new or changed.
     """
     store = open_store(spark, data_dir)
     output = output_folder(spark, output, "ingest")
@@ -170,7 +171,8 @@ def ingest_idx_to_table(spark: SparkSession, data_dir: str, output: str | None =
     samples.refresh(store, pairs)
     VersionedTable(spark, f"{output}/refused_pairs", REFUSED_PAIR_SCHEMA).write(unsound_pairs(pairs))
 
-    totals = samples.read().groupBy("folder", "split").agg(
+    written = sum_pixels(samples.read().select("folder", "split", "outcome", "pixels", "label"))
+    totals = written.groupBy("folder", "split").agg(
         F.expr("count_if(outcome = 'loaded') AS n_loaded"),
         F.expr("count_if(outcome = 'quarantined') AS n_quarantined"),
         F.expr("sum(ink) FILTER (WHERE outcome = 'loaded') AS pixel_sum"),
@@ -197,9 +199,9 @@ def refresh_feature_cache(
         cache.refresh(earlier, _original_pairs(earlier))
     actions = cache.refresh(store, _original_pairs(store))
 
-    totals = cache.read().groupBy(PAIR_KEY).agg(
-        F.expr("count(*) AS n_records"),
-        F.expr("sum(aggregate(features, 0D, (total, feature) -> total + feature)) AS feature_sum"),
+    cached = sum_feature_vectors(cache.read().select(*PAIR_KEY, "features"))
+    totals = cached.groupBy(PAIR_KEY).agg(
+        F.expr("count(*) AS n_records"), F.expr("sum(feature_sum) AS feature_sum")
     )
     return actions.join(totals, PAIR_KEY, "left").drop("suffix").fillna(0)
 

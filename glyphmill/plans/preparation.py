@@ -10,7 +10,7 @@ from glyphmill.functions.labels import N_CLASSES, is_class, to_target
 from glyphmill.functions.pixels import DIGIT_PIXELS, MAX_INK, holds_only_ink, normalize, to_matrix
 from glyphmill.operators.metrics import EVERY_CLASS
 from glyphmill.operators.numbering import number_rows
-from glyphmill.operators.packing import unpack_features, unpack_pixels
+from glyphmill.operators.packing import to_feature_lists, unpack_pixels
 from glyphmill.operators.sample_table import SampleTable
 from glyphmill.operators.samples import (
     check_images,
@@ -126,7 +126,7 @@ def stored_features(spark: SparkSession, data_dir: str, store: str) -> DataFrame
         samples = packed_samples(
             read_table(spark, data_dir, "images"), read_table(spark, data_dir, "image_labels"), "split"
         )
-        table.write(unpack_features(samples).withColumn("target", to_target()))
+        table.write(to_feature_lists(samples).withColumn("target", to_target()))
     return table.latest()
 
 
@@ -176,7 +176,7 @@ def replicate(spark: SparkSession, data_dir: str, copies: int = 3) -> DataFrame:
     require_count("copies", copies, 0)
     images = read_table(spark, data_dir, "images").where("split = 'train'")
     samples = packed_samples(images, read_table(spark, data_dir, "image_labels"), "split")
-    numbered = unpack_pixels(number_rows(samples, ["split"], ["sample_id"]))
+    numbered = unpack_pixels(number_rows(samples, ["split"], ["sample_id"]).rows)
     return repeat_records(numbered, copies).select(
         "record_no", "copy_no", "sample_id", "pixels", "label"
     )
@@ -185,4 +185,4 @@ def replicate(spark: SparkSession, data_dir: str, copies: int = 3) -> DataFrame:
 def _numbered_training_keys(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
     images = read_table(spark, data_dir, "images").where("split = 'train'")
     keys = sample_keys(images, read_table(spark, data_dir, "image_labels"), group)
-    return number_rows(keys, [group], ["sample_id"])
+    return number_rows(keys, [group], ["sample_id"]).rows

@@ -33,6 +33,8 @@ PUBLISHED_SCHEMA = (
 # Stands in for a shard number where a model is the average of its round.
 _AVERAGE = -1
 
+_SIZES = ["n_inputs", "n_hidden"]
+
 
 def average_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the shard models of every round into one by their plain element-wise mean."""
@@ -50,7 +52,7 @@ def evaluate_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test every whole shard model, before averaging, on the test split of its run's folder."""
     reports = read_table(spark, data_dir, "shard_weights")
     whole = check_results(reports, read_table(spark, data_dir, "train_runs")).where("is_whole")
-    return _test_on_own_folder(spark, data_dir, rows_of_attempts(reports, whole))
+    return _test_on_own_folder(spark, data_dir, rows_of_attempts(reports, whole, *_SIZES))
 
 
 def evaluate_round_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,10 +60,9 @@ def evaluate_round_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``is_summary`` marks a run's last complete round, which need not be its best.
     """
-    columns = [*SHARD_KEY, "n_inputs", "n_hidden", *PARAMETER_KEY, "weight"]
-    results = _complete_results(spark, data_dir).select(columns)
-    averages = average_results(results, "n_inputs", "n_hidden").withColumn("shard_no", F.lit(_AVERAGE))
-    tested = _test_on_own_folder(spark, data_dir, results.union(averages.select(columns)))
+    results = _complete_results(spark, data_dir, *_SIZES)
+    averages = average_results(results, *_SIZES).withColumn("shard_no", F.lit(_AVERAGE))
+    tested = _test_on_own_folder(spark, data_dir, results.union(averages.select(results.columns)))
     curve = materialize(
         tested.groupBy(ROUND_KEY).agg(
             F.expr("max(n_test) AS n_test"),
@@ -148,14 +149,14 @@ def publish(table: KeyedTable, reports: DataFrame, runs: DataFrame) -> None:
     )
     if not changes.isEmpty():
         attempts = complete.join(changes.where("is_due"), ROUND_KEY)
-        models = average_results(rows_of_attempts(reports, attempts), "attempts_digest")
+        models = average_results(rows_of_attempts(reports, attempts, "attempts_digest"), "attempts_digest")
         table.replace(models, changes.where("is_published"))
 
 
-def _complete_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def _complete_results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     reports = read_table(spark, data_dir, "shard_weights")
     checked = check_results(reports, read_table(spark, data_dir, "train_runs"))
-    return rows_of_attempts(reports, in_complete_rounds(materialize(checked)))
+    return rows_of_attempts(reports, in_complete_rounds(checked), *columns)
 
 
 def _test_on_own_folder(spark: SparkSession, data_dir: str, results: DataFrame) -> DataFrame:

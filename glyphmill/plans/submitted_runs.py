@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from glyphmill.functions.labels import is_class
 from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Network
 from glyphmill.operators.fleet import fit_fleet
-from glyphmill.operators.models import to_weights_table
+from glyphmill.operators.models import NETWORK_COLUMNS, to_weight_lists
 from glyphmill.operators.numbering import number_rows
-from glyphmill.operators.packing import pack_features
-from glyphmill.operators.pair_table import PairTable, feature_cache
+from glyphmill.operators.pair_table import PairTable, feature_cache, read_cached_splits
 from glyphmill.operators.shard_results import with_defaults
 from glyphmill.operators.sharding import require_count
 from glyphmill.operators.training import DEFAULT_ROUNDS, SHUFFLED
 from glyphmill.sources.file_store import FileStore, open_store
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs
-from glyphmill.sources.idx_reader import TEST_RECORDS, read_labels, read_pairs, split_members
+from glyphmill.sources.idx_reader import read_labels, read_pairs, split_members
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table
 from glyphmill.sources.versioned import VersionedTable
@@ -28,7 +27,7 @@ SUMMARY_SCHEMA = (
     "run_id bigint, status string, n_train bigint, n_test bigint, loss double, accuracy double"
 )
 HISTORY_SCHEMA = "run_id bigint, round_no int, loss double, accuracy double"
-WEIGHTS_SCHEMA = "run_id bigint, layer int, i int, j int, weight float"
+WEIGHTS_SCHEMA = "run_id bigint, n_inputs int, n_hidden int, weights array<float>"
 
 # One column that names a pair. Neither split nor suffix holds a slash, so it is unambiguous.
 _PAIR_NAME = "concat(folder, '/', split, suffix)"
@@ -48,8 +47,7 @@ class RunResults:
 
     def add(self, models: DataFrame, history: DataFrame, last_round: int) -> None:
         """Store the final model rows and the history of a wave; both carry ``run_id``."""
-        weights = to_weights_table(models, ["run_id"]).withColumn("weight", F.expr("float(weight)"))
-        version = self._weights.write(weights)
+        version = self._weights.write(to_weight_lists(models.select("run_id", *NETWORK_COLUMNS)))
         self._history.write(history, version)
         summary = history.where(F.col("round_no") == last_round)
         self._summary.write(summary.withColumn("status", F.lit("trained")), version)
@@ -158,17 +156,16 @@ def _needed_pairs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
 def _load_records(store: FileStore, members: DataFrame, pairs: DataFrame, cache: PairTable) -> DataFrame:
     """Each pair's usable records, read once however many runs share them, numbered without gaps."""
     cache.refresh(store, pairs.where("is_cached"))
-    cached = cache.read().where(f"split = 'train' OR record_no < {TEST_RECORDS}")
+    cached = read_cached_splits(cache)
     uncached = members.join(pairs.where("NOT is_cached").select(PAIR_KEY), PAIR_KEY, "left_semi")
-    columns = [*PAIR_KEY, "record_no", "label"]
     records = (
         read_pairs(store, uncached)
         .where(is_class())
-        .select(*columns, "pixels")
-        .union(pack_features(cached.select(*columns, "features")))
+        .select(cached.columns)
+        .union(cached)
         .selectExpr("split", f"{_PAIR_NAME} AS pair", "record_no AS place", "pixels AS inputs", "label")
     )
-    return number_rows(records, ["split", "pair"], ["place"])
+    return number_rows(records, ["split", "pair"], ["place"]).rows
 
 
 def _train_wave(runs: DataFrame, records: DataFrame, rounds: int, results: RunResults) -> None:

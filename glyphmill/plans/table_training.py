@@ -40,7 +40,7 @@ from glyphmill.operators.packing import pack_pixels
 from glyphmill.operators.samples import SPLITS, packed_samples, with_labels
 from glyphmill.operators.scoring import classify
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, Epoch
+from glyphmill.operators.training import DEFAULT_ROUNDS, TrainingOptions
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table, write_table
 
@@ -120,10 +120,10 @@ def fit_per_dataset(
     require_count("n_shards", n_shards, 1)
     initial = stored_network(spark, data_dir, INITIAL_MODEL)
     samples = _samples(spark, data_dir, SPLITS, "dataset_id").withColumnRenamed("pixels", "inputs")
-    records = number_rows(samples, ["split", "dataset_id"], ["sample_id"])
-    sizes = records.groupBy("dataset_id").agg(
-        F.expr(f"count_if(split = 'train') DIV {n_shards} * {n_shards} AS n_train"),
-        F.expr("count_if(split = 'test') AS n_test"),
+    records, split_sizes = number_rows(samples, ["split", "dataset_id"], ["sample_id"])
+    sizes = split_sizes.groupBy("dataset_id").agg(
+        F.expr(f"sum(IF(split = 'train', n_records - n_records % {n_shards}, 0)) AS n_train"),
+        F.expr("sum(IF(split = 'test', n_records, 0)) AS n_test"),
     )
     plans = sizes.where("n_train > 0").selectExpr(
         "string(dataset_id) AS model_name",
@@ -188,7 +188,7 @@ def sweep_training_options(
         Recipe(f"hidden_{size}_rate_{rate}", Network.random(n_hidden=size, seed=seed), learning_rate=rate)
         for size, rate in product(hidden_sizes, learning_rates)
     ]
-    fitted = fit(_splits(spark, data_dir), recipes, rounds, Epoch(shuffle=True, seed=seed))
+    fitted = fit(_splits(spark, data_dir), recipes, rounds, TrainingOptions(shuffle=True, seed=seed))
     summary = fitted.save(output_folder(spark, output, "sweep-options")).summary()
     n_parameters = count_parameters(F.col("n_inputs").cast("bigint"), F.col("n_hidden"))
     return summary.where("n_test > 0").select(
@@ -213,7 +213,7 @@ def fit_and_predict(
     splits = Splits.of(images.where(F.col("split").isin(*SPLITS) & is_class()), ["sample_id"])
     if not recipe.count_records(splits):
         return spark.createDataFrame([], "sample_id bigint, prediction int, confidence double")
-    fit(splits, [recipe], rounds, Epoch(shuffle=True, seed=seed)).save(output)
+    fit(splits, [recipe], rounds, TrainingOptions(shuffle=True, seed=seed)).save(output)
 
     unseen = images.where(~(F.col("split").eqNullSafe("train") & is_class()))
     stored = stored_network(spark, output, recipe.name)

@@ -24,10 +24,10 @@ from glyphmill.sources.scratch import checkpoint, materialize
 from glyphmill.sources.tables import read_table, table_path
 
 HEAD_BYTES = 16
-TASK_BYTES = 64 << 20
 
-# What opening a file costs, in bytes that could have been read in the same time.
-OPEN_COST_BYTES = 64 << 10
+# A reading task gets about this many bytes, or this many files to open.
+TASK_BYTES = 128 << 20
+FILES_PER_TASK = 1000
 
 # A listing task hands the folders it has not reached back to Spark after this many.
 FOLDERS_PER_TASK = 256
@@ -115,11 +115,11 @@ class FolderStore(FileStore):
     @classmethod
     def from_listing(cls, root: str, listing: DataFrame) -> FolderStore:
         """The files below ``root`` given by ``file_path``, ``n_bytes`` and ``modified_at``."""
-        cost = listing.selectExpr(f"nvl(sum(n_bytes + {OPEN_COST_BYTES}), 0)").first()[0]
+        n_files, n_bytes = listing.selectExpr("count(*)", "nvl(sum(n_bytes), 0)").first()
         cores = listing.sparkSession.sparkContext.defaultParallelism
-        store = cls(listing, max(cores, math.ceil(cost / TASK_BYTES)))
+        store = cls(listing, max(cores, math.ceil(n_bytes / TASK_BYTES + n_files / FILES_PER_TASK)))
         files = (
-            store.spread(listing, ["file_path"])
+            listing.repartition(n_files // FILES_PER_TASK + 1, "file_path")
             .withColumn("content", F.concat(F.lit(root), "file_path"))
             .withColumn("head", store.cut("0", f"least(n_bytes, {HEAD_BYTES})"))
             .withColumn("head", store.fetch("head"))

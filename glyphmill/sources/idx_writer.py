@@ -10,15 +10,14 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from itertools import chain, groupby, pairwise
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glyphmill.functions.batches import as_matrix
+from glyphmill.functions.batches import as_matrix, consecutive_groups
 from glyphmill.sources.file_store import FileStore
 from glyphmill.sources.filesystem import exists, locate, publish_file, qualify, read_chunks
 from glyphmill.sources.idx_catalog import (
@@ -110,8 +109,8 @@ def _write_pieces(samples: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     """Sort the samples across the cluster and let every task write its stretch as pieces."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _consecutive_groups(batches, "pair"):
-            folder, piece, stem = rows["pair"][0].as_py().rsplit("/", 2)
+        for pair, rows in consecutive_groups(batches, "pair"):
+            folder, piece, stem = pair.rsplit("/", 2)
             shape = [rows["n_rows"][0].as_py(), rows["n_cols"][0].as_py()]
             pixels = as_matrix(rows["pixels"], shape[0] * shape[1])
             labels = rows["label"].cast(pa.uint8()).to_numpy()
@@ -142,17 +141,6 @@ def _write_pieces(samples: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     return checkpoint(named.mapInArrow(write, _PIECES))
 
 
-def _consecutive_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Regroup a stream of batches into one table per stretch of equal keys."""
-    stretches = (
-        batch[start:end]
-        for batch in batches
-        for start, end in pairwise([0, *pc.run_end_encode(batch[key]).run_ends.to_pylist()])
-    )
-    for _, parts in groupby(stretches, lambda stretch: stretch[key][0].as_py()):
-        yield pa.Table.from_batches(parts)
-
-
 def _header(n_records: int, shape: list[int]) -> bytes:
     """The header of an image file of the given shape, or of a label file if that is empty."""
     if n_records > MAX_RECORDS:

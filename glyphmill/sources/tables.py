@@ -1,7 +1,10 @@
 """The input tables of a data folder, and plain Parquet output."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from glyphmill.functions.batches import arrow_schema_of
+
 SCHEMAS = {
     "idx_files": "file_path string, modified_at timestamp, file_bytes binary",
     "enlarge_requests": (
@@ -37,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """A few rows of this process as a DataFrame; fields that a row lacks are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema_of(schema)))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.parquet(path, partitionBy=partition_by)

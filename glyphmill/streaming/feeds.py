@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from glyphmill.sources.scratch import checkpoint
 from glyphmill.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, so that a failure loses one batch at most.
@@ -47,6 +48,14 @@ def catch_up(writer: DataStreamWriter, spark: SparkSession, output: str) -> None
     query.awaitTermination()
 
 
+def take_whole(batch: DataFrame) -> DataFrame:
+    """Compute a batch of a stateful stream exactly once.
+
+    State advances only as the batch is read, so this is due even if the result is already stored.
+    """
+    return checkpoint(batch)
+
+
 def append_to_table(
     rows: DataFrame, output: str, table: str, partition_by: str | None = None
 ) -> DataFrame:

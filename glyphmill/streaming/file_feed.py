@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphmill.operators.packing import unpack_pixels
 from glyphmill.operators.pair_table import (
     PAIR_KEY_SCHEMA,
     REFUSED_PAIR_SCHEMA,
@@ -55,10 +56,9 @@ def stream_idx_ingest(
         samples.write(to_sample_rows(read_pairs(store, members)), batch_id)
 
     catch_up(arrivals.writeStream.foreachBatch(ingest), spark, output)
-    return (
-        samples.read()
-        .where("outcome = 'loaded'")
-        .select("folder", "split", "record_no", "pixels", "label", "ready_at")
+    loaded = samples.read().where("outcome = 'loaded'")
+    return unpack_pixels(
+        loaded.select("folder", "split", "record_no", "pixels", "label", "ready_at")
     )
 
 

@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from glyphmill.operators.fitting import Recipe, Splits, fetch_models, open_trainer, starting_models
 from glyphmill.operators.metrics import loss_and_accuracy
 from glyphmill.operators.models import INITIAL_MODEL, SERVING_MODEL, TRAINED_MODEL, stored_network
-from glyphmill.operators.samples import once_per_sample, packed_samples
+from glyphmill.operators.packing import pack_any_pixels, unpack_any_pixels
+from glyphmill.operators.samples import once_per_sample, packed_samples, thin_out_copies
 from glyphmill.operators.scoring import classify_or_reject, score_images
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
 from glyphmill.operators.training import MODEL_SCHEMA, SHUFFLED
-from glyphmill.sources.scratch import materialize, output_folder
+from glyphmill.sources.scratch import output_folder
 from glyphmill.sources.tables import read_table
 from glyphmill.sources.versioned import KeyedTable, VersionedTable
-from glyphmill.streaming.feeds import append_to_table, catch_up, read_feed
+from glyphmill.streaming.feeds import append_to_table, catch_up, read_feed, take_whole
 
 DAILY_SCHEMA = "scan_day date, n_samples bigint, loss double, accuracy double"
 
@@ -35,19 +36,30 @@ def stream_attach_labels(
     drops the state that can no longer be matched.
     """
 
-    def deliveries(table: str, value: str, time: str) -> DataFrame:
-        rows = read_feed(spark, data_dir, table, files_per_batch).select("sample_id", value, time)
-        if max_delay is not None:
-            rows = rows.withWatermark(time, max_delay)
-        return rows.dropDuplicates(["sample_id", time])
-
-    images = deliveries("images", "pixels", "scanned_at")
-    labels = deliveries("image_labels", "label", "labelled_at")
-    gap = f"INTERVAL {max_gap_days * SECONDS_PER_DAY} SECONDS"
-    belongs = f"sample_id = labelled_id AND labelled_at >= scanned_at - {gap} AND labelled_at <= scanned_at + {gap}"
-    pairs = images.join(labels.withColumnRenamed("sample_id", "labelled_id"), F.expr(belongs))
-    samples = pairs.select("sample_id", "pixels", "label", "scanned_at", "labelled_at")
-    return append_to_table(samples, output_folder(spark, output, "stream-labels"), "samples")
+    def once(rows: DataFrame, time: str) -> DataFrame:
+        if max_delay is None:
+            return once_per_sample(rows)
+        timed = thin_out_copies(rows).withWatermark(time, max_delay)
+        return timed.dropDuplicatesWithinWatermark(["sample_id"])
+
+    images = read_feed(spark, data_dir, "images", files_per_batch)
+    images = once(pack_any_pixels(images.select("sample_id", "pixels", "scanned_at")), "scanned_at")
+    labels = once(read_feed(spark, data_dir, "image_labels", files_per_batch), "labelled_at")
+    # Spark bounds its state only by intervals, whose days follow the session's daylight saving
+    # time. So they get a day to spare, and the exact limit is stated in microseconds.
+    roughly = f"INTERVAL {max_gap_days + 1} DAYS"
+    close = F.expr(
+        f"""labelled_at >= scanned_at - {roughly} AND labelled_at <= scanned_at + {roughly}
+            AND abs(unix_micros(labelled_at) - unix_micros(scanned_at))
+                <= {max_gap_days * SECONDS_PER_DAY * 10**6}"""
+    )
+    pairs = images.join(labels, (images["sample_id"] == labels["sample_id"]) & close)
+    stored = append_to_table(
+        pairs.drop(labels["sample_id"]), output_folder(spark, output, "stream-labels"), "samples"
+    )
+    return unpack_any_pixels(stored).select(
+        "sample_id", "pixels", "label", "scanned_at", "labelled_at"
+    )
 
 
 def stream_predict(
@@ -95,7 +107,7 @@ def stream_daily_metrics(
 
     table = KeyedTable(spark, f"{output}/metrics", DAILY_SCHEMA, ["scan_day"])
     writer = daily.writeStream.outputMode("update").foreachBatch(
-        lambda changed_days, batch_id: table.replace(changed_days, version=batch_id)
+        lambda changed_days, batch_id: table.replace(take_whole(changed_days), version=batch_id)
     )
     catch_up(writer, spark, output)
     return table.read()
@@ -123,15 +135,14 @@ def stream_train_rounds(
         return next((model.network for model in fetch_models(stored.latest())), initial)
 
     def train_batch(batch: DataFrame, batch_id: int) -> None:
-        # The stream's state advances as the batch is read, so it is read once, whole, in any case.
-        samples = materialize(batch)
+        samples = take_whole(batch)
         versions = stored.versions()
         if batch_id in versions or samples.isEmpty():
             return
         splits = Splits.of(samples, ["sample_id"])
         recipes = [Recipe(TRAINED_MODEL, newest_network(), min(n_shards, splits.n_train), "spread")]
         with open_trainer(splits, recipes, SHUFFLED) as trainer:
-            trained = trainer.train_round(starting_models(splits, recipes, len(versions)))
+            trained = trainer.train_rounds(starting_models(splits, recipes, len(versions)))
         stored.write(trained, batch_id)
 
     arriving = read_feed(spark, data_dir, "images", files_per_batch).where("split = 'train'")

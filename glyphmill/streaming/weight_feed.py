@@ -10,7 +10,7 @@ from glyphmill.operators.shard_results import (
     in_complete_rounds,
     rows_of_attempts,
 )
-from glyphmill.sources.scratch import materialize, output_folder
+from glyphmill.sources.scratch import output_folder
 from glyphmill.sources.tables import SCHEMAS, read_table
 from glyphmill.sources.versioned import KeyedTable, VersionedTable
 from glyphmill.streaming.feeds import catch_up, read_feed
@@ -45,7 +45,7 @@ def stream_average_weights(
         (batch_ids,) = related.agg(F.collect_set("version")).first()
 
         reports = received.read(batch_ids).join(touched, ROUND_KEY, "left_semi")
-        complete = in_complete_rounds(materialize(check_results(reports, runs)))
+        complete = in_complete_rounds(check_results(reports, runs))
         averages.replace(average_results(rows_of_attempts(reports, complete)), touched, batch_id)
 
     arrivals = read_feed(spark, data_dir, "shard_weights", files_per_batch)
