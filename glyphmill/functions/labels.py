@@ -9,16 +9,16 @@ N_CLASSES = 10
 PROBABILITY_FLOOR = 1e-7
 
 
-def is_class(label: str = "label") -> Column:
+def is_class(label: str = "label", n_classes: int = N_CLASSES) -> Column:
     """Whether the label names a class. Never null."""
-    return F.expr(f"{label} IS NOT NULL AND {label} >= 0 AND {label} < {N_CLASSES}")
+    return F.expr(f"{label} IS NOT NULL AND {label} >= 0 AND {label} < {n_classes}")
 
 
-def to_target(label: str = "label") -> Column:
+def to_target(label: str = "label", n_classes: int = N_CLASSES) -> Column:
     """The one-hot vector of a label. A label that names no class fails the query."""
-    vector = F.expr(f"array_insert(array_repeat(0D, {N_CLASSES - 1}), {label} + 1, 1D)")
+    vector = F.expr(f"array_insert(array_repeat(0D, {n_classes - 1}), {label} + 1, 1D)")
     error = F.expr(f"raise_error(concat('not a class label: ', nvl(string({label}), 'null')))")
-    return F.when(is_class(label), vector).otherwise(error)
+    return F.when(is_class(label, n_classes), vector).otherwise(error)
 
 
 def cross_entropy(probability: str = "probability", label: str = "label") -> Column:

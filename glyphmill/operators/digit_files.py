@@ -53,4 +53,5 @@ class DigitFiles:
 
     @cached_property
     def _decoded(self) -> DataFrame:
-        return read_pairs(self._store, self._members.where(f"NOT holds_images OR {_HAS_DIGIT_SHAPE}"))
+        fitting = self._members.where(f"NOT holds_images OR {_HAS_DIGIT_SHAPE}")
+        return read_pairs(self._store, fitting)

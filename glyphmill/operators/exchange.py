@@ -1,5 +1,6 @@
 """Ways to bring models and records together, and results back, with bounded work per task."""
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -54,9 +55,8 @@ def add_up(
         total = sum(np.frombuffer(vectors[row].as_buffer()) for row in order)
         return group[:1].set_column(group.column_names.index(vector), vector, [[total.tobytes()]])
 
-    schema = rows.schema.toNullable()
     while n_lanes > width:
-        merged = rows.withColumn("lane", F.expr(f"int(lane DIV {width})"))
-        rows = merged.groupBy(*keys, "lane").applyInArrow(add, schema)
-        n_lanes = -(-n_lanes // width)
-    return rows.groupBy(*keys).applyInArrow(add, schema).drop("lane")
+        merged = rows.withColumn("lane", F.expr(f"lane DIV {width}"))
+        rows = merged.groupBy(*keys, "lane").applyInArrow(add, merged.schema.toNullable())
+        n_lanes = math.ceil(n_lanes / width)
+    return rows.groupBy(*keys).applyInArrow(add, rows.schema.toNullable()).drop("lane")

@@ -119,7 +119,10 @@ class _Fleet:
                     model = _starting_model(settings, start)
                     yield pa.RecordBatch.from_pylist([model], arrow_schema)
 
-        plans = materialize(total_before(plans, [], ["model_name"], "n_shards", "first_shard"))
+        # Dealt out in order of size, shards leave no lane more than one shard above the average.
+        sized = plans.selectExpr("*", "n_train DIV n_shards * n_inputs AS shard_bytes")
+        order = ["shard_bytes", "model_name"]
+        plans = materialize(total_before(sized, [], order, "n_shards", "first_shard"))
         settings = plans.select(*_SETTINGS, "first_shard").repartition(n_tasks, "model_name")
         untrained = settings.mapInArrow(initialise, MODEL_SCHEMA)
         with ShardTrainer(self._shards(plans), plans, self.options) as trainer:

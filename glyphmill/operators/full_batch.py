@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from glyphmill.functions.batches import arrow_schema_of, as_labels, as_matrix
+from glyphmill.functions.batches import as_labels, as_matrix
 from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Adam, Network
 from glyphmill.operators.exchange import add_up
 from glyphmill.operators.models import network_of, row_of
@@ -20,8 +20,6 @@ from glyphmill.operators.models import network_of, row_of
 # Rows per matrix product; few enough for their features to stay in the processor's cache.
 GRADIENT_ROWS = 256
 
-_VECTORS = "lane int, shard_no int, vector binary"
-
 
 def train_full_batch(
     shards: DataFrame,
@@ -50,31 +48,34 @@ def _train_round(
     records: DataFrame, n_tasks: int, n_shards: int, start: Network, learning_rate: float
 ) -> Network:
     shared = records.sparkSession.sparkContext.broadcast(row_of(start))
-    schema = arrow_schema_of(_VECTORS)
 
     def gradient_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, shares = network_of(shared.value), defaultdict(float)
         for batch in batches:
             inputs, labels = as_matrix(batch["inputs"], network.n_inputs), as_labels(batch["label"])
             shard_nos, shard_sizes = batch["shard_no"].to_numpy(), batch["shard_size"].to_numpy()
-            for shard_no in np.unique(shard_nos):
+            for shard_no in np.unique(shard_nos).tolist():
                 members = np.flatnonzero(shard_nos == shard_no)
                 for rows in np.split(members, range(GRADIENT_ROWS, len(members), GRADIENT_ROWS)):
                     share = len(rows) / shard_sizes[rows[0]]
                     shares[shard_no] += share * network.gradient(inputs[rows], labels[rows])
         lane = TaskContext.get().partitionId()
         for shard_no, share in shares.items():
-            yield pa.record_batch([[lane], [shard_no], [share.tobytes()]], schema=schema)
+            yield pa.record_batch(
+                {"lane": [lane], "shard_no": [shard_no], "gradient": [share.tobytes()]}
+            )
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def model_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for shard in batch.to_pylist():
                 adam = Adam(network_of(shared.value), learning_rate)
-                adam.step(np.frombuffer(shard["vector"]).copy())
-                share = adam.network.weights / n_shards
-                yield pa.record_batch([[shard["shard_no"]], [0], [share.tobytes()]], schema=schema)
+                adam.step(np.frombuffer(shard["gradient"]).copy())
+                share = (adam.network.weights / n_shards).tobytes()
+                yield pa.record_batch({"lane": [shard["shard_no"]], "weights": [share]})
 
-    gradients = add_up(records.mapInArrow(gradient_shares, _VECTORS), ["shard_no"], "vector", n_tasks)
-    (mean,) = add_up(gradients.mapInArrow(step, _VECTORS), ["shard_no"], "vector", n_shards).collect()
-    shared.unpersist()
-    return Network(start.n_inputs, start.n_hidden, np.frombuffer(mean.vector))
+    shares = records.mapInArrow(gradient_shares, "lane bigint, shard_no bigint, gradient binary")
+    gradients = add_up(shares, ["shard_no"], "gradient", n_tasks)
+    moved = gradients.mapInArrow(model_shares, "lane bigint, weights binary")
+    (mean,) = add_up(moved, [], "weights", n_shards).collect()
+    shared.destroy()
+    return Network(start.n_inputs, start.n_hidden, np.frombuffer(mean.weights))

@@ -11,27 +11,19 @@ from glyphmill.operators.packing import from_feature_vectors, to_feature_vectors
 from glyphmill.sources.file_store import FileStore
 from glyphmill.sources.idx_catalog import PAIR_KEY, pair_members
 from glyphmill.sources.idx_reader import TEST_RECORDS, read_pairs
-from glyphmill.sources.scratch import materialize
-from glyphmill.sources.versioned import VersionedTable
+from glyphmill.sources.versioned import DerivedTable, VersionedTable
 
 PAIR_KEY_SCHEMA = "folder string, split string, suffix string"
-REFUSED_PAIR_SCHEMA = f"{PAIR_KEY_SCHEMA}, reason string"
 SAMPLE_ROW_SCHEMA = (
     "record_no bigint, n_rows int, n_cols int, pixels binary, label int, ready_at timestamp,"
     " reason string, outcome string"
 )
 
 _FILE = "struct<file_path: string, n_bytes: bigint, modified_at: timestamp>"
-_MANIFEST = f"{PAIR_KEY_SCHEMA}, images {_FILE}, labels {_FILE}, settings string, stored_in bigint"
 
 
-class PairTable:
-    """Records prepared from pairs, and a manifest of the files that they came from.
-
-    The manifest notes each file's path, length and modification time, and which version of the
-    records holds the pair. It is written last and alone decides what readers see, so a refresh
-    that is cut short leaves the table as it was.
-    """
+class PairTable(DerivedTable):
+    """Records prepared from pairs; the manifest has each file's path, length and last change."""
 
     def __init__(
         self,
@@ -46,48 +38,32 @@ class PairTable:
 
         Records that were prepared under other ``settings`` count as out of date.
         """
+        source = f"images {_FILE}, labels {_FILE}, settings string"
+        super().__init__(spark, path, PAIR_KEY_SCHEMA, source, schema, partition_by)
         self._prepare = prepare
         self._settings = f"{schema}; {settings}"
-        self._manifest = VersionedTable(spark, f"{path}/manifest", _MANIFEST)
-        self._records = VersionedTable(
-            spark, f"{path}/records", f"{PAIR_KEY_SCHEMA}, {schema}", partition_by
-        )
-
-    def is_new(self) -> bool:
-        """Whether no refresh has stored anything yet."""
-        return not self._manifest.versions()
 
     def refresh(self, store: FileStore, pairs: DataFrame) -> DataFrame:
         """Make the table hold exactly the sound ones of the described ``pairs``.
 
         Returns their keys with an ``action``, 'kept' or 'prepared'.
         """
-        known = self._manifest.latest()
-        new_version = self._records.next_version()
-        wanted = pairs.where("status = 'ok'").select(
+
+        def decode(new: DataFrame) -> DataFrame:
+            members = pair_members(store.files).join(new, PAIR_KEY, "left_semi")
+            return self._prepare(read_pairs(store, members))
+
+        sources = pairs.where("status = 'ok'").select(
             *PAIR_KEY, "images", "labels", F.lit(self._settings).alias("settings")
         )
-        changes = materialize(
-            wanted.withColumn("is_wanted", F.lit(True)).join(known, wanted.columns, "full")
+        return self.follow(sources, decode).selectExpr(
+            *PAIR_KEY, "IF(was_stored, 'kept', 'prepared') AS action"
         )
-        n_new, n_gone = changes.selectExpr(
-            "count_if(stored_in IS NULL)", "count_if(is_wanted IS NULL)"
-        ).first()
 
-        if n_new:
-            new = changes.where("stored_in IS NULL").select(PAIR_KEY)
-            members = pair_members(store.files).join(new, PAIR_KEY, "left_semi")
-            self._records.write(self._prepare(read_pairs(store, members)), new_version)
-        if n_new or n_gone:
-            self._manifest.write(changes.where("is_wanted").fillna({"stored_in": new_version}))
-        return changes.where("is_wanted").selectExpr(
-            *PAIR_KEY, "IF(stored_in IS NULL, 'prepared', 'kept') AS action"
-        )
 
-    def read(self) -> DataFrame:
-        """The records of the pairs in the newest manifest."""
-        listed = self._manifest.latest().selectExpr(*PAIR_KEY, "stored_in AS version")
-        return self._records.read().join(listed, listed.columns, "left_semi").drop("version")
+def refused_pairs_table(spark: SparkSession, output: str) -> VersionedTable:
+    """Where a job that may run many times notes the pairs that it could not read."""
+    return VersionedTable(spark, f"{output}/refused_pairs", f"{PAIR_KEY_SCHEMA}, reason string")
 
 
 def feature_cache(spark: SparkSession, path: str) -> PairTable:

@@ -73,8 +73,8 @@ def check_images(images: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def check_samples(checked_images: DataFrame, labels: DataFrame) -> DataFrame:
     """One row per id in either input; ``reason`` names its first fault, or is null."""
-    images = once_per_sample(checked_images).withColumn("has_image", F.lit(True))
-    labels = once_per_sample(labels.select("sample_id", "label")).withColumn("has_label", F.lit(True))
+    images = once_per_sample(checked_images).selectExpr("*", "true AS has_image")
+    labels = once_per_sample(labels).selectExpr("sample_id", "label", "true AS has_label")
     reason = F.coalesce(
         F.when(F.isnull("has_image"), "no_image"),
         "reason",

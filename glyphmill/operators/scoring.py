@@ -63,7 +63,9 @@ def classify_or_reject(images: DataFrame, network: Network) -> DataFrame:
     )
 
 
-def score_images(images: DataFrame, labels: DataFrame, network: Network, *columns: str) -> DataFrame:
+def score_images(
+    images: DataFrame, labels: DataFrame, network: Network, *columns: str
+) -> DataFrame:
     """Each sample's ``label``, ``prediction`` and ``loss``, with any further image ``columns``.
 
     Images are classified as they are scanned and meet their labels afterwards, so the shuffle
@@ -107,16 +109,16 @@ def evaluate_model_rows(
     """
     keys, on = list(keys), list(on)
 
-    def score_tile(tile_models: pa.Table, tile_tests: pa.Table) -> pa.Table:
-        rows = tile_models.select(NETWORK_COLUMNS).to_pylist()
+    def score_tile(own_models: pa.Table, own_tests: pa.Table) -> pa.Table:
+        rows = own_models.select(NETWORK_COLUMNS).to_pylist()
         sums = np.zeros((3, len(rows)))
-        if rows and len(tile_tests):
-            inputs = as_matrix(tile_tests["inputs"], rows[0]["n_inputs"])
-            labels = as_labels(tile_tests["label"])
+        if rows and len(own_tests):
+            inputs = as_matrix(own_tests["inputs"], rows[0]["n_inputs"])
+            labels = as_labels(own_tests["label"])
             for row_no, row in enumerate(rows):
                 predictions, losses = network_of(row).score(inputs, labels)
                 sums[:, row_no] = len(labels), losses.sum(), (predictions == labels).sum()
-        return pa.table([*tile_models.select(keys).columns, *sums], [*keys, "n", "loss", "correct"])
+        return pa.table([*own_models.select(keys).columns, *sums], [*keys, "n", "loss", "correct"])
 
     model_parts = models.groupBy(on).agg(F.expr(f"ceil(count(*) / {tile_models}) AS model_parts"))
     test_parts = tests.groupBy(on).agg(F.expr(f"ceil(count(*) / {tile_records}) AS test_parts"))

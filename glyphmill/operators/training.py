@@ -23,6 +23,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,8 @@ from glyphmill.functions.network import Adam, count_parameters
 from glyphmill.operators.exchange import add_up, fan_out
 from glyphmill.operators.models import MAX_BROADCAST_BYTES, NETWORK_SCHEMA, network_of
 from glyphmill.operators.sharding import require_count
-from glyphmill.sources.scratch import checkpoint, output_folder
-from glyphmill.sources.tables import local_table, write_table
+from glyphmill.sources.scratch import checkpoint, materialize
+from glyphmill.sources.tables import local_table
 
 DEFAULT_ROUNDS = 10
 
@@ -78,7 +79,11 @@ class TrainingOptions:
 
 
 IN_ORDER = TrainingOptions()
-SHUFFLED = TrainingOptions(shuffle=True)
+
+
+def shuffled(seed: int = 0) -> TrainingOptions:
+    """The options for epochs in a random but repeatable order."""
+    return TrainingOptions(shuffle=True, seed=seed)
 
 
 class ShardTrainer:
@@ -188,15 +193,18 @@ class ShardTrainer:
         arrow_schema, options = arrow_schema_of(schema), self._options
 
         def train(records: pa.Table, arrivals: pa.Table) -> pa.Table:
-            handovers = {row.pop("shard_no", None): row for row in arrivals.to_pylist()}
-            model = handovers.pop(None, None)
-            if model is None or not len(records):
-                return arrow_schema.empty_table()
-            rows = finish(model, train_epochs(records, model, handovers, options))
-            return pa.Table.from_pylist(list(rows), arrow_schema)
+            names, rows = records["model_name"].unique(), []
+            for name in names:
+                is_own = pc.field("model_name") == name
+                own_records = records.filter(is_own) if len(names) > 1 else records
+                own_arrivals = arrivals.filter(is_own).to_pylist()
+                handovers = {row.pop("shard_no", None): row for row in own_arrivals}
+                model = handovers.pop(None)
+                rows += finish(model, train_epochs(own_records, model, handovers, options))
+            return pa.Table.from_pylist(rows, arrow_schema)
 
-        in_lanes = arriving.repartitionById(self._n_lanes, "lane").groupBy("lane", "model_name")
-        return leg.groupBy("lane", "model_name").cogroup(in_lanes).applyInArrow(train, schema)
+        in_lanes = arriving.repartitionById(self._n_lanes, "lane")
+        return leg.groupBy("lane").cogroup(in_lanes.groupBy("lane")).applyInArrow(train, schema)
 
 
 def train_epochs(
@@ -250,6 +258,5 @@ def _cut_into_legs(records: DataFrame, leg_records: int, n_legs: int) -> list[Da
     if n_legs == 1:
         return [records]
     legs_to_go = f"(shard_size - 1) DIV {leg_records} - position DIV {leg_records} AS legs_to_go"
-    folder = output_folder(records.sparkSession, None, "legs")
-    stored = write_table(records.selectExpr("*", legs_to_go), folder, "legs_to_go")
+    stored = materialize(records.selectExpr("*", legs_to_go), partition_by="legs_to_go")
     return [stored.where(f"legs_to_go = {to_go}") for to_go in reversed(range(n_legs))]

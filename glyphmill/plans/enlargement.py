@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.operators.pair_table import REFUSED_PAIR_SCHEMA
+from glyphmill.operators.pair_table import refused_pairs_table
 from glyphmill.operators.sharding import require_count
-from glyphmill.sources.file_store import open_store
+from glyphmill.sources.file_store import FileStore, open_store
 from glyphmill.sources.idx_catalog import (
     IMAGE_MAGIC,
     LABEL_MAGIC,
@@ -19,7 +19,6 @@ from glyphmill.sources.idx_reader import read_pairs
 from glyphmill.sources.idx_writer import enlarge_files
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table
-from glyphmill.sources.versioned import VersionedTable
 
 DEFAULT_COPIES = 3
 
@@ -31,7 +30,7 @@ def enlarge_dataset(
     output: str | None = None,
     files_root: str | None = None,
 ) -> DataFrame:
-    """Write every sound training pair ``copies`` times over, as files with the suffix ``-<copies>``.
+    """Write every sound training pair ``copies`` times over, under the suffix ``-<copies>``.
 
     The files go below ``files_root``, by default the folder ``files`` of the output; name the input
     tree itself to have them beside their sources. Returns the count, length and SHA-256 of each.
@@ -41,9 +40,10 @@ def enlarge_dataset(
     store = open_store(spark, data_dir)
     output = output_folder(spark, output, "enlarge")
     members = pair_members(store.files).where("split = 'train' AND suffix = ''")
-    status = f"IF(status = 'ok' AND double(n_records) * {copies} > {MAX_RECORDS}, 'too_large', status)"
-    pairs = materialize(describe_pairs(members).withColumn("status", F.expr(status)))
-    VersionedTable(spark, f"{output}/refused_pairs", REFUSED_PAIR_SCHEMA).write(unsound_pairs(pairs))
+    overflows = f"status = 'ok' AND double(n_records) * {copies} > {MAX_RECORDS}"
+    status = F.expr(f"IF({overflows}, 'too_large', status)")
+    pairs = materialize(describe_pairs(members).withColumn("status", status))
+    refused_pairs_table(spark, output).write(unsound_pairs(pairs))
 
     wanted = pairs.where("status = 'ok'").selectExpr(
         "explode(array(images.file_path, labels.file_path)) AS file_path", f"{copies} AS copies"
@@ -61,7 +61,8 @@ def enlarge_requested_datasets(
     once, and one that an earlier run finished is not written again.
     """
     requests = read_table(spark, data_dir, "enlarge_requests")
-    return _serve_requests(spark, data_dir, requests, output_folder(spark, output, "enlarge"))
+    output = output_folder(spark, output, "enlarge")
+    return _serve_requests(open_store(spark, data_dir), requests, output)
 
 
 def enlarge_pair(
@@ -81,7 +82,8 @@ def enlarge_pair(
         [(0, copies, "/" + images.lstrip("/"), "/" + labels.lstrip("/"))],
         "request_id bigint, nr_copies int, images_path string, labels_path string",
     )
-    result = _serve_requests(spark, data_dir, request, output_folder(spark, output, "enlarge"))
+    output = output_folder(spark, output, "enlarge")
+    result = _serve_requests(open_store(spark, data_dir), request, output)
     status = result.first().status
     if status != "done":
         raise ValueError(f"cannot enlarge {images} and {labels}: {status}")
@@ -100,7 +102,7 @@ def verify_enlarged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = pairs.where("suffix = '' AND status = 'ok'").selectExpr(
         "folder", "struct(n_records, n_rows, n_cols) AS source"
     )
-    # The suffix may have more digits than an integer holds; such a factor fits only an empty source.
+    # A suffix may have more digits than an integer holds; it then fits only an empty source.
     expected = "IF(source.n_records = 0, 0D, double(substring(suffix, 2)) * source.n_records)"
     enlarged = materialize(
         pairs.where("suffix != ''")
@@ -118,12 +120,14 @@ def verify_enlarged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     comparable = enlarged.where("fault IS NULL").drop("fault")
     content = "struct(unhex(sha2(pixels, 256)) AS digest, label)"
-    copies = read_pairs(store, members.join(comparable, ["folder", "suffix"]), carry=["n_source"])
-    copies = copies.selectExpr(
+    enlarged_members = members.join(comparable, ["folder", "suffix"])
+    copies = read_pairs(store, enlarged_members, carry=["n_source"]).selectExpr(
         "folder", "suffix", "try_mod(record_no, n_source) AS record_no", f"{content} AS copied"
     )
-    originals = read_pairs(store, members.where("suffix = ''").join(comparable, "folder", "left_semi"))
-    originals = originals.selectExpr("folder", "record_no", f"{content} AS original")
+    source_members = members.where("suffix = ''").join(comparable, "folder", "left_semi")
+    originals = read_pairs(store, source_members).selectExpr(
+        "folder", "record_no", f"{content} AS original"
+    )
     differences = (
         copies.join(originals.hint("merge"), ["folder", "record_no"])
         .groupBy("folder", "suffix")
@@ -137,8 +141,7 @@ def verify_enlarged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _serve_requests(spark: SparkSession, data_dir: str, requests: DataFrame, output: str) -> DataFrame:
-    store = open_store(spark, data_dir)
+def _serve_requests(store: FileStore, requests: DataFrame, output: str) -> DataFrame:
     sound = materialize(
         describe_files(store.files).where("status = 'ok'").select("file_path", "magic", "n_records")
     )
@@ -163,9 +166,9 @@ def _serve_requests(spark: SparkSession, data_dir: str, requests: DataFrame, out
     )
     written = enlarge_files(store, wanted, f"{output}/files")
     for kind in "images", "labels":
-        files = written.selectExpr(f"file_path AS {kind}_output", f"struct(*) AS {kind}")
-        output_path = F.expr(f"IF(status = 'done', concat({kind}_path, '-', nr_copies), NULL)")
-        checked = checked.withColumn(f"{kind}_output", output_path).join(files, f"{kind}_output", "left")
+        files = written.select(F.struct("*").alias(kind))
+        is_output = f"status = 'done' AND concat({kind}_path, '-', nr_copies) = {kind}.file_path"
+        checked = checked.join(files, F.expr(is_output), "left")
     return checked.selectExpr(
         "request_id",
         "status",

@@ -16,7 +16,7 @@ from glyphmill.sources.file_store import open_store
 from glyphmill.sources.idx_catalog import IMAGE_KIND, IMAGE_MAGIC, describe_files
 from glyphmill.sources.idx_reader import read_images
 from glyphmill.sources.scratch import materialize, output_folder
-from glyphmill.sources.tables import read_table, write_table
+from glyphmill.sources.tables import read_deliveries, read_table, write_table
 
 
 def predict(
@@ -67,10 +67,13 @@ def score_idx_files(
 def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the loss and accuracy of every stored model on the whole test split."""
     measured = metrics.loss_and_accuracy(_test_scores_of_all(spark, data_dir), ["model_name"])
-    return _model_names(spark, data_dir).join(measured, "model_name", "left").fillna({"n_samples": 0})
+    every_model = _model_names(spark, data_dir).join(measured, "model_name", "left")
+    return every_model.fillna({"n_samples": 0})
 
 
-def evaluate_by_dataset(spark: SparkSession, data_dir: str, model: str = SERVING_MODEL) -> DataFrame:
+def evaluate_by_dataset(
+    spark: SparkSession, data_dir: str, model: str = SERVING_MODEL
+) -> DataFrame:
     """Report a model's loss and accuracy per collection and split, to see where it does badly."""
     scores = _scores(spark, data_dir, model, SPLITS, "dataset_id", "split")
     names = read_table(spark, data_dir, "datasets").select("dataset_id", "dataset_name")
@@ -119,8 +122,8 @@ def evaluate_sampled(
     The sample is drawn on ids alone; only the chosen images are sent through the network.
     """
     require_count("sample_size", sample_size, 1)
-    images = read_table(spark, data_dir, "images").where(F.col("split").isin(*SPLITS))
-    keys = materialize(sample_keys(images, read_table(spark, data_dir, "image_labels"), "split"))
+    images, labels = read_deliveries(spark, data_dir, SPLITS)
+    keys = materialize(sample_keys(images, labels, "split"))
     chosen = materialize(_draw(keys, sample_size, seed))
     pixels = images.select("sample_id", "pixels").join(chosen, "sample_id")
     scores = once_per_sample(classify(pixels, stored_network(spark, data_dir, model)))
@@ -158,15 +161,13 @@ def _draw(keys: DataFrame, sample_size: int, seed: int) -> DataFrame:
 def _scores(
     spark: SparkSession, data_dir: str, model: str, splits: Sequence[str], *columns: str
 ) -> DataFrame:
-    images = read_table(spark, data_dir, "images").where(F.col("split").isin(*splits))
-    labels = read_table(spark, data_dir, "image_labels")
+    images, labels = read_deliveries(spark, data_dir, splits)
     return score_images(images, labels, stored_network(spark, data_dir, model), *columns)
 
 
 def _test_scores_of_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """With many models the packed pixels are smaller than their results, so they are shuffled."""
-    images = read_table(spark, data_dir, "images").where("split = 'test'")
-    samples = packed_samples(images, read_table(spark, data_dir, "image_labels"))
+    samples = packed_samples(*read_deliveries(spark, data_dir, ["test"]))
     models = load_all_models(read_table(spark, data_dir, "model_weights"))
     return score_records(samples.withColumnRenamed("pixels", "inputs"), models)
 

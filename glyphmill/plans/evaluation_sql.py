@@ -57,7 +57,8 @@ GROUP BY model_name, digit
 WORST_MISTAKES = f"""
 WITH {SAMPLES}, {served(_TEST_SAMPLES)}
 SELECT label,
-       row_number() OVER (PARTITION BY label ORDER BY round(loss, 6) DESC, sample_id)::INT AS rank_no,
+       row_number() OVER (PARTITION BY label ORDER BY round(loss, 6) DESC, sample_id)::INT
+           AS rank_no,
        sample_id, prediction, loss
 FROM (SELECT *, {LOSS} AS loss FROM scored WHERE prediction != label)
 QUALIFY rank_no <= 20

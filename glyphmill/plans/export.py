@@ -12,22 +12,20 @@ from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs, pair_members
 from glyphmill.sources.idx_reader import read_pairs
 from glyphmill.sources.idx_writer import PIECE_BYTES, export_pairs, export_pieces
 from glyphmill.sources.scratch import materialize, output_folder
-from glyphmill.sources.tables import read_table, write_table
+from glyphmill.sources.tables import read_deliveries, read_table, write_table
 
 
 def idx_write(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export each collection as a folder ``files/<dataset_id>`` of standard training and test files.
+    """Export each collection as standard training and test files in ``files/<dataset_id>``.
 
     Returns the count, length and SHA-256 of each file. Images that cannot be exported are listed
     in the table ``refused_images``.
     """
     output = output_folder(spark, output, "export")
-    images = check_images(
-        read_table(spark, data_dir, "images").drop("scanned_at"),
-        read_table(spark, data_dir, "datasets"),
-    )
-    packed = pack_pixels(images.withColumn("pixels", F.expr("IF(reason IS NULL, pixels, NULL)")))
-    samples = materialize(check_samples(packed, read_table(spark, data_dir, "image_labels")))
+    images, labels = read_deliveries(spark, data_dir)
+    checked = check_images(images.drop("scanned_at"), read_table(spark, data_dir, "datasets"))
+    packed = pack_pixels(checked.withColumn("pixels", F.expr("IF(reason IS NULL, pixels, NULL)")))
+    samples = materialize(check_samples(packed, labels))
     refused = samples.where("reason != 'no_image'").select("sample_id", "dataset_id", "reason")
     write_table(refused, f"{output}/refused_images")
 
@@ -49,8 +47,7 @@ def idx_write_pieces_round_trip(
     This is the form for data sets too large for one file; the training jobs read it as it is.
     """
     root = f"{output_folder(spark, output, 'export-pieces')}/files"
-    images = read_table(spark, data_dir, "images").where(F.col("split").isin(*SPLITS))
-    samples = packed_samples(images, read_table(spark, data_dir, "image_labels"), "split").selectExpr(
+    samples = packed_samples(*read_deliveries(spark, data_dir, SPLITS), "split").selectExpr(
         "*", "concat('/', split) AS folder", f"{DIGIT_ROWS} AS n_rows", f"{DIGIT_COLS} AS n_cols"
     )
     export_pieces(samples, root, piece_bytes)

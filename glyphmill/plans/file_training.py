@@ -3,7 +3,10 @@
 All folders' sound 28x28 pairs make up one data set, ordered by folder and then by record.
 """
 
+import math
 import time
+from collections.abc import Iterator
+from contextlib import closing
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +23,10 @@ from glyphmill.operators.fitting import (
     open_trainer,
     starting_models,
 )
-from glyphmill.operators.models import INITIAL_MODEL, TRAINED_MODEL, stored_network
+from glyphmill.operators.models import INITIAL_MODEL, TRAINED_MODEL, network_of, stored_network
 from glyphmill.operators.pair_table import feature_cache
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, TrainingOptions
+from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, shuffled
 from glyphmill.plans.enlargement import DEFAULT_COPIES, enlarge_dataset
 from glyphmill.sources.file_store import FolderStore, open_store
 from glyphmill.sources.fingerprints import fingerprint
@@ -62,7 +65,7 @@ def train_digit_classifier(
         records, _ = files.cached_records(feature_cache(spark, cache_dir or f"{output}/cache"))
     else:
         records = files.records()
-    fitted = fit(Splits.of(records, RECORD_ORDER), [recipe], rounds, TrainingOptions(shuffle=True, seed=seed))
+    fitted = fit(Splits.of(records, RECORD_ORDER), [recipe], rounds, shuffled(seed))
     return fitted.save(output).history.drop("model_name").orderBy("round_no")
 
 
@@ -85,7 +88,7 @@ def train_on_enlarged_dataset(
     train = DigitFiles(FolderStore.from_listing(f"{output}/files", written), scale, ["train"])
     test = DigitFiles(open_store(spark, data_dir), splits=["test"])
     splits = Splits.of(train.records().union(test.records()), RECORD_ORDER)
-    fitted = fit(splits, [recipe], rounds, TrainingOptions(shuffle=True, seed=seed))
+    fitted = fit(splits, [recipe], rounds, shuffled(seed))
     return fitted.save(output).history.drop("model_name")
 
 
@@ -103,7 +106,8 @@ def train_with_feature_cache(
     The first run fills the cache, and the others reach the same metrics without decoding a record.
     """
     require_count("runs", runs, 1)
-    recipe = Recipe(TRAINED_MODEL, stored_network(spark, models_dir or data_dir, INITIAL_MODEL), tasks)
+    initial = stored_network(spark, models_dir or data_dir, INITIAL_MODEL)
+    recipe = Recipe(TRAINED_MODEL, initial, tasks)
     cache = feature_cache(spark, f"{output_folder(spark, output, 'train-cached')}/cache")
     files = DigitFiles(open_store(spark, data_dir))
     histories = []
@@ -145,32 +149,43 @@ def train_resumably(
     ``time_limit`` seconds have passed. Resuming with other files, another initial model or another
     number of tasks is refused. Returns all stored rounds, with the launch that trained each.
     """
-    started = time.monotonic()
+    deadline = math.inf if time_limit is None else time.monotonic() + time_limit
     initial = stored_network(spark, models_dir or data_dir, INITIAL_MODEL)
-    recipes = [Recipe(TRAINED_MODEL, initial, tasks)]
     files = DigitFiles(open_store(spark, data_dir))
     sources = files.pairs.where("status = 'ok'").select("images", "labels")
     job_key = fingerprint(sources, tasks, initial.weights.tobytes())
 
     stored = VersionedTable(spark, f"{output}/rounds", STORED_ROUND_SCHEMA)
-    last = stored.latest().select("round_no", "launch_no", "job_key").first()
-    if last and last.job_key != job_key:
+    last = stored.latest().first()
+    if last is None:
+        start, finished, launch_no = initial, 0, 1
+    elif last.job_key == job_key:
+        start, finished, launch_no = network_of(last), last.round_no, last.launch_no + 1
+    else:
         raise ValueError(f"{output} belongs to a job with other inputs or another number of tasks")
-    finished, launch_no = (last.round_no, last.launch_no + 1) if last else (0, 1)
-
-    if finished < rounds:
-        splits = Splits.of(files.records(), RECORD_ORDER)
-        models = starting_models(splits, recipes)
-        if last:
-            models = stored.latest().select(models.columns)
-        launch = {"launch_no": F.lit(launch_no), "job_key": F.lit(job_key)}
-        can_train = splits.n_test and recipes[0].count_records(splits)
-        with open_trainer(splits, recipes) as trainer:
-            for round_no in range(finished + 1, rounds + 1) if can_train else ():
-                models = trainer.train_rounds(models)
-                metrics = history_of(splits, recipes, fetch_models(models)).drop("n_train")
-                measured = models.join(metrics, ["model_name", "round_no"])
-                stored.write(measured.withColumns(launch), round_no)
-                if time_limit is not None and time.monotonic() - started >= time_limit:
-                    break
+
+    launch = {"launch_no": F.lit(launch_no), "job_key": F.lit(job_key)}
+    remaining = _tested_rounds(files, Recipe(TRAINED_MODEL, start, tasks), finished, rounds)
+    with closing(remaining):
+        for round_no, tested in enumerate(remaining, finished + 1):
+            stored.write(tested.withColumns(launch), round_no)
+            if time.monotonic() >= deadline:
+                break
     return stored.read().select("round_no", "launch_no", "loss", "accuracy")
+
+
+def _tested_rounds(
+    files: DigitFiles, recipe: Recipe, finished: int, rounds: int
+) -> Iterator[DataFrame]:
+    """Yield the model row and test metrics of each round that follows the ``finished`` ones."""
+    if finished >= rounds:
+        return
+    splits = Splits.of(files.records(), RECORD_ORDER)
+    if not (splits.n_test and recipe.count_records(splits)):
+        return
+    models = starting_models(splits, [recipe], finished)
+    with open_trainer(splits, [recipe]) as trainer:
+        for _ in range(finished, rounds):
+            models = trainer.train_rounds(models)
+            metrics = history_of(splits, [recipe], fetch_models(models)).drop("n_train")
+            yield models.join(metrics, ["model_name", "round_no"])

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from glyphmill.functions.labels import is_class
 from glyphmill.operators.packing import sum_feature_vectors, sum_pixels, unpack_pixels
 from glyphmill.operators.pair_table import (
-    REFUSED_PAIR_SCHEMA,
     SAMPLE_ROW_SCHEMA,
     PairTable,
     feature_cache,
+    refused_pairs_table,
     to_sample_rows,
 )
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
@@ -35,7 +35,6 @@ from glyphmill.sources.idx_catalog import (
 from glyphmill.sources.idx_reader import read_images, read_labels, read_pairs, split_members
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import write_table
-from glyphmill.sources.versioned import VersionedTable
 
 
 def idx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +109,8 @@ def idx_read_shard_ranges(
         pair_members(store.files)
         .where("split = 'train' AND suffix = ''")
         .selectExpr("*", f"explode(sequence(0, {n_shards - 1})) AS shard_no")
-        .selectExpr("*", f"shard_no * {size} AS start_record", f"(shard_no + 1) * {size} AS end_record")
+        .selectExpr("*", f"shard_no * {size} AS start_record")
+        .selectExpr("*", f"start_record + {size} AS end_record")
     )
     range_key = ["shard_no", "start_record", "end_record"]
     records = read_pairs(store, ranges, carry=range_key).selectExpr(
@@ -169,7 +169,7 @@ def ingest_idx_to_table(spark: SparkSession, data_dir: str, output: str | None =
         spark, f"{output}/samples", SAMPLE_ROW_SCHEMA, to_sample_rows, partition_by="outcome"
     )
     samples.refresh(store, pairs)
-    VersionedTable(spark, f"{output}/refused_pairs", REFUSED_PAIR_SCHEMA).write(unsound_pairs(pairs))
+    refused_pairs_table(spark, output).write(unsound_pairs(pairs))
 
     written = sum_pixels(samples.read().select("folder", "split", "outcome", "pixels", "label"))
     totals = written.groupBy("folder", "split").agg(
@@ -190,7 +190,7 @@ def refresh_feature_cache(
 ) -> DataFrame:
     """Bring the feature cache up to date, and say for each pair whether it had to be prepared.
 
-    An empty cache is first filled from the files that were there before ``cutoff``, if one is given.
+    A new cache is first filled from the files that date from before ``cutoff``, if one is given.
     """
     store = open_store(spark, data_dir)
     cache = feature_cache(spark, output_folder(spark, output, "feature-cache"))

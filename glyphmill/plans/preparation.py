@@ -29,7 +29,7 @@ from glyphmill.operators.sharding import (
 from glyphmill.plans.replay import DEFAULT_CUTOFF
 from glyphmill.sources.fingerprints import files_of_tables, fingerprint
 from glyphmill.sources.scratch import output_folder
-from glyphmill.sources.tables import read_table, table_path, write_table
+from glyphmill.sources.tables import read_deliveries, read_table, table_path, write_table
 from glyphmill.sources.versioned import VersionedTable
 
 FEATURE_SCHEMA = (
@@ -65,8 +65,7 @@ def one_hot(spark: SparkSession, data_dir: str, output: str | None = None) -> Da
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each image with its label, one to one, whatever state the two are in."""
-    images = read_table(spark, data_dir, "images").drop("scanned_at")
-    return with_labels(images, read_table(spark, data_dir, "image_labels"))
+    return with_labels(*read_deliveries(spark, data_dir)).drop("scanned_at")
 
 
 def validate_samples(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -75,10 +74,9 @@ def validate_samples(spark: SparkSession, data_dir: str, output: str | None = No
     One pass fills the partitions 'accepted' and 'quarantined' of the table ``samples``, so each
     id is in exactly one of them.
     """
-    images = check_images(
-        read_table(spark, data_dir, "images"), read_table(spark, data_dir, "datasets")
-    )
-    checked = check_samples(images, read_table(spark, data_dir, "image_labels")).selectExpr(
+    images, labels = read_deliveries(spark, data_dir)
+    datasets = read_table(spark, data_dir, "datasets")
+    checked = check_samples(check_images(images, datasets), labels).selectExpr(
         "*", "IF(reason IS NULL, 'accepted', 'quarantined') AS outcome"
     )
     stored = write_table(checked, f"{output_folder(spark, output, 'validate')}/samples", "outcome")
@@ -92,8 +90,7 @@ def upsert_late_labels(
 
     ``change`` says what the second load did to each sample.
     """
-    images = read_table(spark, data_dir, "images")
-    labels = read_table(spark, data_dir, "image_labels")
+    images, labels = read_deliveries(spark, data_dir)
     table = SampleTable(spark, f"{output_folder(spark, output, 'upsert')}/samples")
     early_image, early_label = F.col("scanned_at") < cutoff, F.col("labelled_at") < cutoff
     table.merge(images.where(early_image), labels.where(early_label))
@@ -107,7 +104,9 @@ def upsert_late_labels(
     )
 
 
-def materialize_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def materialize_features(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the labelled images as features and targets, then serve them from the stored table."""
     store = output_folder(spark, output, "features")
     stored_features(spark, data_dir, store)
@@ -120,12 +119,11 @@ def stored_features(spark: SparkSession, data_dir: str, store: str) -> DataFrame
     Tables are filed under a fingerprint of the input files and the settings.
     """
     inputs = [table_path(data_dir, name) for name in ("images", "image_labels")]
-    key = fingerprint(files_of_tables(spark, inputs), FEATURE_SCHEMA, DIGIT_PIXELS, MAX_INK, N_CLASSES)
+    settings = FEATURE_SCHEMA, DIGIT_PIXELS, MAX_INK, N_CLASSES
+    key = fingerprint(files_of_tables(spark, inputs), *settings)
     table = VersionedTable(spark, f"{store}/{key}", FEATURE_SCHEMA)
     if not table.versions():
-        samples = packed_samples(
-            read_table(spark, data_dir, "images"), read_table(spark, data_dir, "image_labels"), "split"
-        )
+        samples = packed_samples(*read_deliveries(spark, data_dir), "split")
         table.write(to_feature_lists(samples).withColumn("target", to_target()))
     return table.latest()
 
@@ -142,7 +140,8 @@ def assign_shards_keep_remainder(
 ) -> DataFrame:
     """Shard each collection on its own, giving the remainder to its last shard."""
     require_count("n_shards", n_shards, 1)
-    shards = cut_into_shards(_numbered_training_keys(spark, data_dir, "dataset_id"), n_shards, "last")
+    records = _numbered_training_keys(spark, data_dir, "dataset_id")
+    shards = cut_into_shards(records, n_shards, remainder="last")
     return shards.select("sample_id", "dataset_id", "record_no", "shard_no")
 
 
@@ -174,8 +173,7 @@ def shard_class_counts(
 def replicate(spark: SparkSession, data_dir: str, copies: int = 3) -> DataFrame:
     """Enlarge the training table to whole copies with consecutive record numbers, without files."""
     require_count("copies", copies, 0)
-    images = read_table(spark, data_dir, "images").where("split = 'train'")
-    samples = packed_samples(images, read_table(spark, data_dir, "image_labels"), "split")
+    samples = packed_samples(*read_deliveries(spark, data_dir, ["train"]), "split")
     numbered = unpack_pixels(number_rows(samples, ["split"], ["sample_id"]).rows)
     return repeat_records(numbered, copies).select(
         "record_no", "copy_no", "sample_id", "pixels", "label"
@@ -183,6 +181,5 @@ def replicate(spark: SparkSession, data_dir: str, copies: int = 3) -> DataFrame:
 
 
 def _numbered_training_keys(spark: SparkSession, data_dir: str, group: str) -> DataFrame:
-    images = read_table(spark, data_dir, "images").where("split = 'train'")
-    keys = sample_keys(images, read_table(spark, data_dir, "image_labels"), group)
+    keys = sample_keys(*read_deliveries(spark, data_dir, ["train"]), group)
     return number_rows(keys, [group], ["sample_id"]).rows

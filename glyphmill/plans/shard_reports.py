@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import is_class
 from glyphmill.operators.models import to_model_rows
+from glyphmill.operators.publishing import PublishedModels
 from glyphmill.operators.scoring import evaluate_model_rows
 from glyphmill.operators.shard_results import (
     PARAMETER_KEY,
@@ -24,11 +25,6 @@ from glyphmill.sources.file_store import open_store
 from glyphmill.sources.idx_reader import read_pairs, split_members
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table
-from glyphmill.sources.versioned import KeyedTable
-
-PUBLISHED_SCHEMA = (
-    "run_id bigint, layer int, i int, j int, round_no int, weight double, attempts_digest bigint"
-)
 
 # Stands in for a shard number where a model is the average of its round.
 _AVERAGE = -1
@@ -72,7 +68,9 @@ def evaluate_round_averages(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     last = curve.groupBy("run_id").agg(F.expr("max(round_no) AS last_round"))
-    return curve.join(last, "run_id").selectExpr(*curve.columns, "round_no = last_round AS is_summary")
+    return curve.join(last, "run_id").selectExpr(
+        *curve.columns, "round_no = last_round AS is_summary"
+    )
 
 
 def shard_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,38 +117,12 @@ def publish_latest_models(
     """
     reports = read_table(spark, data_dir, "shard_weights")
     runs = read_table(spark, data_dir, "train_runs")
-    output = output_folder(spark, output, "publish")
-    table = KeyedTable(spark, f"{output}/models", PUBLISHED_SCHEMA, ["run_id"])
+    table = PublishedModels(spark, f"{output_folder(spark, output, 'publish')}/models")
     if cutoff is not None and table.is_new():
-        publish(table, reports.where(F.col("finished_at") < cutoff), runs)
-    earlier = table.read().selectExpr("run_id", "round_no AS earlier_round").distinct()
-    publish(table, reports, runs)
-    return table.read().drop("attempts_digest").join(earlier, "run_id", "left")
-
-
-def publish(table: KeyedTable, reports: DataFrame, runs: DataFrame) -> None:
-    """Insert, replace or remove the models of exactly those runs whose newest round has changed.
-
-    A retry can alter or spoil a round that was already published, so the table also remembers
-    which attempts each model was averaged from.
-    """
-    complete = materialize(in_complete_rounds(check_results(reports, runs)))
-    newest = (
-        complete.groupBy(ROUND_KEY)
-        .agg(F.expr("bit_xor(xxhash64(shard_no, attempt)) AS digest"))
-        .groupBy("run_id")
-        .agg(F.expr("max(round_no) AS round_no"), F.expr("max_by(digest, round_no) AS attempts_digest"))
-    )
-    published = table.read().select(newest.columns).distinct()
-    changes = materialize(
-        newest.withColumn("is_due", F.lit(True))
-        .join(published.withColumn("is_published", F.lit(True)), newest.columns, "full")
-        .where("is_due IS NULL OR is_published IS NULL")
-    )
-    if not changes.isEmpty():
-        attempts = complete.join(changes.where("is_due"), ROUND_KEY)
-        models = average_results(rows_of_attempts(reports, attempts, "attempts_digest"), "attempts_digest")
-        table.replace(models, changes.where("is_published"))
+        table.update(reports.where(F.col("finished_at") < cutoff), runs)
+    earlier = table.manifest().selectExpr("run_id", "round_no AS earlier_round")
+    table.update(reports, runs)
+    return table.read().join(earlier, "run_id", "left")
 
 
 def _complete_results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -163,10 +135,9 @@ def _test_on_own_folder(spark: SparkSession, data_dir: str, results: DataFrame)
     folders = read_table(spark, data_dir, "train_runs").select("run_id", "folder")
     models = materialize(to_model_rows(results, SHARD_KEY).join(folders, "run_id"))
     store = open_store(spark, data_dir)
-    members = split_members(store, []).join(models.select("folder").distinct(), "folder", "left_semi")
-    tests = (
-        read_pairs(store, members)
-        .where(is_class())
-        .selectExpr("folder", "n_rows * n_cols AS n_inputs", "record_no", "pixels AS inputs", "label")
+    needed = models.select("folder").distinct()
+    records = read_pairs(store, split_members(store, scales=[]).join(needed, "folder", "left_semi"))
+    tests = records.where(is_class()).selectExpr(
+        "folder", "n_rows * n_cols AS n_inputs", "record_no", "pixels AS inputs", "label"
     )
     return evaluate_model_rows(models, materialize(tests), SHARD_KEY, ["folder", "n_inputs"])

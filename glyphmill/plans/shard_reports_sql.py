@@ -62,7 +62,8 @@ GROUP BY ALL
 WEIGHT_CHANGES = f"""
 WITH {shard_results()}, {_AVERAGES},
 sequence AS (
-    SELECT run_id, round_no, lag(round_no) OVER (PARTITION BY run_id ORDER BY round_no) AS previous_round
+    SELECT run_id, round_no,
+           lag(round_no) OVER (PARTITION BY run_id ORDER BY round_no) AS previous_round
     FROM results_audit WHERE complete
 )
 SELECT run_id, round_no, sqrt(sum(weight ** 2)) AS weight_norm, previous_round,

@@ -13,7 +13,7 @@ from glyphmill.operators.numbering import number_rows
 from glyphmill.operators.pair_table import PairTable, feature_cache, read_cached_splits
 from glyphmill.operators.shard_results import with_defaults
 from glyphmill.operators.sharding import require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, SHUFFLED
+from glyphmill.operators.training import DEFAULT_ROUNDS, shuffled
 from glyphmill.sources.file_store import FileStore, open_store
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs
 from glyphmill.sources.idx_reader import read_labels, read_pairs, split_members
@@ -82,10 +82,11 @@ def train_submitted_runs(
     store = open_store(spark, data_dir)
     output = output_folder(spark, output, "submitted-runs")
     results = RunResults(spark, output)
-    pending = read_table(spark, data_dir, "train_runs").join(results.summary(), "run_id", "left_anti")
+    submitted = with_defaults(read_table(spark, data_dir, "train_runs"))
+    pending = submitted.join(results.summary(), "run_id", "left_anti")
     members = split_members(store, scales=None)
     pairs = materialize(_usable_pairs(store, members))
-    runs = materialize(_check_runs(with_defaults(pending), pairs))
+    runs = materialize(_check_runs(pending, pairs))
     accepted = runs.where("status IS NULL")
 
     n_waves = math.ceil(accepted.count() / runs_per_wave)
@@ -119,13 +120,16 @@ def _usable_pairs(store: FileStore, members: DataFrame) -> DataFrame:
 
 def _check_runs(runs: DataFrame, pairs: DataFrame) -> DataFrame:
     """Each run as a plan for a fleet; ``status`` is the reason to refuse it, or null."""
+    suffix = "IF(scale_factor > 1, concat('-', scale_factor), '')"
     runs = runs.selectExpr(
         "*",
-        "concat(folder, '/train', IF(scale_factor > 1, concat('-', scale_factor), '')) AS train_set",
+        f"concat(folder, '/train', {suffix}) AS train_set",
         "concat(folder, '/test') AS test_set",
     )
     for split in "train", "test":
-        sizes = pairs.selectExpr(f"pair AS {split}_set", f"struct(record_bytes, n_usable) AS {split}")
+        sizes = pairs.selectExpr(
+            f"pair AS {split}_set", f"struct(record_bytes, n_usable) AS {split}"
+        )
         runs = runs.join(sizes, f"{split}_set", "left")
     return runs.selectExpr(
         "run_id",
@@ -153,19 +157,18 @@ def _needed_pairs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     return materialize(pairs.join(needed, "pair"))
 
 
-def _load_records(store: FileStore, members: DataFrame, pairs: DataFrame, cache: PairTable) -> DataFrame:
+def _load_records(
+    store: FileStore, members: DataFrame, pairs: DataFrame, cache: PairTable
+) -> DataFrame:
     """Each pair's usable records, read once however many runs share them, numbered without gaps."""
     cache.refresh(store, pairs.where("is_cached"))
     cached = read_cached_splits(cache)
     uncached = members.join(pairs.where("NOT is_cached").select(PAIR_KEY), PAIR_KEY, "left_semi")
-    records = (
-        read_pairs(store, uncached)
-        .where(is_class())
-        .select(cached.columns)
-        .union(cached)
-        .selectExpr("split", f"{_PAIR_NAME} AS pair", "record_no AS place", "pixels AS inputs", "label")
+    decoded = read_pairs(store, uncached).where(is_class()).select(cached.columns)
+    records = decoded.union(cached).selectExpr(
+        "split", f"{_PAIR_NAME} AS pair", "record_no", "pixels AS inputs", "label"
     )
-    return number_rows(records, ["split", "pair"], ["place"]).rows
+    return number_rows(records, ["split", "pair"], ["record_no"]).rows
 
 
 def _train_wave(runs: DataFrame, records: DataFrame, rounds: int, results: RunResults) -> None:
@@ -175,7 +178,8 @@ def _train_wave(runs: DataFrame, records: DataFrame, rounds: int, results: RunRe
         records.where("split = 'test'").withColumnRenamed("pair", "test_set"),
         Network.random,
         rounds,
-        SHUFFLED,
+        shuffled(),
     )
     owners = runs.select("run_id", "model_name")
-    results.add(fitted.models.join(owners, "model_name"), fitted.history.join(owners, "model_name"), rounds)
+    models, history = (rows.join(owners, "model_name") for rows in (fitted.models, fitted.history))
+    results.add(models, history, rounds)

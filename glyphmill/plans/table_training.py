@@ -40,9 +40,9 @@ from glyphmill.operators.packing import pack_pixels
 from glyphmill.operators.samples import SPLITS, packed_samples, with_labels
 from glyphmill.operators.scoring import classify
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, TrainingOptions
+from glyphmill.operators.training import DEFAULT_ROUNDS, shuffled
 from glyphmill.sources.scratch import materialize, output_folder
-from glyphmill.sources.tables import read_table, write_table
+from glyphmill.sources.tables import read_deliveries, read_table, write_table
 
 
 def train_shards(spark: SparkSession, data_dir: str, n_shards: int = DEFAULT_SHARDS) -> DataFrame:
@@ -184,16 +184,16 @@ def sweep_training_options(
     output: str | None = None,
 ) -> DataFrame:
     """Train one model for each hidden layer size and learning rate, and compare the final ones."""
+    starts = [Network.random(n_hidden=size, seed=seed) for size in hidden_sizes]
     recipes = [
-        Recipe(f"hidden_{size}_rate_{rate}", Network.random(n_hidden=size, seed=seed), learning_rate=rate)
-        for size, rate in product(hidden_sizes, learning_rates)
+        Recipe(f"hidden_{start.n_hidden}_rate_{rate}", start, learning_rate=rate)
+        for start, rate in product(starts, learning_rates)
     ]
-    fitted = fit(_splits(spark, data_dir), recipes, rounds, TrainingOptions(shuffle=True, seed=seed))
+    fitted = fit(_splits(spark, data_dir), recipes, rounds, shuffled(seed))
     summary = fitted.save(output_folder(spark, output, "sweep-options")).summary()
     n_parameters = count_parameters(F.col("n_inputs").cast("bigint"), F.col("n_hidden"))
-    return summary.where("n_test > 0").select(
-        "n_hidden", "learning_rate", n_parameters.alias("n_parameters"), "n_test", "loss", "accuracy"
-    )
+    tested = summary.where("n_test > 0").withColumn("n_parameters", n_parameters)
+    return tested.select("n_hidden", "learning_rate", "n_parameters", "n_test", "loss", "accuracy")
 
 
 def fit_and_predict(
@@ -207,13 +207,13 @@ def fit_and_predict(
     """Train and store a classifier, then classify every other image with the stored model."""
     recipe = Recipe(TRAINED_MODEL, Network.random(seed=seed), n_shards)
     output = output_folder(spark, output, "fit-and-predict")
-    usable = read_table(spark, data_dir, "images").where(is_digit_image())
-    packed = pack_pixels(usable.select("sample_id", "split", "pixels"))
-    images = materialize(with_labels(packed, read_table(spark, data_dir, "image_labels"), "left"))
+    delivered, labels = read_deliveries(spark, data_dir)
+    usable = delivered.where(is_digit_image()).select("sample_id", "split", "pixels")
+    images = materialize(with_labels(pack_pixels(usable), labels, "left"))
     splits = Splits.of(images.where(F.col("split").isin(*SPLITS) & is_class()), ["sample_id"])
     if not recipe.count_records(splits):
         return spark.createDataFrame([], "sample_id bigint, prediction int, confidence double")
-    fit(splits, [recipe], rounds, TrainingOptions(shuffle=True, seed=seed)).save(output)
+    fit(splits, [recipe], rounds, shuffled(seed)).save(output)
 
     unseen = images.where(~(F.col("split").eqNullSafe("train") & is_class()))
     stored = stored_network(spark, output, recipe.name)
@@ -249,8 +249,7 @@ def patterned_network(n_inputs: int, n_hidden: int) -> Network:
 
 
 def _samples(spark: SparkSession, data_dir: str, splits: Sequence[str], *columns: str) -> DataFrame:
-    images = read_table(spark, data_dir, "images").where(F.col("split").isin(*splits))
-    return packed_samples(images, read_table(spark, data_dir, "image_labels"), "split", *columns)
+    return packed_samples(*read_deliveries(spark, data_dir, splits), "split", *columns)
 
 
 def _splits(spark: SparkSession, data_dir: str) -> Splits:

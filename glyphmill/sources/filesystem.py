@@ -41,7 +41,8 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _URI.fullmatch(uri).groups(default="")
     if scheme == "file":
         return fs.LocalFileSystem(), path or "/"
-    filesystem, base = fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/")
+    scheme = _ARROW_SCHEMES.get(scheme, scheme)
+    filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
     return filesystem, base.rstrip("/") + path
 
 

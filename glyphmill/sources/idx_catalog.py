@@ -65,6 +65,12 @@ def is_sound(magic: int) -> Column:
     return F.expr(f"{_has_magic(magic)} AND status = 'ok'")
 
 
+def is_sound_member() -> Column:
+    """Whether a member of a pair is a sound file of the kind that its name promises."""
+    right_magic = f"IF(holds_images, {_has_magic(IMAGE_MAGIC)}, {_has_magic(LABEL_MAGIC)})"
+    return F.expr(f"{right_magic} AND status = 'ok'")
+
+
 def unsound_files(described: DataFrame) -> DataFrame:
     """The name of every file that cannot be read as IDX, and the reason."""
     return described.where("status != 'ok'").selectExpr("file_path", "status AS reason")
@@ -93,16 +99,15 @@ def describe_pairs(members: DataFrame) -> DataFrame:
     ``images`` and ``labels`` give each file's path, length and modification time, or are null if
     it is missing. ``status`` is 'ok' or the first fault. Count and shape are the image file's.
     """
-    source = "struct(file_path, n_bytes, modified_at)"
+    holds_images = F.col("holds_images")
+    source = F.struct("file_path", "n_bytes", "modified_at")
+    header = F.struct("n_records", "n_rows", "n_cols", "record_bytes")
     sides = members.select(
         *PAIR_KEY,
-        F.expr(f"IF(holds_images, {source}, NULL) AS images"),
-        F.expr(f"IF(holds_images, NULL, {source}) AS labels"),
-        F.when(
-            F.col("holds_images") & is_sound(IMAGE_MAGIC),
-            F.struct("n_records", "n_rows", "n_cols", "record_bytes"),
-        ).alias("header"),
-        F.when(~F.col("holds_images") & is_sound(LABEL_MAGIC), F.col("n_records")).alias("n_labels"),
+        F.when(holds_images, source).alias("images"),
+        F.when(~holds_images, source).alias("labels"),
+        F.when(holds_images & is_sound_member(), header).alias("header"),
+        F.when(~holds_images & is_sound_member(), F.col("n_records")).alias("n_labels"),
     )
     pairs = sides.groupBy(PAIR_KEY).agg(
         *(F.max(name).alias(name) for name in ["images", "labels", "header", "n_labels"])

@@ -10,7 +10,7 @@ back packed, one byte each.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from glyphmill.sources.file_store import FileStore
@@ -19,6 +19,7 @@ from glyphmill.sources.idx_catalog import (
     LABEL_MAGIC,
     PAIR_KEY,
     is_sound,
+    is_sound_member,
     pair_members,
     scale_suffix,
 )
@@ -72,34 +73,35 @@ def read_pairs(
     ``record_no``, ``n_rows``, ``n_cols``, ``pixels``, ``label`` and ``ready_at``, the later
     modification time of the two files. Several ranges of one pair must not overlap.
 
-    Images meet their labels block by block, not record by record. The declared count is part of
-    the join key, so half pairs and pairs of unequal length drop out without a pass of their own.
+    Both kinds of file are cut in one pass, and images meet their labels block by block in the
+    shuffle that spreads them. The declared count is part of a block's key, so half pairs and pairs
+    of unequal length drop out without a pass of their own.
     """
     block_key = [*PAIR_KEY, "n_records", "label_start"]
-    image_files = members.where("holds_images").where(is_sound(IMAGE_MAGIC))
-    images = _cut_blocks(store, image_files, block_records).selectExpr(
+    pieces = _cut_blocks(store, members.where(is_sound_member()), block_records).selectExpr(
         *PAIR_KEY,
         *carry,
         "n_records",
         f"greatest(block_start - block_start % {block_records}, start_record) AS label_start",
+        "holds_images",
         "n_rows",
         "n_cols",
         "record_bytes",
         "block_start",
         "block_size",
-        "modified_at AS images_modified_at",
-        "piece AS image_piece",
+        "modified_at",
+        "IF(holds_images, piece, NULL) AS image_piece",
+        "IF(holds_images, NULL, piece) AS label_piece",
     )
-    label_files = members.where("NOT holds_images").where(is_sound(LABEL_MAGIC))
-    labels = _cut_blocks(store, label_files, block_records).selectExpr(
-        *PAIR_KEY,
-        "n_records",
-        "block_start AS label_start",
-        "modified_at AS labels_modified_at",
-        "piece AS label_piece",
-    )
-    blocks = store.spread(images, block_key).join(
-        store.spread(labels, block_key).hint("shuffle_hash"), block_key
+    block = Window.partitionBy(block_key)
+    from_partner = {
+        "label_piece": F.first("label_piece", ignorenulls=True).over(block),
+        "ready_at": F.max("modified_at").over(block),
+    }
+    blocks = (
+        store.spread(pieces, block_key)
+        .withColumns(from_partner)
+        .where("holds_images AND label_piece IS NOT NULL")
     )
     fetched = blocks.withColumns(
         {"image_block": store.fetch("image_piece"), "label_block": store.fetch("label_piece")}
@@ -112,14 +114,16 @@ def read_pairs(
         "int(n_cols) AS n_cols",
         _PIXELS,
         _label("label_start"),
-        "greatest(images_modified_at, labels_modified_at) AS ready_at",
+        "ready_at",
     )
 
 
-def split_members(store: FileStore, scales: Sequence[int] | None = (1,)) -> DataFrame:
+def split_members(
+    store: FileStore, scales: Sequence[int] | None = (1,), test_records: int = TEST_RECORDS
+) -> DataFrame:
     """The files of every folder's test split, and of its training splits at some scale factors.
 
-    ``None`` takes all factors. The test split is never enlarged and ends at ``TEST_RECORDS``.
+    ``None`` takes all factors. The test split is never enlarged and ends at ``test_records``.
     """
     is_training = F.col("split") == "train"
     if scales is not None:
@@ -127,7 +131,7 @@ def split_members(store: FileStore, scales: Sequence[int] | None = (1,)) -> Data
     return (
         pair_members(store.files)
         .where(is_training | F.expr("split = 'test' AND suffix = ''"))
-        .withColumn("end_record", F.expr(f"IF(split = 'test', {TEST_RECORDS}, NULL)"))
+        .withColumn("end_record", F.expr(f"IF(split = 'test', {test_records}, NULL)"))
     )
 
 

@@ -60,16 +60,17 @@ def export_pairs(samples: DataFrame, root: str, piece_bytes: int = PIECE_BYTES)
                 header = _header(file["n_records"], file["shape"])
                 payload = chain.from_iterable(
                     read_chunks(f"{workspace}{folder}/{piece}/{name}", len(header))
-                    for piece in file["pieces"]
+                    for piece in sorted(file["pieces"])
                 )
                 yield _write_file(draft, f"{folder}/{name}", header, payload)
 
+        cores = samples.sparkSession.sparkContext.defaultParallelism
+        pieces = _write_pieces(samples, workspace, piece_bytes)
         # The count in a header limits a file, and with it the length of its list of pieces.
         files = (
-            _write_pieces(samples, workspace, piece_bytes)
-            .repartition(samples.sparkSession.sparkContext.defaultParallelism, "folder", "file_name")
+            pieces.repartition(cores, "folder", "file_name")
             .groupBy("folder", "file_name", "shape")
-            .agg(F.expr("sum(n_records) AS n_records"), F.expr("sort_array(collect_list(piece)) AS pieces"))
+            .agg(F.expr("sum(n_records) AS n_records"), F.expr("collect_list(piece) AS pieces"))
         )
         return checkpoint(files.mapInArrow(concatenate, WRITTEN_FILES))
 

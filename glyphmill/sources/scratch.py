@@ -2,14 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glyphmill.sources.filesystem import qualify
+from glyphmill.sources.filesystem import locate, qualify
 from glyphmill.sources.tables import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -32,13 +37,31 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     Later steps can prune its columns, and the planner knows its true size when it chooses
     between a broadcast and a shuffle.
     """
-    return write_table(rows, output_folder(rows.sparkSession, None, "scratch"))
+    parent = _scope.get() or shared_folder(rows.sparkSession)
+    return write_table(rows, f"{parent}/scratch-{uuid.uuid4().hex}", partition_by)
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the block's scratch tables in a folder that is made here and removed afterwards.
+
+    For work that is repeated without end, such as the batches of a stream.
+    """
+    folder = f"{shared_folder(spark)}/scope-{uuid.uuid4().hex}"
+    filesystem, path = locate(folder)
+    filesystem.create_dir(path)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        filesystem.delete_dir(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

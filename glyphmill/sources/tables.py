@@ -1,5 +1,7 @@
 """The input tables of a data folder, and plain Parquet output."""
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_deliveries(
+    spark: SparkSession, data_dir: str, splits: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The tables ``images``, on request only of some splits, and ``image_labels``."""
+    images = read_table(spark, data_dir, "images")
+    if splits is not None:
+        images = images.where(images["split"].isin(*splits))
+    return images, read_table(spark, data_dir, "image_labels")
+
+
 def local_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
     """A few rows of this process as a DataFrame; fields that a row lacks are null."""
     return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema_of(schema)))

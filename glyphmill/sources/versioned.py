@@ -5,13 +5,14 @@ its ``_SUCCESS`` marker there. Nothing is overwritten or deleted. A table has on
 """
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from glyphmill.sources.filesystem import exists, list_folder, qualify
+from glyphmill.sources.scratch import materialize
 
 
 class VersionedTable:
@@ -25,6 +26,7 @@ class VersionedTable:
         self._schema = schema
         self._columns = StructType.fromDDL(schema).names
         self._partition_by = partition_by
+        self._finished: dict[int, str] = {}
 
     def versions(self) -> list[int]:
         """The finished versions, in ascending order."""
@@ -38,7 +40,7 @@ class VersionedTable:
         """Store ``rows`` as a version, by default the next. A finished one is left as it is."""
         if version is None:
             version = self.next_version()
-        if self._finished_folder(version) is None:
+        if version not in self._finished_folders():
             folder = f"{self._path}/version={version}/write_id=w{uuid.uuid4().hex}"
             rows.select(self._columns).write.parquet(folder, partitionBy=self._partition_by)
         return version
@@ -57,15 +59,15 @@ class VersionedTable:
         return self.read(self.versions()[-1:]).drop("version")
 
     def _finished_folders(self) -> dict[int, str]:
-        names = [entry.base_name.partition("=") for entry in list_folder(self._path)]
-        versions = [int(number) for key, _, number in names if key == "version"]
-        folders = {version: self._finished_folder(version) for version in versions}
-        return {version: folder for version, folder in folders.items() if folder}
-
-    def _finished_folder(self, version: int) -> str | None:
-        parent = f"{self._path}/version={version}"
-        folders = sorted(f"{parent}/{entry.base_name}" for entry in list_folder(parent))
-        return next((folder for folder in folders if exists(f"{folder}/_SUCCESS")), None)
+        """A finished version never changes, so only the others are looked into again."""
+        for entry in list_folder(self._path):
+            name, _, number = entry.base_name.partition("=")
+            if name == "version" and int(number) not in self._finished:
+                for write in list_folder(f"{self._path}/{entry.base_name}"):
+                    folder = f"{self._path}/{entry.base_name}/{write.base_name}"
+                    if exists(f"{folder}/_SUCCESS"):
+                        self._finished[int(number)] = folder
+        return self._finished
 
 
 class KeyedTable:
@@ -78,10 +80,6 @@ class KeyedTable:
         self._key = list(key)
         self._log = VersionedTable(spark, path, f"{schema}, is_row boolean")
 
-    def is_new(self) -> bool:
-        """Whether no update has been stored yet."""
-        return not self._log.versions()
-
     def replace(
         self, rows: DataFrame, keys: DataFrame | None = None, version: int | None = None
     ) -> None:
@@ -98,3 +96,62 @@ class KeyedTable:
         newest = log.groupBy(self._key).agg(F.max("version").alias("version"))
         current = log.where("is_row").join(newest, [*self._key, "version"], "left_semi")
         return current.drop("is_row", "version")
+
+
+class DerivedTable:
+    """Rows computed key by key from some source, which follow it without redoing unchanged keys.
+
+    A manifest notes for each key the ``source`` columns that its rows were made from, and the
+    version that holds them. It is written last and alone decides what readers see, so a key is
+    inserted, replaced or removed as a whole, and a refresh that is cut short changes nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str,
+        source: str,
+        rows: str,
+        partition_by: str | None = None,
+    ):
+        """``key``, ``source`` and ``rows`` are the schemas of the three groups of columns."""
+        self._key = StructType.fromDDL(key).names
+        self._manifest = VersionedTable(
+            spark, f"{path}/manifest", f"{key}, {source}, stored_in bigint"
+        )
+        self._rows = VersionedTable(spark, f"{path}/rows", f"{key}, {rows}", partition_by)
+
+    def is_new(self) -> bool:
+        """Whether no refresh has stored anything yet."""
+        return not self._manifest.versions()
+
+    def manifest(self) -> DataFrame:
+        """One row per key that the table holds now; later refreshes do not change the result."""
+        return self._manifest.latest()
+
+    def read(self) -> DataFrame:
+        """The rows of the keys in the newest manifest."""
+        listed = self.manifest().selectExpr(*self._key, "stored_in AS version")
+        return self._rows.read().join(listed, listed.columns, "left_semi").drop("version")
+
+    def follow(self, sources: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Make the table hold exactly the keys of ``sources``, which has key and source columns.
+
+        ``compute`` gets the sources that are new or changed and returns their rows. The result
+        says for every key whether it ``was_stored`` already.
+        """
+        version = self._rows.next_version()
+        wanted = sources.withColumn("is_wanted", F.lit(True))
+        changes = materialize(wanted.join(self.manifest(), sources.columns, "full"))
+        n_new, n_gone = changes.selectExpr(
+            "count_if(stored_in IS NULL)", "count_if(is_wanted IS NULL)"
+        ).first()
+
+        if n_new:
+            new = changes.where("stored_in IS NULL").select(sources.columns)
+            self._rows.write(compute(new), version)
+        current = changes.where("is_wanted")
+        if n_new or n_gone:
+            self._manifest.write(current.fillna({"stored_in": version}))
+        return current.selectExpr(*self._key, "stored_in IS NOT NULL AS was_stored")

@@ -1,9 +1,11 @@
 """Read input tables as streams, and run a stream until it has caught up."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from glyphmill.sources.scratch import checkpoint
+from glyphmill.sources.scratch import short_lived_scratch
 from glyphmill.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, so that a failure loses one batch at most.
@@ -29,7 +31,32 @@ def read_feed(
     return feed_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)
 
 
-def catch_up(writer: DataStreamWriter, spark: SparkSession, output: str) -> None:
+def process_batches(rows: DataFrame, output: str, step: Callable[[DataFrame, int], None]) -> None:
+    """Catch up on a stream by calling ``step`` with each batch and its number.
+
+    After a stop the last batch may come again, so ``step`` must be safe to repeat. If the stream
+    has state, ``step`` must read the batch whole even then: state advances only as it is read.
+    """
+    spark = rows.sparkSession
+
+    def run_step(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(spark):
+            step(batch, batch_id)
+
+    _catch_up(rows.writeStream.outputMode("update").foreachBatch(run_step), spark, output)
+
+
+def append_to_table(
+    rows: DataFrame, output: str, table: str, partition_by: str | None = None
+) -> DataFrame:
+    """Catch up on a stream, appending each row exactly once to a Parquet table; return that."""
+    spark, path = rows.sparkSession, f"{output}/{table}"
+    writer = rows.writeStream.format("parquet").option("path", path)
+    _catch_up(writer.partitionBy(partition_by) if partition_by else writer, spark, output)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _catch_up(writer: DataStreamWriter, spark: SparkSession, output: str) -> None:
     """Process everything that has arrived, keeping the stream's progress in ``output``.
 
     Rows may be repeated or late without limit, so state is never dropped. Unless the session has
@@ -46,21 +73,3 @@ def catch_up(writer: DataStreamWriter, spark: SparkSession, output: str) -> None
         finally:
             spark.conf.unset(_STATE_STORE_SETTING)
     query.awaitTermination()
-
-
-def take_whole(batch: DataFrame) -> DataFrame:
-    """Compute a batch of a stateful stream exactly once.
-
-    State advances only as the batch is read, so this is due even if the result is already stored.
-    """
-    return checkpoint(batch)
-
-
-def append_to_table(
-    rows: DataFrame, output: str, table: str, partition_by: str | None = None
-) -> DataFrame:
-    """Catch up on a stream, appending each row exactly once to a Parquet table; return that."""
-    spark, path = rows.sparkSession, f"{output}/{table}"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    catch_up(writer.partitionBy(partition_by) if partition_by else writer, spark, output)
-    return spark.read.schema(rows.schema).parquet(path)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from glyphmill.operators.packing import unpack_pixels
 from glyphmill.operators.pair_table import (
     PAIR_KEY_SCHEMA,
-    REFUSED_PAIR_SCHEMA,
     SAMPLE_ROW_SCHEMA,
+    refused_pairs_table,
     to_sample_rows,
 )
 from glyphmill.sources.file_store import FileStore, FolderStore, TableStore, has_file_table
@@ -18,7 +18,7 @@ from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs, pair_members
 from glyphmill.sources.idx_reader import read_pairs
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.versioned import VersionedTable
-from glyphmill.streaming.feeds import catch_up, feed_reader, read_feed
+from glyphmill.streaming.feeds import feed_reader, process_batches, read_feed
 
 
 def stream_idx_ingest(
@@ -37,7 +37,7 @@ def stream_idx_ingest(
     samples = VersionedTable(
         spark, f"{output}/samples", f"{PAIR_KEY_SCHEMA}, {SAMPLE_ROW_SCHEMA}", "outcome"
     )
-    refused = VersionedTable(spark, f"{output}/refused_pairs", REFUSED_PAIR_SCHEMA)
+    refused = refused_pairs_table(spark, output)
     arrivals, store_of = _watch(spark, data_dir, files_per_batch)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
@@ -55,7 +55,7 @@ def stream_idx_ingest(
         refused.write(unsound_pairs(pairs.where(~is_half)), batch_id)
         samples.write(to_sample_rows(read_pairs(store, members)), batch_id)
 
-    catch_up(arrivals.writeStream.foreachBatch(ingest), spark, output)
+    process_batches(arrivals, output, ingest)
     loaded = samples.read().where("outcome = 'loaded'")
     return unpack_pixels(
         loaded.select("folder", "split", "record_no", "pixels", "label", "ready_at")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphmill.functions.network import Network
 from glyphmill.operators.fitting import Recipe, Splits, fetch_models, open_trainer, starting_models
 from glyphmill.operators.metrics import loss_and_accuracy
 from glyphmill.operators.models import INITIAL_MODEL, SERVING_MODEL, TRAINED_MODEL, stored_network
@@ -10,11 +11,11 @@ from glyphmill.operators.packing import pack_any_pixels, unpack_any_pixels
 from glyphmill.operators.samples import once_per_sample, packed_samples, thin_out_copies
 from glyphmill.operators.scoring import classify_or_reject, score_images
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
-from glyphmill.operators.training import MODEL_SCHEMA, SHUFFLED
-from glyphmill.sources.scratch import output_folder
+from glyphmill.operators.training import MODEL_SCHEMA, shuffled
+from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table
 from glyphmill.sources.versioned import KeyedTable, VersionedTable
-from glyphmill.streaming.feeds import append_to_table, catch_up, read_feed, take_whole
+from glyphmill.streaming.feeds import append_to_table, process_batches, read_feed
 
 DAILY_SCHEMA = "scan_day date, n_samples bigint, loss double, accuracy double"
 
@@ -102,14 +103,16 @@ def stream_daily_metrics(
         stored_network(spark, data_dir, model),
         "scanned_at",
     )
-    utc_day = F.expr(f"date_from_unix_date(int(floor(unix_seconds(scanned_at) / {SECONDS_PER_DAY})))")
-    daily = loss_and_accuracy(scores.withColumn("scan_day", utc_day), ["scan_day"])
+    utc_day = F.expr(f"int(floor(unix_seconds(scanned_at) / {SECONDS_PER_DAY}))")
+    dated = scores.withColumn("scan_day", F.date_from_unix_date(utc_day))
+    daily = loss_and_accuracy(dated, ["scan_day"])
 
     table = KeyedTable(spark, f"{output}/metrics", DAILY_SCHEMA, ["scan_day"])
-    writer = daily.writeStream.outputMode("update").foreachBatch(
-        lambda changed_days, batch_id: table.replace(take_whole(changed_days), version=batch_id)
-    )
-    catch_up(writer, spark, output)
+
+    def upsert(changed_days: DataFrame, batch_id: int) -> None:
+        table.replace(materialize(changed_days), version=batch_id)
+
+    process_batches(daily, output, upsert)
     return table.read()
 
 
@@ -131,22 +134,22 @@ def stream_train_rounds(
     initial = stored_network(spark, data_dir, INITIAL_MODEL)
     stored = VersionedTable(spark, f"{output}/models", MODEL_SCHEMA)
 
-    def newest_network():
+    def newest_network() -> Network:
         return next((model.network for model in fetch_models(stored.latest())), initial)
 
     def train_batch(batch: DataFrame, batch_id: int) -> None:
-        samples = take_whole(batch)
+        samples = materialize(batch)
         versions = stored.versions()
         if batch_id in versions or samples.isEmpty():
             return
         splits = Splits.of(samples, ["sample_id"])
         recipes = [Recipe(TRAINED_MODEL, newest_network(), min(n_shards, splits.n_train), "spread")]
-        with open_trainer(splits, recipes, SHUFFLED) as trainer:
+        with open_trainer(splits, recipes, shuffled()) as trainer:
             trained = trainer.train_rounds(starting_models(splits, recipes, len(versions)))
         stored.write(trained, batch_id)
 
     arriving = read_feed(spark, data_dir, "images", files_per_batch).where("split = 'train'")
-    catch_up(packed_samples(arriving, labels, "split").writeStream.foreachBatch(train_batch), spark, output)
+    process_batches(packed_samples(arriving, labels, "split"), output, train_batch)
 
     (n_train,) = stored.read().selectExpr("nvl(sum(n_train), 0)").first()
     tests = read_table(spark, data_dir, "images").where("split = 'test'")

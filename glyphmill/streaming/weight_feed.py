@@ -13,7 +13,7 @@ from glyphmill.operators.shard_results import (
 from glyphmill.sources.scratch import output_folder
 from glyphmill.sources.tables import SCHEMAS, read_table
 from glyphmill.sources.versioned import KeyedTable, VersionedTable
-from glyphmill.streaming.feeds import catch_up, read_feed
+from glyphmill.streaming.feeds import process_batches, read_feed
 
 ROUND_SCHEMA = "run_id bigint, round_no int"
 AVERAGE_SCHEMA = f"{ROUND_SCHEMA}, layer int, i int, j int, weight double"
@@ -48,6 +48,5 @@ def stream_average_weights(
         complete = in_complete_rounds(check_results(reports, runs))
         averages.replace(average_results(rows_of_attempts(reports, complete)), touched, batch_id)
 
-    arrivals = read_feed(spark, data_dir, "shard_weights", files_per_batch)
-    catch_up(arrivals.writeStream.foreachBatch(update), spark, output)
+    process_batches(read_feed(spark, data_dir, "shard_weights", files_per_batch), output, update)
     return averages.read()

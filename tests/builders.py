@@ -54,7 +54,9 @@ def pair(
     stem: str, labels: list[int], shape: tuple[int, int] = (28, 28), copies: int | None = None
 ) -> dict[str, bytes]:
     """Both files of a pair by path; with ``copies``, its enlarged form."""
-    images = [digit(label, seed, shape[0] * shape[1]) for seed, label in enumerate(labels, len(stem))]
+    images = [
+        digit(label, seed, shape[0] * shape[1]) for seed, label in enumerate(labels, len(stem))
+    ]
     suffix, times = ("", 1) if copies is None else (f"-{copies}", copies)
     return raw_pair(stem, image_file(images * times, shape), label_file(labels * times), suffix)
 
@@ -80,7 +82,8 @@ def write_tree(root: Path, files: dict[str, bytes]) -> str:
 
 
 def read_tree(root: Path) -> dict[str, bytes]:
-    return {f"/{path.relative_to(root)}": path.read_bytes() for path in root.rglob("*") if path.is_file()}
+    files = filter(Path.is_file, root.rglob("*"))
+    return {f"/{path.relative_to(root)}": path.read_bytes() for path in files}
 
 
 def file_rows(files: dict[str, bytes], day: float = 1) -> list[tuple]:

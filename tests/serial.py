@@ -83,7 +83,8 @@ def file_records(
     files = {row["file_path"]: row["file_bytes"] for row in rows_of(data_dir, "idx_files")}
     size, images, labels = shape[0] * shape[1], [], []
     for path in sorted(files, key=lambda path: path.rpartition("/")[0]):
-        image_file, label_file = files[path], files.get(path.replace("images-idx3", "labels-idx1"), b"")
+        image_file = files[path]
+        label_file = files.get(path.replace("images-idx3", "labels-idx1"), b"")
         count = int.from_bytes(image_file[4:8])
         if (
             re.fullmatch(pattern, path)

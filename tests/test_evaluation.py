@@ -30,7 +30,9 @@ def test_a_sample_that_covers_a_split_is_exact(spark, handmade):
     assert [row.split for row in rows] == ["test", "train"]
     for split, *numbers in rows:
         samples = serial.table_samples(handmade, split)
-        assert numbers == pytest.approx([len(samples), len(samples), *serial.metrics(model, samples)])
+        assert numbers == pytest.approx(
+            [len(samples), len(samples), *serial.metrics(model, samples)]
+        )
 
 
 def test_a_smaller_sample_is_repeatable_and_close(spark, delivered):
@@ -79,7 +81,9 @@ def test_predict_reports_images_that_it_cannot_score(spark, handmade, tmp_path):
     assert [reasons[k] for k in (1000, 1001, 1004)] == ["no_pixels", "wrong_length", "bad_pixel"]
 
 
-def test_scoring_files_reports_those_that_are_damaged_or_of_another_shape(spark, handmade, tmp_path):
+def test_scoring_files_reports_those_that_are_damaged_or_of_another_shape(
+    spark, handmade, tmp_path
+):
     evaluation.score_idx_files(spark, handmade, output=str(tmp_path))
     reasons = dict(spark.read.parquet(str(tmp_path / "refused_files")).collect())
     assert reasons["/cut/train-images-idx3-ubyte"] == "short_payload"

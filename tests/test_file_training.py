@@ -24,7 +24,9 @@ def models(handmade):
 def test_the_classifier_learns_and_reports_its_last_round(spark, delivered, tmp_path):
     rows = file_training.train_digit_classifier(spark, delivered, output=str(tmp_path)).collect()
     train, held_out = (serial.file_records(delivered, files) for files in (TRAIN_FILES, TEST_FILES))
-    assert [row[:3] for row in rows] == [(k, len(train) // 4 * 4, len(held_out)) for k in range(1, 11)]
+    assert [row[:3] for row in rows] == [
+        (k, len(train) // 4 * 4, len(held_out)) for k in range(1, 11)
+    ]
     assert rows[-1].loss < rows[0].loss and rows[-1].accuracy > 0.75
 
     stored = serial.stored_parameters(tmp_path, "trained")
@@ -52,7 +54,9 @@ def test_scale_selects_the_enlarged_files_and_refusals_are_reported(spark, tmp_p
     assert sorted(refused.collect()) == [("/a", "train", "-2", k, 77) for k in (3, 7)]
 
 
-def test_training_on_enlarged_files_ignores_stale_stored_copies(spark, handmade, held_out, tmp_path):
+def test_training_on_enlarged_files_ignores_stale_stored_copies(
+    spark, handmade, held_out, tmp_path
+):
     rows = file_training.train_on_enlarged_dataset(spark, handmade, output=str(tmp_path)).collect()
     n_train = len(serial.file_records(handmade, TRAIN_FILES, copies=3)) // 4 * 4
     assert sorted(row[:3] for row in rows) == [(k, n_train, len(held_out)) for k in range(1, 11)]
@@ -94,7 +98,8 @@ def test_resuming_skips_stored_rounds_and_ignores_a_half_written_one(
     serial.assert_history(rows, models[:2], held_out)
 
     monkeypatch.delattr(ShardTrainer, "train_rounds")
-    assert sorted(file_training.train_resumably(spark, handmade, output, rounds=2).collect()) == rows
+    relaunched = file_training.train_resumably(spark, handmade, output, rounds=2)
+    assert sorted(relaunched.collect()) == rows
     with pytest.raises(ValueError, match="another number of tasks"):
         file_training.train_resumably(spark, handmade, output, tasks=5)
     with pytest.raises(ValueError, match="other inputs"):

@@ -30,7 +30,9 @@ def store_files(request, spark, tmp_path):
     return store
 
 
-def test_a_record_range_is_cut_to_the_count_and_damaged_files_are_named(spark, store_files, tmp_path):
+def test_a_record_range_is_cut_to_the_count_and_damaged_files_are_named(
+    spark, store_files, tmp_path
+):
     data = store_files({"/x": TINY_IMAGE_FILE, "/y": TINY_LABEL_FILE, "/cut": TINY_IMAGE_FILE[:-1]})
 
     images = files.idx_scan_images(spark, data, start=1, end=99, output=str(tmp_path / "out"))
@@ -79,7 +81,9 @@ def test_a_range_beyond_four_gigabytes_is_read_by_offset(spark, tmp_path):
         file.write(struct.pack(">4I", 2051, count, 28, 28))
         file.seek(16 + 784 * (count - 1))
         file.write(bytes(last))
-    rows = files.idx_scan_images(spark, str(tmp_path), start=count - 2).select("record_no", "pixels")
+    rows = files.idx_scan_images(spark, str(tmp_path), start=count - 2).select(
+        "record_no", "pixels"
+    )
     assert sorted(rows.collect()) == [(count - 2, [0] * 784), (count - 1, last)]
 
 

@@ -85,7 +85,8 @@ def test_a_restart_writes_only_what_is_missing(spark, tmp_path):
 
     enlargement.enlarge_pair(spark, data, *TINY_PAIR, copies=2, output=str(tmp_path / "out"))
     assert read_tree(tmp_path / "out" / "files") == tiny_enlarged(2)
-    assert (finished.stat().st_ino, finished.stat().st_mtime_ns) == (before.st_ino, before.st_mtime_ns)
+    after = finished.stat()
+    assert (after.st_ino, after.st_mtime_ns) == (before.st_ino, before.st_mtime_ns)
 
 
 def test_files_that_do_not_belong_together_write_nothing(spark, tmp_path):

@@ -28,7 +28,9 @@ def records(spark, n):
 
 
 def test_normalizing_and_reshaping_a_wide_image(spark):
-    image = spark.createDataFrame([(TINY_PIXELS[0], 2, 3)], "pixels array<int>, n_rows int, n_cols int")
+    image = spark.createDataFrame(
+        [(TINY_PIXELS[0], 2, 3)], "pixels array<int>, n_rows int, n_cols int"
+    )
     row = (
         image.withColumn("features", normalize())
         .withColumn("image", to_matrix("features"))
@@ -97,7 +99,9 @@ def test_running_totals_cross_range_borders(spark, like_a_cluster):
 def test_shards_are_consecutive(spark, n, remainder, sizes):
     shards = cut_into_shards(records(spark, n), 4, remainder).orderBy("record_no")
     assert shards.select("shard_no", "position", "shard_size").collect() == [
-        (shard_no, position, size) for shard_no, size in enumerate(sizes) for position in range(size)
+        (shard_no, position, size)
+        for shard_no, size in enumerate(sizes)
+        for position in range(size)
     ]
 
 

@@ -62,7 +62,9 @@ def test_a_pair_table_follows_its_files(spark, tmp_path, monkeypatch):
         builders.write_tree(data, builders.pair(f"/{folder}/train", [label]))
     refresh(table, open_store(spark, str(data)))
 
-    builders.write_tree(data, builders.pair("/changed/train", [7]) | builders.pair("/new/train", [8]))
+    builders.write_tree(
+        data, builders.pair("/changed/train", [7]) | builders.pair("/new/train", [8])
+    )
     store = open_store(spark, str(data))
     store = replace(store, files=store.files.where("file_path NOT LIKE '/gone/%'"))
 
@@ -92,9 +94,9 @@ def test_ingesting_again_adds_no_row(spark, handmade, tmp_path):
     assert_same_rows(files.ingest_idx_to_table(spark, handmade, str(tmp_path)).toArrow(), first)
     assert read_tree(tmp_path / "samples") == written
 
-    quarantine = spark.read.parquet(str(tmp_path / "samples" / "records")).where("outcome != 'loaded'")
-    rows = quarantine.where("folder = '/a'").select("split", "record_no", "label", "reason").collect()
-    assert sorted(rows) == [
+    quarantine = spark.read.parquet(str(tmp_path / "samples" / "rows")).where("outcome != 'loaded'")
+    rows = quarantine.where("folder = '/a'").select("split", "record_no", "label", "reason")
+    assert sorted(rows.collect()) == [
         ("test", 25, 12, "bad_label"),
         ("train", 141, 10, "bad_label"),
         ("train", 142, 255, "bad_label"),
@@ -115,7 +117,9 @@ def test_features_are_prepared_again_only_for_other_inputs(spark, tmp_path):
     assert preparation.stored_features(spark, deliver(2), str(store)).count() == 2
 
 
-def test_labels_wait_for_their_images_and_a_repeated_load_changes_nothing(spark, handmade, tmp_path):
+def test_labels_wait_for_their_images_and_a_repeated_load_changes_nothing(
+    spark, handmade, tmp_path
+):
     images, labels = (read_table(spark, handmade, name) for name in ("images", "image_labels"))
     table = SampleTable(spark, str(tmp_path))
     table.merge(images.limit(0), labels)
@@ -146,7 +150,9 @@ def test_every_sample_is_either_accepted_or_quarantined(spark, handmade, tmp_pat
     preparation.validate_samples(spark, handmade, str(tmp_path))
     stored = spark.read.parquet(str(tmp_path / "samples"))
     delivered = serial.rows_of(handmade, "images") + serial.rows_of(handmade, "image_labels")
-    assert sorted(row.sample_id for row in stored.collect()) == sorted({r["sample_id"] for r in delivered})
+    assert sorted(row.sample_id for row in stored.collect()) == sorted(
+        {r["sample_id"] for r in delivered}
+    )
     assert stored.where((F.col("outcome") == "accepted") != F.isnull("reason")).isEmpty()
 
 

@@ -8,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from glyphmill.operators.fitting import fetch_models
 from glyphmill.operators.training import MODEL_SCHEMA
+from glyphmill.sources.filesystem import list_folder
+from glyphmill.sources.scratch import shared_folder
 from glyphmill.sources.versioned import VersionedTable
 from glyphmill.streaming import file_feed, image_feed, streams_sql, weight_feed
 from tests import builders, serial
@@ -35,9 +37,10 @@ def crash(monkeypatch):
         raise OSError("the machine went away")
 
     def run(job, *arguments, **options):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went away"):
+        with monkeypatch.context() as patch:
             patch.setattr(VersionedTable, "write", write_and_die)
-            job(*arguments, **options)
+            with pytest.raises(StreamingQueryException, match="went away"):
+                job(*arguments, **options)
 
     return run
 
@@ -123,7 +126,9 @@ def test_files_that_arrive_in_folders_wait_for_their_partners(spark, data, outpu
         return sorted(rows.select("folder", "record_no", "pixels", "label").collect())
 
     folder = "/mail room/100% süd"
-    files = builders.raw_pair(f"{folder}/train", builders.TINY_IMAGE_FILE, builders.label_file([7, 10, 9]))
+    files = builders.raw_pair(
+        f"{folder}/train", builders.TINY_IMAGE_FILE, builders.label_file([7, 10, 9])
+    )
     images, labels = files.items()
     assert ingest(dict([labels]) | builders.raw_pair("/cut/t10k", b"x", b"y")) == []
     assert ingest(dict([images])) == [
@@ -139,6 +144,15 @@ def test_a_known_delay_bounds_the_state_without_losing_pairs(spark, handmade):
     assert_same_rows(pairs.toArrow(), run_sql(streams_sql.PAIRS_WITHIN_A_WEEK, handmade))
 
 
+def test_batches_leave_no_scratch_tables_behind(spark, handmade, output):
+    def scratch_entries():
+        return {entry.base_name for entry in list_folder(shared_folder(spark))}
+
+    before = scratch_entries()
+    weight_feed.stream_average_weights(spark, handmade, output=output)
+    assert scratch_entries() == before
+
+
 def test_streamed_training_uses_each_sample_once(spark, data, output, crash):
     labels = builders.cycle(50)
     pixels = [digit(label, k) for k, label in enumerate(labels)]
@@ -149,7 +163,8 @@ def test_streamed_training_uses_each_sample_once(spark, data, output, crash):
     write_tables(data, {"images": images[:3] * 2})
     crash(image_feed.stream_train_rounds, spark, str(data), output=output)
     write_tables(data, {"images": images[:2]})
-    assert image_feed.stream_train_rounds(spark, str(data), output=output).first() == (3, 0, None, None)
+    untested = image_feed.stream_train_rounds(spark, str(data), output=output).first()
+    assert untested == (3, 0, None, None)
     write_tables(data, {"images": images})
     result = image_feed.stream_train_rounds(spark, str(data), output=output).first()
 
@@ -157,7 +172,9 @@ def test_streamed_training_uses_each_sample_once(spark, data, output, crash):
     records = serial.Records(np.array(pixels) / 255, np.array(labels))
     model = serial.stored_parameters(data, "initial")
     for borders in [0, 1, 2, 3], [3, 12, 21, 30, 40]:
-        (model,) = serial.train(model, [records.cut(*span) for span in zip(borders, borders[1:])], 1)
+        (model,) = serial.train(
+            model, [records.cut(*span) for span in zip(borders, borders[1:])], 1
+        )
     assert result == pytest.approx((40, 10, *serial.metrics(model, records.cut(40, 50))))
     stored = VersionedTable(spark, f"{output}/models", MODEL_SCHEMA).read()
     assert sorted(model.round_no for model in fetch_models(stored)) == [1, 2]

@@ -39,7 +39,9 @@ def test_train_shards(spark, handmade, train, initial):
 
 def test_fit_averaged_over_ten_rounds(spark, delivered, tmp_path):
     train, held_out = (serial.table_samples(delivered, split) for split in ("train", "test"))
-    models = serial.train(serial.stored_parameters(delivered, "initial"), serial.shards_of(train, 4), 10)
+    models = serial.train(
+        serial.stored_parameters(delivered, "initial"), serial.shards_of(train, 4), 10
+    )
 
     rows = table_training.fit_averaged(spark, delivered, output=str(tmp_path)).collect()
     serial.assert_history(rows, models, held_out)
@@ -59,7 +61,9 @@ def test_fit_warm_start(spark, handmade, train, held_out, tmp_path):
     models = serial.train(current, serial.shards_of(train, 64, keep_remainder=True), 2)
     rows = table_training.fit_warm_start(spark, handmade, rounds=2, output=str(tmp_path)).collect()
     serial.assert_history(rows, [current, *models], held_out)
-    assert sorted((row.round_no, row.n_train) for row in rows) == [(k, len(train)) for k in range(3)]
+    assert sorted((row.round_no, row.n_train) for row in rows) == [
+        (k, len(train)) for k in range(3)
+    ]
     assert_stored(tmp_path, "current_continued", models[-1])
 
 
@@ -71,14 +75,20 @@ def test_fit_per_dataset(spark, handmade, initial, tmp_path):
         held_out = serial.table_samples(handmade, "test", dataset_id)
         model = serial.train(initial, serial.shards_of(train, 4), 2)[-1]
         assert (n_train, n_test) == (len(train) // 4 * 4, len(held_out))
-        assert metrics == (pytest.approx(serial.metrics(model, held_out)) if n_test else [None, None])
+        assert metrics == (
+            pytest.approx(serial.metrics(model, held_out)) if n_test else [None, None]
+        )
         assert_stored(tmp_path, str(dataset_id), model)
 
 
-def test_sweep_shard_counts_leaves_out_counts_above_the_samples(spark, handmade, train, held_out, initial):
+def test_sweep_shard_counts_leaves_out_counts_above_the_samples(
+    spark, handmade, train, held_out, initial
+):
     rows = table_training.sweep_shard_counts(spark, handmade, rounds=2).collect()
     counts = 4, 16, 64
-    assert {(row.n_shards, row.n_train) for row in rows} == {(n, len(train) // n * n) for n in counts}
+    assert {(row.n_shards, row.n_train) for row in rows} == {
+        (n, len(train) // n * n) for n in counts
+    }
     for n_shards in counts:
         models = serial.train(initial, serial.shards_of(train, n_shards), 2)
         serial.assert_history([row for row in rows if row.n_shards == n_shards], models, held_out)
@@ -97,15 +107,21 @@ def test_sweep_training_options_learns_with_every_combination(spark, delivered,
     rows = table_training.sweep_training_options(spark, delivered, output=str(tmp_path)).collect()
     held_out = serial.table_samples(delivered, "test")
     assert sorted(row[:4] for row in rows) == [
-        (size, rate, 795 * size + 10, len(held_out)) for size in (25, 50, 100) for rate in (0.001, 0.01)
+        (size, rate, 795 * size + 10, len(held_out))
+        for size in (25, 50, 100)
+        for rate in (0.001, 0.01)
     ]
     for row in rows:
-        stored = serial.stored_parameters(tmp_path, f"hidden_{row.n_hidden}_rate_{row.learning_rate}")
+        stored = serial.stored_parameters(
+            tmp_path, f"hidden_{row.n_hidden}_rate_{row.learning_rate}"
+        )
         assert (row.loss, row.accuracy) == pytest.approx(serial.metrics(stored, held_out))
         assert row.accuracy > 0.7
 
 
-def test_fit_and_predict_classifies_every_other_image_with_the_stored_model(spark, delivered, tmp_path):
+def test_fit_and_predict_classifies_every_other_image_with_the_stored_model(
+    spark, delivered, tmp_path
+):
     rows = table_training.fit_and_predict(spark, delivered, output=str(tmp_path)).collect()
     labels = {row["sample_id"]: row["label"] for row in serial.rows_of(delivered, "image_labels")}
     unseen = {

@@ -18,7 +18,7 @@ from glyphmill.operators.fleet import fit_fleet
 from glyphmill.operators.models import NETWORK_SCHEMA, Model, row_of
 from glyphmill.operators.numbering import number_rows
 from glyphmill.operators.scoring import evaluate_model_rows, score_records
-from glyphmill.operators.training import SHUFFLED, TrainingOptions
+from glyphmill.operators.training import TrainingOptions, shuffled
 from glyphmill.sources.tables import local_table
 from tests import builders, serial
 
@@ -33,10 +33,10 @@ START = Network.random(N_INPUTS, 4)
 @pytest.fixture(scope="module")
 def samples(spark):
     rows = [
-        {"id": k, "split": "train" if k < N_TRAIN else "test", "pixels": bytes(pixels), "label": label}
-        for k, (pixels, label) in enumerate(zip(PIXELS.tolist(), LABELS))
+        (k, "train" if k < N_TRAIN else "test", bytes(pixels), label)
+        for k, (pixels, label) in enumerate(zip(PIXELS.tolist(), LABELS.tolist()))
     ]
-    return local_table(spark, rows[::-1], "id bigint, split string, pixels binary, label int")
+    return spark.createDataFrame(rows[::-1], "id bigint, split string, pixels binary, label int")
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +65,9 @@ def test_recipes_side_by_side_match_serial_training(splits, like_a_cluster, opti
     expected = {
         "plain": serial.train(start, serial.shards_of(TRAIN, 4), 2),
         "remainder": serial.train(start, serial.shards_of(TRAIN, 35, keep_remainder=True), 2),
-        "copies": serial.train(serial.unflatten(wide), serial.shards_of(TRAIN.repeated(2), 5), 2, rate=0.01),
+        "copies": serial.train(
+            serial.unflatten(wide), serial.shards_of(TRAIN.repeated(2), 5), 2, rate=0.01
+        ),
     }
 
     fitted = fit(splits, recipes, rounds=2, options=options)
@@ -83,7 +85,7 @@ def test_recipes_side_by_side_match_serial_training(splits, like_a_cluster, opti
 
 def test_shuffling_is_repeatable_and_follows_the_seed(splits):
     def train(**changes):
-        fitted = fit(splits, [Recipe("model", START)], 2, replace(SHUFFLED, **changes))
+        fitted = fit(splits, [Recipe("model", START)], 2, replace(shuffled(), **changes))
         return final_weights(fitted)["model"]
 
     weights = train()
@@ -109,7 +111,7 @@ def test_recipes_need_names_of_their_own(splits):
 
 @pytest.mark.parametrize("small_bytes", [0, 60 * N_INPUTS], ids=["all large", "mixed"])
 def test_a_fleet_trains_small_and_large_models_alike(spark, samples, like_a_cluster, small_bytes):
-    groups = "CASE WHEN id < 150 OR id > 210 THEN 'big' WHEN id < 170 THEN 'untested' ELSE 'little' END"
+    groups = "IF(id < 150 OR id > 210, 'big', IF(id < 170, 'untested', 'little'))"
     grouped = samples.selectExpr("id", "split", "pixels AS inputs", "label", f"{groups} AS team")
     records = number_rows(grouped, ["split", "team"], ["id"]).rows
     sets = {
@@ -151,9 +153,12 @@ def test_tiles_give_every_model_every_test_record_once(spark, splits):
     rows.append(row_of(START) | {"id": -1, "split": "without records"})
     models = local_table(spark, rows, f"id int, split string, {NETWORK_SCHEMA}")
 
-    tested = evaluate_model_rows(models, splits.test, ["id"], ["split"], tile_models=2, tile_records=3)
+    tested = evaluate_model_rows(
+        models, splits.test, ["id"], ["split"], tile_models=2, tile_records=3
+    )
     expected = [
-        (k, N_TEST, *serial.metrics(serial.unflatten(network), TEST)) for k, network in enumerate(networks)
+        (k, N_TEST, *serial.metrics(serial.unflatten(network), TEST))
+        for k, network in enumerate(networks)
     ]
     np.testing.assert_allclose(sorted(tested.collect()), expected)
 
