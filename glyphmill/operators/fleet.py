@@ -132,7 +132,7 @@ class _Fleet:
         to_test = trained.join(plans.select("model_name", "test_set"), "model_name")
         metrics = evaluate_model_rows(to_test, self.test, key, ["test_set"]).drop("n_test")
         every_round = plans.selectExpr("*", f"explode(sequence(1, {self.rounds})) AS round_no")
-        history = every_round.join(metrics, key, "left").select(_HISTORY_COLUMNS)
+        history = materialize(every_round.join(metrics, key, "left").select(_HISTORY_COLUMNS))
         return Fitted(trained.where(f"round_no = {self.rounds}"), history)
 
     def _shards(self, plans: DataFrame) -> DataFrame:

@@ -18,7 +18,6 @@ from glyphmill.functions.batches import as_binary, as_ragged
 from glyphmill.functions.labels import N_CLASSES
 from glyphmill.functions.network import DEFAULT_HIDDEN, Network, count_parameters, parameter_keys
 from glyphmill.functions.pixels import DIGIT_PIXELS
-from glyphmill.operators.packing import replace_column
 from glyphmill.sources.tables import read_table
 
 SERVING_MODEL = "current"
@@ -113,19 +112,6 @@ def to_weights_table(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def to_weight_lists(models: DataFrame) -> DataFrame:
-    """Model rows with ``weights`` as a list of floats, ordered by ``(layer, i, j)``.
-
-    This is the form in which to store very many models: one row each, yet open to SQL.
-    """
-
-    def to_floats(vectors: pa.Array) -> list[pa.Array]:
-        offsets, values = as_ragged(vectors, np.float64)
-        return [pa.ListArray.from_arrays(offsets, values.astype(np.float32))]
-
-    return replace_column(models, "weights", "weights array<float>", to_floats)
-
-
 def to_stored_weights(models: DataFrame) -> DataFrame:
     """Model rows in the layout of the ``model_weights`` table, single precision included."""
     return to_weights_table(models, ["model_name"]).withColumn("weight", F.expr("float(weight)"))

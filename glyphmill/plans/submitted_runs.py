@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import is_class
 from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Network
+from glyphmill.operators.fitting import HISTORY_SCHEMA, Fitted
 from glyphmill.operators.fleet import fit_fleet
-from glyphmill.operators.models import NETWORK_COLUMNS, to_weight_lists
+from glyphmill.operators.models import to_weights_table
 from glyphmill.operators.numbering import number_rows
 from glyphmill.operators.pair_table import PairTable, feature_cache, read_cached_splits
 from glyphmill.operators.shard_results import with_defaults
 from glyphmill.operators.sharding import require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, shuffled
+from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, shuffled
 from glyphmill.sources.file_store import FileStore, open_store
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs
 from glyphmill.sources.idx_reader import read_labels, read_pairs, split_members
@@ -24,45 +25,50 @@ from glyphmill.sources.versioned import VersionedTable
 RUNS_PER_WAVE = 50_000
 
 SUMMARY_SCHEMA = (
-    "run_id bigint, status string, n_train bigint, n_test bigint, loss double, accuracy double"
+    "run_id bigint, model_name string, n_train bigint, n_test bigint, loss double, accuracy double"
 )
-HISTORY_SCHEMA = "run_id bigint, round_no int, loss double, accuracy double"
-WEIGHTS_SCHEMA = "run_id bigint, n_inputs int, n_hidden int, weights array<float>"
 
 # One column that names a pair. Neither split nor suffix holds a slash, so it is unambiguous.
 _PAIR_NAME = "concat(folder, '/', split, suffix)"
 
 
 class RunResults:
-    """The tables ``weights``, ``history`` and ``summary`` of the runs that have been trained.
+    """The tables ``models``, ``history`` and ``summary`` of the runs that have been trained.
 
-    A wave of runs has the same version in all three. Its summary is written last and marks the
-    runs as finished; weights and history of a version without a summary do not count.
+    Runs that share a training share its model row and history, which the summary points to. A
+    wave has the same version in all three tables; its summary is written last and marks its runs
+    as finished.
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._weights = VersionedTable(spark, f"{output}/weights", WEIGHTS_SCHEMA)
+        self._models = VersionedTable(spark, f"{output}/models", MODEL_SCHEMA)
         self._history = VersionedTable(spark, f"{output}/history", HISTORY_SCHEMA)
         self._summary = VersionedTable(spark, f"{output}/summary", SUMMARY_SCHEMA)
 
-    def add(self, models: DataFrame, history: DataFrame, last_round: int) -> None:
-        """Store the final model rows and the history of a wave; both carry ``run_id``."""
-        version = self._weights.write(to_weight_lists(models.select("run_id", *NETWORK_COLUMNS)))
-        self._history.write(history, version)
-        summary = history.where(F.col("round_no") == last_round)
-        self._summary.write(summary.withColumn("status", F.lit("trained")), version)
+    def add(self, runs: DataFrame, fitted: Fitted) -> None:
+        """Store a wave: ``runs`` with ``run_id`` and ``model_name``, and their fitted models."""
+        version = self._models.write(fitted.models)
+        self._history.write(fitted.history, version)
+        summary = runs.select("run_id", "model_name").join(fitted.summary(), "model_name")
+        self._summary.write(summary, version)
 
     def summary(self) -> DataFrame:
         """The last round's metrics of every finished run."""
-        return self._summary.read().drop("version")
+        return self._summary.read().selectExpr(
+            "run_id", "'trained' AS status", "n_train", "n_test", "loss", "accuracy"
+        )
 
     def history(self) -> DataFrame:
         """The metrics of every round of every finished run."""
-        return self._history.read(self._summary.versions()).drop("version")
+        return self._per_run(self._history).select("run_id", "round_no", "loss", "accuracy")
 
     def weights(self) -> DataFrame:
-        """The final weights of every finished run."""
-        return self._weights.read(self._summary.versions()).drop("version")
+        """The final weights of every finished run, one row per parameter."""
+        return to_weights_table(self._per_run(self._models), ["run_id"])
+
+    def _per_run(self, table: VersionedTable) -> DataFrame:
+        owners = self._summary.read().select("run_id", "model_name", "version")
+        return table.read().join(owners, ["model_name", "version"])
 
 
 def train_submitted_runs(
@@ -95,7 +101,7 @@ def train_submitted_runs(
         records = _load_records(store, members, _needed_pairs(pairs, accepted), cache)
         for wave in range(n_waves):
             in_wave = accepted.where(f"pmod(xxhash64(model_name), {n_waves}) = {wave}")
-            _train_wave(in_wave, records, rounds, results)
+            results.add(in_wave, _train(in_wave, records, rounds))
 
     refused = runs.where("status IS NOT NULL").select("run_id", "status")
     return results.summary().unionByName(refused, allowMissingColumns=True)
@@ -171,8 +177,8 @@ def _load_records(
     return number_rows(records, ["split", "pair"], ["record_no"]).rows
 
 
-def _train_wave(runs: DataFrame, records: DataFrame, rounds: int, results: RunResults) -> None:
-    fitted = fit_fleet(
+def _train(runs: DataFrame, records: DataFrame, rounds: int) -> Fitted:
+    return fit_fleet(
         runs.drop("run_id", "status", "is_cached").distinct(),
         records.where("split = 'train'").withColumnRenamed("pair", "train_set"),
         records.where("split = 'test'").withColumnRenamed("pair", "test_set"),
@@ -180,6 +186,3 @@ def _train_wave(runs: DataFrame, records: DataFrame, rounds: int, results: RunRe
         rounds,
         shuffled(),
     )
-    owners = runs.select("run_id", "model_name")
-    models, history = (rows.join(owners, "model_name") for rows in (fitted.models, fitted.history))
-    results.add(models, history, rounds)

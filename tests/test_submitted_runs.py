@@ -1,9 +1,7 @@
 """Working through the queue of submitted training runs."""
 
-import numpy as np
 import pytest
 
-from glyphmill.functions.network import Network
 from glyphmill.plans import submitted_runs
 from glyphmill.plans.submitted_runs import RunResults, train_submitted_runs
 from tests import serial
@@ -51,10 +49,9 @@ def test_the_stored_weights_have_the_reported_metrics(
     spark, handmade, output, outcomes, run_id, folder, shape
 ):
     results = RunResults(spark, output)
-    stored = results.weights().where(f"run_id = {run_id}").first()
-    network = Network(stored.n_inputs, stored.n_hidden, np.array(stored.weights))
+    stored = serial.parameters_of(results.weights().where(f"run_id = {run_id}").collect())
     held_out = serial.file_records(handmade, f"{folder}/t10k-images-idx3-ubyte", shape)
-    expected = pytest.approx(serial.metrics(serial.unflatten(network), held_out))
+    expected = pytest.approx(serial.metrics(stored, held_out))
     assert outcomes[run_id - 1][4:] == expected
 
     history = sorted(results.history().where(f"run_id = {run_id}").collect())
