@@ -26,6 +26,7 @@ from glyphmill.plans import (
     table_training,
 )
 from glyphmill.session import build_session
+from glyphmill.sources.tables import write_table
 from glyphmill.streaming import file_feed, image_feed, weight_feed
 
 JOB_MODULES = [
@@ -65,14 +66,15 @@ def find_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="glyphmill", description=__doc__)
+    parser = argparse.ArgumentParser(prog="glyphmill", description=__doc__.replace("``", ""))
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
-        text = inspect.getdoc(job)
+        text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of input tables, or a tree of IDX files")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--save", help="new folder to write the whole result to, as Parquet")
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[2:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
     return parser
@@ -81,7 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a job and print the top of its result. Returns the exit status, 0 only on success."""
     options = vars(build_parser().parse_args(argv))
-    job, n_rows = options.pop("job"), options.pop("show")
+    job, n_rows, save_to = options.pop("job"), options.pop("show"), options.pop("save")
     try:
         result = job(build_session(), **options)
         if inspect.getmodule(job) in TRAINING_MODULES and result.isEmpty():
@@ -89,6 +91,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ValueError, OSError) as error:
         print(f"{job.__name__} failed: {error}", file=sys.stderr)
         return 1
+    if save_to is not None:
+        result = write_table(result, save_to)
     result.show(n_rows, truncate=64)
     return 0
 

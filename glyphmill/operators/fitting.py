@@ -15,6 +15,7 @@ from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Network
 from glyphmill.operators.metrics import loss_and_accuracy
 from glyphmill.operators.models import Model, network_of, row_of, to_stored_weights
 from glyphmill.operators.numbering import number_rows
+from glyphmill.operators.samples import SPLITS
 from glyphmill.operators.scoring import score_records
 from glyphmill.operators.sharding import (
     DEFAULT_SHARDS,
@@ -51,7 +52,7 @@ class Splits:
     def of(cls, records: DataFrame, order: Sequence[str], inputs: str = "pixels") -> Splits:
         """Number the records of ``split`` 'train' and 'test' in the given order, and count them."""
         selected = records.selectExpr("split", *order, f"{inputs} AS inputs", "label")
-        numbered = number_rows(selected, ["split"], order)
+        numbered = number_rows(selected.where(F.col("split").isin(*SPLITS)), ["split"], order)
         sizes = dict(numbered.sizes.collect())
         train, test = numbered.rows.where("split = 'train'"), numbered.rows.where("split = 'test'")
         return cls(train, test, sizes.get("train", 0), sizes.get("test", 0))

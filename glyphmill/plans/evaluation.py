@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from glyphmill.functions.labels import cross_entropy
 from glyphmill.functions.pixels import DIGIT_COLS, DIGIT_ROWS
 from glyphmill.operators import metrics
 from glyphmill.operators.models import SERVING_MODEL, load_all_models, stored_network
 from glyphmill.operators.samples import SPLITS, once_per_sample, packed_samples, sample_keys
+from glyphmill.operators.sampling import draw_per_group
 from glyphmill.operators.scoring import classify, classify_or_reject, score_images, score_records
-from glyphmill.operators.sharding import require_count
 from glyphmill.sources.file_store import open_store
 from glyphmill.sources.idx_catalog import IMAGE_KIND, IMAGE_MAGIC, describe_files
 from glyphmill.sources.idx_reader import read_images
-from glyphmill.sources.scratch import materialize, output_folder
+from glyphmill.sources.scratch import output_folder
 from glyphmill.sources.tables import read_deliveries, read_table, write_table
 
 
@@ -121,43 +120,16 @@ def evaluate_sampled(
 
     The sample is drawn on ids alone; only the chosen images are sent through the network.
     """
-    require_count("sample_size", sample_size, 1)
     images, labels = read_deliveries(spark, data_dir, SPLITS)
-    keys = materialize(sample_keys(images, labels, "split"))
-    chosen = materialize(_draw(keys, sample_size, seed))
+    chosen = draw_per_group(sample_keys(images, labels, "split"), "split", sample_size, seed)
     pixels = images.select("sample_id", "pixels").join(chosen, "sample_id")
     scores = once_per_sample(classify(pixels, stored_network(spark, data_dir, model)))
     measured = metrics.loss_and_accuracy(
-        scores.withColumn("loss", cross_entropy()), ["split", "split_size"]
+        scores.withColumn("loss", cross_entropy()), ["split", "group_size"]
     )
     return measured.toDF("split", "n_samples", "n_scored", "loss", "accuracy")
 
 
-def _draw(keys: DataFrame, sample_size: int, seed: int) -> DataFrame:
-    """The ``sample_size`` rows of each split that draw the lowest lots.
-
-    Only rows with a low enough lot are ranked. The threshold admits twice the rows needed and a
-    thousand more, so the chance of too few is below 1e-200 and the ranked rows are bounded.
-    """
-    sizes = keys.groupBy("split").agg(F.expr("count(*) AS split_size")).collect()
-    size_of_split = F.map_from_arrays(
-        F.lit(list(SPLITS)), F.lit([dict(sizes).get(split, 0) for split in SPLITS])
-    )
-    lots = keys.withColumns(
-        {
-            "split_size": size_of_split[F.col("split")].cast("bigint"),
-            "lot": F.expr(f"shiftrightunsigned(xxhash64(sample_id, {seed}), 11) / power(2, 53)"),
-        }
-    )
-    rank = F.row_number().over(Window.partitionBy("split").orderBy("lot", "sample_id"))
-    return (
-        lots.where(f"lot * split_size < {2 * sample_size + 1000}")
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= sample_size)
-        .drop("lot", "rank")
-    )
-
-
 def _scores(
     spark: SparkSession, data_dir: str, model: str, splits: Sequence[str], *columns: str
 ) -> DataFrame:

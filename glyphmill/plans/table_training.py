@@ -38,7 +38,7 @@ from glyphmill.operators.models import (
 from glyphmill.operators.numbering import number_rows
 from glyphmill.operators.packing import pack_pixels
 from glyphmill.operators.samples import SPLITS, packed_samples, with_labels
-from glyphmill.operators.scoring import classify
+from glyphmill.operators.scoring import classify, evaluate_model_rows
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
 from glyphmill.operators.training import DEFAULT_ROUNDS, shuffled
 from glyphmill.sources.scratch import materialize, output_folder
@@ -47,16 +47,33 @@ from glyphmill.sources.tables import read_deliveries, read_table, write_table
 
 def train_shards(spark: SparkSession, data_dir: str, n_shards: int = DEFAULT_SHARDS) -> DataFrame:
     """Train one epoch on each shard from the stored initial model, and return all shard models."""
-    recipes = [Recipe(TRAINED_MODEL, stored_network(spark, data_dir, INITIAL_MODEL), n_shards)]
-    splits = Splits.of(_samples(spark, data_dir, ["train"]), ["sample_id"])
-    with open_trainer(splits, recipes) as trainer:
-        models = trainer.train_shards(starting_models(splits, recipes))
+    recipe = Recipe(TRAINED_MODEL, stored_network(spark, data_dir, INITIAL_MODEL), n_shards)
+    models = _shard_models(Splits.of(_samples(spark, data_dir, ["train"]), ["sample_id"]), recipe)
     sized = models.withColumn("n_samples", F.expr("n_train DIV n_shards"))
     return to_weights_table(sized, ["shard_no", "n_samples"]).select(
         "shard_no", "layer", "i", "j", "n_samples", "weight"
     )
 
 
+def validate_trained_shards(
+    spark: SparkSession, data_dir: str, model: str = INITIAL_MODEL, n_shards: int = DEFAULT_SHARDS
+) -> DataFrame:
+    """Train one epoch on each shard, and measure its model on that shard and on the test split.
+
+    A shard whose model does much better on its own records than on the test split is one-sided,
+    and will pull the average its way. There are no rows without test samples.
+    """
+    recipe = Recipe(model, stored_network(spark, data_dir, model), n_shards)
+    splits = _splits(spark, data_dir)
+    models = materialize(_shard_models(splits, recipe).withColumn("split", F.lit("test")))
+    shards = recipe.shards(splits).withColumnRenamed("position", "record_no")
+    on_own = evaluate_model_rows(models, shards, ["shard_no"], on=["shard_no"])
+    on_test = evaluate_model_rows(models, splits.test, ["shard_no"], on=["split"])
+    return on_own.toDF("shard_no", "n_train", "train_loss", "train_accuracy").join(
+        on_test.toDF("shard_no", "n_test", "test_loss", "test_accuracy"), "shard_no"
+    )
+
+
 def fit_averaged(
     spark: SparkSession,
     data_dir: str,
@@ -210,7 +227,7 @@ def fit_and_predict(
     delivered, labels = read_deliveries(spark, data_dir)
     usable = delivered.where(is_digit_image()).select("sample_id", "split", "pixels")
     images = materialize(with_labels(pack_pixels(usable), labels, "left"))
-    splits = Splits.of(images.where(F.col("split").isin(*SPLITS) & is_class()), ["sample_id"])
+    splits = Splits.of(images.where(is_class()), ["sample_id"])
     if not recipe.count_records(splits):
         return spark.createDataFrame([], "sample_id bigint, prediction int, confidence double")
     fit(splits, [recipe], rounds, shuffled(seed)).save(output)
@@ -248,6 +265,11 @@ def patterned_network(n_inputs: int, n_hidden: int) -> Network:
     return Network(n_inputs, n_hidden, np.where(i < 0, 0.0, kernel))
 
 
+def _shard_models(splits: Splits, recipe: Recipe) -> DataFrame:
+    with open_trainer(splits, [recipe]) as trainer:
+        return trainer.train_shards(starting_models(splits, [recipe]))
+
+
 def _samples(spark: SparkSession, data_dir: str, splits: Sequence[str], *columns: str) -> DataFrame:
     return packed_samples(*read_deliveries(spark, data_dir, splits), "split", *columns)
 

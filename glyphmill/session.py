@@ -1,24 +1,32 @@
 """A Spark session with settings that suit image tables."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.app.name": "glyphmill",
+# These can only be chosen as the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Pixel lists decode to some fifteen times their Parquet size, so splits are kept small.
+    # Recording the Python call site of every column expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Pixel lists decode to some fifteen times their stored size, so tasks get fewer bytes than usual.
+SQL_DEFAULTS = {
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Recording the Python call site of every column expression triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit`` options take precedence over defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` and the cluster's own take precedence over ``SQL_DEFAULTS``."""
+    spark = SparkSession.builder.config(map=START_SETTINGS | (settings or {})).getOrCreate()
+    fill_in_settings(spark, SQL_DEFAULTS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: dict[str, str]) -> list[str]:
+    """Apply the ``defaults`` that nobody has chosen a value for, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -109,7 +109,7 @@ class FolderStore(FileStore):
         """All files below ``root``, named by their path from it with a leading slash."""
         root = qualify(spark, root)
         if not exists(root):
-            raise FileNotFoundError(root)
+            raise FileNotFoundError(f"{root} does not exist")
         return cls.from_listing(root, list_tree(spark, root))
 
     @classmethod

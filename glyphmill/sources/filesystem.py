@@ -17,6 +17,8 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     """``path`` with its scheme, so that Spark and Python tasks agree on where it is."""
@@ -41,8 +43,10 @@ def locate(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _URI.fullmatch(uri).groups(default="")
     if scheme == "file":
         return fs.LocalFileSystem(), path or "/"
-    scheme = _ARROW_SCHEMES.get(scheme, scheme)
-    filesystem, base = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+    root = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
+    if root not in _connections:
+        _connections[root] = fs.FileSystem.from_uri(root)
+    filesystem, base = _connections[root]
     return filesystem, base.rstrip("/") + path
 
 

@@ -5,11 +5,13 @@ size. A single file, like its SHA-256, can only be made from front to back, so t
 each is one task that streams finished bytes in chunks.
 """
 
+import math
 import posixpath
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -19,7 +21,14 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.batches import as_matrix, consecutive_groups
 from glyphmill.sources.file_store import FileStore
-from glyphmill.sources.filesystem import exists, locate, publish_file, qualify, read_chunks
+from glyphmill.sources.filesystem import (
+    CHUNK_BYTES,
+    exists,
+    locate,
+    publish_file,
+    qualify,
+    read_chunks,
+)
 from glyphmill.sources.idx_catalog import (
     IMAGE_KIND,
     IMAGE_MAGIC,
@@ -87,9 +96,9 @@ def enlarge_files(store: FileStore, wanted: DataFrame, root: str) -> DataFrame:
     def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
-                copies = file["copies"] if file["n_records"] else 0
-                header = _header(file["n_records"] * copies, file["shape"])
-                payload = chain.from_iterable(stream(records) for _ in range(copies))
+                header = _header(file["n_records"] * file["copies"], file["shape"])
+                n_bytes = file["n_records"] * math.prod(file["shape"])
+                payload = _repeated(partial(stream, records), n_bytes, file["copies"])
                 yield _write_file(root, file["output_path"], header, payload)
 
     sources = describe_files(store.files).select(
@@ -142,6 +151,17 @@ def _write_pieces(samples: DataFrame, root: str, piece_bytes: int) -> DataFrame:
     return checkpoint(named.mapInArrow(write, _PIECES))
 
 
+def _repeated(read: Callable[[], Iterable[bytes]], n_bytes: int, copies: int) -> Iterator[bytes]:
+    """A source ``copies`` times over. A short one is read once and repeated in large chunks."""
+    if n_bytes > CHUNK_BYTES:
+        for _ in range(copies):
+            yield from read()
+    elif n_bytes:
+        source, per_chunk = b"".join(read()), CHUNK_BYTES // n_bytes
+        for done in range(0, copies, per_chunk):
+            yield source * min(per_chunk, copies - done)
+
+
 def _header(n_records: int, shape: list[int]) -> bytes:
     """The header of an image file of the given shape, or of a label file if that is empty."""
     if n_records > MAX_RECORDS:

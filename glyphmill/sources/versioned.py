@@ -54,6 +54,13 @@ class VersionedTable:
             reader = reader.option("basePath", self._path)
         return reader.parquet(*folders).select(*self._columns, "version")
 
+    def versions_with(self, keys: DataFrame) -> list[int]:
+        """The versions that hold a row equal to one of ``keys``; only those columns are read."""
+        if not self.versions():
+            return []
+        matches = self.read().join(keys, keys.columns, "left_semi")
+        return sorted(matches.agg(F.collect_set("version")).first()[0])
+
     def latest(self) -> DataFrame:
         """The rows of the newest finished version; none if there is no such version."""
         return self.read(self.versions()[-1:]).drop("version")
@@ -131,9 +138,12 @@ class DerivedTable:
         return self._manifest.latest()
 
     def read(self) -> DataFrame:
-        """The rows of the keys in the newest manifest."""
+        """The rows of the keys in the newest manifest; versions that it has left are not opened."""
         listed = self.manifest().selectExpr(*self._key, "stored_in AS version")
-        return self._rows.read().join(listed, listed.columns, "left_semi").drop("version")
+        versions = self._rows.versions()
+        if len(versions) > 1:
+            (versions,) = listed.agg(F.collect_set("version")).first()
+        return self._rows.read(versions).join(listed, listed.columns, "left_semi").drop("version")
 
     def follow(self, sources: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Make the table hold exactly the keys of ``sources``, which has key and source columns.

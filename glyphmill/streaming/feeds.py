@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from glyphmill.session import fill_in_settings
 from glyphmill.sources.scratch import short_lived_scratch
 from glyphmill.sources.tables import SCHEMAS
 
 # A backlog is worked off in batches of this size, so that a failure loses one batch at most.
 BYTES_PER_BATCH = 256 << 30
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -59,17 +59,19 @@ def append_to_table(
 def _catch_up(writer: DataStreamWriter, spark: SparkSession, output: str) -> None:
     """Process everything that has arrived, keeping the stream's progress in ``output``.
 
-    Rows may be repeated or late without limit, so state is never dropped. Unless the session has
-    chosen a state store, it is kept in RocksDB, where it is not bounded by the executors' heaps.
+    Rows may be repeated or late without limit, so state is never dropped. Unless the session says
+    otherwise, it lies in RocksDB, beyond the limits of the heap, with one partition per core.
     """
     writer = writer.option("checkpointLocation", f"{output}/progress").trigger(availableNow=True)
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+    state_settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    # A stream takes a copy of the settings as it starts, so the session can have its own back.
+    borrowed = fill_in_settings(spark, state_settings)
+    try:
         query = writer.start()
-    else:
-        # A stream takes a copy of the session's settings as it starts.
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            query = writer.start()
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
     query.awaitTermination()

@@ -43,11 +43,11 @@ def stream_idx_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         store = store_of(batch)
         arrived = pair_members(store.files).where("suffix = ''")
-        held = VersionedTable(spark, f"{output}/held", store.files.schema.toNullable().toDDL())
+        held = VersionedTable(spark, f"{output}/held", arrived.schema.toNullable().toDDL())
         # A path arrives only once, so a held file is picked up exactly once: by its partner.
-        earlier = held.read().where(F.col("version") < batch_id).drop("version")
-        partners = pair_members(earlier).join(arrived.select(PAIR_KEY), PAIR_KEY, "left_semi")
-        members = arrived.unionByName(partners)
+        keys = arrived.select(PAIR_KEY)
+        earlier = held.read(number for number in held.versions_with(keys) if number < batch_id)
+        members = arrived.unionByName(earlier.join(keys, PAIR_KEY, "left_semi").drop("version"))
 
         pairs = materialize(describe_pairs(members))
         is_half = F.expr("images IS NULL OR labels IS NULL")

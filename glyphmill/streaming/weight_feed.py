@@ -1,7 +1,6 @@
 """The stream of models that training tasks send back."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from glyphmill.operators.shard_results import (
     ROUND_KEY,
@@ -41,10 +40,9 @@ def stream_average_weights(
         received.write(batch, batch_id)
         touched_rounds.write(received.read([batch_id]).select(ROUND_KEY).distinct(), batch_id)
         touched = touched_rounds.read([batch_id]).select(ROUND_KEY)
-        related = touched_rounds.read().join(touched, ROUND_KEY, "left_semi")
-        (batch_ids,) = related.agg(F.collect_set("version")).first()
+        related = received.read(touched_rounds.versions_with(touched))
 
-        reports = received.read(batch_ids).join(touched, ROUND_KEY, "left_semi")
+        reports = related.join(touched, ROUND_KEY, "left_semi")
         complete = in_complete_rounds(check_results(reports, runs))
         averages.replace(average_results(rows_of_attempts(reports, complete)), touched, batch_id)
 

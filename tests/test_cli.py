@@ -29,6 +29,12 @@ def test_a_failed_run_has_a_non_zero_status(tmp_path, monkeypatch, capsys, argum
     assert "train_digit_classifier failed" in capsys.readouterr().err
 
 
+def test_a_whole_result_can_be_saved(spark, handmade, tmp_path):
+    assert cli.main(["idx_describe", handmade, "--show", "1", "--save", f"{tmp_path}/result"]) == 0
+    n_files = len(builders.handmade_tables()["idx_files"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == n_files
+
+
 def test_a_copy_count_that_is_no_whole_number_is_refused():
     with pytest.raises(SystemExit, match="2"):
         cli.main(["enlarge_dataset", "data", "--copies", "many"])

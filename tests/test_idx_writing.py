@@ -1,6 +1,8 @@
 """Exporting and enlarging IDX files, checked byte for byte."""
 
 import hashlib
+import random
+import struct
 
 import pytest
 from pyspark.errors import PythonException
@@ -70,6 +72,18 @@ def test_enlarged_files_are_whole_blocks_without_surplus(spark, tmp_path, copies
     assert [row.n_records for row in written.collect()] == [3 * copies] * 2
 
 
+@pytest.mark.parametrize("n_images, copies", [(11_000, 2), (3, 7_001)])
+def test_copies_stay_whole_across_chunks(spark, tmp_path, n_images, copies):
+    records = random.Random(0).randbytes(784 * n_images)
+    images = struct.pack(">4I", 2051, n_images, 28, 28) + records
+    data = builders.write_tree(
+        tmp_path, builders.raw_pair("/train", images, builders.label_file([1] * n_images))
+    )
+    enlargement.enlarge_dataset(spark, data, copies, files_root=data)
+    expected = struct.pack(">4I", 2051, n_images * copies, 28, 28) + records * copies
+    assert (tmp_path / f"train-images-idx3-ubyte-{copies}").read_bytes() == expected
+
+
 @pytest.mark.parametrize("copies", [-1, 1.5, "2", True])
 def test_bad_copy_counts_are_refused(spark, handmade, copies):
     with pytest.raises(ValueError, match="copies"):

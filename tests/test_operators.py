@@ -19,6 +19,7 @@ from glyphmill.operators.packing import (
     unpack_any_pixels,
 )
 from glyphmill.operators.samples import thin_out_copies
+from glyphmill.operators.sampling import draw_per_group
 from glyphmill.operators.sharding import cut_into_shards, repeat_records
 from tests.builders import TINY_PIXELS
 
@@ -63,6 +64,13 @@ def test_a_task_passes_on_one_of_many_copies(spark):
     assert thin_out_copies(deliveries).collect() == [(0,), (1,), (2,)]
 
 
+def test_a_draw_that_falls_short_is_widened_to_the_same_winners(spark):
+    samples = spark.range(500).selectExpr("id AS sample_id", "id < 7 AS team")
+    winners = sorted(draw_per_group(samples, "team", 20).collect())
+    assert Counter(row[::2] for row in winners) == {(True, 7): 7, (False, 493): 20}
+    assert sorted(draw_per_group(samples, "team", 20, margin=0.4).collect()) == winners
+
+
 def test_numbering_splits_a_dominant_group(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = spark.range(3000).selectExpr("IF(id < 2700, 0, id % 50) AS team", "xxhash64(id) AS key")

@@ -37,6 +37,16 @@ def test_train_shards(spark, handmade, train, initial):
         np.testing.assert_allclose(serial.flatten(model), serial.flatten(expected), atol=1e-10)
 
 
+def test_validate_trained_shards(spark, handmade, train, held_out, initial):
+    expected = []
+    for shard_no, shard in enumerate(serial.shards_of(train, 4)):
+        model = serial.epoch(initial, shard)
+        on_own, on_test = serial.metrics(model, shard), serial.metrics(model, held_out)
+        expected.append((shard_no, len(shard), *on_own, len(held_out), *on_test))
+    rows = table_training.validate_trained_shards(spark, handmade).collect()
+    np.testing.assert_allclose(sorted(rows), expected)
+
+
 def test_fit_averaged_over_ten_rounds(spark, delivered, tmp_path):
     train, held_out = (serial.table_samples(delivered, split) for split in ("train", "test"))
     models = serial.train(
