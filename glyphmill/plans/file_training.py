@@ -23,7 +23,13 @@ from glyphmill.operators.fitting import (
     open_trainer,
     starting_models,
 )
-from glyphmill.operators.models import INITIAL_MODEL, TRAINED_MODEL, network_of, stored_network
+from glyphmill.operators.models import (
+    INITIAL_MODEL,
+    TRAINED_MODEL,
+    network_of,
+    stored_network,
+    to_stored_weights,
+)
 from glyphmill.operators.pair_table import feature_cache
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
 from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, shuffled
@@ -155,7 +161,7 @@ def train_resumably(
     sources = files.pairs.where("status = 'ok'").select("images", "labels")
     job_key = fingerprint(sources, tasks, initial.weights.tobytes())
 
-    stored = VersionedTable(spark, f"{output}/rounds", STORED_ROUND_SCHEMA)
+    stored = _stored_rounds(spark, output)
     last = stored.latest().first()
     if last is None:
         start, finished, launch_no = initial, 0, 1
@@ -174,6 +180,15 @@ def train_resumably(
     return stored.read().select("round_no", "launch_no", "loss", "accuracy")
 
 
+def newest_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last round in the output folder of a resumable job, laid out like ``model_weights``."""
+    return to_stored_weights(_stored_rounds(spark, data_dir).latest())
+
+
+def _stored_rounds(spark: SparkSession, output: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/rounds", STORED_ROUND_SCHEMA)
+
+
 def _tested_rounds(
     files: DigitFiles, recipe: Recipe, finished: int, rounds: int
 ) -> Iterator[DataFrame]:

@@ -1,5 +1,6 @@
 """Structured Streaming jobs.
 
-Each works through what has arrived in a data folder, stops, and returns the table it keeps.
-Called again with the same ``output`` folder, it continues where it left off.
+Each works through what has arrived in a data folder or, given an ``interval``, runs until it is
+stopped, and then returns the table it keeps. Called again with the same ``output`` folder, it
+continues where it left off.
 """

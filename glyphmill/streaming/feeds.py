@@ -1,6 +1,7 @@
-"""Read input tables as streams, and run a stream until it has caught up."""
+"""Read input tables as streams, and run streams with their progress kept beside their output."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -15,63 +16,65 @@ BYTES_PER_BATCH = 256 << 30
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def feed_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A file stream reader whose batches are limited by files if given, otherwise by bytes."""
-    if files_per_batch is None:
-        return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+@dataclass(frozen=True)
+class Feed:
+    """How one stream takes in its files, and where it writes.
 
-
-def read_feed(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """An input table as a stream of the Parquet files that arrive in it."""
-    # A file stream refuses the path of a single file, but not a pattern that matches one.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return feed_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)
-
-
-def process_batches(rows: DataFrame, output: str, step: Callable[[DataFrame, int], None]) -> None:
-    """Catch up on a stream by calling ``step`` with each batch and its number.
-
-    After a stop the last batch may come again, so ``step`` must be safe to repeat. If the stream
-    has state, ``step`` must read the batch whole even then: state advances only as it is read.
+    With an ``interval``, such as '1 minute', it looks for new files that often until it is stopped.
+    Without one it ends as soon as it has worked through what was there at the start.
     """
-    spark = rows.sparkSession
-
-    def run_step(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(spark):
-            step(batch, batch_id)
-
-    _catch_up(rows.writeStream.outputMode("update").foreachBatch(run_step), spark, output)
 
-
-def append_to_table(
-    rows: DataFrame, output: str, table: str, partition_by: str | None = None
-) -> DataFrame:
-    """Catch up on a stream, appending each row exactly once to a Parquet table; return that."""
-    spark, path = rows.sparkSession, f"{output}/{table}"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    _catch_up(writer.partitionBy(partition_by) if partition_by else writer, spark, output)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _catch_up(writer: DataStreamWriter, spark: SparkSession, output: str) -> None:
-    """Process everything that has arrived, keeping the stream's progress in ``output``.
-
-    Rows may be repeated or late without limit, so state is never dropped. Unless the session says
-    otherwise, it lies in RocksDB, beyond the limits of the heap, with one partition per core.
-    """
-    writer = writer.option("checkpointLocation", f"{output}/progress").trigger(availableNow=True)
-    state_settings = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    # A stream takes a copy of the settings as it starts, so the session can have its own back.
-    borrowed = fill_in_settings(spark, state_settings)
-    try:
-        query = writer.start()
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
-    query.awaitTermination()
+    spark: SparkSession
+    output: str
+    files_per_batch: int | None = None
+    interval: str | None = None
+
+    def reader(self) -> DataStreamReader:
+        """A file stream reader with batches limited by files if that was asked, else by bytes."""
+        if self.files_per_batch is None:
+            return self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+
+    def read_table(self, data_dir: str, name: str) -> DataFrame:
+        """An input table as a stream of the Parquet files that arrive in it."""
+        # A file stream refuses the path of a single file, but not a pattern that matches one.
+        return self.reader().schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+
+    def process_batches(self, rows: DataFrame, step: Callable[[DataFrame, int], None]) -> None:
+        """Run a stream by calling ``step`` with each batch and its number.
+
+        After a stop the last batch may come again, so ``step`` must be safe to repeat. If there is
+        state, ``step`` must read the batch whole even then: state advances only as it is read.
+        """
+
+        def run_step(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_scratch(self.spark):
+                step(batch, batch_id)
+
+        self._run(rows.writeStream.outputMode("update").foreachBatch(run_step))
+
+    def append_to_table(self, rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
+        """Run a stream by appending each row exactly once to a Parquet table, and return that."""
+        path = f"{self.output}/{table}"
+        writer = rows.writeStream.format("parquet").option("path", path)
+        self._run(writer.partitionBy(*partition_by))
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _run(self, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger)
+
+        # Rows may be repeated or late without limit, so state only grows. Unless the session says
+        # otherwise it lies in RocksDB, beyond the limits of the heap, with one partition per core.
+        state_settings = {
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+        }
+        borrowed = fill_in_settings(self.spark, state_settings)
+        try:
+            query = writer.start()
+        finally:
+            # A stream takes a copy of the settings as it starts, so the session gets its own back.
+            for key in borrowed:
+                self.spark.conf.unset(key)
+        query.awaitTermination()

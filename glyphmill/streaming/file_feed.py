@@ -18,13 +18,14 @@ from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs, pair_members
 from glyphmill.sources.idx_reader import read_pairs
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.versioned import VersionedTable
-from glyphmill.streaming.feeds import feed_reader, process_batches, read_feed
+from glyphmill.streaming.feeds import Feed
 
 
 def stream_idx_ingest(
     spark: SparkSession,
     data_dir: str,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Append the records of each pair to ``samples`` as soon as both its files have arrived.
@@ -33,17 +34,17 @@ def stream_idx_ingest(
     whose label is no class go to the quarantine partition, and unsound pairs to ``refused_pairs``.
     Each table takes one version per batch, so a batch that is delivered again adds nothing.
     """
-    output = output_folder(spark, output, "stream-ingest")
+    feed = Feed(spark, output_folder(spark, output, "stream-ingest"), files_per_batch, interval)
     samples = VersionedTable(
-        spark, f"{output}/samples", f"{PAIR_KEY_SCHEMA}, {SAMPLE_ROW_SCHEMA}", "outcome"
+        spark, f"{feed.output}/samples", f"{PAIR_KEY_SCHEMA}, {SAMPLE_ROW_SCHEMA}", "outcome"
     )
-    refused = refused_pairs_table(spark, output)
-    arrivals, store_of = _watch(spark, data_dir, files_per_batch)
+    refused = refused_pairs_table(spark, feed.output)
+    arrivals, store_of = _watch(feed, qualify(spark, data_dir))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         store = store_of(batch)
         arrived = pair_members(store.files).where("suffix = ''")
-        held = VersionedTable(spark, f"{output}/held", arrived.schema.toNullable().toDDL())
+        held = VersionedTable(spark, f"{feed.output}/held", arrived.schema.toNullable().toDDL())
         # A path arrives only once, so a held file is picked up exactly once: by its partner.
         keys = arrived.select(PAIR_KEY)
         earlier = held.read(number for number in held.versions_with(keys) if number < batch_id)
@@ -55,24 +56,21 @@ def stream_idx_ingest(
         refused.write(unsound_pairs(pairs.where(~is_half)), batch_id)
         samples.write(to_sample_rows(read_pairs(store, members)), batch_id)
 
-    process_batches(arrivals, output, ingest)
+    feed.process_batches(arrivals, ingest)
     loaded = samples.read().where("outcome = 'loaded'")
     return unpack_pixels(
         loaded.select("folder", "split", "record_no", "pixels", "label", "ready_at")
     )
 
 
-def _watch(
-    spark: SparkSession, data_dir: str, files_per_batch: int | None
-) -> tuple[DataFrame, Callable[[DataFrame], FileStore]]:
+def _watch(feed: Feed, root: str) -> tuple[DataFrame, Callable[[DataFrame], FileStore]]:
     """The stream of a data folder's new files, and how to read a batch of it as a store."""
-    root = qualify(spark, data_dir)
     if has_file_table(root):
-        return read_feed(spark, root, "idx_files", files_per_batch), TableStore.from_rows
+        return feed.read_table(root, "idx_files"), TableStore.from_rows
 
     # Leaving out ``content`` makes this a stream of names, so no file is too large for it.
     listing = (
-        feed_reader(spark, files_per_batch)
+        feed.reader()
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .option("recursiveFileLookup", True)
         .load(root, "binaryFile")

@@ -15,7 +15,7 @@ from glyphmill.operators.training import MODEL_SCHEMA, shuffled
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table
 from glyphmill.sources.versioned import KeyedTable, VersionedTable
-from glyphmill.streaming.feeds import append_to_table, process_batches, read_feed
+from glyphmill.streaming.feeds import Feed
 
 DAILY_SCHEMA = "scan_day date, n_samples bigint, loss double, accuracy double"
 
@@ -28,6 +28,7 @@ def stream_attach_labels(
     max_gap_days: int = 7,
     max_delay: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Append each image with its label to ``samples`` if their times are close enough.
@@ -43,9 +44,10 @@ def stream_attach_labels(
         timed = thin_out_copies(rows).withWatermark(time, max_delay)
         return timed.dropDuplicatesWithinWatermark(["sample_id"])
 
-    images = read_feed(spark, data_dir, "images", files_per_batch)
+    feed = Feed(spark, output_folder(spark, output, "stream-labels"), files_per_batch, interval)
+    images = feed.read_table(data_dir, "images")
     images = once(pack_any_pixels(images.select("sample_id", "pixels", "scanned_at")), "scanned_at")
-    labels = once(read_feed(spark, data_dir, "image_labels", files_per_batch), "labelled_at")
+    labels = once(feed.read_table(data_dir, "image_labels"), "labelled_at")
     # Spark bounds its state only by intervals, whose days follow the session's daylight saving
     # time. So they get a day to spare, and the exact limit is stated in microseconds.
     roughly = f"INTERVAL {max_gap_days + 1} DAYS"
@@ -55,9 +57,7 @@ def stream_attach_labels(
                 <= {max_gap_days * SECONDS_PER_DAY * 10**6}"""
     )
     pairs = images.join(labels, (images["sample_id"] == labels["sample_id"]) & close)
-    stored = append_to_table(
-        pairs.drop(labels["sample_id"]), output_folder(spark, output, "stream-labels"), "samples"
-    )
+    stored = feed.append_to_table(pairs.drop(labels["sample_id"]), "samples")
     return unpack_any_pixels(stored).select(
         "sample_id", "pixels", "label", "scanned_at", "labelled_at"
     )
@@ -68,6 +68,7 @@ def stream_predict(
     data_dir: str,
     model: str = SERVING_MODEL,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Classify each arriving image exactly once, appending to the table ``predictions``.
@@ -75,14 +76,11 @@ def stream_predict(
     Images that cannot be scored go to its quarantine partition. Copies are removed after scoring,
     so pixels are neither shuffled nor kept as state.
     """
-    images = read_feed(spark, data_dir, "images", files_per_batch).drop("split")
+    feed = Feed(spark, output_folder(spark, output, "stream-predict"), files_per_batch, interval)
+    images = feed.read_table(data_dir, "images").drop("split")
     classified = classify_or_reject(images, stored_network(spark, data_dir, model))
-    stored = append_to_table(
-        once_per_sample(classified.drop("probability")),
-        output_folder(spark, output, "stream-predict"),
-        "predictions",
-        partition_by="outcome",
-    )
+    predictions = once_per_sample(classified.drop("probability"))
+    stored = feed.append_to_table(predictions, "predictions", "outcome")
     return stored.where("outcome = 'scored'").select(
         "sample_id", "dataset_id", "scanned_at", "prediction", "confidence"
     )
@@ -93,12 +91,13 @@ def stream_daily_metrics(
     data_dir: str,
     model: str = SERVING_MODEL,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep a model's loss and accuracy per UTC scan day up to date in the table ``metrics``."""
-    output = output_folder(spark, output, "stream-metrics")
+    feed = Feed(spark, output_folder(spark, output, "stream-metrics"), files_per_batch, interval)
     scores = score_images(
-        read_feed(spark, data_dir, "images", files_per_batch),
+        feed.read_table(data_dir, "images"),
         read_table(spark, data_dir, "image_labels"),
         stored_network(spark, data_dir, model),
         "scanned_at",
@@ -107,12 +106,12 @@ def stream_daily_metrics(
     dated = scores.withColumn("scan_day", F.date_from_unix_date(utc_day))
     daily = loss_and_accuracy(dated, ["scan_day"])
 
-    table = KeyedTable(spark, f"{output}/metrics", DAILY_SCHEMA, ["scan_day"])
+    table = KeyedTable(spark, f"{feed.output}/metrics", DAILY_SCHEMA, ["scan_day"])
 
     def upsert(changed_days: DataFrame, batch_id: int) -> None:
         table.replace(materialize(changed_days), version=batch_id)
 
-    process_batches(daily, output, upsert)
+    feed.process_batches(daily, upsert)
     return table.read()
 
 
@@ -121,6 +120,7 @@ def stream_train_rounds(
     data_dir: str,
     n_shards: int = DEFAULT_SHARDS,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Train one round on each batch of new samples, and return the newest model's test metrics.
@@ -129,10 +129,10 @@ def stream_train_rounds(
     is how a batch that is delivered again after a stop is known to be trained already.
     """
     require_count("n_shards", n_shards, 1)
-    output = output_folder(spark, output, "stream-train")
+    feed = Feed(spark, output_folder(spark, output, "stream-train"), files_per_batch, interval)
     labels = read_table(spark, data_dir, "image_labels")
     initial = stored_network(spark, data_dir, INITIAL_MODEL)
-    stored = VersionedTable(spark, f"{output}/models", MODEL_SCHEMA)
+    stored = VersionedTable(spark, f"{feed.output}/models", MODEL_SCHEMA)
 
     def newest_network() -> Network:
         return next((model.network for model in fetch_models(stored.latest())), initial)
@@ -148,8 +148,8 @@ def stream_train_rounds(
             trained = trainer.train_rounds(starting_models(splits, recipes, len(versions)))
         stored.write(trained, batch_id)
 
-    arriving = read_feed(spark, data_dir, "images", files_per_batch).where("split = 'train'")
-    process_batches(packed_samples(arriving, labels, "split"), output, train_batch)
+    arriving = feed.read_table(data_dir, "images").where("split = 'train'")
+    feed.process_batches(packed_samples(arriving, labels, "split"), train_batch)
 
     (n_train,) = stored.read().selectExpr("nvl(sum(n_train), 0)").first()
     tests = read_table(spark, data_dir, "images").where("split = 'test'")

@@ -12,7 +12,7 @@ from glyphmill.operators.shard_results import (
 from glyphmill.sources.scratch import output_folder
 from glyphmill.sources.tables import SCHEMAS, read_table
 from glyphmill.sources.versioned import KeyedTable, VersionedTable
-from glyphmill.streaming.feeds import process_batches, read_feed
+from glyphmill.streaming.feeds import Feed
 
 ROUND_SCHEMA = "run_id bigint, round_no int"
 AVERAGE_SCHEMA = f"{ROUND_SCHEMA}, layer int, i int, j int, weight double"
@@ -22,19 +22,20 @@ def stream_average_weights(
     spark: SparkSession,
     data_dir: str,
     files_per_batch: int | None = None,
+    interval: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the table ``averages`` at the mean model of every round that is complete so far.
 
     A retry can come at any time and replace or spoil a round, so reports are kept in a table
-    rather than in stream state. Each batch judges again just the rounds that it touches, and
+    rather than in stream state. Each batch checks again just the rounds that it touches, and
     reads just the earlier batches that touched them too.
     """
-    output = output_folder(spark, output, "stream-average")
+    feed = Feed(spark, output_folder(spark, output, "stream-average"), files_per_batch, interval)
     runs = read_table(spark, data_dir, "train_runs")
-    received = VersionedTable(spark, f"{output}/reports", SCHEMAS["shard_weights"])
-    touched_rounds = VersionedTable(spark, f"{output}/touched_rounds", ROUND_SCHEMA)
-    averages = KeyedTable(spark, f"{output}/averages", AVERAGE_SCHEMA, ROUND_KEY)
+    received = VersionedTable(spark, f"{feed.output}/reports", SCHEMAS["shard_weights"])
+    touched_rounds = VersionedTable(spark, f"{feed.output}/touched_rounds", ROUND_SCHEMA)
+    averages = KeyedTable(spark, f"{feed.output}/averages", AVERAGE_SCHEMA, ROUND_KEY)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         received.write(batch, batch_id)
@@ -46,5 +47,5 @@ def stream_average_weights(
         complete = in_complete_rounds(check_results(reports, runs))
         averages.replace(average_results(rows_of_attempts(reports, complete)), touched, batch_id)
 
-    process_batches(read_feed(spark, data_dir, "shard_weights", files_per_batch), output, update)
+    feed.process_batches(feed.read_table(data_dir, "shard_weights"), update)
     return averages.read()

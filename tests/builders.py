@@ -98,7 +98,10 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
         table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
         target = folder / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
-        pq.write_table(table, target / f"part-{len(list(target.iterdir())):03}.parquet")
+        # A running stream must not see the file before it is whole.
+        part = target / f"part-{len(list(target.iterdir())):03}.parquet"
+        pq.write_table(table, target / ".draft")
+        (target / ".draft").rename(part)
     return str(folder)
 
 

@@ -37,6 +37,12 @@ def handmade(tmp_path_factory) -> str:
     return builders.write_tables(tmp_path_factory.mktemp("handmade"), builders.handmade_tables())
 
 
+@pytest.fixture(params=["handmade", "delivered"])
+def data_dir(request) -> str:
+    """Each of the two data folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -1,6 +1,7 @@
 """Estimates, model checks and side tables of the evaluation jobs."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -12,12 +13,13 @@ from glyphmill.sources.tables import read_table
 from tests import serial
 
 
-def test_loss_quantiles_lie_within_their_rank_error(spark, delivered):
-    held_out = serial.table_samples(delivered, "test")
-    rows, n = evaluation.loss_quantiles(spark, delivered).collect(), len(held_out)
-    assert len(rows) == 30
-    for name in {row.model_name for row in rows}:
-        losses = np.sort(serial.losses(serial.stored_parameters(delivered, name), held_out))
+def test_loss_quantiles_lie_within_their_rank_error(spark, data_dir):
+    held_out = serial.table_samples(data_dir, "test")
+    rows, n = evaluation.loss_quantiles(spark, data_dir).collect(), len(held_out)
+    names = sorted({row["model_name"] for row in serial.rows_of(data_dir, "model_weights")})
+    assert sorted(row[:2] for row in rows) == list(product(names, [50, 90, 99]))
+    for name in names:
+        losses = np.sort(serial.losses(serial.stored_parameters(data_dir, name), held_out))
         for _, pct, n_samples, loss in (row for row in rows if row.model_name == name):
             low, high = math.floor((pct / 100 - 0.002) * n), math.ceil((pct / 100 + 0.002) * n)
             assert n_samples == n

@@ -21,9 +21,9 @@ def models(handmade):
     return serial.train(serial.stored_parameters(handmade, "initial"), shards, 10)
 
 
-def test_the_classifier_learns_and_reports_its_last_round(spark, delivered, tmp_path):
-    rows = file_training.train_digit_classifier(spark, delivered, output=str(tmp_path)).collect()
-    train, held_out = (serial.file_records(delivered, files) for files in (TRAIN_FILES, TEST_FILES))
+def test_the_classifier_learns_and_reports_its_last_round(spark, data_dir, tmp_path):
+    rows = file_training.train_digit_classifier(spark, data_dir, output=str(tmp_path)).collect()
+    train, held_out = (serial.file_records(data_dir, files) for files in (TRAIN_FILES, TEST_FILES))
     assert [row[:3] for row in rows] == [
         (k, len(train) // 4 * 4, len(held_out)) for k in range(1, 11)
     ]
@@ -96,6 +96,8 @@ def test_resuming_skips_stored_rounds_and_ignores_a_half_written_one(
     rows = sorted(file_training.train_resumably(spark, handmade, output, rounds=2).collect())
     assert [row.launch_no for row in rows] == [1, 2]
     serial.assert_history(rows, models[:2], held_out)
+    stored = serial.parameters_of(file_training.newest_weights(spark, output).collect())
+    assert serial.flatten(stored) == pytest.approx(serial.flatten(models[1]), abs=1e-7)
 
     monkeypatch.delattr(ShardTrainer, "train_rounds")
     relaunched = file_training.train_resumably(spark, handmade, output, rounds=2)

@@ -1,6 +1,8 @@
 """Streams give their whole-table results across batches, disorder and restarts."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -144,6 +146,24 @@ def test_a_known_delay_bounds_the_state_without_losing_pairs(spark, handmade):
     assert_same_rows(pairs.toArrow(), run_sql(streams_sql.PAIRS_WITHIN_A_WEEK, handmade))
 
 
+def test_with_an_interval_a_stream_runs_until_it_is_stopped(spark, data, output):
+    write_tables(data, handmade_rows("model_weights") | {"images": []})
+    with ThreadPoolExecutor() as background:
+        job = background.submit(
+            image_feed.stream_predict, spark, str(data), interval="1 second", output=output
+        )
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            write_tables(data, {"images": [(7, 1, None, digit(1, 1), march(1))]})
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert [row.sample_id for row in job.result().collect()] == [7]
+
+
 def test_batches_leave_no_scratch_tables_behind(spark, handmade, output):
     def scratch_entries():
         return {entry.base_name for entry in list_folder(shared_folder(spark))}

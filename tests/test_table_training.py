@@ -47,13 +47,13 @@ def test_validate_trained_shards(spark, handmade, train, held_out, initial):
     np.testing.assert_allclose(sorted(rows), expected)
 
 
-def test_fit_averaged_over_ten_rounds(spark, delivered, tmp_path):
-    train, held_out = (serial.table_samples(delivered, split) for split in ("train", "test"))
+def test_fit_averaged_over_ten_rounds(spark, data_dir, tmp_path):
+    train, held_out = (serial.table_samples(data_dir, split) for split in ("train", "test"))
     models = serial.train(
-        serial.stored_parameters(delivered, "initial"), serial.shards_of(train, 4), 10
+        serial.stored_parameters(data_dir, "initial"), serial.shards_of(train, 4), 10
     )
 
-    rows = table_training.fit_averaged(spark, delivered, output=str(tmp_path)).collect()
+    rows = table_training.fit_averaged(spark, data_dir, output=str(tmp_path)).collect()
     serial.assert_history(rows, models, held_out)
     assert {(row.n_train, row.n_test) for row in rows} == {(len(train) // 4 * 4, len(held_out))}
     assert_stored(tmp_path, "trained", models[-1])
@@ -113,9 +113,9 @@ def test_sweep_scale_factors(spark, handmade, train, held_out, initial):
         assert {row.n_train for row in own} == {scale * len(train) // 16 * 16}
 
 
-def test_sweep_training_options_learns_with_every_combination(spark, delivered, tmp_path):
-    rows = table_training.sweep_training_options(spark, delivered, output=str(tmp_path)).collect()
-    held_out = serial.table_samples(delivered, "test")
+def test_sweep_training_options_learns_with_every_combination(spark, data_dir, tmp_path):
+    rows = table_training.sweep_training_options(spark, data_dir, output=str(tmp_path)).collect()
+    held_out = serial.table_samples(data_dir, "test")
     assert sorted(row[:4] for row in rows) == [
         (size, rate, 795 * size + 10, len(held_out))
         for size in (25, 50, 100)
@@ -130,13 +130,13 @@ def test_sweep_training_options_learns_with_every_combination(spark, delivered,
 
 
 def test_fit_and_predict_classifies_every_other_image_with_the_stored_model(
-    spark, delivered, tmp_path
+    spark, data_dir, tmp_path
 ):
-    rows = table_training.fit_and_predict(spark, delivered, output=str(tmp_path)).collect()
-    labels = {row["sample_id"]: row["label"] for row in serial.rows_of(delivered, "image_labels")}
+    rows = table_training.fit_and_predict(spark, data_dir, output=str(tmp_path)).collect()
+    labels = {row["sample_id"]: row["label"] for row in serial.rows_of(data_dir, "image_labels")}
     unseen = {
         image["sample_id"]: image["pixels"]
-        for image in serial.usable_images(delivered)
+        for image in serial.usable_images(data_dir)
         if image["split"] != "train" or labels.get(image["sample_id"]) not in range(10)
     }
     assert sorted(row.sample_id for row in rows) == sorted(unseen)
