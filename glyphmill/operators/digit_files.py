@@ -38,9 +38,13 @@ class DigitFiles:
         """``split``, ``folder``, ``record_no``, packed ``pixels`` and a valid ``label``."""
         return self._decoded.where(is_class()).select("split", *RECORD_ORDER, "pixels", "label")
 
+    def fill(self, cache: PairTable) -> bool:
+        """Bring a feature cache up to date; returns whether it held every pair already."""
+        return cache.refresh(self._store, self.pairs).where("action != 'kept'").isEmpty()
+
     def cached_records(self, cache: PairTable) -> tuple[DataFrame, bool]:
-        """The same records from a feature cache, and whether it already held all of them."""
-        was_stored = cache.refresh(self._store, self.pairs).where("action != 'kept'").isEmpty()
+        """The records by way of a feature cache, and whether it held all of them already."""
+        was_stored = self.fill(cache)
         return read_cached_splits(cache), was_stored
 
     def refused_pairs(self) -> DataFrame:

@@ -11,6 +11,7 @@ from glyphmill.operators.packing import from_feature_vectors, to_feature_vectors
 from glyphmill.sources.file_store import FileStore
 from glyphmill.sources.idx_catalog import PAIR_KEY, pair_members
 from glyphmill.sources.idx_reader import TEST_RECORDS, read_pairs
+from glyphmill.sources.scratch import materialize
 from glyphmill.sources.versioned import DerivedTable, VersionedTable
 
 PAIR_KEY_SCHEMA = "folder string, split string, suffix string"
@@ -78,9 +79,13 @@ def feature_cache(spark: SparkSession, path: str) -> PairTable:
 
 
 def read_cached_splits(cache: PairTable) -> DataFrame:
-    """A feature cache's records as training takes them: packed, with test splits cut to length."""
+    """A feature cache's records as training takes them: packed, with test splits cut to length.
+
+    They are stored in that form, so that the far larger features are read only once.
+    """
     stored = cache.read().where(f"split = 'train' OR record_no < {TEST_RECORDS}")
-    return from_feature_vectors(stored.select(*PAIR_KEY, "record_no", "features", "label"))
+    packed = from_feature_vectors(stored.select(*PAIR_KEY, "record_no", "features", "label"))
+    return materialize(packed)
 
 
 def to_sample_rows(records: DataFrame) -> DataFrame:

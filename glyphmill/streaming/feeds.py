@@ -31,9 +31,11 @@ class Feed:
 
     def reader(self) -> DataStreamReader:
         """A file stream reader with batches limited by files if that was asked, else by bytes."""
+        # By default Spark ignores a file whose time stamp is a week older than the newest one's.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if self.files_per_batch is None:
-            return self.spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return self.spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+            return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
 
     def read_table(self, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream of the Parquet files that arrive in it."""

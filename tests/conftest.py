@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from glyphmill.session import build_session
+from glyphmill.session import SINGLE_MACHINE_SETTINGS, build_session
 from tests import builders
 
 
@@ -11,10 +11,7 @@ from tests import builders
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "4g",
-            "spark.ui.showConsoleProgress": "false",
+            **SINGLE_MACHINE_SETTINGS,
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # A zone that changes its clocks within the data's month; no result may depend on it.
             "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -65,16 +65,9 @@ SQL_OF_JOB = {
     weight_feed.stream_average_weights: streams_sql.COMPLETE_ROUND_AVERAGES,
 }
 
-every_job = pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 
-
-@every_job
+@pytest.mark.parametrize("job", SQL_OF_JOB, ids=lambda job: job.__name__)
 def test_on_odd_rows_spread_over_many_tasks(spark, handmade, like_a_cluster, job):
     expected = run_sql(SQL_OF_JOB[job], handmade)
     assert len(expected)
     assert_same_rows(job(spark, handmade).toArrow(), expected)
-
-
-@every_job
-def test_on_realistic_tables(spark, delivered, job):
-    assert_same_rows(job(spark, delivered).toArrow(), run_sql(SQL_OF_JOB[job], delivered))

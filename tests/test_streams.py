@@ -1,5 +1,6 @@
 """Streams give their whole-table results across batches, disorder and restarts."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -122,8 +123,10 @@ def test_an_average_is_withdrawn_and_replaced_as_a_retry_reports(spark, data, ou
 
 
 def test_files_that_arrive_in_folders_wait_for_their_partners(spark, data, output):
-    def ingest(files):
+    def ingest(files, day):
         builders.write_tree(data, files)
+        for path in files:
+            os.utime(f"{data}{path}", (0, march(day).timestamp()))
         rows = file_feed.stream_idx_ingest(spark, str(data), output=output)
         return sorted(rows.select("folder", "record_no", "pixels", "label").collect())
 
@@ -132,8 +135,8 @@ def test_files_that_arrive_in_folders_wait_for_their_partners(spark, data, outpu
         f"{folder}/train", builders.TINY_IMAGE_FILE, builders.label_file([7, 10, 9])
     )
     images, labels = files.items()
-    assert ingest(dict([labels]) | builders.raw_pair("/cut/t10k", b"x", b"y")) == []
-    assert ingest(dict([images])) == [
+    assert ingest(dict([labels]) | builders.raw_pair("/cut/t10k", b"x", b"y"), day=30) == []
+    assert ingest(dict([images]), day=1) == [
         (folder, 0, builders.TINY_PIXELS[0], 7),
         (folder, 2, builders.TINY_PIXELS[2], 9),
     ]
