@@ -169,7 +169,7 @@ def history_of(splits: Splits, recipes: Sequence[Recipe], models: Iterable[Model
         F.lit([recipe.name for recipe in recipes]),
         F.lit([recipe.count_records(splits) for recipe in recipes]),
     )
-    return metrics.select(
+    return metrics.sortWithinPartitions("model_name", "round_no").select(
         "model_name",
         "round_no",
         n_train[F.col("model_name")].cast("bigint").alias("n_train"),

@@ -28,8 +28,10 @@ from glyphmill.operators.packing import replace_column
 from glyphmill.operators.samples import with_classes
 from glyphmill.sources.scratch import materialize
 
+# A tile holds about this many models and records, or fewer if either would exceed the bytes.
 TILE_MODELS = 32
 TILE_RECORDS = 8192
+TILE_BYTES = 64 << 20
 
 
 def classify(rows: DataFrame, network: Network, inputs: str = "pixels") -> DataFrame:
@@ -120,9 +122,7 @@ def evaluate_model_rows(
                 sums[:, row_no] = len(labels), losses.sum(), (predictions == labels).sum()
         return pa.table([*own_models.select(keys).columns, *sums], [*keys, "n", "loss", "correct"])
 
-    model_parts = models.groupBy(on).agg(F.expr(f"ceil(count(*) / {tile_models}) AS model_parts"))
-    test_parts = tests.groupBy(on).agg(F.expr(f"ceil(count(*) / {tile_records}) AS test_parts"))
-    parts = materialize(model_parts.join(test_parts, on))
+    parts = materialize(_count_parts(models, tests, on, tile_models, tile_records))
     most = parts.selectExpr("nvl(max(model_parts), 0)", "nvl(max(test_parts), 0)").first()
 
     tiled_models = models.join(parts, on).select(
@@ -146,6 +146,23 @@ def evaluate_model_rows(
     )
 
 
+def _count_parts(
+    models: DataFrame, tests: DataFrame, on: list[str], tile_models: int, tile_records: int
+) -> DataFrame:
+    """For each test set, into how many parts its models and its records are divided."""
+    model_sizes = models.groupBy(on).agg(
+        F.expr("count(*) AS n_models"),
+        F.expr("sum(8L * n_inputs * n_hidden) AS model_bytes"),
+        F.expr("max(n_inputs) AS width"),
+    )
+    test_sizes = tests.groupBy(on).agg(F.expr("count(*) AS n_test"))
+    return model_sizes.join(test_sizes, on).selectExpr(
+        *on,
+        f"ceil(greatest(n_models / {tile_models}, model_bytes / {TILE_BYTES})) AS model_parts",
+        f"ceil(greatest(n_test / {tile_records}, n_test * width / {TILE_BYTES})) AS test_parts",
+    )
+
+
 def _groups(models: Iterable[Model], max_bytes: int) -> Iterator[list[Model]]:
     group, n_bytes = [], 0
     for model in models:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.network import Network
+from glyphmill.functions.pixels import is_digit_image
 from glyphmill.operators.fitting import Recipe, Splits, fetch_models, open_trainer, starting_models
 from glyphmill.operators.metrics import loss_and_accuracy
 from glyphmill.operators.models import INITIAL_MODEL, SERVING_MODEL, TRAINED_MODEL, stored_network
@@ -73,11 +74,12 @@ def stream_predict(
 ) -> DataFrame:
     """Classify each arriving image exactly once, appending to the table ``predictions``.
 
-    Images that cannot be scored go to its quarantine partition. Copies are removed after scoring,
-    so pixels are neither shuffled nor kept as state.
+    Images that cannot be scored go to its quarantine partition, with their pixels. Copies are
+    removed after scoring, so all other pixels are neither shuffled nor kept as state.
     """
     feed = Feed(spark, output_folder(spark, output, "stream-predict"), files_per_batch, interval)
     images = feed.read_table(data_dir, "images").drop("split")
+    images = images.withColumn("rejected_pixels", F.when(~is_digit_image(), F.col("pixels")))
     classified = classify_or_reject(images, stored_network(spark, data_dir, model))
     predictions = once_per_sample(classified.drop("probability"))
     stored = feed.append_to_table(predictions, "predictions", "outcome")

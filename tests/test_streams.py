@@ -144,6 +144,17 @@ def test_files_that_arrive_in_folders_wait_for_their_partners(spark, data, outpu
     assert refused.collect() == [("/cut", "bad_images")]
 
 
+def test_images_that_cannot_be_scored_are_kept_in_quarantine(spark, handmade, output):
+    scored = image_feed.stream_predict(spark, handmade, output=output)
+    scored_ids = {row.sample_id for row in scored.collect()}
+    quarantine = spark.read.parquet(f"{output}/predictions").where("outcome = 'quarantined'")
+    assert dict(quarantine.select("sample_id", "rejected_pixels").collect()) == {
+        image["sample_id"]: image["pixels"]
+        for image in serial.rows_of(handmade, "images")
+        if image["sample_id"] not in scored_ids
+    }
+
+
 def test_a_known_delay_bounds_the_state_without_losing_pairs(spark, handmade):
     pairs = image_feed.stream_attach_labels(spark, handmade, max_delay="5 days")
     assert_same_rows(pairs.toArrow(), run_sql(streams_sql.PAIRS_WITHIN_A_WEEK, handmade))
