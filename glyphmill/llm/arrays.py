@@ -3,7 +3,7 @@
 Ragged rows are one flat array of values and ``offsets``: row i is ``offsets[i]:offsets[i + 1]``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,22 @@ def text_portions(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[p
             yield batch[rows]
 
 
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str], weight: str, limit: int
+) -> Iterator[pa.RecordBatch]:
+    """Regroup rows sorted by ``keys`` into portions of about ``limit`` weight that split no group."""
+    open_group = None
+    for batch in batches:
+        if open_group is not None:
+            batch = pa.concat_batches([open_group, batch])
+        firsts = np.flatnonzero(run_starts(*(batch[key].to_numpy() for key in keys)))
+        for some in portions(np.diff(offsets_of(batch[weight].to_numpy())[firsts]), limit):
+            yield batch[firsts[some.start] : firsts[some.stop]]
+        open_group = batch[firsts[-1] :]
+    if open_group is not None:
+        yield open_group
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The words between ASCII white space: offsets by text, and all the words."""
     pieces = pc.ascii_split_whitespace(texts)

@@ -1,12 +1,53 @@
 """The corpus jobs: each applies one operator to the tables of a data folder and reports per row."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.llm import quality_rules
-from glyphmill.llm.corpus import read_corpus
+from glyphmill.llm.capture_index import merge_captures
+from glyphmill.llm.corpus import in_fold, read_corpus
 from glyphmill.llm.decontamination import measure_contamination
+from glyphmill.llm.domain_classifier import DomainClassifier, train_domain_classifier
+from glyphmill.llm.language_model import score_documents, train_language_model
+from glyphmill.llm.minhash import Resemblance
+from glyphmill.llm.mixing import fit_mixture, mixture_rates
+from glyphmill.llm.near_dedup import group_near_duplicates
+from glyphmill.llm.quality_classifier import MAX_LABELLED, score_quality, train_line_model
+from glyphmill.llm.secret_scan import SHAPES, find_secrets
 from glyphmill.llm.substring_dedup import remove_repeats
+from glyphmill.llm.token_counts import count_tokens
+from glyphmill.llm.warc import read_captures, write_archives
+from glyphmill.sources.scratch import output_folder
+from glyphmill.sources.tables import write_table
+
+TOKENIZER_NAME = "word_bpe_49k.json"
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a recurrent language model trained on six sevenths of them."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(7, 2)
+    model = train_language_model(docs.where(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def near_duplicates(
+    spark: SparkSession, data_dir: str, shingle_words: int = 2, min_percent: int = 80
+) -> DataFrame:
+    """Group the documents that are near copies of each other, and keep the first of each group."""
+    resemblance = Resemblance(shingle_words, min_percent)
+    grouped = group_near_duplicates(read_corpus(spark, data_dir), resemblance)
+    return grouped.withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +71,26 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumns({"base_failed": base_failed, "kept": kept}).drop("rejected_by")
 
 
+def domain_mixture(spark: SparkSession, data_dir: str, domain: str = "lang") -> DataFrame:
+    """Give every document a sampling rate, so that the domains get flatter shares of the tokens."""
+    docs = read_corpus(spark, data_dir)
+    classifier = learn_domains(docs, read_corpus(spark, data_dir, "labels"), domain)
+    return mixture_rates(fit_mixture(docs, classifier)).select(
+        "doc_id",
+        "n_tokens",
+        "domain",
+        F.array_max("posterior").alias("confidence"),
+        "rate",
+        "copies",
+    )
+
+
+def learn_domains(docs: DataFrame, labels: DataFrame, domain: str = "lang") -> DomainClassifier:
+    """Learn to tell the column ``domain`` from the text, on the documents that ``labels`` covers."""
+    covered = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
+    return train_domain_classifier(docs, covered.select("doc_id", F.col(domain).alias("label")))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much of every document repeats benchmark items, and which items."""
     report = measure_contamination(
@@ -46,6 +107,66 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where every document has credentials, by known shapes and by randomness."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(spans, ",")
+
+    return find_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in SHAPES),
+        F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as WARC archives, read them back, and store their merged capture index."""
+    folder = output_folder(spark, output, "archive")
+    write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    index = write_table(merge_captures(read_captures(spark, folder)), f"{folder}/index")
+    return index.select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "index_no",
+        "capture_no",
+    )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048
+) -> DataFrame:
+    """Count the tokens of every document, and flag those beyond a model's context.
+
+    The tokenizer lies in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    counted = count_tokens(read_corpus(spark, data_dir), tokenizer)
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def line_quality(spark: SparkSession, data_dir: str, max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """Score the quality of every document from its lines, learning from two thirds of the labels."""
+    docs, held_out = read_corpus(spark, data_dir), in_fold(3, 1)
+    labels = read_corpus(spark, data_dir, "labels").withColumnRenamed("quality", "label")
+    model = train_line_model(docs, labels.where(~held_out), max_labelled)
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 200 bytes that occurs twice, and report what is left of each text."""
     return remove_repeats(read_corpus(spark, data_dir)).select(

@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from glyphmill.functions.batches import as_binary, as_ragged
 from glyphmill.llm.arrays import (
     offsets_of,
-    portions,
     ranges,
     row_numbers,
     row_sums,
     run_starts,
     scramble,
+    whole_groups,
 )
 from glyphmill.llm.corpus import Batches, join_side, map_batches, texts_of
 from glyphmill.llm.deep_shallow import in_company, sort_suffixes
@@ -257,7 +257,7 @@ def _sort_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
     """The runs of windows (``doc_id``, ``first``, ``n_windows``) that have an equal in their bucket."""
 
     def search(batches: Batches) -> Batches:
-        for buckets in _whole_buckets(batches):
+        for buckets in whole_groups(batches, ["bucket"], "n_windows", SORTED_AT_ONCE):
             offsets, data = as_ragged(buckets["text"])
             n_windows = buckets["n_windows"].to_numpy()
             heads = np.zeros(n_windows.sum(), bool)
@@ -279,21 +279,6 @@ def _sort_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
     return map_batches(ordered, search, "doc_id long, first int, n_windows int")
 
 
-def _whole_buckets(batches: Batches) -> Batches:
-    """Regroup sorted segments into portions that are cut between buckets only."""
-    open_bucket = None
-    for batch in batches:
-        if open_bucket is not None:
-            batch = pa.concat_batches([open_bucket, batch])
-        firsts = np.flatnonzero(run_starts(batch["bucket"].to_numpy()))
-        sizes = np.diff(offsets_of(batch["n_windows"].to_numpy())[firsts])
-        for some in portions(sizes, SORTED_AT_ONCE):
-            yield batch[firsts[some.start] : firsts[some.stop]]
-        open_bucket = batch[firsts[-1] :]
-    if open_bucket is not None:
-        yield open_bucket
-
-
 def _merge_windows(runs: DataFrame, min_bytes: int) -> DataFrame:
     """Turn each document's runs of repeated windows into maximal spans of bytes."""
 
