@@ -54,7 +54,11 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str
 
 
 def join_side(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
-    """Store ``rows`` for a join, to be broadcast if they prove small and shuffled otherwise."""
+    """Store ``rows`` for a join, to be broadcast if they prove small and shuffled otherwise.
+
+    Spark can split the hot keys of such a shuffled join, which it cannot do where one side is an
+    aggregate that shares the join's shuffle.
+    """
     stored = materialize(rows)
     size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
     return F.broadcast(stored) if size <= BROADCAST_BYTES else stored

@@ -101,7 +101,7 @@ def _find_revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     digests = large.select("page_id", F.unhex(F.sha2("payload", 256)).alias("digest"))
     digests = materialize(digests)
     groups = digests.groupBy("digest").agg(F.max("page_id").alias("last"), F.count("*").alias("n"))
-    earlier = digests.join(groups.where("n > 1"), "digest").where("page_id < last")
+    earlier = digests.join(join_side(groups.where("n > 1"), 80), "digest").where("page_id < last")
     return earlier.groupBy("page_id").agg(F.max("last").alias("refers_to"))
 
 
