@@ -1,6 +1,6 @@
 """Fit a fleet: as many independent models as a table asks for, each on records of its own.
 
-For a model with few records, sending its weights through the cluster each round costs far more
+For a model with little work, sending its weights through the cluster each round costs far more
 than training it, so one task runs all its rounds. Every larger model is trained shard by shard
 across the cluster. The two ways give the same result.
 """
@@ -10,10 +10,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from glyphmill.functions.batches import arrow_schema_of, as_labels, as_matrix
-from glyphmill.functions.network import Network
+from glyphmill.functions.network import Network, count_parameters
 from glyphmill.operators.exchange import cogroup
 from glyphmill.operators.fitting import Fitted
 from glyphmill.operators.models import network_of, row_of
@@ -22,6 +23,7 @@ from glyphmill.operators.scoring import evaluate_model_rows
 from glyphmill.operators.sharding import cut_into_shards, require_count
 from glyphmill.operators.training import (
     DEFAULT_ROUNDS,
+    EPOCH_COLUMNS,
     IN_ORDER,
     MODEL_SCHEMA,
     ShardTrainer,
@@ -31,7 +33,9 @@ from glyphmill.operators.training import (
 )
 from glyphmill.sources.scratch import materialize
 
+# A small model has at most so many bytes of records, and about a second of work per round.
 SMALL_MODEL_BYTES = 16 << 20
+SMALL_MODEL_WORK = 2e9
 
 _SETTINGS = ["model_name", "n_shards", "n_train", "learning_rate", "n_inputs", "n_hidden"]
 _HISTORY_COLUMNS = ["model_name", "round_no", "n_train", "n_test", "loss", "accuracy"]
@@ -39,6 +43,17 @@ _HISTORY_COLUMNS = ["model_name", "round_no", "n_train", "n_test", "loss", "accu
 Start = Callable[[int, int], Network]
 
 
+def work_per_round() -> Column:
+    """A plan's records times its parameters; starting a shard costs about as much as a batch."""
+    n_parameters = count_parameters(F.expr("double(n_inputs)"), F.expr("double(n_hidden)"))
+    return F.expr(f"n_train + n_test + {IN_ORDER.batch_size}L * n_shards") * n_parameters
+
+
+def fits_one_task(small_bytes: int = SMALL_MODEL_BYTES) -> Column:
+    """Whether a plan is small enough for one task to run all its rounds."""
+    return (_record_bytes() <= small_bytes) & (work_per_round() <= SMALL_MODEL_WORK)
+
+
 def fit_fleet(
     plans: DataFrame,
     train: DataFrame,
@@ -57,20 +72,19 @@ def fit_fleet(
     A model without test records has null metrics.
     """
     require_count("rounds", rounds, 1)
-    plans = materialize(plans.selectExpr("*", "(n_train + n_test) * n_inputs AS n_bytes"))
-    is_small = f"n_bytes <= {small_bytes}"
-    n_large, bytes_of_small = plans.selectExpr(
-        f"count_if(NOT {is_small})", f"nvl(sum(n_bytes) FILTER (WHERE {is_small}), 0)"
+    plans = materialize(plans.withColumn("is_small", fits_one_task(small_bytes)))
+    n_large, bytes_of_small = plans.select(
+        F.expr("count_if(NOT is_small)"), F.sum(F.when(F.col("is_small"), _record_bytes()))
     ).first()
 
     # Training takes far longer per byte than Spark expects when it sizes tasks by itself.
     cores = plans.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(2 * cores, math.ceil(bytes_of_small / SMALL_MODEL_BYTES))
+    n_tasks = max(2 * cores, math.ceil((bytes_of_small or 0) / SMALL_MODEL_BYTES))
     fleet = _Fleet(train, test, start, rounds, options)
-    small = fleet.fit_within_tasks(plans.where(is_small), n_tasks)
+    small = fleet.fit_within_tasks(plans.where("is_small"), n_tasks)
     if not n_large:
         return small
-    large = fleet.fit_across_tasks(plans.where(f"NOT {is_small}"), cores)
+    large = fleet.fit_across_tasks(plans.where("NOT is_small"), cores)
     return Fitted(small.models.union(large.models), small.history.union(large.history))
 
 
@@ -103,7 +117,7 @@ class _Fleet:
             reports[-1]["weights"] = model["weights"]
             return pa.Table.from_pylist(reports, arrow_schema)
 
-        shards = self._shards(plans).select(*_SETTINGS, "shard_no", "position", "inputs", "label")
+        shards = options.deal_into_windows(self._shards(plans)).select(*_SETTINGS, *EPOCH_COLUMNS)
         tests = self.test.join(plans, "test_set").select("model_name", "inputs", "label")
         spread = (rows.repartition(n_tasks, "model_name") for rows in (shards, tests))
         reports = materialize(cogroup(*spread, ["model_name"]).applyInArrow(fit_one, schema))
@@ -139,5 +153,9 @@ class _Fleet:
         return cut_into_shards(self.train.join(plans, "train_set"), "n_shards")
 
 
+def _record_bytes() -> Column:
+    return F.expr("(n_train + n_test) * n_inputs")
+
+
 def _starting_model(settings: dict, start: Start) -> dict:
     return settings | row_of(start(settings["n_inputs"], settings["n_hidden"])) | {"round_no": 0}

@@ -10,7 +10,8 @@ fit a fixed bound, they are broadcast and collected. Beyond it they stay in Data
 shuffled to the lanes, averaged by executors and checkpointed.
 
 An epoch is a chain of steps that cannot run side by side, but no task holds more than a bounded
-*leg* of it: a long shard is handed from leg to leg together with its optimiser.
+*leg* of it: a long shard is handed from leg to leg together with its optimiser. Several legs are
+not cached. One job writes them all to shared storage, and a lane reads its part of each in turn.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +34,8 @@ from glyphmill.functions.network import Adam, count_parameters
 from glyphmill.operators.exchange import add_up, fan_out
 from glyphmill.operators.models import MAX_BROADCAST_BYTES, NETWORK_SCHEMA, network_of
 from glyphmill.operators.sharding import require_count
-from glyphmill.sources.scratch import checkpoint, materialize
+from glyphmill.sources.filesystem import exists, locate
+from glyphmill.sources.scratch import checkpoint, scratch_folder
 from glyphmill.sources.tables import local_table
 
 DEFAULT_ROUNDS = 10
@@ -53,6 +56,8 @@ SHARD_COLUMNS = [
     "label",
 ]
 
+EPOCH_COLUMNS = ["shard_no", "windows_to_go", "position", "inputs", "label"]
+
 _HANDOVER_SCHEMA = "lane int, model_name string, shard_no int, n_steps bigint, weights binary"
 
 TrainedShards = Iterator[tuple[int, Adam]]
@@ -63,19 +68,43 @@ Finish = Callable[[dict, TrainedShards], Iterable[dict]]
 class TrainingOptions:
     """How a shard goes through its records, and how much may be held in one place.
 
-    With ``shuffle``, each leg is put in an order that depends on ``seed``, round and shard.
-    Otherwise the limits change no result: ``leg_bytes`` is the most input that a task holds per
-    shard, and ``broadcast_bytes`` the most weights that a round may broadcast or collect.
+    With ``shuffle``, a whole shard is dealt at random into *windows* of about ``window_batches``
+    batches, and each window is put in a new order every round; all of it follows from ``seed``.
+    The limits change no result: ``leg_bytes`` is about the most input that a task holds per shard,
+    and ``broadcast_bytes`` the most weights that may be broadcast, collected or kept in memory.
     """
 
     batch_size: int = 32
     shuffle: bool = False
     seed: int = 0
+    window_batches: int = 256
     leg_bytes: int = 128 << 20
     broadcast_bytes: int = MAX_BROADCAST_BYTES
 
     def __post_init__(self):
         require_count("batch_size", self.batch_size, 1)
+        require_count("window_batches", self.window_batches, 1)
+
+    @property
+    def window_records(self) -> int:
+        """Legs are cut between windows. Without shuffling, every batch is one."""
+        return self.batch_size * (self.window_batches if self.shuffle else 1)
+
+    def deal_into_windows(self, shards: DataFrame) -> DataFrame:
+        """Add ``windows_to_go``, the number of its shard's windows that follow a record's own.
+
+        Consecutive records go round the windows, each time from a random one, so every window
+        is drawn evenly from the whole shard however that is sorted. The last few go by whole
+        batches, so that only the epoch's final batch can be short.
+        """
+        batch = f"{self.batch_size}L"
+        to_go = f"(shard_size - 1) DIV {batch} - position DIV {batch}"
+        if self.shuffle:
+            n_windows = f"((shard_size - 1) DIV {self.window_records} + 1)"
+            first = f"pmod(xxhash64({self.seed}L, shard_no, position DIV {n_windows}), {n_windows})"
+            n_dealt = f"shard_size - shard_size % ({n_windows} * {batch})"
+            to_go = f"IF(position < {n_dealt}, ({first} + position) % {n_windows}, {to_go})"
+        return shards.withColumn("windows_to_go", F.expr(to_go))
 
 
 IN_ORDER = TrainingOptions()
@@ -96,38 +125,43 @@ class ShardTrainer:
     def __init__(self, shards: DataFrame, models: DataFrame, options: TrainingOptions = IN_ORDER):
         self._options = options
         record_bytes = "n_inputs" if dict(shards.dtypes)["inputs"] == "binary" else "8 * n_inputs"
-        leg_batches = f"{options.leg_bytes} DIV ({options.batch_size}L * {record_bytes})"
+        leg_windows = f"{options.leg_bytes} DIV ({options.window_records}L * {record_bytes})"
         full_legs = f"least(n_shards, n_train * {record_bytes} / {options.leg_bytes})"
         sizes = models.agg(
             F.expr("count(*) AS n_models"),
             F.expr("nvl(sum(n_shards), 1) AS n_shards"),
             F.expr("nvl(max(n_train DIV n_shards + n_train % n_shards), 1) AS longest_shard"),
-            F.expr(f"greatest(min({leg_batches}), 1) AS leg_batches"),
+            F.expr(f"greatest(min({leg_windows}), 1) AS leg_windows"),
             F.expr(f"nvl(ceil(sum({full_legs})), 0) AS full_legs"),
             F.max(count_parameters(F.expr("bigint(n_inputs)"), F.col("n_hidden"))).alias("widest"),
         ).first()
 
         cores = shards.sparkSession.sparkContext.defaultParallelism
+        self._n_shards = sizes.n_shards
         self._n_lanes = min(sizes.n_shards, max(cores, sizes.full_legs))
-        leg_records = sizes.leg_batches * options.batch_size
-        n_legs = math.ceil(sizes.longest_shard / leg_records)
-        moved_bytes = min(sizes.n_shards, sizes.n_models * self._n_lanes) * 8 * (sizes.widest or 0)
-        self._can_broadcast = n_legs == 1 and moved_bytes <= options.broadcast_bytes
+        self._n_legs = math.ceil(sizes.longest_shard / (sizes.leg_windows * options.window_records))
+        model_bytes = 8 * (sizes.widest or 0)
+        self._kept_bytes = sizes.n_models * model_bytes
+        self._moved_bytes = min(sizes.n_shards, sizes.n_models * self._n_lanes) * model_bytes
 
-        records = shards.selectExpr(*SHARD_COLUMNS, self._lane("shard_no"))
-        self._legs = [self._place(leg) for leg in _cut_into_legs(records, leg_records, n_legs)]
+        records = options.deal_into_windows(shards).selectExpr(
+            self._lane("shard_no"), "model_name", *EPOCH_COLUMNS
+        )
+        self._cached = self._cache(records) if self._n_legs == 1 else None
+        self._folder = None if self._n_legs == 1 else self._store(records, sizes.leg_windows)
 
     def __enter__(self) -> ShardTrainer:
         return self
 
     def __exit__(self, *_) -> None:
-        for leg in self._legs:
-            leg.unpersist()
+        if self._cached is not None:
+            self._cached.unpersist()
 
     def train_rounds(self, models: DataFrame, rounds: int = 1) -> DataFrame:
         """The models after each of the next ``rounds`` rounds, safe from the loss of executors."""
         require_count("rounds", rounds, 1)
-        if self._can_broadcast:
+        in_memory = max(self._moved_bytes, rounds * self._kept_bytes)
+        if self._n_legs == 1 and in_memory <= self._options.broadcast_bytes:
             rows, trained = [row.asDict() for row in models.collect()], []
             for _ in range(rounds):
                 rows = self._round_by_broadcast(rows)
@@ -145,14 +179,25 @@ class ShardTrainer:
         """Every shard's own model after one epoch, with its ``shard_no``, not averaged."""
         return checkpoint(self._run_epochs(models, _shard_models, f"shard_no int, {MODEL_SCHEMA}"))
 
+    def average(self, shard_models: DataFrame) -> DataFrame:
+        """The models that a round gives, from the result of :meth:`train_shards`."""
+
+        @F.arrow_udf("binary")
+        def divided(vectors: pa.Array, divisors: pa.Array) -> pa.Array:
+            pairs = zip(vectors.to_pylist(), divisors.to_pylist())
+            return pa.array([(np.frombuffer(vector) / n).tobytes() for vector, n in pairs])
+
+        in_lanes = shard_models.withColumnRenamed("shard_no", "lane")
+        sums = add_up(in_lanes, ["model_name"], "weights", self._n_shards)
+        return checkpoint(sums.withColumn("weights", divided("weights", "n_shards")))
+
     def _lane(self, shard_no: str) -> str:
         return f"int((first_shard + {shard_no}) % {self._n_lanes}) AS lane"
 
-    def _place(self, records: DataFrame) -> DataFrame:
+    def _cache(self, records: DataFrame) -> DataFrame:
         """Hashing would put several lanes in one task and leave others idle; ids do not."""
         placed = (
-            records.select("lane", "model_name", "shard_no", "position", "inputs", "label")
-            .repartitionById(self._n_lanes, "lane")
+            records.repartitionById(self._n_lanes, "lane")
             .sortWithinPartitions("lane", "model_name")
             .persist()
         )
@@ -160,8 +205,19 @@ class ShardTrainer:
         placed.count()
         return placed
 
+    def _store(self, records: DataFrame, leg_windows: int) -> str:
+        """Write a file for each leg and lane, and return their folder.
+
+        Legs are lined up at their end: every shard finishes in the last one, and a short shard
+        joins late instead of being handed through legs in which it has nothing to do.
+        """
+        folder, layout = scratch_folder(records.sparkSession), ["legs_to_go", "lane"]
+        in_legs = records.withColumn("legs_to_go", F.expr(f"windows_to_go DIV {leg_windows}"))
+        in_legs.hint("rebalance", *layout).write.parquet(folder, partitionBy=layout)
+        return folder
+
     def _round_by_broadcast(self, rows: list[dict]) -> list[dict]:
-        (leg,), options = self._legs, self._options
+        leg, options = self._cached, self._options
         models = {row["model_name"]: row | {"round_no": row["round_no"] + 1} for row in rows}
         shared = leg.sparkSession.sparkContext.broadcast(models)
 
@@ -183,14 +239,16 @@ class ShardTrainer:
             "round_no", F.expr("round_no + 1")
         )
         arriving = starts
-        for leg in self._legs[:-1]:
-            handovers = checkpoint(self._visit(leg, arriving, _handovers, _HANDOVER_SCHEMA))
+        for legs_to_go in range(self._n_legs - 1, 0, -1):
+            handovers = checkpoint(self._visit(legs_to_go, arriving, _handovers, _HANDOVER_SCHEMA))
             arriving = starts.unionByName(handovers, allowMissingColumns=True)
-        return self._visit(self._legs[-1], arriving, finish, schema)
+        return self._visit(0, arriving, finish, schema)
 
-    def _visit(self, leg: DataFrame, arriving: DataFrame, finish: Finish, schema: str) -> DataFrame:
+    def _visit(
+        self, legs_to_go: int, arriving: DataFrame, finish: Finish, schema: str
+    ) -> DataFrame:
         """Bring models, and the optimisers of shards under way, to the records of a leg."""
-        arrow_schema, options = arrow_schema_of(schema), self._options
+        arrow_schema, options, folder = arrow_schema_of(schema), self._options, self._folder
 
         def train(records: pa.Table, arrivals: pa.Table) -> pa.Table:
             names, rows = records["model_name"].unique(), []
@@ -203,8 +261,17 @@ class ShardTrainer:
                 rows += finish(model, train_epochs(own_records, model, handovers, options))
             return pa.Table.from_pylist(rows, arrow_schema)
 
-        in_lanes = arriving.repartitionById(self._n_lanes, "lane")
-        return leg.groupBy("lane").cogroup(in_lanes.groupBy("lane")).applyInArrow(train, schema)
+        def read_and_train(arrivals: pa.Table) -> pa.Table:
+            own_folder = f"{folder}/legs_to_go={legs_to_go}/lane={arrivals['lane'][0]}"
+            if not exists(own_folder):
+                return arrow_schema.empty_table()
+            filesystem, path = locate(own_folder)
+            return train(pq.read_table(path, filesystem=filesystem, partitioning=None), arrivals)
+
+        lanes = arriving.repartitionById(self._n_lanes, "lane").groupBy("lane")
+        if self._cached is None:
+            return lanes.applyInArrow(read_and_train, schema)
+        return self._cached.groupBy("lane").cogroup(lanes).applyInArrow(train, schema)
 
 
 def train_epochs(
@@ -213,16 +280,17 @@ def train_epochs(
     """Inside a task: run each shard in ``records`` through an optimiser of its own."""
     inputs = as_matrix(records["inputs"], model["n_inputs"])
     labels = as_labels(records["label"])
-    shard_nos = records["shard_no"].to_numpy()
-    order = np.lexsort([records["position"].to_numpy(), shard_nos])
-    for rows in np.split(order, np.flatnonzero(np.diff(shard_nos[order])) + 1):
+    shard_nos, windows_to_go = records["shard_no"].to_numpy(), records["windows_to_go"].to_numpy()
+    order = np.lexsort([records["position"].to_numpy(), -windows_to_go, shard_nos])
+    for rows in _stretches(order, shard_nos):
         shard_no = int(shard_nos[rows[0]])
         adam = Adam(network_of(model), model["learning_rate"])
         if shard_no in handovers:
             adam.restore(handovers[shard_no]["weights"], handovers[shard_no]["n_steps"])
         if options.shuffle:
-            seed = [options.seed, model["round_no"], shard_no, adam.n_steps]
-            rows = np.random.default_rng(seed).permutation(rows)
+            for window in _stretches(rows, windows_to_go):
+                seed = [options.seed, model["round_no"], shard_no, windows_to_go[window[0]]]
+                np.random.default_rng(seed).shuffle(window)
         for start in range(0, len(rows), options.batch_size):
             batch = rows[start : start + options.batch_size]
             adam.step(adam.network.gradient(inputs[batch], labels[batch]))
@@ -249,14 +317,6 @@ def _handovers(model: dict, trained: TrainedShards) -> Iterator[dict]:
         yield model | state | {"shard_no": shard_no}
 
 
-def _cut_into_legs(records: DataFrame, leg_records: int, n_legs: int) -> list[DataFrame]:
-    """The records of each leg in turn.
-
-    Legs are lined up at their end: every shard finishes in the last one, and a short shard joins
-    late instead of being handed through legs in which it has nothing to do.
-    """
-    if n_legs == 1:
-        return [records]
-    legs_to_go = f"(shard_size - 1) DIV {leg_records} - position DIV {leg_records} AS legs_to_go"
-    stored = materialize(records.selectExpr("*", legs_to_go), partition_by="legs_to_go")
-    return [stored.where(f"legs_to_go = {to_go}") for to_go in reversed(range(n_legs))]
+def _stretches(rows: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """Views of the parts of ``rows`` in which their key stays the same."""
+    return np.split(rows, np.flatnonzero(np.diff(keys[rows])) + 1)

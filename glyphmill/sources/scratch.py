@@ -30,6 +30,11 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def lasting_folder(spark: SparkSession) -> str:
+    """The shared folder that later applications see too; this one's own if none is set."""
+    return spark.conf.get(CHECKPOINT_SETTING, None) or shared_folder(spark)
+
+
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     """The folder that a job writes to: ``output`` if given, otherwise a new shared one."""
     if output is not None:
@@ -37,14 +42,18 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new name for a scratch table."""
+    return f"{_scope.get() or shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table.
 
     Later steps can prune its columns, and the planner knows its true size when it chooses
     between a broadcast and a shuffle.
     """
-    parent = _scope.get() or shared_folder(rows.sparkSession)
-    return write_table(rows, f"{parent}/scratch-{uuid.uuid4().hex}", partition_by)
+    return write_table(rows, scratch_folder(rows.sparkSession), partition_by)
 
 
 @contextmanager

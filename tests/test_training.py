@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from glyphmill.functions.network import Network
 from glyphmill.operators.fitting import (
@@ -18,7 +19,7 @@ from glyphmill.operators.fleet import fit_fleet
 from glyphmill.operators.models import NETWORK_SCHEMA, Model, row_of
 from glyphmill.operators.numbering import number_rows
 from glyphmill.operators.scoring import evaluate_model_rows, score_records
-from glyphmill.operators.training import TrainingOptions, shuffled
+from glyphmill.operators.training import ShardTrainer, TrainingOptions, shuffled
 from glyphmill.sources.tables import local_table
 from tests import builders, serial
 
@@ -93,6 +94,49 @@ def test_shuffling_is_repeatable_and_follows_the_seed(splits):
     assert not np.allclose(train(seed=1), weights)
 
 
+def test_shuffled_training_on_sorted_classes_does_not_depend_on_the_legs(samples):
+    by_class = Splits.of(samples.withColumn("digit", F.col("label")), ["digit", "id"])
+    options = TrainingOptions(batch_size=4, shuffle=True, window_batches=7)
+
+    def train(leg_bytes, *companions):
+        recipes = [*companions, Recipe("model", START, n_shards=2, remainder="last")]
+        return final_weights(fit(by_class, recipes, 2, replace(options, leg_bytes=leg_bytes)))
+
+    in_one_leg = train(1 << 20)["model"]
+    np.testing.assert_allclose(train(1)["model"], in_one_leg, atol=1e-10)
+    in_company = train(3 * 28 * N_INPUTS, Recipe("longer", START, n_shards=1))
+    np.testing.assert_allclose(in_company["model"], in_one_leg, atol=1e-10)
+
+
+def test_every_window_is_whole_batches_from_all_over_its_shard(spark):
+    shard = spark.range(10_007).selectExpr("0 AS shard_no", "id AS position", "10007L AS shard_size")
+    dealt = TrainingOptions(shuffle=True, window_batches=32).deal_into_windows(shard)
+    windows = dealt.groupBy("windows_to_go").agg(F.collect_list("position")).collect()
+    assert [len(positions) % 32 for _, positions in sorted(windows)] == [10_007 % 32] + [0] * 9
+    for _, positions in windows:
+        assert min(np.bincount(np.array(positions) // 1001)) > 90
+        assert min(np.bincount(np.array(positions) % 10)) > 60
+
+
+def test_setting_up_takes_the_same_jobs_and_caches_for_any_number_of_legs(spark, splits):
+    context = spark.sparkContext
+
+    def set_up(leg_records):
+        options = TrainingOptions(batch_size=1, leg_bytes=leg_records * N_INPUTS)
+        context.setJobGroup(f"legs of {leg_records}", "setting up")
+        with open_trainer(splits, [Recipe("model", START)], options):
+            jobs = context.statusTracker().getJobIdsForGroup(f"legs of {leg_records}")
+            return len(jobs), context._jsc.getPersistentRDDs().size()
+
+    assert set_up(leg_records=25) == set_up(leg_records=2)
+
+
+def test_the_rounds_that_are_kept_count_against_the_broadcast_limit(splits, monkeypatch):
+    monkeypatch.delattr(ShardTrainer, "_round_by_broadcast")
+    options = TrainingOptions(broadcast_bytes=START.weights.nbytes)
+    assert fit(splits, [Recipe("model", START, n_shards=1)], 2, options).history.count() == 2
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_training_survives_the_loss_of_its_cached_records(spark, splits, broadcast_bytes):
     recipes = [Recipe("model", START)]
