@@ -20,6 +20,7 @@ from glyphmill.plans import (
     file_training,
     files,
     preparation,
+    run_models,
     scalability,
     shard_reports,
     submitted_runs,
@@ -40,6 +41,7 @@ JOB_MODULES = [
     preparation,
     evaluation,
     shard_reports,
+    run_models,
     file_feed,
     image_feed,
     weight_feed,

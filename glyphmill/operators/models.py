@@ -6,12 +6,13 @@ of doubles; it is what training shuffles. A :class:`Model` is a Python object, f
 """
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.batches import as_binary, as_ragged
@@ -49,11 +50,9 @@ def row_of(network: Network) -> dict:
     return sizes | {"weights": network.weights.tobytes()}
 
 
-def load_network(
-    weights: DataFrame, name: str, n_inputs: int = DIGIT_PIXELS, n_hidden: int = DEFAULT_HIDDEN
-) -> Network:
-    """Fetch one model from a weights table, refusing it unless it is whole and of this shape."""
-    return _load(weights, [name], n_inputs, n_hidden)[0].network
+def load_network(weights: DataFrame, name: str, n_inputs: int = DIGIT_PIXELS) -> Network:
+    """Fetch one model of any hidden size from a weights table, refusing it unless it is whole."""
+    return _network_from(_fetch(weights, [name]), name, n_inputs)
 
 
 def stored_network(spark: SparkSession, data_dir: str, name: str) -> Network:
@@ -62,16 +61,29 @@ def stored_network(spark: SparkSession, data_dir: str, name: str) -> Network:
 
 
 def load_all_models(
-    weights: DataFrame,
-    n_inputs: int = DIGIT_PIXELS,
-    n_hidden: int = DEFAULT_HIDDEN,
-    max_bytes: int = MAX_BROADCAST_BYTES,
+    weights: DataFrame, n_inputs: int = DIGIT_PIXELS, max_bytes: int = MAX_BROADCAST_BYTES
 ) -> Iterator[Model]:
     """Fetch and check every model of a weights table, at most ``max_bytes`` of them at a time."""
-    names = sorted(row.model_name for row in weights.select("model_name").distinct().collect())
-    at_once = max(1, max_bytes // (8 * count_parameters(n_inputs, n_hidden)))
-    for first in range(0, len(names), at_once):
-        yield from _load(weights, names[first : first + at_once], n_inputs, n_hidden)
+    sizes = dict(sorted(weights.groupBy("model_name").count().collect()))
+    at_once = max(1, max_bytes // (8 * max(sizes.values(), default=1)))
+    for names in batched(sizes, at_once):
+        table = _fetch(weights, names, "model_name")
+        for name in names:
+            rows = table.filter(pc.equal(table["model_name"], name))
+            yield Model(name, _network_from(rows, name, n_inputs))
+
+
+def is_whole_model() -> Column:
+    """Whether a model row has exactly the weights of its layer sizes, all of them finite."""
+
+    @F.arrow_udf("boolean")
+    def all_finite(vectors: pa.Array) -> pa.Array:
+        rows = vectors.to_pylist()
+        return pa.array([bool(row and np.isfinite(np.frombuffer(row)).all()) for row in rows])
+
+    expected = 8 * count_parameters(F.expr("double(n_inputs)"), F.expr("double(n_hidden)"))
+    fits = F.expr("least(n_inputs, n_hidden) >= 0") & (F.length("weights") == expected)
+    return all_finite(F.when(fits, F.col("weights")))
 
 
 def to_model_rows(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,23 +129,28 @@ def to_stored_weights(models: DataFrame) -> DataFrame:
     return to_weights_table(models, ["model_name"]).withColumn("weight", F.expr("float(weight)"))
 
 
-def _load(weights: DataFrame, names: list[str], n_inputs: int, n_hidden: int) -> list[Model]:
-    expected = parameter_keys(n_inputs, n_hidden)
-    shape = f"{n_inputs}-{n_hidden}-{N_CLASSES}"
-    n_rows = len(names) * expected.shape[1]
-
-    # One row too many proves a wrong shape, so a damaged table cannot flood this process.
-    table = weights.where(F.col("model_name").isin(names)).limit(n_rows + 1).toArrow()
-    if len(table) > n_rows:
-        raise ValueError(f"a model among {names} has more parameters than a {shape} network")
-
-    models = []
-    for name in names:
-        rows = table.filter(pc.equal(table["model_name"], name))
-        places = np.array([rows[column].to_numpy() for column in ("layer", "i", "j")])
-        order = np.lexsort(places[::-1])
-        values = rows["weight"].to_numpy().astype(np.float64)[order]
-        if not (np.array_equal(places[:, order], expected) and np.isfinite(values).all()):
-            raise ValueError(f"model {name!r} is not a whole and finite {shape} network")
-        models.append(Model(name, Network(n_inputs, n_hidden, values)))
-    return models
+def _fetch(weights: DataFrame, names: Sequence[str], *columns: str) -> pa.Table:
+    """One row too many ends the reading, so a damaged table cannot flood this process."""
+    most = MAX_BROADCAST_BYTES // 8
+    rows = weights.where(F.col("model_name").isin(*names))
+    table = rows.select(*columns, "layer", "i", "j", "weight").limit(most + 1).toArrow()
+    if len(table) > most:
+        raise ValueError(f"the parameters of {list(names)} are too many to broadcast")
+    return table
+
+
+def _network_from(rows: pa.Table, name: str, n_inputs: int) -> Network:
+    """The first layer's width gives the hidden size, which all other rows must then bear out."""
+    widest = pc.max(rows.filter(pc.field("layer") == 1)["j"]).as_py()
+    n_hidden = DEFAULT_HIDDEN if widest is None else widest + 1
+    places = np.array([rows[column].to_numpy() for column in ("layer", "i", "j")])
+    order = np.lexsort(places[::-1])
+    values = rows["weight"].to_numpy().astype(np.float64)[order]
+    if not (
+        len(values) == count_parameters(n_inputs, n_hidden)
+        and np.array_equal(places[:, order], parameter_keys(n_inputs, n_hidden))
+        and np.isfinite(values).all()
+    ):
+        shape = f"{n_inputs}-{n_hidden}-{N_CLASSES}"
+        raise ValueError(f"model {name!r} is not a whole and finite {shape} network")
+    return Network(n_inputs, n_hidden, values)

@@ -9,10 +9,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from glyphmill.functions.batches import as_labels, as_lists, as_matrix
+from glyphmill.functions.batches import arrow_schema_of, as_labels, as_lists, as_matrix
 from glyphmill.functions.labels import cross_entropy
 from glyphmill.functions.network import Network
 from glyphmill.functions.pixels import is_digit_image, pixel_fault
@@ -40,6 +41,8 @@ def classify(rows: DataFrame, network: Network, inputs: str = "pixels") -> DataF
     Inputs are pixels, packed or as integer lists, or lists of real-valued features. The prediction
     is the likeliest class, the lowest on ties. Null inputs give nulls.
     """
+    if network.weights.nbytes > MAX_BROADCAST_BYTES:
+        raise ValueError("the network is too large to broadcast; use classify_with_model_rows")
     shared = rows.sparkSession.sparkContext.broadcast(row_of(network))
 
     def predict(values: pa.Array) -> list[pa.Array]:
@@ -122,27 +125,69 @@ def evaluate_model_rows(
                 sums[:, row_no] = len(labels), losses.sum(), (predictions == labels).sum()
         return pa.table([*own_models.select(keys).columns, *sums], [*keys, "n", "loss", "correct"])
 
-    parts = materialize(_count_parts(models, tests, on, tile_models, tile_records))
-    most = parts.selectExpr("nvl(max(model_parts), 0)", "nvl(max(test_parts), 0)").first()
+    records = tests.select(*on, "inputs", "label", F.xxhash64("record_no").alias("draw"))
+    key_schema = models.select(keys).schema.toNullable().toDDL()
+    sums = _tiles(models, records, keys, on, tile_models, tile_records).applyInArrow(
+        score_tile, f"{key_schema}, n double, loss double, correct double"
+    )
+    return sums.groupBy(keys).agg(
+        F.expr("bigint(sum(n)) AS n_test"),
+        F.expr("sum(loss) / sum(n) AS loss"),
+        F.expr("sum(correct) / sum(n) AS accuracy"),
+    )
+
+
+def classify_with_model_rows(
+    models: DataFrame, records: DataFrame, keys: Sequence[str], on: Sequence[str]
+) -> DataFrame:
+    """Classify every record with each model row that it matches ``on``, in bounded tiles.
 
+    Returns the models' ``keys``, the records' other columns, which must identify them, and
+    ``prediction`` and ``confidence`` in place of ``inputs``. Both inputs are read twice.
+    """
+    keys, on = list(keys), list(on)
+    carried = records.drop(*on, "inputs").columns
+    fields = [*models.select(keys).schema, *records.select(carried).schema]
+    schema = f"{StructType(fields).toNullable().toDDL()}, prediction int, confidence double"
+    arrow_schema = arrow_schema_of(schema)
+
+    def classify_tile(own_models: pa.Table, own_records: pa.Table) -> pa.Table:
+        tables = [arrow_schema.empty_table()]
+        for row in own_models.to_pylist() if len(own_records) else []:
+            chances = network_of(row).probabilities(as_matrix(own_records["inputs"], row["n_inputs"]))
+            owners = [pa.repeat(row[key], len(chances)) for key in keys]
+            verdicts = [chances.argmax(axis=1), chances.max(axis=1)]
+            columns = [*owners, *own_records.select(carried).columns, *verdicts]
+            tables.append(pa.table(columns, arrow_schema.names).cast(arrow_schema))
+        return pa.concat_tables(tables)
+
+    drawn = records.withColumn("draw", F.xxhash64(*carried))
+    tiles = _tiles(models, drawn, keys, on, TILE_MODELS, TILE_RECORDS)
+    return tiles.applyInArrow(classify_tile, schema)
+
+
+def _tiles(
+    models: DataFrame,
+    records: DataFrame,
+    keys: list[str],
+    on: list[str],
+    tile_models: int,
+    tile_records: int,
+) -> PandasCogroupedOps:
+    """Pair each part of the models with each part of their records, which a hash ``draw`` picks."""
+    parts = materialize(_count_parts(models, records, on, tile_models, tile_records))
+    most = parts.selectExpr("nvl(max(model_parts), 0)", "nvl(max(test_parts), 0)").first()
     tiled_models = models.join(parts, on).select(
         *dict.fromkeys([*on, *keys, *NETWORK_COLUMNS, "test_parts"]),
         F.pmod(F.xxhash64(*keys), "model_parts").alias("model_part"),
     )
-    tiled_tests = tests.join(parts, on).selectExpr(
-        *on, "inputs", "label", "model_parts", "pmod(xxhash64(record_no), test_parts) AS test_part"
+    tiled_records = records.join(parts, on).selectExpr(
+        *records.drop("draw").columns, "model_parts", "pmod(draw, test_parts) AS test_part"
     )
-    tile = [*on, "model_part", "test_part"]
-    key_schema = models.select(keys).schema.toNullable().toDDL()
-    sums = cogroup(
+    return cogroup(
         fan_out(tiled_models, "test_part", "test_parts", most[1]),
-        fan_out(tiled_tests, "model_part", "model_parts", most[0]),
-        tile,
-    ).applyInArrow(score_tile, f"{key_schema}, n double, loss double, correct double")
-    return sums.groupBy(keys).agg(
-        F.expr("bigint(sum(n)) AS n_test"),
-        F.expr("sum(loss) / sum(n) AS loss"),
-        F.expr("sum(correct) / sum(n) AS accuracy"),
+        fan_out(tiled_records, "model_part", "model_parts", most[0]),
+        [*on, "model_part", "test_part"],
     )
 
 

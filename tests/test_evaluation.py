@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from glyphmill.operators.models import load_all_models, load_network
 from glyphmill.plans import evaluation
 from glyphmill.sources.tables import read_table
-from tests import serial
+from tests import builders, serial
 
 
 def test_loss_quantiles_lie_within_their_rank_error(spark, data_dir):
@@ -74,6 +74,20 @@ def test_models_load_in_portions(spark, handmade):
         assert np.array_equal(network.weights, expected)
 
 
+def test_models_are_loaded_with_their_own_hidden_sizes(spark, tmp_path):
+    sizes = 25, 100
+    tables = {name: builders.handmade_tables()[name] for name in ("images", "image_labels")}
+    tables["idx_files"] = builders.file_rows(builders.pair("/train", [4]))
+    tables["model_weights"] = [(str(n), *row) for n in sizes for row in builders.weight_rows(784, n, n)]
+    data = builders.write_tables(tmp_path, tables)
+    losses = dict(evaluation.evaluate(spark, data).select("model_name", "loss").collect())
+    for name in map(str, sizes):
+        model = serial.stored_parameters(data, name)
+        assert losses[name] == pytest.approx(serial.metrics(model, serial.table_samples(data, "test"))[0])
+        chances = serial.forward(model, serial.file_records(data, ".*images.*").features)[1]
+        assert evaluation.score_idx_files(spark, data, name).first().confidence == pytest.approx(chances.max())
+
+
 def test_predict_reports_images_that_it_cannot_score(spark, handmade, tmp_path):
     evaluation.predict(spark, handmade, output=str(tmp_path))
     quarantine = spark.read.parquet(str(tmp_path / "predictions" / "outcome=quarantined"))
