@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 
 from glyphmill.operators.pair_table import refused_pairs_table
 from glyphmill.operators.sharding import require_count
-from glyphmill.sources.file_store import FileStore, open_store
+from glyphmill.sources.file_store import FileStore, FolderStore, open_files, open_store
 from glyphmill.sources.idx_catalog import (
+    IMAGE_KIND,
     IMAGE_MAGIC,
+    LABEL_KIND,
     LABEL_MAGIC,
     MAX_RECORDS,
+    STEMS,
     describe_files,
     describe_pairs,
     pair_members,
@@ -22,6 +25,8 @@ from glyphmill.sources.tables import read_table
 
 DEFAULT_COPIES = 3
 
+_RESULT = ["n_records", "images_sha256", "labels_sha256"]
+
 
 def enlarge_dataset(
     spark: SparkSession,
@@ -34,7 +39,8 @@ def enlarge_dataset(
 
     The files go below ``files_root``, by default the folder ``files`` of the output; name the input
     tree itself to have them beside their sources. Returns the count, length and SHA-256 of each.
-    Pairs that cannot be enlarged go to the table ``refused_pairs``.
+    Pairs that cannot be enlarged go to the table ``refused_pairs``, as do those with an outdated
+    enlarged file in the way, which is never replaced.
     """
     require_count("copies", copies, 0)
     store = open_store(spark, data_dir)
@@ -43,15 +49,25 @@ def enlarge_dataset(
     overflows = f"status = 'ok' AND double(n_records) * {copies} > {MAX_RECORDS}"
     status = F.expr(f"IF({overflows}, 'too_large', status)")
     pairs = materialize(describe_pairs(members).withColumn("status", status))
-    refused_pairs_table(spark, output).write(unsound_pairs(pairs))
 
-    wanted = pairs.where("status = 'ok'").selectExpr(
-        "explode(array(images.file_path, labels.file_path)) AS file_path", f"{copies} AS copies"
-    )
+    sources = pairs.where("status = 'ok'").selectExpr("inline(array(images, labels))")
+    wanted = sources.withColumn("copies", F.lit(copies))
     written = enlarge_files(store, wanted, files_root or f"{output}/files")
+
+    is_output = F.expr(f"concat(images.file_path, '-{copies}') = file_path")
+    outcome = F.expr("IF(status = 'ok' AND file_path IS NULL, 'outdated_output', status)")
+    outcomes = pairs.join(written.select("file_path"), is_output, "left")
+    refused = unsound_pairs(outcomes.withColumn("status", outcome))
+    refused_pairs_table(spark, output).add_missing(refused)
     return written.withColumnRenamed("file_path", "output_path")
 
 
+def written_store(written: DataFrame, output: str) -> FileStore:
+    """The files that :func:`enlarge_dataset` wrote to its qualified ``output``, from its result."""
+    listing = written.selectExpr("output_path AS file_path", "n_bytes", "now() AS modified_at")
+    return FolderStore.from_listing(f"{output}/files", listing)
+
+
 def enlarge_requested_datasets(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -62,39 +78,60 @@ def enlarge_requested_datasets(
     """
     requests = read_table(spark, data_dir, "enlarge_requests")
     output = output_folder(spark, output, "enlarge")
-    return _serve_requests(open_store(spark, data_dir), requests, output)
+    served = _serve_requests(open_store(spark, data_dir), requests, output)
+    return served.select("request_id", "status", *_RESULT)
 
 
 def enlarge_pair(
+    spark: SparkSession, data_dir: str, copies: int = 2, output: str | None = None
+) -> DataFrame:
+    """Do what ``enlarge_named_files`` does for every pair of the store, of any split and suffix.
+
+    A pair that is damaged or lacks a file has the status 'bad_input' and writes nothing.
+    """
+    require_count("copies", copies, 0)
+    store = open_store(spark, data_dir)
+    stem = f"concat(folder, '/', IF(split = 'train', '{STEMS['train']}', '{STEMS['test']}'))"
+    requests = pair_members(store.files).selectExpr(
+        f"concat({stem}, '-{IMAGE_KIND}', suffix) AS images_path",
+        f"concat({stem}, '-{LABEL_KIND}', suffix) AS labels_path",
+        f"{copies} AS nr_copies",
+    )
+    served = _serve_requests(store, requests.distinct(), output_folder(spark, output, "enlarge"))
+    return served.select("images_path", "labels_path", "status", "n_source", *_RESULT)
+
+
+def enlarge_named_files(
     spark: SparkSession,
     data_dir: str,
     images: str,
     labels: str,
-    copies: int = DEFAULT_COPIES,
+    copies: int,
     output: str | None = None,
 ) -> DataFrame:
     """Enlarge one image file and its label file, given by their paths from ``data_dir``.
 
-    The names need follow no convention. Files that are damaged or do not match are an error.
+    The names need follow no convention, and no other file is read. Files that are damaged or do
+    not match are an error.
     """
     require_count("copies", copies, 0)
+    paths = ["/" + path.lstrip("/") for path in (images, labels)]
     request = spark.createDataFrame(
-        [(0, copies, "/" + images.lstrip("/"), "/" + labels.lstrip("/"))],
-        "request_id bigint, nr_copies int, images_path string, labels_path string",
+        [(copies, *paths)], "nr_copies int, images_path string, labels_path string"
     )
     output = output_folder(spark, output, "enlarge")
-    result = _serve_requests(open_store(spark, data_dir), request, output)
+    result = _serve_requests(open_files(spark, data_dir, paths), request, output)
     status = result.first().status
     if status != "done":
         raise ValueError(f"cannot enlarge {images} and {labels}: {status}")
-    return result.drop("request_id", "status")
+    return result.select(_RESULT)
 
 
 def verify_enlarged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each stored enlarged training pair still is exact copies of its source.
 
     Records meet by position, one by one, so a large pair is compared by many tasks; only a digest
-    of each image crosses that shuffle.
+    of each image crosses that shuffle, and equal copies cross it as one count.
     """
     store = open_store(spark, data_dir)
     members = pair_members(store.files).where("split = 'train'")
@@ -129,9 +166,11 @@ def verify_enlarged_files(spark: SparkSession, data_dir: str) -> DataFrame:
         "folder", "record_no", f"{content} AS original"
     )
     differences = (
-        copies.join(originals.hint("merge"), ["folder", "record_no"])
+        copies.groupBy(copies.columns)
+        .count()
+        .join(originals.hint("merge"), ["folder", "record_no"])
         .groupBy("folder", "suffix")
-        .agg(F.expr("count_if(copied != original) AS n_different"))
+        .agg(F.expr("sum(IF(copied != original, count, 0)) AS n_different"))
     )
     return enlarged.join(differences, ["folder", "suffix"], "left").selectExpr(
         "folder",
@@ -142,12 +181,11 @@ def verify_enlarged_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serve_requests(store: FileStore, requests: DataFrame, output: str) -> DataFrame:
-    sound = materialize(
-        describe_files(store.files).where("status = 'ok'").select("file_path", "magic", "n_records")
-    )
+    described = describe_files(store.files).where("status = 'ok'")
+    sound = materialize(described.select("file_path", "magic", "n_records", "n_bytes"))
     for kind, magic in ("images", IMAGE_MAGIC), ("labels", LABEL_MAGIC):
         counts = sound.where(F.col("magic") == magic).selectExpr(
-            f"file_path AS {kind}_path", f"n_records AS n_{kind}"
+            f"file_path AS {kind}_path", f"n_records AS n_{kind}", f"n_bytes AS {kind}_bytes"
         )
         requests = requests.join(counts, f"{kind}_path", "left")
     checked = requests.selectExpr(
@@ -162,17 +200,23 @@ def _serve_requests(store: FileStore, requests: DataFrame, output: str) -> DataF
     checked = materialize(checked)
 
     wanted = checked.where("status = 'done'").selectExpr(
-        "explode(array(images_path, labels_path)) AS file_path", "nr_copies AS copies"
+        "stack(2, images_path, images_bytes, labels_path, labels_bytes) AS (file_path, n_bytes)",
+        "nr_copies AS copies",
     )
     written = enlarge_files(store, wanted, f"{output}/files")
     for kind in "images", "labels":
         files = written.select(F.struct("*").alias(kind))
         is_output = f"status = 'done' AND concat({kind}_path, '-', nr_copies) = {kind}.file_path"
         checked = checked.join(files, F.expr(is_output), "left")
-    return checked.selectExpr(
-        "request_id",
-        "status",
-        "images.n_records",
-        "images.sha256 AS images_sha256",
-        "labels.sha256 AS labels_sha256",
+    is_written = F.expr("images IS NOT NULL AND labels IS NOT NULL")
+    results = {
+        "n_source": "n_images",
+        "n_records": "images.n_records",
+        "images_sha256": "images.sha256",
+        "labels_sha256": "labels.sha256",
+    }
+    is_blocked = (F.col("status") == "done") & ~is_written
+    return checked.withColumns(
+        {name: F.when(is_written, F.col(source)) for name, source in results.items()}
+        | {"status": F.when(is_blocked, "outdated_output").otherwise(F.col("status"))}
     )

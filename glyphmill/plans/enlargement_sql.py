@@ -57,6 +57,24 @@ SELECT request_id, status, n_records, images_sha256, labels_sha256
 FROM checked LEFT JOIN done USING (request_id)
 """
 
+DOUBLED_PAIRS = f"""
+WITH {PAIRS},
+wanted AS (
+    SELECT unnest([images_path, labels_path]) AS file_path, 2 AS copies
+    FROM pairs WHERE status = 'ok'
+),
+{_ENLARGED},
+named AS (SELECT *, folder || IF(split = 'train', '/train', '/t10k') AS stem FROM pairs)
+SELECT stem || '-images-idx3-ubyte' || suffix AS images_path,
+       stem || '-labels-idx1-ubyte' || suffix AS labels_path,
+       IF(status = 'ok', 'done', 'bad_input') AS status,
+       i.n_written // 2 AS n_source, i.n_written AS n_records,
+       sha256(i.bytes) AS images_sha256, sha256(l.bytes) AS labels_sha256
+FROM named
+LEFT JOIN enlarged i ON i.file_path = named.images_path
+LEFT JOIN enlarged l ON l.file_path = named.labels_path
+"""
+
 COPY_CHECKS = f"""
 WITH {PAIRS},
 checked AS (

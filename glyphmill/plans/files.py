@@ -169,7 +169,7 @@ def ingest_idx_to_table(spark: SparkSession, data_dir: str, output: str | None =
         spark, f"{output}/samples", SAMPLE_ROW_SCHEMA, to_sample_rows, partition_by="outcome"
     )
     samples.refresh(store, pairs)
-    refused_pairs_table(spark, output).write(unsound_pairs(pairs))
+    refused_pairs_table(spark, output).add_missing(unsound_pairs(pairs))
 
     written = sum_pixels(samples.read().select("folder", "split", "outcome", "pixels", "label"))
     totals = written.groupBy("folder", "split").agg(

@@ -19,9 +19,9 @@ from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.sources.filesystem import exists, list_folder, qualify, read_chunks
-from glyphmill.sources.scratch import checkpoint, materialize
-from glyphmill.sources.tables import read_table, table_path
+from glyphmill.sources.filesystem import exists, list_folder, locate, qualify, read_chunks
+from glyphmill.sources.scratch import materialize
+from glyphmill.sources.tables import local_table, read_table, table_path
 
 HEAD_BYTES = 16
 
@@ -32,7 +32,9 @@ FILES_PER_TASK = 1000
 # A listing task hands the folders it has not reached back to Spark after this many.
 FOLDERS_PER_TASK = 256
 
-_LISTING = "file_path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
+LISTING_SCHEMA = "file_path string, n_bytes bigint, modified_at timestamp"
+
+_ENTRIES = "file_path string, is_folder boolean, n_bytes bigint, modified_micros bigint"
 
 
 @dataclass(frozen=True)
@@ -157,6 +159,20 @@ def open_store(spark: SparkSession, data_dir: str) -> FileStore:
     return FolderStore.from_root(spark, data_dir)
 
 
+def open_files(spark: SparkSession, data_dir: str, paths: Sequence[str]) -> FileStore:
+    """Like :func:`open_store`, for a few named files; no other is listed or opened."""
+    data_dir = qualify(spark, data_dir)
+    if has_file_table(data_dir):
+        rows = read_table(spark, data_dir, "idx_files")
+        return TableStore.from_rows(rows.where(F.col("file_path").isin(*paths)))
+    entries = []
+    for path in set(paths):
+        filesystem, location = locate(data_dir + path)
+        if (info := filesystem.get_file_info(location)).is_file:
+            entries.append({"file_path": path, "n_bytes": info.size, "modified_at": info.mtime})
+    return FolderStore.from_listing(data_dir, local_table(spark, entries, LISTING_SCHEMA))
+
+
 def list_tree(
     spark: SparkSession, root: str, folders_per_task: int = FOLDERS_PER_TASK
 ) -> DataFrame:
@@ -188,7 +204,7 @@ def list_tree(
     folders, n_folders = spark.range(1, numPartitions=1).selectExpr("'' AS file_path"), 1
     while n_folders:
         shared = folders.repartition(math.ceil(n_folders / folders_per_task), "file_path")
-        passes.append(checkpoint(shared.mapInArrow(walk, _LISTING)))
+        passes.append(materialize(shared.mapInArrow(walk, _ENTRIES)))
         folders = passes[-1].where("is_folder").select("file_path")
         n_folders = folders.count()
     return (

@@ -10,7 +10,7 @@ import posixpath
 import struct
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import partial
 from itertools import chain
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glyphmill.functions.batches import as_matrix, consecutive_groups
-from glyphmill.sources.file_store import FileStore
+from glyphmill.sources.file_store import TASK_BYTES, FileStore
 from glyphmill.sources.filesystem import (
     CHUNK_BYTES,
     exists,
@@ -38,10 +38,15 @@ from glyphmill.sources.idx_catalog import (
     STEMS,
     describe_files,
 )
-from glyphmill.sources.scratch import checkpoint
+from glyphmill.sources.scratch import checkpoint, materialize
 
 PIECE_BYTES = 64 << 20
 
+# Sources are sifted by one of so many hashes of their path, and each is sent to at most so many
+# tasks. The product bounds the table that is broadcast for it.
+PATH_HASHES = 1 << 20
+TASKS_PER_SOURCE = 4
+
 WRITTEN_FILES = "file_path string, n_records bigint, n_bytes bigint, sha256 string"
 _PIECES = "folder string, piece string, file_name string, n_records bigint, shape array<int>"
 
@@ -85,23 +90,50 @@ def export_pairs(samples: DataFrame, root: str, piece_bytes: int = PIECE_BYTES)
 
 
 def enlarge_files(store: FileStore, wanted: DataFrame, root: str) -> DataFrame:
-    """Write ``<root><file_path>-<copies>`` for each distinct row of ``wanted``.
+    """Write ``<root><file_path>-<copies>`` for each distinct row of ``wanted``, with its ``n_bytes``.
 
     The new file has the source's header with its count multiplied, and then the declared records
-    ``copies`` times in whole blocks. Sources must be sound. Returns one row per file.
+    ``copies`` times in whole blocks. Sources must be sound. Returns one row per file. A file that
+    is already there with other content is left alone and gets no row, and so does its partner.
     """
     root = qualify(wanted.sparkSession, root)
     stream = store.stream
 
+    def enlarge(file: dict, records: pa.Scalar) -> pa.RecordBatch:
+        header = _header(file["n_records"] * file["copies"], file["shape"])
+        n_bytes = file["n_records"] * math.prod(file["shape"])
+        payload = _repeated(partial(stream, records), n_bytes, file["copies"])
+        return _write_file(root, file["output_path"], header, payload)
+
     def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, records in zip(batch.drop_columns("records").to_pylist(), batch["records"]):
-                header = _header(file["n_records"] * file["copies"], file["shape"])
-                n_bytes = file["n_records"] * math.prod(file["shape"])
-                payload = _repeated(partial(stream, records), n_bytes, file["copies"])
-                yield _write_file(root, file["output_path"], header, payload)
-
-    sources = describe_files(store.files).select(
+        for _, partners in consecutive_groups(batches, "output_pair"):
+            files = zip(partners.drop_columns("records").to_pylist(), partners["records"])
+            existing_first = sorted(files, key=lambda file: not exists(root + file[0]["output_path"]))
+            with suppress(FileExistsError):
+                yield from [enlarge(*file) for file in existing_first]
+
+    return checkpoint(_sources_by_output(store, wanted).mapInArrow(repeat, WRITTEN_FILES))
+
+
+def _sources_by_output(store: FileStore, wanted: DataFrame) -> DataFrame:
+    """One row per file to write, next to its partner, in tasks that are sized by what they write.
+
+    Sources are sifted within the scan and then cross a single shuffle, which the join shares.
+    """
+    path_hash = F.pmod(F.hash("file_path"), PATH_HASHES)
+    pair = F.replace("file_path", F.lit(IMAGE_KIND), F.lit(LABEL_KIND))
+    routes = {"path_hash": path_hash, "pair": pair, "lane": F.col("copies") % TASKS_PER_SOURCE}
+    wanted = materialize(wanted.select("file_path", "copies", "n_bytes").distinct().withColumns(routes))
+    n_files, n_bytes = wanted.selectExpr("count(*)", "nvl(sum(1D * n_bytes * copies), 0)").first()
+    cores = wanted.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, min(n_files, math.ceil(n_bytes / TASK_BYTES)))
+
+    sifted = store.files.withColumn("path_hash", path_hash).join(
+        F.broadcast(wanted.select("path_hash", "lane").distinct()), "path_hash"
+    )
+    sources = describe_files(sifted).select(
+        pair.alias("pair"),
+        "lane",
         "file_path",
         "n_records",
         F.expr("array_compact(array(n_rows, n_cols)) AS shape"),
@@ -109,10 +141,23 @@ def enlarge_files(store: FileStore, wanted: DataFrame, root: str) -> DataFrame:
             "header_bytes", "IF(status = 'ok' AND n_records > 0, n_records * record_bytes, 0)"
         ).alias("records"),
     )
-    files = sources.join(wanted.select("file_path", "copies").distinct(), "file_path").selectExpr(
-        "concat(file_path, '-', copies) AS output_path", "copies", "n_records", "shape", "records"
+    orders = wanted.repartition(n_tasks, "pair", "lane").groupBy("pair", "lane").agg(
+        F.expr("collect_list(struct(file_path AS source, copies)) AS orders")
+    )
+    return (
+        sources.repartition(n_tasks, "pair", "lane")
+        .join(orders.hint("shuffle_hash"), ["pair", "lane"])
+        .selectExpr("*", "explode(filter(orders, it -> it.source = file_path).copies) AS copies")
+        .selectExpr(
+            "concat(pair, '-', copies) AS output_pair",
+            "concat(file_path, '-', copies) AS output_path",
+            "copies",
+            "n_records",
+            "shape",
+            "records",
+        )
+        .sortWithinPartitions("output_pair")
     )
-    return checkpoint(store.spread(files, ["output_path"]).mapInArrow(repeat, WRITTEN_FILES))
 
 
 def _write_pieces(samples: DataFrame, root: str, piece_bytes: int) -> DataFrame:

@@ -1,11 +1,14 @@
 """The input tables of a data folder, and plain Parquet output."""
 
+import posixpath
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphmill.functions.batches import arrow_schema_of
+from glyphmill.sources.filesystem import exists, locate
 
 SCHEMAS = {
     "idx_files": "file_path string, modified_at timestamp, file_bytes binary",
@@ -61,3 +64,16 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None) ->
     """Write a new Parquet table and return it as read back. An existing path is an error."""
     rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_once(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`write_table`, for a job that may be stopped and launched again.
+
+    The table gets its qualified ``path`` only once it is whole, and one that is there is kept.
+    """
+    if not exists(path):
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        filesystem, target = locate(path)
+        filesystem.move(locate(draft)[1], target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -7,11 +7,14 @@ its ``_SUCCESS`` marker there. Nothing is overwritten or deleted. A table has on
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from glyphmill.sources.filesystem import exists, list_folder, qualify
+from glyphmill.functions.batches import arrow_schema_of
+from glyphmill.sources.filesystem import exists, list_folder, publish_file, qualify
 from glyphmill.sources.scratch import materialize
 
 
@@ -41,10 +44,28 @@ class VersionedTable:
         if version is None:
             version = self.next_version()
         if version not in self._finished_folders():
-            folder = f"{self._path}/version={version}/write_id=w{uuid.uuid4().hex}"
+            folder = self._new_folder(version)
             rows.select(self._columns).write.parquet(folder, partitionBy=self._partition_by)
         return version
 
+    def write_row(self, row: dict, version: int | None = None) -> None:
+        """Like :meth:`write`, for one row that this process holds; it takes no Spark job."""
+        if version is None:
+            version = self.next_version()
+        if version not in self._finished_folders():
+            folder, file = self._new_folder(version), pa.BufferOutputStream()
+            pq.write_table(pa.Table.from_pylist([row], arrow_schema_of(self._schema)), file)
+            publish_file(f"{folder}/part-0.parquet", [file.getvalue()])
+            publish_file(f"{folder}/_SUCCESS", [])
+
+    def add_missing(self, rows: DataFrame) -> None:
+        """Store those of ``rows`` that no version has yet, so that repeating it adds nothing."""
+        if self.versions():
+            rows = rows.select(self._columns).subtract(self.read().drop("version"))
+            if rows.isEmpty():
+                return
+        self.write(rows)
+
     def read(self, versions: Iterable[int] | None = None) -> DataFrame:
         """The rows of some versions, by default of all, with a ``version`` column."""
         finished = self._finished_folders()
@@ -65,6 +86,9 @@ class VersionedTable:
         """The rows of the newest finished version; none if there is no such version."""
         return self.read(self.versions()[-1:]).drop("version")
 
+    def _new_folder(self, version: int) -> str:
+        return f"{self._path}/version={version}/write_id=w{uuid.uuid4().hex}"
+
     def _finished_folders(self) -> dict[int, str]:
         """A finished version never changes, so only the others are looked into again."""
         for entry in list_folder(self._path):
@@ -137,19 +161,26 @@ class DerivedTable:
         """One row per key that the table holds now; later refreshes do not change the result."""
         return self._manifest.latest()
 
-    def read(self) -> DataFrame:
-        """The rows of the keys in the newest manifest; versions that it has left are not opened."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of all keys in the newest manifest, or of some; no other version is opened."""
         listed = self.manifest().selectExpr(*self._key, "stored_in AS version")
+        if keys is not None:
+            listed = listed.join(keys.select(self._key), self._key, "left_semi")
         versions = self._rows.versions()
         if len(versions) > 1:
             (versions,) = listed.agg(F.collect_set("version")).first()
         return self._rows.read(versions).join(listed, listed.columns, "left_semi").drop("version")
 
-    def follow(self, sources: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Make the table hold exactly the keys of ``sources``, which has key and source columns.
-
-        ``compute`` gets the sources that are new or changed and returns their rows. The result
-        says for every key whether it ``was_stored`` already.
+    def follow(
+        self,
+        sources: DataFrame,
+        compute: Callable[[DataFrame], DataFrame],
+        keep_others: bool = False,
+    ) -> DataFrame:
+        """Make the table hold the keys of ``sources``, which has key and source columns.
+
+        Other keys leave it, unless ``keep_others``. ``compute`` gets the sources that are new or
+        changed and returns their rows. The result says for each source whether it ``was_stored``.
         """
         version = self._rows.next_version()
         wanted = sources.withColumn("is_wanted", F.lit(True))
@@ -162,6 +193,9 @@ class DerivedTable:
             new = changes.where("stored_in IS NULL").select(sources.columns)
             self._rows.write(compute(new), version)
         current = changes.where("is_wanted")
-        if n_new or n_gone:
-            self._manifest.write(current.fillna({"stored_in": version}))
+        listed = current.fillna({"stored_in": version})
+        if keep_others:
+            listed = listed.unionByName(changes.join(current, self._key, "left_anti"))
+        if n_new or (n_gone and not keep_others):
+            self._manifest.write(listed)
         return current.selectExpr(*self._key, "stored_in IS NOT NULL AS was_stored")

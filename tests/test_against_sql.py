@@ -22,6 +22,7 @@ from tests.comparing import assert_same_rows, run_sql
 SQL_OF_JOB = {
     enlargement.enlarge_dataset: enlargement_sql.TRIPLED_FILES,
     enlargement.enlarge_requested_datasets: enlargement_sql.REQUEST_OUTCOMES,
+    enlargement.enlarge_pair: enlargement_sql.DOUBLED_PAIRS,
     enlargement.verify_enlarged_files: enlargement_sql.COPY_CHECKS,
     files.ingest_idx_to_table: files_sql.LOAD_REPORT,
     files.idx_describe: files_sql.FILE_CATALOGUE,

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from glyphmill import cli
+from glyphmill.sources import file_store
 from tests import builders
 
 
@@ -40,6 +41,17 @@ def test_a_copy_count_that_is_no_whole_number_is_refused():
         cli.main(["enlarge_dataset", "data", "--copies", "many"])
 
 
+def test_enlarging_two_named_files_lists_no_others(tmp_path, monkeypatch):
+    monkeypatch.delattr(file_store, "list_tree")
+    files = {"/scans": builders.TINY_IMAGE_FILE, "/digits": builders.TINY_LABEL_FILE}
+    command = ["enlarge_named_files", builders.write_tree(tmp_path, files), "--images", "scans"]
+    assert cli.main([*command, "--labels", "digits", "--copies", "0"]) == 0
+    assert cli.main([*command, "--labels", "digits", "--copies", "-1"]) == 1
+    assert cli.main([*command, "--labels", "absent", "--copies", "2"]) == 1
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(command)
+
+
 def test_options_are_read_as_the_types_of_the_job():
     parse = cli.build_parser().parse_args
     options = parse(["sweep_training_options", "data", "--learning-rates", "0.1", "1e-3"])

@@ -97,16 +97,27 @@ def test_a_restart_writes_only_what_is_missing(spark, tmp_path):
     finished = tmp_path / "out" / "files" / path.lstrip("/")
     before = finished.stat()
 
-    enlargement.enlarge_pair(spark, data, *TINY_PAIR, copies=2, output=str(tmp_path / "out"))
+    enlargement.enlarge_named_files(spark, data, *TINY_PAIR, 2, output=str(tmp_path / "out"))
     assert read_tree(tmp_path / "out" / "files") == tiny_enlarged(2)
     after = finished.stat()
     assert (after.st_ino, after.st_mtime_ns) == (before.st_ino, before.st_mtime_ns)
 
 
+def test_an_outdated_output_is_reported_once_and_stops_no_other_pair(spark, tmp_path):
+    before = TINY_PAIR | builders.pair("/old/train", [1]) | {"/old/train-labels-idx1-ubyte-2": b"x"}
+    data, output = builders.write_tree(tmp_path / "data", before), str(tmp_path / "out")
+    for _ in range(2):
+        written = enlargement.enlarge_dataset(spark, data, 2, output, files_root=data)
+        assert {row.output_path for row in written.collect()} == tiny_enlarged(2).keys()
+    assert read_tree(tmp_path / "data") == before | tiny_enlarged(2)
+    refused = spark.read.parquet(f"{output}/refused_pairs").select("folder", "reason")
+    assert refused.collect() == [("/old", "outdated_output")]
+
+
 def test_files_that_do_not_belong_together_write_nothing(spark, tmp_path):
     data = builders.write_tree(tmp_path / "data", TINY_PAIR)
     with pytest.raises(ValueError, match="bad_input"):
-        enlargement.enlarge_pair(spark, data, *reversed(TINY_PAIR), output=str(tmp_path / "out"))
+        enlargement.enlarge_named_files(spark, data, *reversed(TINY_PAIR), 3, str(tmp_path / "out"))
     assert not read_tree(tmp_path / "out")
 
 
