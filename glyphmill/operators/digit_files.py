@@ -8,15 +8,24 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import is_class
 from glyphmill.functions.pixels import DIGIT_COLS, DIGIT_ROWS
+from glyphmill.operators.fitting import Splits
+from glyphmill.operators.numbering import total_before
 from glyphmill.operators.pair_table import PairTable, read_cached_splits
 from glyphmill.operators.samples import SPLITS
 from glyphmill.operators.sharding import require_count
 from glyphmill.sources.file_store import FileStore
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs, unsound_pairs
-from glyphmill.sources.idx_reader import read_pairs, split_members
-
-RECORD_ORDER = ["folder", "record_no"]
+from glyphmill.sources.idx_reader import (
+    BLOCK_RECORDS,
+    read_labels,
+    read_pairs,
+    split_members,
+    store_without_images,
+)
+from glyphmill.sources.scratch import materialize
 
+_BLOCK_KEY = ["split", "folder", "block_no"]
+_BLOCK_NO = f"record_no DIV {BLOCK_RECORDS} AS block_no"
 _HAS_DIGIT_SHAPE = f"n_rows = {DIGIT_ROWS} AND n_cols = {DIGIT_COLS}"
 
 
@@ -25,6 +34,7 @@ class DigitFiles:
 
     def __init__(self, store: FileStore, scale: int = 1, splits: Sequence[str] = SPLITS):
         require_count("scale", scale, 1)
+        self.scale = scale
         self._store = store
         self._members = split_members(store, [scale]).where(F.col("split").isin(*splits))
 
@@ -32,20 +42,38 @@ class DigitFiles:
     def pairs(self) -> DataFrame:
         """The described pairs, where another image shape is one more fault."""
         status = f"IF(status = 'ok' AND NOT ({_HAS_DIGIT_SHAPE}), 'wrong_shape', status)"
-        return describe_pairs(self._members).withColumn("status", F.expr(status))
+        return materialize(describe_pairs(self._catalogue).withColumn("status", F.expr(status)))
+
+    def fill(self, cache: PairTable) -> DataFrame:
+        """Add the pairs that a feature cache lacks; returns each pair's key and ``from_cache``."""
+        actions = cache.refresh(self._store, self.pairs, keep_others=True)
+        return actions.selectExpr(*PAIR_KEY, "action = 'kept' AS from_cache")
+
+    def splits(self, cache: PairTable | None = None) -> Splits:
+        """The records with a valid label by folder and position, from the files or a filled cache.
 
-    def records(self) -> DataFrame:
-        """``split``, ``folder``, ``record_no``, packed ``pixels`` and a valid ``label``."""
-        return self._decoded.where(is_class()).select("split", *RECORD_ORDER, "pixels", "label")
+        The files are in order already. A record's number is the count of valid labels before it,
+        which the label files alone give, so pixels are neither sorted nor stored for it.
+        """
+        counted = self._labels.selectExpr("*", _BLOCK_NO).groupBy(_BLOCK_KEY).agg(
+            F.count_if(is_class()).alias("n_valid"),
+            F.collect_list(F.when(~is_class(), F.col("record_no"))).alias("gaps"),
+        )
+        blocks = materialize(total_before(counted, ["split"], _BLOCK_KEY[1:], "n_valid", "before"))
+        sizes = dict.fromkeys(SPLITS, 0) | dict(blocks.groupBy("split").sum("n_valid").collect())
+        in_block = f"record_no % {BLOCK_RECORDS} - size(filter(gaps, gap -> gap < record_no))"
 
-    def fill(self, cache: PairTable) -> bool:
-        """Bring a feature cache up to date; returns whether it held every pair already."""
-        return cache.refresh(self._store, self.pairs).where("action != 'kept'").isEmpty()
+        def numbered(split: str) -> DataFrame:
+            records = self._records(split, cache).selectExpr("*", _BLOCK_NO)
+            return records.join(blocks, _BLOCK_KEY).selectExpr(
+                "split",
+                "pixels AS inputs",
+                "label",
+                f"before + {in_block} AS record_no",
+                f"{sizes[split]}L AS n_records",
+            )
 
-    def cached_records(self, cache: PairTable) -> tuple[DataFrame, bool]:
-        """The records by way of a feature cache, and whether it held all of them already."""
-        was_stored = self.fill(cache)
-        return read_cached_splits(cache), was_stored
+        return Splits(numbered("train"), numbered("test"), sizes["train"], sizes["test"])
 
     def refused_pairs(self) -> DataFrame:
         """The pairs that are left out, with the ``reason``."""
@@ -53,9 +81,20 @@ class DigitFiles:
 
     def refused_records(self) -> DataFrame:
         """The records of accepted pairs whose label names no class."""
-        return self._decoded.where(~is_class()).select(*PAIR_KEY, "record_no", "label")
+        return self._labels.where(~is_class())
 
     @cached_property
-    def _decoded(self) -> DataFrame:
+    def _catalogue(self) -> DataFrame:
+        return store_without_images(self._members)
+
+    @cached_property
+    def _labels(self) -> DataFrame:
+        files = self._catalogue.join(self.pairs.where("status = 'ok'"), PAIR_KEY, "left_semi")
+        return read_labels(self._store, files, carry=PAIR_KEY).drop("file_path")
+
+    def _records(self, split: str, cache: PairTable | None) -> DataFrame:
+        in_split = F.col("split") == split
+        if cache is not None:
+            return read_cached_splits(cache, self.pairs.where("status = 'ok'")).where(in_split)
         fitting = self._members.where(f"NOT holds_images OR {_HAS_DIGIT_SHAPE}")
-        return read_pairs(self._store, fitting)
+        return read_pairs(self._store, fitting.where(in_split)).where(is_class())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
@@ -112,11 +112,13 @@ class Fitted:
         described = settings.withColumn("n_classes", F.lit(N_CLASSES))
         return described.join(self.history.drop("n_train"), ["model_name", "round_no"], "left")
 
-    def save(self, output: str) -> Fitted:
+    def save(
+        self, output: str, write: Callable[[DataFrame, str], DataFrame] = write_table
+    ) -> Fitted:
         """Write ``model_weights.parquet``, ``history`` and ``summary``; read the history back."""
-        write_table(to_stored_weights(self.models), table_path(output, "model_weights"))
-        saved = Fitted(self.models, write_table(self.history, f"{output}/history"))
-        write_table(saved.summary(), f"{output}/summary")
+        write(to_stored_weights(self.models), table_path(output, "model_weights"))
+        saved = Fitted(self.models, write(self.history, f"{output}/history"))
+        write(saved.summary(), f"{output}/summary")
         return saved
 
 

@@ -87,27 +87,17 @@ def to_feature_lists(rows: DataFrame) -> DataFrame:
     return replace_column(rows, "pixels", "features array<double>", scale)
 
 
-def to_feature_vectors(rows: DataFrame) -> DataFrame:
-    """Like :func:`to_feature_lists`, but as one binary vector of doubles.
+def add_feature_vectors(rows: DataFrame) -> DataFrame:
+    """Add the ``features`` of packed ``pixels`` as one binary vector of doubles.
 
     Parquet writes and reads such a vector several times faster than a list.
     """
 
     def scale(packed: pa.Array) -> list[pa.Array]:
         offsets, values = as_ragged(packed)
-        return [as_binary(offsets, values / MAX_INK)]
+        return [packed, as_binary(offsets, values / MAX_INK)]
 
-    return replace_column(rows, "pixels", "features binary", scale)
-
-
-def from_feature_vectors(rows: DataFrame) -> DataFrame:
-    """The exact inverse of :func:`to_feature_vectors`, which leaves an eighth of the bytes."""
-
-    def unscale(vectors: pa.Array) -> list[pa.Array]:
-        offsets, values = as_ragged(vectors, np.float64)
-        return [as_binary(offsets, np.rint(values * MAX_INK).astype(np.uint8))]
-
-    return replace_column(rows, "features", "pixels binary", unscale)
+    return replace_column(rows, "pixels", "pixels binary, features binary", scale)
 
 
 def sum_feature_vectors(rows: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.labels import N_CLASSES, is_class, to_target
 from glyphmill.functions.pixels import MAX_INK
-from glyphmill.operators.packing import from_feature_vectors, to_feature_vectors
+from glyphmill.operators.packing import add_feature_vectors
 from glyphmill.sources.file_store import FileStore
 from glyphmill.sources.idx_catalog import PAIR_KEY, pair_members
 from glyphmill.sources.idx_reader import TEST_RECORDS, read_pairs
-from glyphmill.sources.scratch import materialize
 from glyphmill.sources.versioned import DerivedTable, VersionedTable
 
 PAIR_KEY_SCHEMA = "folder string, split string, suffix string"
@@ -44,8 +43,8 @@ class PairTable(DerivedTable):
         self._prepare = prepare
         self._settings = f"{schema}; {settings}"
 
-    def refresh(self, store: FileStore, pairs: DataFrame) -> DataFrame:
-        """Make the table hold exactly the sound ones of the described ``pairs``.
+    def refresh(self, store: FileStore, pairs: DataFrame, keep_others: bool = False) -> DataFrame:
+        """Make the table hold the sound ones of the described ``pairs``, by default no others.
 
         Returns their keys with an ``action``, 'kept' or 'prepared'.
         """
@@ -57,7 +56,7 @@ class PairTable(DerivedTable):
         sources = pairs.where("status = 'ok'").select(
             *PAIR_KEY, "images", "labels", F.lit(self._settings).alias("settings")
         )
-        return self.follow(sources, decode).selectExpr(
+        return self.follow(sources, decode, keep_others).selectExpr(
             *PAIR_KEY, "IF(was_stored, 'kept', 'prepared') AS action"
         )
 
@@ -68,24 +67,23 @@ def refused_pairs_table(spark: SparkSession, output: str) -> VersionedTable:
 
 
 def feature_cache(spark: SparkSession, path: str) -> PairTable:
-    """The features, as a binary vector of doubles, and one-hot target of every usable record."""
+    """The features, as a binary vector of doubles, and one-hot target of every usable record.
+
+    The packed pixels lie beside them. Training reads only those, which are an eighth of the size.
+    """
 
     def prepare(records: DataFrame) -> DataFrame:
         usable = records.where(is_class()).select(*PAIR_KEY, "record_no", "pixels", "label")
-        return to_feature_vectors(usable).withColumn("target", to_target())
+        return add_feature_vectors(usable).withColumn("target", to_target())
 
-    schema = "record_no bigint, features binary, label int, target array<double>"
+    schema = "record_no bigint, pixels binary, features binary, label int, target array<double>"
     return PairTable(spark, path, schema, prepare, f"divisor={MAX_INK}, classes={N_CLASSES}")
 
 
-def read_cached_splits(cache: PairTable) -> DataFrame:
-    """A feature cache's records as training takes them: packed, with test splits cut to length.
-
-    They are stored in that form, so that the far larger features are read only once.
-    """
-    stored = cache.read().where(f"split = 'train' OR record_no < {TEST_RECORDS}")
-    packed = from_feature_vectors(stored.select(*PAIR_KEY, "record_no", "features", "label"))
-    return materialize(packed)
+def read_cached_splits(cache: PairTable, pairs: DataFrame) -> DataFrame:
+    """The cached records of some pairs as training takes them, with test splits cut to length."""
+    stored = cache.read(pairs).where(f"split = 'train' OR record_no < {TEST_RECORDS}")
+    return stored.select(*PAIR_KEY, "record_no", "pixels", "label")
 
 
 def to_sample_rows(records: DataFrame) -> DataFrame:

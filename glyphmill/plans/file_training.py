@@ -3,46 +3,34 @@
 All folders' sound 28x28 pairs make up one data set, ordered by folder and then by record.
 """
 
-import math
-import time
-from collections.abc import Iterator
-from contextlib import closing
+import hashlib
+import posixpath
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.network import Network
-from glyphmill.operators.digit_files import RECORD_ORDER, DigitFiles
-from glyphmill.operators.fitting import (
-    Recipe,
-    Splits,
-    fetch_models,
-    fit,
-    history_of,
-    open_trainer,
-    starting_models,
-)
+from glyphmill.operators.digit_files import DigitFiles
+from glyphmill.operators.fitting import Recipe, Splits, fit
+from glyphmill.operators.launches import DEFAULT_TIME_LIMIT, Launch, stored_rounds
 from glyphmill.operators.models import (
     INITIAL_MODEL,
     TRAINED_MODEL,
-    network_of,
     stored_network,
+    to_model_rows,
     to_stored_weights,
 )
-from glyphmill.operators.pair_table import feature_cache
+from glyphmill.operators.pair_table import PairTable, feature_cache
+from glyphmill.operators.scoring import evaluate_model_rows
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, shuffled
-from glyphmill.plans.enlargement import DEFAULT_COPIES, enlarge_dataset
-from glyphmill.sources.file_store import FolderStore, open_store
-from glyphmill.sources.fingerprints import fingerprint
-from glyphmill.sources.scratch import output_folder
-from glyphmill.sources.tables import write_table
-from glyphmill.sources.versioned import VersionedTable
-
-STORED_ROUND_SCHEMA = (
-    f"{MODEL_SCHEMA}, n_test bigint, loss double, accuracy double, launch_no int, job_key string"
-)
+from glyphmill.operators.training import DEFAULT_ROUNDS, IN_ORDER, shuffled
+from glyphmill.plans.enlargement import DEFAULT_COPIES, enlarge_dataset, written_store
+from glyphmill.sources.file_store import open_store
+from glyphmill.sources.filesystem import qualify
+from glyphmill.sources.scratch import lasting_folder, materialize, output_folder
+from glyphmill.sources.tables import local_table, read_table, write_once
 
 
 def train_digit_classifier(
@@ -53,26 +41,50 @@ def train_digit_classifier(
     tasks: int = DEFAULT_SHARDS,
     rounds: int = DEFAULT_ROUNDS,
     seed: int = 0,
+    time_limit: float | None = None,
+    keep_shards: bool = False,
     cache_dir: str | None = None,
     output: str | None = None,
 ) -> DataFrame:
     """Train a new classifier on ``tasks`` shards and return the test metrics after each round.
 
-    A ``scale`` above 1 selects the training files that were enlarged by that factor. With
-    ``caching``, prepared records are kept in ``cache_dir`` for later runs. The job writes the
-    final weights, the history, a summary of the last round, and what it had to refuse.
+    A ``scale`` above 1 selects the training files that were enlarged by that factor. Every round is
+    stored as it ends, and a launch on the same ``output`` continues a job that was killed or ran
+    into its ``time_limit`` in seconds. With ``caching``, prepared records are kept for all later
+    launches, by default beside the output folder. The finished job leaves the final weights, the
+    history, a summary of the last round, what it had to refuse, and on request every shard's model.
     """
-    recipe = Recipe(TRAINED_MODEL, Network.random(seed=seed), tasks)
-    files = DigitFiles(open_store(spark, data_dir), scale)
+    cache = _shared_cache(spark, data_dir, output, cache_dir) if caching else None
     output = output_folder(spark, output, "train")
-    write_table(files.refused_pairs(), f"{output}/refused_pairs")
-    write_table(files.refused_records(), f"{output}/refused_records")
-    if caching:
-        records, _ = files.cached_records(feature_cache(spark, cache_dir or f"{output}/cache"))
-    else:
-        records = files.records()
-    fitted = fit(Splits.of(records, RECORD_ORDER), [recipe], rounds, shuffled(seed))
-    return fitted.save(output).history.drop("model_name").orderBy("round_no")
+    launch = _from_scratch(spark, data_dir, output, scale, tasks, rounds, seed, cache, keep_shards)
+    launch.run(time_limit)
+    return launch.history().drop("model_name", "launch_no").orderBy("round_no")
+
+
+def train_resumably(
+    spark: SparkSession,
+    data_dir: str,
+    scale: int = 1,
+    caching: bool = False,
+    tasks: int = DEFAULT_SHARDS,
+    time_limit: float = DEFAULT_TIME_LIMIT,
+    first_time_limit: float = 0.0,
+    rounds: int = DEFAULT_ROUNDS,
+    seed: int = 0,
+    output: str | None = None,
+) -> DataFrame:
+    """Launch ``train_digit_classifier`` under a time limit again and again until it is finished.
+
+    The first launch has a limit of its own, by default so short that it only proves the set-up
+    with one round. Returns every round with its launch; ``launches`` says how each one ended.
+    """
+    cache = _shared_cache(spark, data_dir, output) if caching else None
+    output, limit = output_folder(spark, output, "train-resumable"), first_time_limit
+    while True:
+        launch = _from_scratch(spark, data_dir, output, scale, tasks, rounds, seed, cache)
+        if launch.run(limit) != "stopped":
+            return launch.history().drop("model_name").orderBy("round_no")
+        limit = time_limit
 
 
 def train_on_enlarged_dataset(
@@ -88,12 +100,10 @@ def train_on_enlarged_dataset(
     require_count("scale", scale, 2)
     recipe = Recipe(TRAINED_MODEL, Network.random(seed=seed), tasks)
     output = output_folder(spark, output, "train-enlarged")
-    written = enlarge_dataset(spark, data_dir, scale, output).selectExpr(
-        "output_path AS file_path", "n_bytes", "now() AS modified_at"
-    )
-    train = DigitFiles(FolderStore.from_listing(f"{output}/files", written), scale, ["train"])
-    test = DigitFiles(open_store(spark, data_dir), splits=["test"])
-    splits = Splits.of(train.records().union(test.records()), RECORD_ORDER)
+    enlarged = written_store(enlarge_dataset(spark, data_dir, scale, output), output)
+    train = DigitFiles(enlarged, scale, ["train"]).splits()
+    test = DigitFiles(open_store(spark, data_dir), splits=["test"]).splits()
+    splits = Splits(train.train, test.test, train.n_train, test.n_test)
     fitted = fit(splits, [recipe], rounds, shuffled(seed))
     return fitted.save(output).history.drop("model_name")
 
@@ -118,8 +128,8 @@ def train_with_feature_cache(
     files = DigitFiles(open_store(spark, data_dir))
     histories = []
     for run_no in range(1, runs + 1):
-        records, from_cache = files.cached_records(cache)
-        history = fit(Splits.of(records, RECORD_ORDER), [recipe], rounds).history
+        from_cache = files.fill(cache).where("NOT from_cache").isEmpty()
+        history = fit(files.splits(cache), [recipe], rounds).history
         histories.append(
             history.selectExpr(
                 f"{run_no} AS run_no", "round_no", f"{from_cache} AS from_cache", "loss", "accuracy"
@@ -128,6 +138,70 @@ def train_with_feature_cache(
     return reduce(DataFrame.union, histories)
 
 
+def reuse_cache_across_launches(
+    spark: SparkSession,
+    data_dir: str,
+    scales: Sequence[int] = (1, 2, 1),
+    rounds: int = DEFAULT_ROUNDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Launch a cached training from the stored initial model at each of ``scales`` in turn.
+
+    The launches have output folders of their own and find the cache beside them, so no pair is
+    prepared twice. Returns how many pairs each reused and prepared, and its final metrics.
+    """
+    output, reports = output_folder(spark, output, "launches"), []
+    initial = Recipe(TRAINED_MODEL, stored_network(spark, data_dir, INITIAL_MODEL))
+    for launch_no, scale in enumerate(scales, 1):
+        folder, files = f"{output}/launch-{launch_no}", DigitFiles(open_store(spark, data_dir), scale)
+        cache = _shared_cache(spark, data_dir, folder)
+        launch = Launch(spark, folder, files, initial, IN_ORDER, rounds, cache)
+        launch.run()
+        (sources,) = launch.pair_sources.latest().selectExpr(
+            "count_if(from_cache) AS n_reused", "count_if(NOT from_cache) AS n_prepared"
+        ).collect()
+        final = stored_rounds(spark, folder).latest().select("n_train", "loss", "accuracy").first()
+        setting = {"launch_no": launch_no, "scale_factor": scale, "n_train": 0}
+        reports.append(setting | sources.asDict() | (final.asDict() if final else {}))
+    schema = (
+        "launch_no int, scale_factor int, n_reused bigint, n_prepared bigint, n_train bigint,"
+        " loss double, accuracy double"
+    )
+    return local_table(spark, reports, schema)
+
+
+def validate_shards_each_round(
+    spark: SparkSession,
+    data_dir: str,
+    tasks: int = DEFAULT_SHARDS,
+    rounds: int = DEFAULT_ROUNDS,
+    output: str | None = None,
+) -> DataFrame:
+    """Train from the stored initial model, keep every shard's model of every round, and test each.
+
+    The models are tested as read back from ``shard_weights.parquet``. The table ``shard_metrics``
+    has their metrics beside those of their round's average, which shows what averaging gains.
+    """
+    output = output_folder(spark, output, "validate-shards")
+    launch = _from_initial(spark, data_dir, output, tasks, rounds, keep_shards=True)
+    launch.run()
+
+    key = ["round_no", "shard_no"]
+    sizes = read_table(spark, output, "train_runs").select("run_id", "n_inputs", "n_hidden")
+    models = to_model_rows(launch.shard_weights.read().join(sizes, "run_id"), key)
+    models, test = materialize(models.withColumn("split", F.lit("test"))), launch.splits.test
+    averages = launch.history().selectExpr(
+        "round_no",
+        f"n_train DIV {tasks} AS n_samples",
+        "loss AS round_loss",
+        "accuracy AS round_accuracy",
+    )
+    metrics = evaluate_model_rows(models, test, key, ["split"]).join(averages, "round_no").select(
+        *key, "n_samples", "n_test", "loss", "accuracy", "round_loss", "round_accuracy"
+    )
+    return write_once(metrics, f"{output}/shard_metrics")
+
+
 def train_resume_after_stop(
     spark: SparkSession, data_dir: str, stop_after: int = 4, output: str | None = None
 ) -> DataFrame:
@@ -136,11 +210,11 @@ def train_resume_after_stop(
     The second launch knows only what the first one stored.
     """
     output = output_folder(spark, output, "train-resumable")
-    train_resumably(spark, data_dir, output, rounds=stop_after)
-    return train_resumably(spark, data_dir, output)
+    _from_initial(spark, data_dir, output).run(stop_after=stop_after)
+    return train_from_initial_model(spark, data_dir, output)
 
 
-def train_resumably(
+def train_from_initial_model(
     spark: SparkSession,
     data_dir: str,
     output: str,
@@ -149,58 +223,55 @@ def train_resumably(
     time_limit: float | None = None,
     models_dir: str | None = None,
 ) -> DataFrame:
-    """Train from the last round stored in ``output``, or from the initial model, up to ``rounds``.
+    """Train reproducibly, without shuffling, or continue from the last round stored in ``output``.
 
-    Weights and metrics are stored together after every round, and no further round begins once
-    ``time_limit`` seconds have passed. Resuming with other files, another initial model or another
-    number of tasks is refused. Returns all stored rounds, with the launch that trained each.
+    No further round begins once ``time_limit`` seconds have passed. Resuming with other files or
+    settings is refused. Returns all stored rounds, with the launch that trained each.
     """
-    deadline = math.inf if time_limit is None else time.monotonic() + time_limit
-    initial = stored_network(spark, models_dir or data_dir, INITIAL_MODEL)
-    files = DigitFiles(open_store(spark, data_dir))
-    sources = files.pairs.where("status = 'ok'").select("images", "labels")
-    job_key = fingerprint(sources, tasks, initial.weights.tobytes())
-
-    stored = _stored_rounds(spark, output)
-    last = stored.latest().first()
-    if last is None:
-        start, finished, launch_no = initial, 0, 1
-    elif last.job_key == job_key:
-        start, finished, launch_no = network_of(last), last.round_no, last.launch_no + 1
-    else:
-        raise ValueError(f"{output} belongs to a job with other inputs or another number of tasks")
-
-    launch = {"launch_no": F.lit(launch_no), "job_key": F.lit(job_key)}
-    remaining = _tested_rounds(files, Recipe(TRAINED_MODEL, start, tasks), finished, rounds)
-    with closing(remaining):
-        for round_no, tested in enumerate(remaining, finished + 1):
-            stored.write(tested.withColumns(launch), round_no)
-            if time.monotonic() >= deadline:
-                break
-    return stored.read().select("round_no", "launch_no", "loss", "accuracy")
+    launch = _from_initial(spark, data_dir, qualify(spark, output), tasks, rounds, models_dir)
+    launch.run(time_limit)
+    return launch.history().select("round_no", "launch_no", "loss", "accuracy")
 
 
 def newest_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last round in the output folder of a resumable job, laid out like ``model_weights``."""
-    return to_stored_weights(_stored_rounds(spark, data_dir).latest())
-
-
-def _stored_rounds(spark: SparkSession, output: str) -> VersionedTable:
-    return VersionedTable(spark, f"{output}/rounds", STORED_ROUND_SCHEMA)
-
-
-def _tested_rounds(
-    files: DigitFiles, recipe: Recipe, finished: int, rounds: int
-) -> Iterator[DataFrame]:
-    """Yield the model row and test metrics of each round that follows the ``finished`` ones."""
-    if finished >= rounds:
-        return
-    splits = Splits.of(files.records(), RECORD_ORDER)
-    if not (splits.n_test and recipe.count_records(splits)):
-        return
-    models = starting_models(splits, [recipe], finished)
-    with open_trainer(splits, [recipe]) as trainer:
-        for _ in range(finished, rounds):
-            models = trainer.train_rounds(models)
-            metrics = history_of(splits, [recipe], fetch_models(models)).drop("n_train")
-            yield models.join(metrics, ["model_name", "round_no"])
+    return to_stored_weights(stored_rounds(spark, data_dir).latest())
+
+
+def _from_scratch(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    scale: int,
+    tasks: int,
+    rounds: int,
+    seed: int,
+    cache: PairTable | None,
+    keep_shards: bool = False,
+) -> Launch:
+    recipe = Recipe(TRAINED_MODEL, Network.random(seed=seed), tasks)
+    files = DigitFiles(open_store(spark, data_dir), scale)
+    return Launch(spark, output, files, recipe, shuffled(seed), rounds, cache, keep_shards)
+
+
+def _from_initial(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    tasks: int = DEFAULT_SHARDS,
+    rounds: int = DEFAULT_ROUNDS,
+    models_dir: str | None = None,
+    keep_shards: bool = False,
+) -> Launch:
+    initial = stored_network(spark, models_dir or data_dir, INITIAL_MODEL)
+    recipe, files = Recipe(TRAINED_MODEL, initial, tasks), DigitFiles(open_store(spark, data_dir))
+    return Launch(spark, output, files, recipe, IN_ORDER, rounds, keep_shards=keep_shards)
+
+
+def _shared_cache(
+    spark: SparkSession, data_dir: str, output: str | None, cache_dir: str | None = None
+) -> PairTable:
+    """A data folder's feature cache, at a place that later launches arrive at too."""
+    parent = lasting_folder(spark) if output is None else posixpath.dirname(qualify(spark, output))
+    name = hashlib.sha256(qualify(spark, data_dir).encode()).hexdigest()[:16]
+    return feature_cache(spark, cache_dir or f"{parent}/feature-cache-{name}")

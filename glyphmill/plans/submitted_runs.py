@@ -1,6 +1,7 @@
 """The job that works through ``train_runs``, the queue of submitted training runs."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from glyphmill.functions.labels import is_class
 from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Network
 from glyphmill.operators.fitting import HISTORY_SCHEMA, Fitted
-from glyphmill.operators.fleet import fit_fleet
+from glyphmill.operators.fleet import SMALL_MODEL_WORK, fit_fleet, fits_one_task, work_per_round
 from glyphmill.operators.models import to_weights_table
 from glyphmill.operators.numbering import number_rows
 from glyphmill.operators.pair_table import PairTable, feature_cache, read_cached_splits
@@ -17,12 +18,19 @@ from glyphmill.operators.sharding import require_count
 from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, shuffled
 from glyphmill.sources.file_store import FileStore, open_store
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs
-from glyphmill.sources.idx_reader import read_labels, read_pairs, split_members
+from glyphmill.sources.idx_reader import (
+    read_labels,
+    read_pairs,
+    split_members,
+    store_without_images,
+)
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table
 from glyphmill.sources.versioned import VersionedTable
 
+# A stop loses one wave at most: so many runs, or about a minute of work for every core.
 RUNS_PER_WAVE = 50_000
+WAVE_WORK_PER_CORE = 60 * SMALL_MODEL_WORK
 
 SUMMARY_SCHEMA = (
     "run_id bigint, model_name string, n_train bigint, n_test bigint, loss double, accuracy double"
@@ -80,9 +88,9 @@ def train_submitted_runs(
 ) -> DataFrame:
     """Train every submitted run with its own folder and options, or say why it was refused.
 
-    Runs are trained side by side and stored in waves; a restart skips those that are stored and
-    checks the refused ones again. Runs that ask for the same thing share one training, since the
-    starting weights and the shuffling are seeded alike.
+    Runs are trained side by side and stored in waves, the quickest first; a restart skips those
+    that are stored and checks the refused ones again. Runs that ask for the same thing share one
+    training, since the starting weights and the shuffling are seeded alike.
     """
     require_count("runs_per_wave", runs_per_wave, 1)
     store = open_store(spark, data_dir)
@@ -91,17 +99,16 @@ def train_submitted_runs(
     submitted = with_defaults(read_table(spark, data_dir, "train_runs"))
     pending = submitted.join(results.summary(), "run_id", "left_anti")
     members = split_members(store, scales=None)
-    pairs = materialize(_usable_pairs(store, members))
+    pairs = materialize(_usable_pairs(store, store_without_images(members)))
     runs = materialize(_check_runs(pending, pairs))
     accepted = runs.where("status IS NULL")
 
-    n_waves = math.ceil(accepted.count() / runs_per_wave)
-    if n_waves:
+    waves = list(_waves(accepted, rounds, runs_per_wave))
+    if waves:
         cache = feature_cache(spark, f"{output}/cache")
         records = _load_records(store, members, _needed_pairs(pairs, accepted), cache)
-        for wave in range(n_waves):
-            in_wave = accepted.where(f"pmod(xxhash64(model_name), {n_waves}) = {wave}")
-            results.add(in_wave, _train(in_wave, records, rounds))
+        for wave in waves:
+            results.add(wave, _train(wave, records, rounds))
 
     refused = runs.where("status IS NOT NULL").select("run_id", "status")
     return results.summary().unionByName(refused, allowMissingColumns=True)
@@ -156,6 +163,23 @@ def _check_runs(runs: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _waves(runs: DataFrame, rounds: int, runs_per_wave: int) -> Iterator[DataFrame]:
+    """Runs of like length go together, so that none waits for a far longer one to be stored."""
+    shard_work = work_per_round() / F.col("n_shards") / SMALL_MODEL_WORK
+    length = F.when(fits_one_task(), 0).otherwise(F.greatest(F.ceil(F.log(8.0, shard_work)), F.lit(1)))
+    wave_work = WAVE_WORK_PER_CORE * runs.sparkSession.sparkContext.defaultParallelism / rounds
+    runs = runs.withColumn("length", length)
+    trainings = runs.groupBy("length", "model_name").agg(
+        F.count("*").alias("n_runs"), F.max(work_per_round()).alias("work")
+    )
+    totals = trainings.groupBy("length").agg(F.count("*"), F.sum("n_runs"), F.sum("work"))
+    for length, n_models, n_runs, work in sorted(totals.collect()):
+        n_waves = min(n_models, math.ceil(max(n_runs / runs_per_wave, work / wave_work)))
+        for wave in range(n_waves):
+            in_wave = f"length = {length} AND pmod(xxhash64(model_name), {n_waves}) = {wave}"
+            yield runs.where(in_wave).drop("length")
+
+
 def _needed_pairs(pairs: DataFrame, runs: DataFrame) -> DataFrame:
     """The pairs that the runs read; one ``is_cached`` if any of its runs asks for caching."""
     uses = runs.selectExpr("explode(array(train_set, test_set)) AS pair", "is_cached")
@@ -167,8 +191,8 @@ def _load_records(
     store: FileStore, members: DataFrame, pairs: DataFrame, cache: PairTable
 ) -> DataFrame:
     """Each pair's usable records, read once however many runs share them, numbered without gaps."""
-    cache.refresh(store, pairs.where("is_cached"))
-    cached = read_cached_splits(cache)
+    cache.refresh(store, pairs.where("is_cached"), keep_others=True)
+    cached = read_cached_splits(cache, pairs.where("is_cached"))
     uncached = members.join(pairs.where("NOT is_cached").select(PAIR_KEY), PAIR_KEY, "left_semi")
     decoded = read_pairs(store, uncached).where(is_class()).select(cached.columns)
     records = decoded.union(cached).selectExpr(

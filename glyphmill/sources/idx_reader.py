@@ -23,6 +23,7 @@ from glyphmill.sources.idx_catalog import (
     pair_members,
     scale_suffix,
 )
+from glyphmill.sources.scratch import materialize
 
 # A test split is the first 10,000 records of its pair.
 TEST_RECORDS = 10_000
@@ -49,16 +50,24 @@ def read_images(
 
 
 def read_labels(
-    store: FileStore, files: DataFrame, block_records: int = BLOCK_RECORDS
+    store: FileStore,
+    files: DataFrame,
+    block_records: int = BLOCK_RECORDS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per label: ``file_path``, ``record_no`` and ``label``, which may exceed 9."""
+    """One row per label: ``file_path``, the file's ``carry`` columns, ``record_no`` and ``label``.
+
+    A label may exceed 9.
+    """
     blocks = _cut_blocks(store, files.where(is_sound(LABEL_MAGIC)), block_records).select(
-        "file_path", "block_start", "block_size", "piece"
+        "file_path", *carry, "block_start", "block_size", "piece"
     )
     fetched = store.spread(blocks, ["file_path", "block_start"]).withColumn(
         "label_block", store.fetch("piece")
     )
-    return _one_row_per_record(fetched).selectExpr("file_path", "record_no", _label("block_start"))
+    return _one_row_per_record(fetched).selectExpr(
+        "file_path", *carry, "record_no", _label("block_start")
+    )
 
 
 def read_pairs(
@@ -135,6 +144,11 @@ def split_members(
     )
 
 
+def store_without_images(members: DataFrame) -> DataFrame:
+    """Store all that describing pairs and reading labels need, so that they share one pass."""
+    return materialize(members.withColumn("content", F.expr("IF(holds_images, NULL, content)")))
+
+
 def _cut_blocks(store: FileStore, files: DataFrame, block_records: int) -> DataFrame:
     """One row per block of each file's range, with ``block_start``, ``block_size`` and ``piece``.
 

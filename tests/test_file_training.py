@@ -1,11 +1,17 @@
 """Jobs that train from IDX files."""
 
+from itertools import count
+from types import SimpleNamespace
+
 import pytest
 
 from glyphmill.operators import pair_table
+from glyphmill.operators.digit_files import DigitFiles
 from glyphmill.operators.training import ShardTrainer
-from glyphmill.plans import file_training, scalability
+from glyphmill.plans import file_training, scalability, shard_reports
+from glyphmill.sources.file_store import open_store
 from tests import builders, serial
+from tests.comparing import assert_same_rows
 
 TRAIN_FILES, TEST_FILES = ".*/train-images-idx3-ubyte", ".*/t10k-images-idx3-ubyte"
 
@@ -21,6 +27,19 @@ def models(handmade):
     return serial.train(serial.stored_parameters(handmade, "initial"), shards, 10)
 
 
+@pytest.fixture
+def decodings(monkeypatch):
+    """The calls by which a cache has read pairs from their files."""
+    calls, read_pairs = [], pair_table.read_pairs
+
+    def counting(*arguments):
+        calls.append(arguments)
+        return read_pairs(*arguments)
+
+    monkeypatch.setattr(pair_table, "read_pairs", counting)
+    return calls
+
+
 def test_the_classifier_learns_and_reports_its_last_round(spark, data_dir, tmp_path):
     rows = file_training.train_digit_classifier(spark, data_dir, output=str(tmp_path)).collect()
     train, held_out = (serial.file_records(data_dir, files) for files in (TRAIN_FILES, TEST_FILES))
@@ -64,14 +83,16 @@ def test_training_on_enlarged_files_ignores_stale_stored_copies(
     assert (tmp_path / "files" / "mail room" / "süd" / "train-labels-idx1-ubyte-3").exists()
 
 
-def test_the_second_cached_run_decodes_nothing(spark, handmade, models, held_out, monkeypatch):
-    decodings, read_pairs = [], pair_table.read_pairs
+def test_records_are_numbered_across_blocks_folders_and_invalid_labels(spark, tmp_path):
+    labels = {"/b": [99, 1, 2], "/a": [10 if k % 1365 == 0 else k % 10 for k in range(4200)]}
+    for folder, own in labels.items():
+        builders.write_tree(tmp_path, builders.pair(f"{folder}/train", own))
+    train = DigitFiles(open_store(spark, str(tmp_path))).splits().train
+    expected = enumerate(label for label in labels["/a"] + labels["/b"] if label < 10)
+    assert sorted(train.select("record_no", "label").collect()) == list(expected)
 
-    def counting(*arguments):
-        decodings.append(arguments)
-        return read_pairs(*arguments)
 
-    monkeypatch.setattr(pair_table, "read_pairs", counting)
+def test_the_second_cached_run_decodes_nothing(spark, handmade, models, held_out, decodings):
     rows = file_training.train_with_feature_cache(spark, handmade, rounds=2).collect()
     assert len(decodings) == 1
     assert {(row.run_no, row.from_cache) for row in rows} == {(1, False), (2, True)}
@@ -79,6 +100,43 @@ def test_the_second_cached_run_decodes_nothing(spark, handmade, models, held_out
         serial.assert_history([row for row in rows if row.run_no == run_no], models[:2], held_out)
 
 
+def test_launches_at_other_scales_keep_each_others_cache_entries(
+    spark, handmade, models, held_out, decodings
+):
+    rows = sorted(file_training.reuse_cache_across_launches(spark, handmade, rounds=1).collect())
+    assert [row[:5] for row in rows] == [(1, 1, 0, 8, 184), (2, 2, 3, 3, 300), (3, 1, 8, 0, 184)]
+    assert len(decodings) == 2
+    assert rows[0][5:] == pytest.approx(serial.metrics(models[0], held_out)) == rows[2][5:]
+
+
+def test_a_scaled_and_cached_job_resumes_and_shares_its_cache(spark, handmade, tmp_path, decodings):
+    job = {"scale": 2, "caching": True, "rounds": 3}
+    whole = file_training.train_digit_classifier(spark, handmade, output=f"{tmp_path}/a", **job)
+    resumed = file_training.train_resumably(spark, handmade, output=f"{tmp_path}/b", **job)
+    assert [row.launch_no for row in resumed.collect()] == [1, 2, 2]
+    assert_same_rows(resumed.drop("launch_no").toArrow(), whole.toArrow())
+    assert len(decodings) == 1
+    endings = spark.read.parquet(f"{tmp_path}/b/launches").select("launch_no", "status")
+    assert sorted(endings.collect()) == [(1, "stopped"), (2, "finished")]
+    with pytest.raises(ValueError, match="other inputs"):
+        file_training.train_resumably(spark, handmade, rounds=3, output=f"{tmp_path}/b")
+
+
+def test_every_shard_of_every_round_is_stored_and_tested(spark, handmade, models, held_out, tmp_path):
+    result = file_training.validate_shards_each_round(spark, handmade, 4, 2, str(tmp_path))
+    shards = serial.shards_of(serial.file_records(handmade, TRAIN_FILES), 4)
+    expected = [
+        (round_no, shard_no, len(shard), len(held_out))
+        + serial.metrics(serial.epoch(start, shard), held_out)
+        + serial.metrics(models[round_no - 1], held_out)
+        for round_no, start in [(1, serial.stored_parameters(handmade, "initial")), (2, models[0])]
+        for shard_no, shard in enumerate(shards)
+    ]
+    assert sorted(result.collect()) == [pytest.approx(row, abs=1e-7) for row in expected]
+    audit = shard_reports.audit_training_rounds(spark, str(tmp_path))
+    assert sorted(audit.select("round_no", "complete").collect()) == [(1, True), (2, True)]
+
+
 def test_a_resumed_job_equals_an_uninterrupted_one(spark, handmade, models, held_out):
     rows = sorted(file_training.train_resume_after_stop(spark, handmade).collect())
     assert [row.launch_no for row in rows] == [1] * 4 + [2] * 6
@@ -88,24 +146,24 @@ def test_a_resumed_job_equals_an_uninterrupted_one(spark, handmade, models, held
 def test_resuming_skips_stored_rounds_and_ignores_a_half_written_one(
     spark, handmade, delivered, models, held_out, tmp_path, monkeypatch
 ):
-    output = str(tmp_path)
-    assert file_training.train_resumably(spark, handmade, output, time_limit=0).count() == 1
+    output, launch = str(tmp_path), file_training.train_from_initial_model
+    assert launch(spark, handmade, output, rounds=2, time_limit=0).count() == 1
     # A made-up torn write: data without the marker of a finished one.
     builders.write_tree(tmp_path, {"/rounds/version=2/write_id=torn/part-0.parquet": b"PAR1"})
 
-    rows = sorted(file_training.train_resumably(spark, handmade, output, rounds=2).collect())
+    rows = sorted(launch(spark, handmade, output, rounds=2).collect())
     assert [row.launch_no for row in rows] == [1, 2]
     serial.assert_history(rows, models[:2], held_out)
     stored = serial.parameters_of(file_training.newest_weights(spark, output).collect())
     assert serial.flatten(stored) == pytest.approx(serial.flatten(models[1]), abs=1e-7)
 
     monkeypatch.delattr(ShardTrainer, "train_rounds")
-    relaunched = file_training.train_resumably(spark, handmade, output, rounds=2)
+    relaunched = launch(spark, handmade, output, rounds=2)
     assert sorted(relaunched.collect()) == rows
     with pytest.raises(ValueError, match="another number of tasks"):
-        file_training.train_resumably(spark, handmade, output, tasks=5)
+        launch(spark, handmade, output, tasks=5)
     with pytest.raises(ValueError, match="other inputs"):
-        file_training.train_resumably(spark, delivered, output, models_dir=handmade)
+        launch(spark, delivered, output, models_dir=handmade)
 
 
 def test_scalability_is_measured_for_every_setting(spark, handmade):
@@ -118,8 +176,19 @@ def test_scalability_is_measured_for_every_setting(spark, handmade):
         for outcome in [(1, "too_few", None), (2, "measured", n_records + 1)]
     ]
     assert all(row.load_seconds > 0 and row.seconds_per_round > 0 for row in rows[1::2])
+    assert len({row.load_seconds for row in rows}) == len(rows)
 
 
 def test_nothing_is_measured_after_the_time_limit(spark, handmade):
     rows = scalability.measure_training_scalability(spark, handmade, time_limit=0).collect()
     assert [(row.status, row.load_seconds) for row in rows] == [("out_of_time", None)] * 8
+
+
+@pytest.mark.parametrize("ticks, n_rounds", [(6, 0), (8, 1)])
+def test_no_step_begins_after_the_time_limit(spark, handmade, monkeypatch, ticks, n_rounds):
+    # Every look at this clock takes a second; opening, loading and placing look twice each.
+    monkeypatch.setattr(scalability, "time", SimpleNamespace(monotonic=count().__next__))
+    timings = scalability.measure_training_scalability(spark, handmade, time_limit=ticks)
+    first, *later = sorted(timings.collect())
+    assert (first.status, first.load_seconds, first.n_rounds) == ("out_of_time", 2, n_rounds)
+    assert {(row.status, row.load_seconds) for row in later} == {("out_of_time", None)}

@@ -4,7 +4,7 @@ import pytest
 
 from glyphmill.plans import submitted_runs
 from glyphmill.plans.submitted_runs import RunResults, train_submitted_runs
-from tests import serial
+from tests import builders, serial
 
 
 @pytest.fixture(scope="module")
@@ -62,3 +62,23 @@ def test_the_stored_weights_have_the_reported_metrics(
 def test_a_restart_trains_nothing_again(spark, handmade, output, outcomes, monkeypatch):
     monkeypatch.delattr(submitted_runs, "fit_fleet")
     assert sorted(train_submitted_runs(spark, handmade, output=output).collect()) == outcomes
+
+
+def test_quick_runs_are_stored_before_a_long_one_can_fail(spark, tmp_path, monkeypatch):
+    files = builders.pair("/a/train", builders.cycle(8)) | builders.pair("/a/t10k", [1])
+    runs = [(size, "/a", None, None, None, None, size, builders.march(1)) for size in (5, 100_000)]
+    tables = {"idx_files": builders.file_rows(files), "train_runs": runs}
+    data, trained = builders.write_tables(tmp_path / "data", tables), []
+    fit_fleet = submitted_runs.fit_fleet
+
+    def fail_on_the_long_run(plans, *arguments):
+        trained.append([plan.n_hidden for plan in plans.collect()])
+        if 100_000 in trained[-1]:
+            raise OSError("the cluster went away")
+        return fit_fleet(plans, *arguments)
+
+    monkeypatch.setattr(submitted_runs, "fit_fleet", fail_on_the_long_run)
+    for _ in range(2):
+        with pytest.raises(OSError, match="went away"):
+            train_submitted_runs(spark, data, output=f"{tmp_path}/out")
+    assert trained == [[5], [100_000], [100_000]]
