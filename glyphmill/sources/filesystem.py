@@ -33,11 +33,6 @@ def qualify(spark: SparkSession, path: str | os.PathLike) -> str:
     return default.rstrip("/") + path.rstrip("/")
 
 
-def without_scheme(uri: str) -> str:
-    """The part of a qualified path that follows its scheme and host."""
-    return _URI.fullmatch(uri)["path"]
-
-
 def locate(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified path, and the path within it."""
     scheme, authority, path = _URI.fullmatch(uri).groups(default="")

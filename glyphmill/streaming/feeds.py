@@ -1,5 +1,6 @@
 """Read input tables as streams, and run streams with their progress kept beside their output."""
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -7,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from glyphmill.session import fill_in_settings
-from glyphmill.sources.scratch import short_lived_scratch
+from glyphmill.sources.file_store import LISTING_SCHEMA, list_tree
+from glyphmill.sources.scratch import materialize, short_lived_scratch
 from glyphmill.sources.tables import SCHEMAS
+from glyphmill.sources.versioned import VersionedTable
 
 # A backlog is worked off in batches of this size, so that a failure loses one batch at most.
 BYTES_PER_BATCH = 256 << 30
 
+# The first launch fixes the partitions of the state, and a cluster may still be growing by then.
+MIN_CLUSTER_STATE_PARTITIONS = 200
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -29,18 +35,10 @@ class Feed:
     files_per_batch: int | None = None
     interval: str | None = None
 
-    def reader(self) -> DataStreamReader:
-        """A file stream reader with batches limited by files if that was asked, else by bytes."""
-        # By default Spark ignores a file whose time stamp is a week older than the newest one's.
-        reader = self.spark.readStream.option("maxFileAge", "36500d")
-        if self.files_per_batch is None:
-            return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch)
-
     def read_table(self, data_dir: str, name: str) -> DataFrame:
         """An input table as a stream of the Parquet files that arrive in it."""
         # A file stream refuses the path of a single file, but not a pattern that matches one.
-        return self.reader().schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+        return self._reader().schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
     def process_batches(self, rows: DataFrame, step: Callable[[DataFrame, int], None]) -> None:
         """Run a stream by calling ``step`` with each batch and its number.
@@ -55,6 +53,37 @@ class Feed:
 
         self._run(rows.writeStream.outputMode("update").foreachBatch(run_step))
 
+    def process_new_files(self, root: str, step: Callable[[DataFrame, int], None]) -> None:
+        """Like :meth:`process_batches`, for the listing of the files that appear below ``root``.
+
+        Spark's file source passes over empty files and over names that begin with ``_`` or ``.``,
+        so the executors list the tree instead. A batch is noted in ``arrivals`` before its step
+        and in ``arrivals_done`` after it; one that is only in the first is delivered again.
+        """
+        arrivals = VersionedTable(self.spark, f"{self.output}/arrivals", LISTING_SCHEMA)
+        done = VersionedTable(self.spark, f"{self.output}/arrivals_done", "batch_id bigint")
+
+        def deliver_open_batches() -> None:
+            for batch_id in sorted(set(arrivals.versions()).difference(done.versions())):
+                with short_lived_scratch(self.spark):
+                    step(arrivals.read([batch_id]).drop("version"), batch_id)
+                done.write_row({"batch_id": batch_id}, batch_id)
+
+        def look(*_) -> None:
+            deliver_open_batches()
+            with short_lived_scratch(self.spark):
+                listing = list_tree(self.spark, root)
+                new = materialize(listing.join(arrivals.read(), "file_path", "left_anti"))
+                n_batches = self._count_batches(new)
+                for part in range(n_batches):
+                    arrivals.write(new.where(f"pmod(hash(file_path), {n_batches}) = {part}"))
+            deliver_open_batches()
+
+        if self.interval is None:
+            look()
+        else:
+            self._run(self.spark.readStream.format("rate").load().writeStream.foreachBatch(look))
+
     def append_to_table(self, rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
         """Run a stream by appending each row exactly once to a Parquet table, and return that."""
         path = f"{self.output}/{table}"
@@ -62,15 +91,31 @@ class Feed:
         self._run(writer.partitionBy(*partition_by))
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _reader(self) -> DataStreamReader:
+        """A file stream reader with batches limited by files if that was asked, else by bytes."""
+        # By default Spark ignores a file whose time stamp is a week older than the newest one's.
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
+        if self.files_per_batch is None:
+            return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+        return reader.option("maxFilesPerTrigger", self.files_per_batch)
+
+    def _count_batches(self, files: DataFrame) -> int:
+        n_files, n_bytes = files.selectExpr("count(*)", "nvl(sum(n_bytes + 1), 0)").first()
+        if self.files_per_batch is None:
+            return math.ceil(n_bytes / BYTES_PER_BATCH)
+        return math.ceil(n_files / self.files_per_batch)
+
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger)
 
         # Rows may be repeated or late without limit, so state only grows. Unless the session says
         # otherwise it lies in RocksDB, beyond the limits of the heap, with one partition per core.
+        context = self.spark.sparkContext
+        floor = 1 if context.master.startswith("local") else MIN_CLUSTER_STATE_PARTITIONS
         state_settings = {
             "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism),
+            "spark.sql.shuffle.partitions": str(max(floor, context.defaultParallelism)),
         }
         borrowed = fill_in_settings(self.spark, state_settings)
         try:

@@ -1,7 +1,5 @@
 """The stream of arriving IDX files."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from glyphmill.operators.pair_table import (
     to_sample_rows,
 )
 from glyphmill.sources.file_store import FileStore, FolderStore, TableStore, has_file_table
-from glyphmill.sources.filesystem import qualify, without_scheme
+from glyphmill.sources.filesystem import qualify
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs, pair_members, unsound_pairs
 from glyphmill.sources.idx_reader import read_pairs
 from glyphmill.sources.scratch import materialize, output_folder
@@ -39,10 +37,8 @@ def stream_idx_ingest(
         spark, f"{feed.output}/samples", f"{PAIR_KEY_SCHEMA}, {SAMPLE_ROW_SCHEMA}", "outcome"
     )
     refused = refused_pairs_table(spark, feed.output)
-    arrivals, store_of = _watch(feed, qualify(spark, data_dir))
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        store = store_of(batch)
+    def ingest(store: FileStore, batch_id: int) -> None:
         arrived = pair_members(store.files).where("suffix = ''")
         held = VersionedTable(spark, f"{feed.output}/held", arrived.schema.toNullable().toDDL())
         # A path arrives only once, so a held file is picked up exactly once: by its partner.
@@ -56,29 +52,13 @@ def stream_idx_ingest(
         refused.write(unsound_pairs(pairs.where(~is_half)), batch_id)
         samples.write(to_sample_rows(read_pairs(store, members)), batch_id)
 
-    feed.process_batches(arrivals, ingest)
+    root = qualify(spark, data_dir)
+    if has_file_table(root):
+        rows = feed.read_table(root, "idx_files")
+        feed.process_batches(rows, lambda new, no: ingest(TableStore.from_rows(new), no))
+    else:
+        feed.process_new_files(root, lambda new, no: ingest(FolderStore.from_listing(root, new), no))
     loaded = samples.read().where("outcome = 'loaded'")
     return unpack_pixels(
         loaded.select("folder", "split", "record_no", "pixels", "label", "ready_at")
     )
-
-
-def _watch(feed: Feed, root: str) -> tuple[DataFrame, Callable[[DataFrame], FileStore]]:
-    """The stream of a data folder's new files, and how to read a batch of it as a store."""
-    if has_file_table(root):
-        return feed.read_table(root, "idx_files"), TableStore.from_rows
-
-    # Leaving out ``content`` makes this a stream of names, so no file is too large for it.
-    listing = (
-        feed.reader()
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .option("recursiveFileLookup", True)
-        .load(root, "binaryFile")
-    )
-    path = F.regexp_replace("path", r"^[^:]*:(//[^/]*)?", "")
-    files = listing.select(
-        F.substr(path, F.lit(len(without_scheme(root)) + 1)).alias("file_path"),
-        F.col("length").alias("n_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-    return files, lambda batch: FolderStore.from_listing(root, batch)

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from glyphmill.functions.labels import cross_entropy
 from glyphmill.functions.network import Network
 from glyphmill.functions.pixels import is_digit_image
 from glyphmill.operators.fitting import Recipe, Splits, fetch_models, open_trainer, starting_models
 from glyphmill.operators.metrics import loss_and_accuracy
 from glyphmill.operators.models import INITIAL_MODEL, SERVING_MODEL, TRAINED_MODEL, stored_network
-from glyphmill.operators.packing import pack_any_pixels, unpack_any_pixels
-from glyphmill.operators.samples import once_per_sample, packed_samples, thin_out_copies
-from glyphmill.operators.scoring import classify_or_reject, score_images
+from glyphmill.operators.packing import pack_any_pixels, pack_pixels, unpack_any_pixels
+from glyphmill.operators.samples import once_per_sample, thin_out_copies
+from glyphmill.operators.scoring import classify, classify_or_reject, score_images
 from glyphmill.operators.sharding import DEFAULT_SHARDS, require_count
 from glyphmill.operators.training import MODEL_SCHEMA, shuffled
 from glyphmill.sources.scratch import materialize, output_folder
 from glyphmill.sources.tables import read_table
 from glyphmill.sources.versioned import KeyedTable, VersionedTable
 from glyphmill.streaming.feeds import Feed
+from glyphmill.streaming.label_lookup import LabelLookup
 
 DAILY_SCHEMA = "scan_day date, n_samples bigint, loss double, accuracy double"
 
@@ -98,22 +100,25 @@ def stream_daily_metrics(
 ) -> DataFrame:
     """Keep a model's loss and accuracy per UTC scan day up to date in the table ``metrics``."""
     feed = Feed(spark, output_folder(spark, output, "stream-metrics"), files_per_batch, interval)
-    scores = score_images(
-        feed.read_table(data_dir, "images"),
-        read_table(spark, data_dir, "image_labels"),
-        stored_network(spark, data_dir, model),
-        "scanned_at",
-    )
-    utc_day = F.expr(f"int(floor(unix_seconds(scanned_at) / {SECONDS_PER_DAY}))")
-    dated = scores.withColumn("scan_day", F.date_from_unix_date(utc_day))
-    daily = loss_and_accuracy(dated, ["scan_day"])
-
+    labels = LabelLookup(read_table(spark, data_dir, "image_labels"))
     table = KeyedTable(spark, f"{feed.output}/metrics", DAILY_SCHEMA, ["scan_day"])
 
-    def upsert(changed_days: DataFrame, batch_id: int) -> None:
-        table.replace(materialize(changed_days), version=batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        scores = labels.attach(materialize(batch)).withColumn("loss", cross_entropy())
+        added = materialize(loss_and_accuracy(scores, ["scan_day"]))
+        earlier = table.read().join(added, "scan_day", "left_semi")
+        changed_days = added.unionByName(earlier).groupBy("scan_day").agg(
+            F.expr("sum(n_samples) AS n_samples"),
+            F.expr("sum(n_samples * loss) / sum(n_samples) AS loss"),
+            F.expr("sum(round(n_samples * accuracy)) / sum(n_samples) AS accuracy"),
+        )
+        table.replace(changed_days, version=batch_id)
 
-    feed.process_batches(daily, upsert)
+    utc_day = F.expr(f"int(floor(unix_seconds(scanned_at) / {SECONDS_PER_DAY}))")
+    images = feed.read_table(data_dir, "images").where(is_digit_image())
+    dated = images.select("sample_id", F.date_from_unix_date(utc_day).alias("scan_day"), "pixels")
+    classified = classify(dated, stored_network(spark, data_dir, model))
+    feed.process_batches(once_per_sample(classified), upsert)
     return table.read()
 
 
@@ -133,14 +138,14 @@ def stream_train_rounds(
     require_count("n_shards", n_shards, 1)
     feed = Feed(spark, output_folder(spark, output, "stream-train"), files_per_batch, interval)
     labels = read_table(spark, data_dir, "image_labels")
-    initial = stored_network(spark, data_dir, INITIAL_MODEL)
+    lookup, initial = LabelLookup(labels), stored_network(spark, data_dir, INITIAL_MODEL)
     stored = VersionedTable(spark, f"{feed.output}/models", MODEL_SCHEMA)
 
     def newest_network() -> Network:
         return next((model.network for model in fetch_models(stored.latest())), initial)
 
     def train_batch(batch: DataFrame, batch_id: int) -> None:
-        samples = materialize(batch)
+        samples = lookup.attach(materialize(batch))
         versions = stored.versions()
         if batch_id in versions or samples.isEmpty():
             return
@@ -151,7 +156,8 @@ def stream_train_rounds(
         stored.write(trained, batch_id)
 
     arriving = feed.read_table(data_dir, "images").where("split = 'train'")
-    feed.process_batches(packed_samples(arriving, labels, "split"), train_batch)
+    usable = arriving.where(is_digit_image()).select("sample_id", "split", "pixels")
+    feed.process_batches(once_per_sample(pack_pixels(usable)), train_batch)
 
     (n_train,) = stored.read().selectExpr("nvl(sum(n_train), 0)").first()
     tests = read_table(spark, data_dir, "images").where("split = 'test'")

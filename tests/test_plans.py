@@ -6,8 +6,13 @@ import pytest
 
 from glyphmill.functions.network import Network
 from glyphmill.operators import training
+from glyphmill.operators.digit_files import DigitFiles
 from glyphmill.operators.fitting import Recipe, Splits, fit
-from glyphmill.plans import evaluation, files, preparation, shard_reports
+from glyphmill.operators.pair_table import feature_cache
+from glyphmill.plans import enlargement, evaluation, files, preparation, shard_reports
+from glyphmill.sources import idx_writer
+from glyphmill.sources.file_store import open_store
+from glyphmill.streaming.label_lookup import LabelLookup
 from tests import builders
 
 
@@ -63,6 +68,41 @@ def test_files_in_folders_are_fetched_after_the_shuffle(spark, tmp_path, plan_of
     assert plan.rindex("ArrowEvalPython") < plan.index("Exchange")
 
 
+def test_enlarging_sifts_its_sources_and_then_shuffles_them_once(
+    spark, handmade, plan_of, monkeypatch
+):
+    plans, checkpoint = [], idx_writer.checkpoint
+
+    def recording(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(idx_writer, "checkpoint", recording)
+    enlargement.enlarge_dataset(spark, handmade)
+    (plan,) = plans
+    assert sum(bool(re.search(r"\b(records|content|file_bytes)#", row)) for row in shuffled_columns(plan)) == 1
+    assert re.search(r" Exchange.*\n(.*(Project|Filter).*\n)*.*BroadcastHashJoin", plan), plan
+
+
+def test_training_from_files_neither_sorts_nor_copies_pixels(spark, handmade, plan_of, tmp_path):
+    digits, cache = DigitFiles(open_store(spark, handmade)), feature_cache(spark, str(tmp_path))
+    plan = plan_of(digits.splits().train)
+    assert "rangepartitioning" not in plan and "idx_files.parquet" in plan
+
+    digits.fill(cache)
+    plan = plan_of(digits.splits(cache).train)
+    assert f"{tmp_path}/rows" in plan and not re.search("rangepartitioning|features#|idx_files", plan)
+
+
+def test_a_batch_reads_and_moves_only_its_own_labels(spark, plan_of):
+    lookup = LabelLookup(spark.range(1000).selectExpr("id AS sample_id", "int(id % 12) AS label"))
+    labelled = lookup.attach(spark.range(500, 504).toDF("sample_id"))
+    plan = plan_of(labelled, "simple")
+    assert "GreaterThanOrEqual(sample_id,500), LessThanOrEqual(sample_id,503)" in plan
+    assert re.search(r"BroadcastHashJoin .*LeftSemi.*\n.*Filter.*\n.*FileScan", plan)
+    assert sorted(labelled.collect()) == [(500, 8), (501, 9)]
+
+
 def test_auditing_shuffles_no_weights(spark, handmade, plan_of):
     shuffles = shuffled_columns(plan_of(shard_reports.audit_training_rounds(spark, handmade)))
     assert shuffles and not any("weight" in columns for columns in shuffles)

@@ -4,6 +4,7 @@ import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from queue import SimpleQueue
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from glyphmill.sources.filesystem import list_folder
 from glyphmill.sources.scratch import shared_folder
 from glyphmill.sources.versioned import VersionedTable
 from glyphmill.streaming import file_feed, image_feed, streams_sql, weight_feed
+from glyphmill.streaming.feeds import Feed
 from tests import builders, serial
 from tests.builders import digit, march, report, write_tables
 from tests.comparing import assert_same_rows, run_sql
@@ -144,6 +146,38 @@ def test_files_that_arrive_in_folders_wait_for_their_partners(spark, data, outpu
     assert refused.collect() == [("/cut", "bad_images")]
 
 
+def test_a_folder_stream_sees_hidden_folders_and_empty_files(spark, data, output, monkeypatch):
+    for label, folder in enumerate(["/.old", "/_inbox", "/a"]):
+        builders.write_tree(data, builders.pair(f"{folder}/train", [label]))
+    builders.write_tree(data, builders.raw_pair("/blank/train", builders.TINY_IMAGE_FILE, b""))
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(file_feed, "to_sample_rows")
+        file_feed.stream_idx_ingest(spark, str(data), files_per_batch=4, output=output)
+
+    loaded = file_feed.stream_idx_ingest(spark, str(data), output=output).select("folder", "label")
+    assert sorted(loaded.collect()) == [("/.old", 0), ("/_inbox", 1), ("/a", 2)]
+    refused = spark.read.parquet(f"{output}/refused_pairs").select("folder", "reason")
+    assert refused.collect() == [("/blank", "bad_labels")]
+
+
+def test_with_an_interval_a_folder_is_watched_until_the_stream_is_stopped(spark, data, output):
+    batches = SimpleQueue()
+    root = f"file:{builders.write_tree(data, {'/first': b''})}"
+    with ThreadPoolExecutor() as background:
+        background.submit(
+            Feed(spark, output, interval="1 second").process_new_files,
+            root,
+            lambda files, _: batches.put([row.file_path for row in files.collect()]),
+        )
+        try:
+            assert batches.get(timeout=120) == ["/first"]
+            builders.write_tree(data, {"/_later/second": b""})
+            assert batches.get(timeout=120) == ["/_later/second"]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_images_that_cannot_be_scored_are_kept_in_quarantine(spark, handmade, output):
     scored = image_feed.stream_predict(spark, handmade, output=output)
     scored_ids = {row.sample_id for row in scored.collect()}
