@@ -53,11 +53,11 @@ TRAINING_MODULES = [file_training, table_training]
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
+def find_jobs(modules: Sequence[types.ModuleType] = JOB_MODULES) -> dict[str, Job]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and inspect.getmodule(function) is module
@@ -66,11 +66,11 @@ def find_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="glyphmill", description=__doc__.replace("``", ""))
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         command.set_defaults(job=job)
@@ -82,9 +82,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = JOB_MODULES
+) -> int:
     """Run a job and print the top of its result. Returns the exit status, 0 only on success."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, n_rows, save_to = options.pop("job"), options.pop("show"), options.pop("save")
     try:
         result = job(build_session(), **options)

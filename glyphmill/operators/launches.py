@@ -48,7 +48,7 @@ def stored_rounds(spark: SparkSession, output: str) -> VersionedTable:
 
 @dataclass(frozen=True)
 class Launch:
-    """One attempt to finish the job in the qualified folder ``output``, knowing only that folder."""
+    """One attempt to finish the job in the qualified folder ``output``, from what is there."""
 
     spark: SparkSession
     output: str
@@ -140,7 +140,8 @@ class Launch:
                 "n_hidden": self.recipe.start.n_hidden,
             }
             run = local_table(self.spark, [options], SCHEMAS["train_runs"])
-            write_once(run.withColumn("submitted_at", F.now()), table_path(self.output, "train_runs"))
+            dated = run.withColumn("submitted_at", F.now())
+            write_once(dated, table_path(self.output, "train_runs"))
 
     def _tested_rounds(self, last: dict) -> Iterator[dict]:
         """Yield the model row and test metrics of each round that follows the ``last`` one."""

@@ -154,7 +154,8 @@ def classify_with_model_rows(
     def classify_tile(own_models: pa.Table, own_records: pa.Table) -> pa.Table:
         tables = [arrow_schema.empty_table()]
         for row in own_models.to_pylist() if len(own_records) else []:
-            chances = network_of(row).probabilities(as_matrix(own_records["inputs"], row["n_inputs"]))
+            inputs = as_matrix(own_records["inputs"], row["n_inputs"])
+            chances = network_of(row).probabilities(inputs)
             owners = [pa.repeat(row[key], len(chances)) for key in keys]
             verdicts = [chances.argmax(axis=1), chances.max(axis=1)]
             columns = [*owners, *own_records.select(carried).columns, *verdicts]

@@ -153,7 +153,8 @@ def reuse_cache_across_launches(
     output, reports = output_folder(spark, output, "launches"), []
     initial = Recipe(TRAINED_MODEL, stored_network(spark, data_dir, INITIAL_MODEL))
     for launch_no, scale in enumerate(scales, 1):
-        folder, files = f"{output}/launch-{launch_no}", DigitFiles(open_store(spark, data_dir), scale)
+        folder = f"{output}/launch-{launch_no}"
+        files = DigitFiles(open_store(spark, data_dir), scale)
         cache = _shared_cache(spark, data_dir, folder)
         launch = Launch(spark, folder, files, initial, IN_ORDER, rounds, cache)
         launch.run()

@@ -166,7 +166,8 @@ def _check_runs(runs: DataFrame, pairs: DataFrame) -> DataFrame:
 def _waves(runs: DataFrame, rounds: int, runs_per_wave: int) -> Iterator[DataFrame]:
     """Runs of like length go together, so that none waits for a far longer one to be stored."""
     shard_work = work_per_round() / F.col("n_shards") / SMALL_MODEL_WORK
-    length = F.when(fits_one_task(), 0).otherwise(F.greatest(F.ceil(F.log(8.0, shard_work)), F.lit(1)))
+    magnitude = F.greatest(F.ceil(F.log(8.0, shard_work)), F.lit(1))
+    length = F.when(fits_one_task(), 0).otherwise(magnitude)
     wave_work = WAVE_WORK_PER_CORE * runs.sparkSession.sparkContext.defaultParallelism / rounds
     runs = runs.withColumn("length", length)
     trainings = runs.groupBy("length", "model_name").agg(

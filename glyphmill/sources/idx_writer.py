@@ -90,7 +90,7 @@ def export_pairs(samples: DataFrame, root: str, piece_bytes: int = PIECE_BYTES)
 
 
 def enlarge_files(store: FileStore, wanted: DataFrame, root: str) -> DataFrame:
-    """Write ``<root><file_path>-<copies>`` for each distinct row of ``wanted``, with its ``n_bytes``.
+    """Write ``<root><file_path>-<copies>`` for each ``wanted`` source of ``n_bytes``, once.
 
     The new file has the source's header with its count multiplied, and then the declared records
     ``copies`` times in whole blocks. Sources must be sound. Returns one row per file. A file that
@@ -107,10 +107,11 @@ def enlarge_files(store: FileStore, wanted: DataFrame, root: str) -> DataFrame:
 
     def repeat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, partners in consecutive_groups(batches, "output_pair"):
-            files = zip(partners.drop_columns("records").to_pylist(), partners["records"])
-            existing_first = sorted(files, key=lambda file: not exists(root + file[0]["output_path"]))
+            files = list(zip(partners.drop_columns("records").to_pylist(), partners["records"]))
+            # Files that exist are checked first, so a conflict shows before anything is written.
+            files.sort(key=lambda file: not exists(root + file[0]["output_path"]))
             with suppress(FileExistsError):
-                yield from [enlarge(*file) for file in existing_first]
+                yield from [enlarge(*file) for file in files]
 
     return checkpoint(_sources_by_output(store, wanted).mapInArrow(repeat, WRITTEN_FILES))
 
@@ -123,7 +124,8 @@ def _sources_by_output(store: FileStore, wanted: DataFrame) -> DataFrame:
     path_hash = F.pmod(F.hash("file_path"), PATH_HASHES)
     pair = F.replace("file_path", F.lit(IMAGE_KIND), F.lit(LABEL_KIND))
     routes = {"path_hash": path_hash, "pair": pair, "lane": F.col("copies") % TASKS_PER_SOURCE}
-    wanted = materialize(wanted.select("file_path", "copies", "n_bytes").distinct().withColumns(routes))
+    wanted = wanted.select("file_path", "copies", "n_bytes").distinct()
+    wanted = materialize(wanted.withColumns(routes))
     n_files, n_bytes = wanted.selectExpr("count(*)", "nvl(sum(1D * n_bytes * copies), 0)").first()
     cores = wanted.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(cores, min(n_files, math.ceil(n_bytes / TASK_BYTES)))

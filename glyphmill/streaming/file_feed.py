@@ -55,9 +55,9 @@ def stream_idx_ingest(
     root = qualify(spark, data_dir)
     if has_file_table(root):
         rows = feed.read_table(root, "idx_files")
-        feed.process_batches(rows, lambda new, no: ingest(TableStore.from_rows(new), no))
+        feed.process_batches(rows, lambda new, n: ingest(TableStore.from_rows(new), n))
     else:
-        feed.process_new_files(root, lambda new, no: ingest(FolderStore.from_listing(root, new), no))
+        feed.process_new_files(root, lambda new, n: ingest(FolderStore.from_listing(root, new), n))
     loaded = samples.read().where("outcome = 'loaded'")
     return unpack_pixels(
         loaded.select("folder", "split", "record_no", "pixels", "label", "ready_at")

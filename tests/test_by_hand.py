@@ -2,10 +2,11 @@
 
 import hashlib
 import math
+from functools import partial
 
 import pytest
 
-from glyphmill.plans import enlargement, evaluation, files, shard_reports
+from glyphmill.plans import enlargement, evaluation, files, preparation, shard_reports
 from tests import builders
 from tests.builders import TINY_IMAGE_FILE, TINY_LABEL_FILE, label_file, march, raw_pair
 
@@ -46,7 +47,7 @@ def data(tmp_path_factory):
     images, labels = raw_pair("/a/t10k", b"", b"")
     requests = [(0, images, labels), (1, images, labels), (1_431_655_766, images, labels)]
     requests += [(-1, images, labels), (-1, None, labels), (2, labels, images)]
-    samples = {1: 3, 2: 3, 9: 5, 4: 5, 5: 0}
+    samples = {1: 3, 2: 3, 9: 5, 4: 5, 5: 0, 50: 9, 10: 1, 20: 1, 25: 77, 30: 1, 40: 2}
     tables = {
         "idx_files": builders.file_rows(store),
         "enlarge_requests": [(k, *request, march(1)) for k, request in enumerate(requests)],
@@ -63,7 +64,7 @@ def data(tmp_path_factory):
             *shard(1, 4, 2, 1.0),
             *shard(2, 1, 0, -2.0),
         ],
-        "images": [(k, 1, "test", [0] * 784, march(1)) for k in samples] * 2,
+        "images": [(k, 1, "test" if k < 10 else "train", [0] * 784, march(1)) for k in samples] * 2,
         "image_labels": [(k, label, march(1)) for k, label in samples.items()],
         "model_weights": [("current", *row) for row in network(784, {(2, -1, 3): 2.0})]
         + [("tied", *row) for row in network(784, {})],
@@ -140,6 +141,13 @@ def test_equally_bad_mistakes_are_ranked_by_id(assert_rows):
     assert_rows(evaluation.worst_predictions, expected)
 
 
+def test_classes_per_shard_leave_out_invalid_labels_and_the_remainder(assert_rows):
+    counts = {(shard_no, label): 0 for shard_no in range(2) for label in range(10)}
+    counts |= {(0, 1): 2, (1, 1): 1, (1, 2): 1}
+    expected = [(2, *key, n, n / 2) for key, n in counts.items()]
+    assert_rows(partial(preparation.shard_class_counts, shard_counts=[2]), expected)
+
+
 def test_pair_validation(assert_rows):
     expected = [
         ("/a", "test", "", "ok", 3, 0),

@@ -78,14 +78,18 @@ def test_models_are_loaded_with_their_own_hidden_sizes(spark, tmp_path):
     sizes = 25, 100
     tables = {name: builders.handmade_tables()[name] for name in ("images", "image_labels")}
     tables["idx_files"] = builders.file_rows(builders.pair("/train", [4]))
-    tables["model_weights"] = [(str(n), *row) for n in sizes for row in builders.weight_rows(784, n, n)]
+    tables["model_weights"] = [
+        (str(size), *row) for size in sizes for row in builders.weight_rows(784, size, seed=size)
+    ]
     data = builders.write_tables(tmp_path, tables)
     losses = dict(evaluation.evaluate(spark, data).select("model_name", "loss").collect())
     for name in map(str, sizes):
         model = serial.stored_parameters(data, name)
-        assert losses[name] == pytest.approx(serial.metrics(model, serial.table_samples(data, "test"))[0])
+        loss, _ = serial.metrics(model, serial.table_samples(data, "test"))
+        assert losses[name] == pytest.approx(loss)
         chances = serial.forward(model, serial.file_records(data, ".*images.*").features)[1]
-        assert evaluation.score_idx_files(spark, data, name).first().confidence == pytest.approx(chances.max())
+        (scored,) = evaluation.score_idx_files(spark, data, name).collect()
+        assert scored.confidence == pytest.approx(chances.max())
 
 
 def test_predict_reports_images_that_it_cannot_score(spark, handmade, tmp_path):

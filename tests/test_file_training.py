@@ -122,7 +122,7 @@ def test_a_scaled_and_cached_job_resumes_and_shares_its_cache(spark, handmade, t
         file_training.train_resumably(spark, handmade, rounds=3, output=f"{tmp_path}/b")
 
 
-def test_every_shard_of_every_round_is_stored_and_tested(spark, handmade, models, held_out, tmp_path):
+def test_every_shard_of_every_round_is_kept_and_tested(spark, handmade, models, held_out, tmp_path):
     result = file_training.validate_shards_each_round(spark, handmade, 4, 2, str(tmp_path))
     shards = serial.shards_of(serial.file_records(handmade, TRAIN_FILES), 4)
     expected = [

@@ -80,8 +80,8 @@ def test_enlarging_sifts_its_sources_and_then_shuffles_them_once(
     monkeypatch.setattr(idx_writer, "checkpoint", recording)
     enlargement.enlarge_dataset(spark, handmade)
     (plan,) = plans
-    assert sum(bool(re.search(r"\b(records|content|file_bytes)#", row)) for row in shuffled_columns(plan)) == 1
-    assert re.search(r" Exchange.*\n(.*(Project|Filter).*\n)*.*BroadcastHashJoin", plan), plan
+    assert len(re.findall(r"\b(records|content|file_bytes)#", str(shuffled_columns(plan)))) == 1
+    assert re.search(r" Exchange.*\n(.*(Project|Filter).*\n)*.*BroadcastHashJoin", plan)
 
 
 def test_training_from_files_neither_sorts_nor_copies_pixels(spark, handmade, plan_of, tmp_path):
@@ -91,7 +91,8 @@ def test_training_from_files_neither_sorts_nor_copies_pixels(spark, handmade, pl
 
     digits.fill(cache)
     plan = plan_of(digits.splits(cache).train)
-    assert f"{tmp_path}/rows" in plan and not re.search("rangepartitioning|features#|idx_files", plan)
+    assert f"{tmp_path}/rows" in plan
+    assert not re.search("rangepartitioning|features#|idx_files", plan)
 
 
 def test_a_batch_reads_and_moves_only_its_own_labels(spark, plan_of):

@@ -109,7 +109,7 @@ def test_shuffled_training_on_sorted_classes_does_not_depend_on_the_legs(samples
 
 
 def test_every_window_is_whole_batches_from_all_over_its_shard(spark):
-    shard = spark.range(10_007).selectExpr("0 AS shard_no", "id AS position", "10007L AS shard_size")
+    shard = spark.range(10_007).selectExpr("0 AS shard_no", "id AS position", "10007 AS shard_size")
     dealt = TrainingOptions(shuffle=True, window_batches=32).deal_into_windows(shard)
     windows = dealt.groupBy("windows_to_go").agg(F.collect_list("position")).collect()
     assert [len(positions) % 32 for _, positions in sorted(windows)] == [10_007 % 32] + [0] * 9
