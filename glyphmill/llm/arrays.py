@@ -61,7 +61,7 @@ def text_portions(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[p
 def whole_groups(
     batches: Iterator[pa.RecordBatch], keys: Sequence[str], weight: str, limit: int
 ) -> Iterator[pa.RecordBatch]:
-    """Regroup rows sorted by ``keys`` into portions of about ``limit`` weight that split no group."""
+    """Regroup rows sorted by ``keys`` into portions of whole groups, of about ``limit`` weight."""
     open_group = None
     for batch in batches:
         if open_group is not None:

@@ -28,7 +28,10 @@ MAX_RANGES = 1 << 17
 SAMPLES_PER_RANGE = 8
 
 # Optional scheme, user and "www."; then host, port, path and query.
-URL_PARTS = r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+URL_PARTS = (
+    r"^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\.)?"
+    r"([^/?#:]*)(:[^/?#]*)?([^?#]*)\??([^#]*)"
+)
 
 
 def url_key(url: Column) -> Column:
@@ -51,9 +54,9 @@ def url_key(url: Column) -> Column:
 def merge_captures(captures: DataFrame, range_captures: int = RANGE_CAPTURES) -> DataFrame:
     """``captures`` (``page_id``, ``url``, ``fetched_at`` and any more) as ordered histories.
 
-    Adds, or replaces, ``url_key``, the row's place in the whole index as ``index_no``, and its place
-    in its URL's history as ``capture_no``; both count from 0. Ties in key and time are ordered by
-    page id, and repeated rows stand side by side. Nulls sort first.
+    Adds, or replaces, ``url_key``, the row's place in the whole index as ``index_no``, and its
+    place in its URL's history as ``capture_no``; both count from 0. Ties in key and time are
+    ordered by page id, and repeated rows stand side by side. Nulls sort first.
     """
     captures = captures.drop("url_key", "index_no", "capture_no")
     keyed = captures.select(

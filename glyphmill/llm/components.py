@@ -1,4 +1,4 @@
-"""Connected components on the cluster: of a table of links, and of a test on pairs within groups."""
+"""Distributed connected components: of a table of links, and of a test on pairs within groups."""
 
 from collections.abc import Callable
 from functools import partial

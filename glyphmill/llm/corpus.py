@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.session import fill_in_settings
+from glyphmill.sources.fingerprints import files_of_tables
 from glyphmill.sources.scratch import materialize
 from glyphmill.sources.tables import table_path
 
@@ -20,6 +21,11 @@ SCHEMAS = {
 # A table is sent to every executor only if it was measured to be at most this large.
 BROADCAST_BYTES = 16 << 20
 
+# A Parquet file of up to this size is often one row group, and so one task, however much work its
+# texts are. Such tables are shuffled into tasks of at least MIN_TASK_BYTES; larger ones never are.
+MAX_SPREAD_BYTES = 128 << 20
+MIN_TASK_BYTES = 1 << 20
+
 # Texts vary too much in length for a row count to bound the memory of a Python worker.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
 
@@ -27,8 +33,17 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One of the tables named in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """One of the tables named in ``SCHEMAS``, spread over the cores if it is too small to split."""
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    n_files, cores = len(table.inputFiles()), spark.sparkContext.defaultParallelism
+    if n_files >= cores:
+        return table
+    n_bytes = sum(file.length for file in files_of_tables(spark, [path]).collect())
+    n_tasks = min(cores, n_bytes // MIN_TASK_BYTES)
+    if n_tasks <= n_files or n_bytes > MAX_SPREAD_BYTES:
+        return table
+    return table.repartition(n_tasks, table.columns[0]).sortWithinPartitions(table.columns[0])
 
 
 def whole_text() -> Column:
@@ -72,18 +87,18 @@ def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``doc_id``, ``text`` and ``label`` of at most ``max_rows`` documents, drawn by a hash of the id.
+    """``doc_id``, ``text`` and ``label`` of the ``max_rows`` documents whose ids hash lowest.
 
     ``labels`` has ``doc_id`` and ``label``. Null labels are ignored, and of conflicting ones the
-    lowest counts. The draw looks at ids only, so no other text is moved.
+    lowest counts. The draw moves no text, and ranks only about twice as many ids as it needs.
     """
     texts = texts_of(docs)
-    drawn = (
+    labelled = materialize(
         labels.where(F.col("label").isNotNull())
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"))
         .join(texts.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
-    return texts.join(F.broadcast(drawn), "doc_id")
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    hopeful = labelled.where(lot * labelled.count() <= 2 * max_rows + 100)
+    return texts.join(F.broadcast(hopeful.orderBy(lot, "doc_id").limit(max_rows)), "doc_id")

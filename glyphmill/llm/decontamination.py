@@ -34,7 +34,7 @@ def find_occurrences(
     window_words: int = WINDOW_WORDS,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Every place where a document has a window of an item of ``benchmark`` (``item_id``, ``text``).
+    """Every place where a document has a window of ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, its ``n_words``, ``item_id``, and the word positions ``start`` and ``end``
     (exclusive). An item shorter than a window is one window, and one without words has none.
@@ -78,7 +78,7 @@ def measure_contamination(
     min_hit_percent: int = MIN_HIT_PERCENT,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Per document: ``n_words``, ``n_hit`` words inside a window, ``item_ids`` and ``contaminated``.
+    """Per document: ``n_words``, ``n_hit`` of them in windows, ``item_ids`` and ``contaminated``.
 
     A document is contaminated if it has a hit and at least ``min_hit_percent`` of its words are
     hit. Null and empty texts have no words and are clean. A repeated document row repeats its
@@ -138,7 +138,7 @@ def _document_shingles(corpus: DataFrame, widths: Sequence[int]) -> DataFrame:
         "*", F.size("words").alias("n_words"), F.posexplode_outer("words").alias("position", "word")
     )
     hashes = F.array(*(_shingle(F.col("position"), F.lit(width)) for width in widths))
-    return places.select("doc_id", "words", "n_words", "position", F.explode(hashes).alias("shingle"))
+    return places.drop("word").withColumn("shingle", F.explode(hashes))
 
 
 def _prefixes(

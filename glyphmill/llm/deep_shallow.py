@@ -24,7 +24,7 @@ COMPARED_AT_ONCE = 1 << 12
 def sort_suffixes(
     data: np.ndarray, starts: np.ndarray, bucket_heads: np.ndarray, depth: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Order the suffixes of ``data`` at ``starts`` by their first ``depth`` bytes, bucket by bucket.
+    """Order each bucket's suffixes of ``data``, at ``starts``, by their first ``depth`` bytes.
 
     Every suffix must have that many bytes. Returns the suffix array, and for each entry whether
     it opens a bucket or differs from the entry before it within ``depth`` bytes.
@@ -75,7 +75,7 @@ def _trie_sort_groups(suffixes: np.ndarray, heads: np.ndarray, tails: np.ndarray
     A blind trie keeps only the depth of each branching node and the first byte of each branch.
     One comparison with a chosen leaf tells at which node and by which byte a suffix leaves that
     leaf's path. Branches with a smaller byte come before the leaf, the shallowest first, and the
-    others after it, the deepest first. Suffixes on the same branch form a subtrie for the next turn.
+    others after it, the deepest first. Suffixes on one branch form a subtrie for the next turn.
     """
     random = np.random.default_rng(0)
     width = tails.shape[1]

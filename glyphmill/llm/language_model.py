@@ -106,7 +106,8 @@ def train_language_model(
     masses[-n_slots:] -= np.bincount(_slots(vocabulary.words[: len(own)], n_slots), own, n_slots)
 
     parameters = shape.initial(masses)
-    symbols_only = vocabulary._replace(words=vocabulary.words.take(np.arange(len(own))), counts=None)
+    own_words = vocabulary.words.take(np.arange(len(own)))
+    symbols_only = vocabulary._replace(words=own_words, counts=own - 1)
     for round_no in range(rounds):
         share = texts_of(docs).where(F.pmod(F.xxhash64("doc_id"), rounds) == round_no)
         rate = LEARNING_RATE * (rounds - round_no) / rounds
@@ -136,8 +137,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Batches) -> Batches:
         return _score(network._replace(vocabulary=Vocabulary(*shared.value)), batches)
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, rare array<string>, score double"
-    scored = map_batches(texts_of(docs), score, schema)
+    counted = "doc_id long, n_tokens long, n_known long, base double, rare array<string>"
+    scored = map_batches(texts_of(docs), score, f"{counted}, score double")
     scored = materialize(scored.withColumn("row_id", F.monotonically_increasing_id()))
     rare = (
         scored.select("row_id", F.explode("rare").alias("word"))

@@ -37,7 +37,7 @@ FLATTENING = 0.5
 class Mixture(NamedTuple):
     """A fitted mixture, with each domain's ``target`` and ``expected`` tokens.
 
-    ``members`` has the ``doc_id``, ``n_tokens`` and ``posterior`` of the documents it was fitted on.
+    ``members`` has the ``doc_id``, ``n_tokens`` and ``posterior`` of its documents.
     """
 
     classifier: DomainClassifier

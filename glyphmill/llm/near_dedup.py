@@ -55,7 +55,9 @@ def group_near_duplicates(
         map_batches(texts, partial(_sketch, resemblance), f"{schema}, sketch binary")
     )
     filled = sketched.where("n_shingles > 0")
-    equal_sets = filled.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("n"))
+    equal_sets = filled.groupBy("digest").agg(
+        F.min("doc_id").alias("original"), F.count("*").alias("n")
+    )
     copies = filled.join(equal_sets.where("n > 1"), "digest").where("doc_id != original")
     copies = join_side(copies.groupBy("doc_id").agg(F.min("original").alias("original")))
 
@@ -84,7 +86,7 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """One row of ``docs`` for each group of ``group_near_duplicates``: that with the smallest id."""
+    """The row of ``docs`` with the smallest id in each group of ``group_near_duplicates``."""
     grouped = group_near_duplicates(docs, resemblance)
     verdicts = grouped.groupBy("doc_id").agg(
         F.expr("every(doc_id = component_id) AS kept"), F.expr("count(*) > 1 AS repeated")

@@ -73,8 +73,8 @@ def train_line_model(
     schema = "doc_id long, label boolean, features array<float>"
     described = materialize(map_batches(sample, describe, schema))
 
-    n_lines = F.size("features") / N_FEATURES
-    sizes = described.groupBy("doc_id").agg(F.sum(n_lines).alias("n")).where(F.col("n") <= max_lines)
+    n_lines = F.sum(F.size("features") / N_FEATURES).alias("n")
+    sizes = described.groupBy("doc_id").agg(n_lines).where(F.col("n") <= max_lines)
     so_far = F.sum("n").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
     fitting = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_lines)
     table = described.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
@@ -104,11 +104,12 @@ def score_quality(docs: DataFrame, model: np.ndarray) -> DataFrame:
                 }
             )
 
-    return map_batches(texts_of(docs), score, "doc_id long, score double, line_scores array<double>")
+    schema = "doc_id long, score double, line_scores array<double>"
+    return map_batches(texts_of(docs), score, schema)
 
 
 def line_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the lines that are not blank: offsets by text, their lengths, and a row of features each."""
+    """For the lines that are not blank: offsets by text, their lengths, and their features."""
     split = pc.split_pattern(texts, "\n")
     trimmed = pc.ascii_trim_whitespace(split.values)
     filled = pc.binary_length(trimmed).to_numpy() > 0

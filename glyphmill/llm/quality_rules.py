@@ -30,7 +30,7 @@ Rules = Mapping[str, Callable[[Column], Column]]
 
 
 class Step(NamedTuple):
-    """A rule's place in a cascade: its time on the sample, and the share that it was first to reject."""
+    """A rule in a cascade: its time on the sample, and the share that it was first to reject."""
 
     rule: str
     seconds: float

@@ -86,7 +86,7 @@ def domain_mixture(spark: SparkSession, data_dir: str, domain: str = "lang") ->
 
 
 def learn_domains(docs: DataFrame, labels: DataFrame, domain: str = "lang") -> DomainClassifier:
-    """Learn to tell the column ``domain`` from the text, on the documents that ``labels`` covers."""
+    """Learn to tell the column ``domain`` from the text of the documents in ``labels``."""
     covered = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
     return train_domain_classifier(docs, covered.select("doc_id", F.col(domain).alias("label")))
 
@@ -155,7 +155,7 @@ def token_counts(
 
 
 def line_quality(spark: SparkSession, data_dir: str, max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """Score the quality of every document from its lines, learning from two thirds of the labels."""
+    """Score every document's quality from its lines, learning from two thirds of the labels."""
     docs, held_out = read_corpus(spark, data_dir), in_fold(3, 1)
     labels = read_corpus(spark, data_dir, "labels").withColumnRenamed("quality", "label")
     model = train_line_model(docs, labels.where(~held_out), max_labelled)

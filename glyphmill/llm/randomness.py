@@ -29,7 +29,7 @@ def infer_encoding(candidate: str) -> str | None:
 
 
 def randomness_p_value(candidate: str, encoding: str) -> float:
-    """How likely a random string of this length is to look as regular, by Simes' rule over the tests."""
+    """How likely a random string is to look as regular, by Simes' rule over the tests."""
     p_values = sorted(run_battery(candidate, encoding).values())
     return min(p * len(p_values) / rank for rank, p in enumerate(p_values, 1))
 

@@ -59,7 +59,8 @@ def find_repeats(
     """``doc_id`` and ``spans`` of the documents with a string of ``min_bytes`` that occurs twice.
 
     The spans are the maximal runs of UTF-8 bytes that such strings cover, in order, with exclusive
-    ends. Every occurrence counts, also overlapping ones in the same document.
+    ends. Every occurrence counts, also overlapping ones in the same document. A task that runs
+    again must see its rows in the same order, as it does in any stored table.
     """
     if min_bytes < 1:
         raise ValueError("a repeated string has at least one byte")
@@ -254,7 +255,7 @@ def _split_segments(segments: DataFrame, n_offsets: int) -> DataFrame:
 
 
 def _sort_buckets(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """The runs of windows (``doc_id``, ``first``, ``n_windows``) that have an equal in their bucket."""
+    """The runs of windows (``doc_id``, ``first``, ``n_windows``) with an equal in their bucket."""
 
     def search(batches: Batches) -> Batches:
         for buckets in whole_groups(batches, ["bucket"], "n_windows", SORTED_AT_ONCE):

@@ -1,11 +1,11 @@
 """The two deterministic transducers that a word-level BPE tokenizer compiles to.
 
-``Splitter`` reads character classes and marks where the tokenizer's pieces begin. It has few states,
-so any chunk of text is a map from entry states to exit states, and a prefix scan over those maps
-finds the state at every character without walking through the text.
+``Splitter`` reads character classes and marks where the tokenizer's pieces begin. It has few
+states, so any chunk of text is a map from entry states to exit states, and a prefix scan over those
+maps finds the state at every character without walking through the text.
 
-``MergeCounter`` reads the bytes of a piece, and each of its transitions carries the number of tokens
-that it completes.
+``MergeCounter`` reads the bytes of a piece, and each of its transitions carries the number of
+tokens that it completes.
 """
 
 from collections.abc import Sequence

@@ -81,7 +81,8 @@ def read_captures(spark: SparkSession, folder: str, with_payload: bool = False)
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     columns = f"{CAPTURES}, payload binary" if with_payload else CAPTURES
     read = partial(_read, folder, arrow_schema_of(columns))
-    return manifest.repartitionByRange(max(1, manifest.count()), "archive").mapInArrow(read, columns)
+    one_each = manifest.repartitionByRange(max(1, manifest.count()), "archive")
+    return one_each.mapInArrow(read, columns)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,7 +91,8 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     responses = captures.where("record_type = 'response'").selectExpr(
         "page_id AS source_id", "string(payload) AS html"
     )
-    sources = read_captures(spark, folder).withColumn("source_id", F.coalesce("refers_to", "page_id"))
+    source_id = F.coalesce("refers_to", "page_id")
+    sources = read_captures(spark, folder).withColumn("source_id", source_id)
     joined = sources.join(responses.dropDuplicates(["source_id"]), "source_id")
     return joined.select("page_id", "url", "html")
 

@@ -71,7 +71,8 @@ def test_the_report_flattens_the_languages_of_realistic_documents(spark, deliver
 
 
 def test_without_labels_every_row_with_an_id_stays_once(spark):
-    docs = documents(spark, [None, "twice", "twice", "no id", prose(0, 100_000)], [1, 2, 2, None, 3])
+    texts = [None, "twice", "twice", "no id", prose(0, 100_000)]
+    docs = documents(spark, texts, [1, 2, 2, None, 3])
     classifier = train_domain_classifier(docs, labels_of(spark, []))
     mixed = resample(docs, fit_mixture(docs, classifier))
     assert sorted(row.doc_id for row in mixed.collect()) == [1, 2, 2, 3]

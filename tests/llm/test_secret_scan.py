@@ -28,7 +28,11 @@ def random_key(seed, length=40, encoding="base62"):
 
 def matched_plainly(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)"""
-    shapes = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    shapes = [
+        ("assign", assign, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, least in shapes
@@ -92,7 +96,7 @@ def test_the_cut_steps_up_with_the_share_of_small_p_values():
 
 
 def test_redaction_changes_only_secrets(spark):
-    leaking = f"é token={'a1' * 12}xyz and {random_key(1)}."
+    leaking = f"é token={'a1' * 12}xyz and {random_key(2)}."
     docs = documents(spark, [leaking, leaking, None, "", "fine", leaking], [1, 1, 2, 3, 4, None])
     docs = docs.selectExpr("*", "7L AS n_chars")
     redacted = secret_scan.redact_secrets(docs)

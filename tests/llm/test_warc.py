@@ -55,7 +55,8 @@ def test_odd_pages_make_an_exact_round_trip(spark, tmp_path):
     restored = sorted(read_pages(spark, folder).select("page_id", "html").collect())
     assert restored == sorted((page_id, html or "") for page_id, _, html, _ in rows)
     captures = read_captures(spark, folder).toArrow().sort_by("page_id").to_pylist()
-    assert {c["page_id"]: c["refers_to"] for c in captures if c["refers_to"]} == {4: 8, 6: 8, 49: 50}
+    revisits = {c["page_id"]: c["refers_to"] for c in captures if c["refers_to"]}
+    assert revisits == {4: 8, 6: 8, 49: 50}
     assert [(c["url"], c["fetched_at"].year) for c in captures[-3:-1]] == [
         ("http://%C3%A9/%20%0D%0AA:%20b", 2025),
         ("urn:x-page:50", 1970),
