@@ -5,6 +5,8 @@ the same columns. Columns that a stage does not know pass through whatever their
 them are kept, rows without a ``doc_id`` are left out, and no rows in give no rows out.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from glyphmill.llm.corpus import read_corpus
@@ -14,6 +16,7 @@ from glyphmill.llm.near_dedup import drop_near_duplicates
 from glyphmill.llm.quality_rules import keep_passing
 from glyphmill.llm.queries import learn_domains
 from glyphmill.llm.secret_scan import redact_secrets
+from glyphmill.session import build_session
 from glyphmill.sources.scratch import output_folder
 from glyphmill.sources.tables import write_table
 
@@ -24,7 +27,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group that is 80% alike in five-word shingles: that with the lowest id."""
+    """Keep the row with the lowest id of each group that is 80% alike in five-word shingles."""
     return drop_near_duplicates(docs)
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with the tables documents, benchmark and labels")
+    parser.add_argument("output", help="new folder for the table of each stage")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)
