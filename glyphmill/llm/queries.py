@@ -1,6 +1,7 @@
 """The corpus jobs: each applies one operator to the tables of a data folder and reports per row."""
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,11 +72,17 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return measured.withColumns({"base_failed": base_failed, "kept": kept}).drop("rejected_by")
 
 
-def domain_mixture(spark: SparkSession, data_dir: str, domain: str = "lang") -> DataFrame:
-    """Give every document a sampling rate, so that the domains get flatter shares of the tokens."""
+def domain_mixture(
+    spark: SparkSession, data_dir: str, domain: str = "lang", weights: Sequence[str] = ()
+) -> DataFrame:
+    """Give every document a sampling rate, so that the domains get target shares of the tokens.
+
+    ``weights`` are written as in 'en=0.5'. Without them the natural shares are flattened.
+    """
     docs = read_corpus(spark, data_dir)
     classifier = learn_domains(docs, read_corpus(spark, data_dir, "labels"), domain)
-    return mixture_rates(fit_mixture(docs, classifier)).select(
+    targets = {name: float(weight) for name, weight in (pair.rsplit("=", 1) for pair in weights)}
+    return mixture_rates(fit_mixture(docs, classifier, targets or None)).select(
         "doc_id",
         "n_tokens",
         "domain",

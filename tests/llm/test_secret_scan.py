@@ -96,7 +96,9 @@ def test_the_cut_steps_up_with_the_share_of_small_p_values():
 
 
 def test_redaction_changes_only_secrets(spark):
-    leaking = f"é token={'a1' * 12}xyz and {random_key(2)}."
+    key = random_key(3)
+    assert randomness.randomness_p_value(key, "base62") > secret_scan.FALSE_DISCOVERY_RATE
+    leaking = f"é token={'a1' * 12}xyz and {key}."
     docs = documents(spark, [leaking, leaking, None, "", "fine", leaking], [1, 1, 2, 3, 4, None])
     docs = docs.selectExpr("*", "7L AS n_chars")
     redacted = secret_scan.redact_secrets(docs)
