@@ -17,7 +17,7 @@ from glyphmill.llm.quality_rules import keep_passing
 from glyphmill.llm.queries import learn_domains
 from glyphmill.llm.secret_scan import redact_secrets
 from glyphmill.session import build_session
-from glyphmill.sources.scratch import output_folder
+from glyphmill.sources.scratch import output_folder, short_lived_scratch
 from glyphmill.sources.tables import write_table
 
 
@@ -64,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     folder = output_folder(spark, output, "corpus")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        with short_lived_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 
