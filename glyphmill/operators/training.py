@@ -116,7 +116,7 @@ def shuffled(seed: int = 0) -> TrainingOptions:
 
 
 class ShardTrainer:
-    """Sharded records, placed for training. Use it as a context manager to release the cache.
+    """Sharded records, placed for training. Use it as a context manager to release them.
 
     ``shards`` has ``SHARD_COLUMNS``. ``models`` follows ``MODEL_SCHEMA``; here it only gives the
     sizes from which lanes and legs are laid out.
@@ -156,6 +156,9 @@ class ShardTrainer:
     def __exit__(self, *_) -> None:
         if self._cached is not None:
             self._cached.unpersist()
+        else:
+            filesystem, path = locate(self._folder)
+            filesystem.delete_dir(path)
 
     def train_rounds(self, models: DataFrame, rounds: int = 1) -> DataFrame:
         """The models after each of the next ``rounds`` rounds, safe from the loss of executors."""
