@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 
 from glyphmill.operators.digit_files import DigitFiles
 from glyphmill.operators.fitting import Fitted, Recipe, Splits, open_trainer
-from glyphmill.operators.metrics import loss_and_accuracy
-from glyphmill.operators.models import Model, network_of, to_weights_table
+from glyphmill.operators.models import network_of, to_weights_table
 from glyphmill.operators.pair_table import PAIR_KEY_SCHEMA, PairTable
-from glyphmill.operators.scoring import score_records
+from glyphmill.operators.scoring import evaluate_network
 from glyphmill.operators.sharding import require_count
 from glyphmill.operators.training import MODEL_SCHEMA, ShardTrainer, TrainingOptions
 from glyphmill.sources.fingerprints import fingerprint
@@ -153,17 +152,14 @@ class Launch:
             with open_trainer(self.splits, [self.recipe], self.options) as trainer:
                 while model["round_no"] < self.rounds:
                     model = self._train_round(trainer, model)
-                    scores = score_records(test, [Model(self.recipe.name, network_of(model))])
-                    (metrics,) = loss_and_accuracy(scores, []).collect()
-                    yield model | dict(zip(_METRICS, metrics))
+                    yield model | evaluate_network(test, network_of(model))
         finally:
             test.unpersist()
 
     def _train_round(self, trainer: ShardTrainer, model: dict) -> dict:
-        start = local_table(self.spark, [model], MODEL_SCHEMA)
         if not self.keep_shards:
-            return trainer.train_rounds(start).collect()[0].asDict()
-        shard_models = trainer.train_shards(start)
+            return trainer.next_round(model)
+        shard_models = trainer.train_shards(local_table(self.spark, [model], MODEL_SCHEMA))
         rows = to_weights_table(shard_models, ["round_no", "shard_no"]).withColumns(
             {
                 "run_id": F.lit(RUN_ID).cast("bigint"),

@@ -9,6 +9,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,9 +42,7 @@ def classify(rows: DataFrame, network: Network, inputs: str = "pixels") -> DataF
     Inputs are pixels, packed or as integer lists, or lists of real-valued features. The prediction
     is the likeliest class, the lowest on ties. Null inputs give nulls.
     """
-    if network.weights.nbytes > MAX_BROADCAST_BYTES:
-        raise ValueError("the network is too large to broadcast; use classify_with_model_rows")
-    shared = rows.sparkSession.sparkContext.broadcast(row_of(network))
+    shared = _broadcast(rows, network)
 
     def predict(values: pa.Array) -> list[pa.Array]:
         network = network_of(shared.value)
@@ -95,6 +94,21 @@ def score_records(
     return reduce(DataFrame.union, passes)
 
 
+def evaluate_network(records: DataFrame, network: Network) -> dict:
+    """One network's ``n_test``, ``loss`` and ``accuracy``, from three sums per task."""
+    shared = _broadcast(records, network)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = network_of(shared.value)
+        sums = sum((_score_sums(network, batch) for batch in batches), np.zeros(3))
+        yield pa.record_batch({"sums": [sums]})
+
+    by_task = records.mapInArrow(add, "sums array<double>").collect()
+    shared.destroy()
+    n, loss, correct = sum((row.sums for row in by_task), np.zeros(3))
+    return {"n_test": int(n)} | ({"loss": loss / n, "accuracy": correct / n} if n else {})
+
+
 def evaluate_model_rows(
     models: DataFrame,
     tests: DataFrame,
@@ -117,12 +131,9 @@ def evaluate_model_rows(
     def score_tile(own_models: pa.Table, own_tests: pa.Table) -> pa.Table:
         rows = own_models.select(NETWORK_COLUMNS).to_pylist()
         sums = np.zeros((3, len(rows)))
-        if rows and len(own_tests):
-            inputs = as_matrix(own_tests["inputs"], rows[0]["n_inputs"])
-            labels = as_labels(own_tests["label"])
+        for batch in own_tests.combine_chunks().to_batches():
             for row_no, row in enumerate(rows):
-                predictions, losses = network_of(row).score(inputs, labels)
-                sums[:, row_no] = len(labels), losses.sum(), (predictions == labels).sum()
+                sums[:, row_no] += _score_sums(network_of(row), batch)
         return pa.table([*own_models.select(keys).columns, *sums], [*keys, "n", "loss", "correct"])
 
     records = tests.select(*on, "inputs", "label", F.xxhash64("record_no").alias("draw"))
@@ -167,6 +178,19 @@ def classify_with_model_rows(
     return tiles.applyInArrow(classify_tile, schema)
 
 
+def _broadcast(rows: DataFrame, network: Network) -> Broadcast:
+    if network.weights.nbytes > MAX_BROADCAST_BYTES:
+        raise ValueError("the network is too large to broadcast; pass it as a model row instead")
+    return rows.sparkSession.sparkContext.broadcast(row_of(network))
+
+
+def _score_sums(network: Network, records: pa.RecordBatch) -> np.ndarray:
+    """The number of records, their summed loss, and how many are predicted right."""
+    labels = as_labels(records["label"])
+    predictions, losses = network.score(as_matrix(records["inputs"], network.n_inputs), labels)
+    return np.array([len(labels), losses.sum(), (predictions == labels).sum()])
+
+
 def _tiles(
     models: DataFrame,
     records: DataFrame,

@@ -123,7 +123,7 @@ class ShardTrainer:
     """
 
     def __init__(self, shards: DataFrame, models: DataFrame, options: TrainingOptions = IN_ORDER):
-        self._options = options
+        self._spark, self._options = shards.sparkSession, options
         record_bytes = "n_inputs" if dict(shards.dtypes)["inputs"] == "binary" else "8 * n_inputs"
         leg_windows = f"{options.leg_bytes} DIV ({options.window_records}L * {record_bytes})"
         full_legs = f"least(n_shards, n_train * {record_bytes} / {options.leg_bytes})"
@@ -163,8 +163,7 @@ class ShardTrainer:
     def train_rounds(self, models: DataFrame, rounds: int = 1) -> DataFrame:
         """The models after each of the next ``rounds`` rounds, safe from the loss of executors."""
         require_count("rounds", rounds, 1)
-        in_memory = max(self._moved_bytes, rounds * self._kept_bytes)
-        if self._n_legs == 1 and in_memory <= self._options.broadcast_bytes:
+        if self._can_broadcast(rounds):
             rows, trained = [row.asDict() for row in models.collect()], []
             for _ in range(rounds):
                 rows = self._round_by_broadcast(rows)
@@ -178,6 +177,12 @@ class ShardTrainer:
             tables.append(models)
         return reduce(DataFrame.union, tables)
 
+    def next_round(self, model: dict) -> dict:
+        """Like :meth:`train_rounds`, for one round of the only model, which this process holds."""
+        if self._can_broadcast(1):
+            return self._round_by_broadcast([model])[0]
+        return self.train_rounds(local_table(self._spark, [model], MODEL_SCHEMA)).first().asDict()
+
     def train_shards(self, models: DataFrame) -> DataFrame:
         """Every shard's own model after one epoch, with its ``shard_no``, not averaged."""
         return checkpoint(self._run_epochs(models, _shard_models, f"shard_no int, {MODEL_SCHEMA}"))
@@ -194,6 +199,10 @@ class ShardTrainer:
         sums = add_up(in_lanes, ["model_name"], "weights", self._n_shards)
         return checkpoint(sums.withColumn("weights", divided("weights", "n_shards")))
 
+    def _can_broadcast(self, rounds: int) -> bool:
+        in_memory = max(self._moved_bytes, rounds * self._kept_bytes)
+        return self._n_legs == 1 and in_memory <= self._options.broadcast_bytes
+
     def _lane(self, shard_no: str) -> str:
         return f"int((first_shard + {shard_no}) % {self._n_lanes}) AS lane"
 
