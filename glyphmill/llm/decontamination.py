@@ -8,7 +8,7 @@ does not fit there, and otherwise verified word by word. Phrases that many docum
 therefore make no candidates unless a window consists of nothing else.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,9 @@ MIN_HIT_PERCENT = 5
 # What a window takes in a broadcast table besides its text, the hashes of its shingles included.
 WINDOW_OVERHEAD_BYTES = 160
 
+# The shingles of a benchmark that is too large to broadcast are hashed into so many 64-bit cells.
+BITMAP_CELLS = 1 << 20
+
 
 def find_occurrences(
     docs: DataFrame,
@@ -38,7 +41,8 @@ def find_occurrences(
 
     Returns ``doc_id``, its ``n_words``, ``item_id``, and the word positions ``start`` and ``end``
     (exclusive). An item shorter than a window is one window, and one without words has none.
-    Windows of up to ``broadcast_bytes`` are matched within the scan; more are joined by shuffle.
+    Windows of up to ``broadcast_bytes`` are matched within the scan; more are joined by shuffle,
+    after a bitmap has sifted the corpus's shingles.
     """
     windows = materialize(_item_windows(benchmark, window_words))
     size, widths = windows.agg(
@@ -50,7 +54,7 @@ def find_occurrences(
 
     corpus = texts_of(docs).select("doc_id", _words_of(F.col("text")).alias("words"))
     shingles = _document_shingles(corpus, widths or [SHINGLE_WORDS])
-    prefixes = share(materialize(_prefixes(windows, shingles, share)))
+    prefixes = share(materialize(_prefixes(windows, shingles, fits)))
 
     start = F.col("position") - F.col("offset")
     in_bounds = (F.col("length") <= F.col("n_words")) & start.between(
@@ -59,8 +63,8 @@ def find_occurrences(
     if fits:
         candidates = shingles.join(prefixes, "shingle").where(in_bounds)
     else:
-        addresses = shingles.drop("words").join(prefixes, "shingle").where(in_bounds)
-        candidates = addresses.join(corpus, "doc_id")
+        addresses = _sift(shingles.drop("words"), prefixes).join(prefixes, "shingle")
+        candidates = addresses.where(in_bounds).join(corpus, "doc_id")
 
     found = F.array_join(F.slice("words", F.greatest(start, F.lit(0)) + 1, "length"), " ")
     return (
@@ -83,7 +87,7 @@ def measure_contamination(
     A document is contaminated if it has a hit and at least ``min_hit_percent`` of its words are
     hit. Null and empty texts have no words and are clean. A repeated document row repeats its
     result, and rows without an id are left out. A repeated item is listed once; one without an id
-    makes hits but is not listed.
+    makes hits but is not listed. Other columns are ignored, and an empty table gives no rows.
     """
     occurrences = find_occurrences(docs, benchmark, window_words, broadcast_bytes)
     hits = _summarise(occurrences, min_hit_percent)
@@ -141,9 +145,16 @@ def _document_shingles(corpus: DataFrame, widths: Sequence[int]) -> DataFrame:
     return places.drop("word").withColumn("shingle", F.explode(hashes))
 
 
-def _prefixes(
-    windows: DataFrame, shingles: DataFrame, share: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _sift(shingles: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most shingles that are not ``wanted`` within the scan, by a bitmap of fixed size."""
+    cell = F.pmod(F.shiftright("shingle", 6), BITMAP_CELLS)
+    bit = F.expr("shiftleft(1L, int(shingle & 63))")
+    bitmap = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    is_set = (cell == F.col("cell")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return shingles.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
+def _prefixes(windows: DataFrame, shingles: DataFrame, fits: bool) -> DataFrame:
     """Each window's rarest ``shingle`` and its ``offset``, unless the corpus lacks that shingle."""
     width = F.least("length", F.lit(SHINGLE_WORDS))
     members = (
@@ -153,11 +164,15 @@ def _prefixes(
         .withColumn("offset", _starts(width))
         .select("window", "length", "offset", _shingle(F.col("offset"), width).alias("shingle"))
     )
-    wanted = share(members.select("shingle").distinct())
-    frequencies = shingles.join(wanted, "shingle", "left_semi").groupBy("shingle").count()
+    if fits:
+        wanted = F.broadcast(members.select("shingle").distinct())
+        matches = shingles.join(wanted, "shingle", "left_semi")
+        frequencies = F.broadcast(matches.groupBy("shingle").count())
+    else:
+        frequencies = _sift(shingles, members).groupBy("shingle").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), "shingle", "offset")
     return (
-        members.join(share(frequencies), "shingle", "left")
+        members.join(frequencies, "shingle", "left")
         .groupBy("window", "length")
         .agg(F.min(rarity).alias("rarest"))
         .where("rarest.count > 0")
