@@ -59,8 +59,9 @@ def fit_mixture(
 
     Tokens are words, and the total is by default that of ``docs``. A domain that ``weights`` omits
     gets none. Targets out of reach are approached as far as the bounds and ``MAX_STEPS`` allow;
-    ``expected`` shows how far. Null and empty texts weigh nothing, a repeated row counts each
-    time, and rows without an id are left out.
+    ``expected`` shows how far. Null and empty texts weigh nothing, a repeated row counts each time,
+    and rows without an id are left out. Other columns are ignored, and an empty table has no
+    members.
     """
     domains = classifier.domains
     if weights is not None and not (

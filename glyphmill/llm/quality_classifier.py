@@ -88,7 +88,8 @@ def score_quality(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """Per document: ``line_scores`` for its lines that are not blank, and their mean by length.
 
     That mean is the ``score``, from 0 to 1. A null or blank text has no lines and scores 0. A
-    repeated row repeats its result, and rows without an id are left out.
+    repeated row repeats its result, and rows without an id are left out. Other columns are ignored,
+    and an empty table gives no rows.
     """
 
     def score(batches: Batches) -> Batches:

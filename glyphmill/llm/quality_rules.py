@@ -206,7 +206,7 @@ def judge(docs: DataFrame, rules: Rules = ALL_RULES, sample_rows: int = SAMPLE_R
 
     Where several rules apply, the measured order decides which is named. A null or empty text is
     too short and breaks no other rule. Repeated rows are judged one by one, and rows without an id
-    are left out.
+    are left out. Other columns are ignored, and an empty table gives no rows.
     """
     cascade = first_rejection(F.col("text"), rules, plan_cascade(docs, rules, sample_rows))
     return texts_of(docs).withColumn("rejected_by", cascade)

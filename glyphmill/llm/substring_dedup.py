@@ -93,7 +93,8 @@ def remove_repeats(
 
     ``kept`` is binary, since a span may end inside a character. Null, empty and short texts lose
     nothing. A repeated row is another occurrence of its text, like any exact copy, and repeats its
-    result. Rows without an id are left out; different texts under one id share their spans.
+    result. Rows without an id are left out; different texts under one id share their spans. Other
+    columns are ignored, and an empty table gives no rows.
     """
     repeats = join_side(find_repeats(docs, min_bytes, bucket_segments), 48 + 32 * F.size("spans"))
     marked = _bytes_of(docs).join(repeats, "doc_id", "left")

@@ -53,7 +53,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str | PathLike) -> DataFrame:
 
     ``tokenizer_file`` is read where the job is launched. The text of a special token counts as that
     token. Null and empty texts have no tokens, a repeated row repeats its result, and rows without
-    an id are left out.
+    an id are left out. Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 

@@ -56,6 +56,7 @@ def write_archives(
     is a response and the others revisit it. A null html is an empty payload, a page without a URL
     is addressed by its record id, and one without a time in ``time_column`` is dated 1970. A
     repeated row is written twice, rows without an id are left out, and other columns are ignored.
+    An empty table gives an empty manifest.
     """
     folder = qualify(pages.sparkSession, folder)
     fetched_at = F.coalesce(time_column or F.lit(None), F.lit(UNKNOWN_TIME)).cast("timestamp")
