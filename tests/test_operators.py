@@ -12,12 +12,7 @@ from glyphmill.functions.labels import to_target
 from glyphmill.functions.pixels import normalize, to_matrix, to_record
 from glyphmill.operators.exchange import add_up, fan_out
 from glyphmill.operators.numbering import number_rows, total_before
-from glyphmill.operators.packing import (
-    from_feature_vectors,
-    pack_any_pixels,
-    to_feature_vectors,
-    unpack_any_pixels,
-)
+from glyphmill.operators.packing import add_feature_vectors, pack_any_pixels, unpack_any_pixels
 from glyphmill.operators.samples import thin_out_copies
 from glyphmill.operators.sampling import draw_per_group
 from glyphmill.operators.sharding import cut_into_shards, repeat_records
@@ -56,7 +51,9 @@ def test_any_pixel_list_survives_packing(spark):
 
 def test_every_byte_survives_the_feature_form(spark):
     images = spark.createDataFrame([(bytes(range(256)),), (b"\x01",)], "pixels binary").coalesce(1)
-    assert from_feature_vectors(to_feature_vectors(images)).collect() == images.collect()
+    assert add_feature_vectors(images).collect() == [
+        (pixels, np.divide(list(pixels), 255).tobytes()) for (pixels,) in images.collect()
+    ]
 
 
 def test_a_task_passes_on_one_of_many_copies(spark):
