@@ -39,8 +39,12 @@ class DomainClassifier(NamedTuple):
         rows = [n @ self.log_likelihoods / max(1, n.sum()) ** 0.5 for n in _pair_counts(texts)]
         return np.reshape(rows, (len(texts), len(self.domains)))
 
+    def posteriors(self, texts: pa.Array) -> np.ndarray:
+        """The probability of each domain; an empty text gets the priors."""
+        return np.exp(self.log_posteriors(self.evidence(texts)))
+
     def log_posteriors(self, evidence: np.ndarray) -> np.ndarray:
-        """The log probability of each domain; an empty text gets the priors."""
+        """The log probability of each domain, given the evidence for it."""
         logits = self.log_priors + self.sharpness * evidence
         return logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
 

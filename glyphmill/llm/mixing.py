@@ -1,20 +1,22 @@
-"""Resample a corpus so that its domains get target shares of the tokens, by soft membership.
+"""Resample a corpus so that its sources and domains get target shares of the tokens.
 
-A document belongs to every domain as far as a classifier believes it, so a rate of r adds
-``r * tokens * posterior`` to each domain's expected total. The rates are fitted by projected
-gradient descent on the squared gaps between those totals and their targets.
+A document belongs to its source, and to every domain as far as a classifier believes it: a rate of
+r adds ``r * tokens * posterior`` to each domain's expected total. Sources and domains overlap, so
+no rate can be read off a single target. All are fitted together by projected gradient descent on
+the squared gaps between the totals and their targets.
 
-Each gap is weighted by one over its domain's natural total, and each document's step by one over
-its tokens. The curvature is then at most 1, so whole steps are safe. A step is one number per
-domain, and a rate follows from the posterior and the steps so far. No rate has to be stored between
-steps, only domain totals leave the tasks, and the texts are never shuffled.
+Each gap is weighted by one over its natural total, and each document's step by one over its
+tokens. That bounds the curvature, so a fixed step size is safe. A step is one number per target,
+and a rate follows from a document's memberships and the steps so far. No rate has to be stored
+between steps, only totals leave the tasks, and the texts are never shuffled.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,74 +29,109 @@ from glyphmill.sources.scratch import materialize
 MAX_RATE = 4.0
 MAX_STEPS = 60
 
-# The fit ends when a step would change no domain's total by more than this share of all tokens.
-TOLERANCE = 1e-5
+# The fit ends when no total is further than this share of all tokens from its target, or when a
+# step moves none by a tenth of that.
+TOLERANCE = 1e-4
 
-# Without targets, a domain's weight is its natural share to this power, which lifts small domains.
+# Without targets, a weight is the natural share to this power, which lifts the small ones. So many
+# of the largest sources then get a target of their own, and all others share one.
 FLATTENING = 0.5
+MAX_SOURCES = 1024
+
+Weights = Mapping[str | None, float]
+
+
+class Descent(NamedTuple):
+    """The gradient steps so far. Each has a number for every domain, then for every source.
+
+    The last source is None, which stands for all that are not named. There may be no sources.
+    """
+
+    n_domains: int
+    sources: Sequence[str | None]
+    max_rate: float
+    steps: Sequence[np.ndarray] = ()
+
+    def rates(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
+        """Replay the descent from rates of 1: a step, then the projection onto the bounds."""
+        rates, places = np.ones(len(posteriors)), self.n_domains + self._number(sources)
+        for step in self.steps:
+            change = posteriors @ step[: self.n_domains] + (step[places] if self.sources else 0)
+            rates = np.clip(rates - change, 0, self.max_rate)
+        return rates
+
+    def totals(self, members: pa.RecordBatch) -> np.ndarray:
+        """The tokens that some documents are expected to give each domain and source."""
+        posteriors, sources = as_matrix(members["posterior"], self.n_domains), members["source"]
+        tokens = members["n_tokens"].to_numpy() * self.rates(posteriors, sources)
+        by_source = np.bincount(self._number(sources), tokens, len(self.sources))
+        return np.concatenate([tokens @ posteriors, by_source[: len(self.sources)]])
+
+    def _number(self, sources: pa.Array) -> np.ndarray:
+        named = pa.array(self.sources[:-1], sources.type)
+        return pc.index_in(sources, named).fill_null(len(named)).to_numpy()
 
 
 class Mixture(NamedTuple):
-    """A fitted mixture, with each domain's ``target`` and ``expected`` tokens.
+    """A fitted mixture.
 
-    ``members`` has the ``doc_id``, ``n_tokens`` and ``posterior`` of its documents.
+    ``members`` has the ``doc_id``, ``source``, ``n_tokens`` and ``posterior`` of its documents.
+    The ``target`` and ``expected`` tokens are keyed by ("domain", name) and ("source", name).
     """
 
     classifier: DomainClassifier
+    source: Column
     members: DataFrame
-    steps: list[np.ndarray]
-    max_rate: float
-    target: dict[str, float]
-    expected: dict[str, float]
+    descent: Descent
+    target: dict[tuple[str, str | None], float]
+    expected: dict[tuple[str, str | None], float]
 
 
 def fit_mixture(
     docs: DataFrame,
     classifier: DomainClassifier,
-    weights: Mapping[str, float] | None = None,
+    weights: Weights | None = None,
+    source_column: str | None = None,
+    source_weights: Weights | None = None,
     total_tokens: int | None = None,
     max_rate: float = MAX_RATE,
 ) -> Mixture:
     """Fit rates from 0 to ``max_rate`` that give the domains ``weights`` of ``total_tokens``.
 
-    Tokens are words, and the total is by default that of ``docs``. A domain that ``weights`` omits
-    gets none. Targets out of reach are approached as far as the bounds and ``MAX_STEPS`` allow;
-    ``expected`` shows how far. Null and empty texts weigh nothing, a repeated row counts each time,
-    and rows without an id are left out. Other columns are ignored, and an empty table has no
-    members.
-    """
-    domains = classifier.domains
-    if weights is not None and not (
-        set(weights) <= set(domains) and sum(weights.values()) > 0 <= min(weights.values())
-    ):
-        raise ValueError(f"weights must be for {domains}, not negative and not all zero")
+    With a ``source_column``, the sources get ``source_weights`` of them at the same time; null and
+    unnamed sources share the weight of the key None. Tokens are words, and the total is by default
+    that of ``docs``. What given weights omit gets none. Targets out of reach are approached as far
+    as the bounds and ``MAX_STEPS`` allow; ``expected`` shows how far.
 
-    def classify(batches: Batches) -> Batches:
-        for batch in batches:
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"],
-                    "n_tokens": np.diff(split_words(batch["text"])[0]),
-                    "posterior": as_lists(_posteriors(classifier, batch["text"])),
-                }
-            )
-
-    schema = "doc_id long, n_tokens long, posterior array<double>"
-    members = materialize(map_batches(texts_of(docs), classify, schema))
-    totals = natural = _expected_totals(members, len(domains), [], max_rate)
-    wanted = natural**FLATTENING if weights is None else [weights.get(d, 0) for d in domains]
-    budget = natural.sum() if total_tokens is None else total_tokens
-    target = budget * np.divide(wanted, sum(wanted) or 1)
-
-    steps = []
-    while len(steps) < MAX_STEPS:
-        steps.append((totals - target) / np.maximum(natural, 1))
-        before, totals = totals, _expected_totals(members, len(domains), steps, max_rate)
+    Null and empty texts weigh nothing, a repeated row counts each time, and rows without an id are
+    left out. Other columns are ignored, and an empty table has no members.
+    """
+    source = (F.col(source_column) if source_column else F.lit(None)).cast("string")
+    members = _describe_members(texts_of(docs, source.alias("source")), classifier)
+    facets = {"domain": (classifier.domains, weights)}
+    sources = []
+    if source_column:
+        named = _largest_sources(members) if source_weights is None else source_weights
+        sources = [*(name for name in named if name is not None), None]
+        facets["source"] = sources, source_weights
+
+    descent = Descent(len(classifier.domains), sources, max_rate)
+    totals = natural = _expected_totals(members, descent)
+    by_facet = np.split(natural, [descent.n_domains])
+    budget = by_facet[0].sum() if total_tokens is None else total_tokens
+    shares = [_shares(*facet, own) for facet, own in zip(facets.values(), by_facet)]
+    target = budget * np.concatenate(shares)
+
+    for _ in range(MAX_STEPS):
+        step = (totals - target) / np.maximum(natural, 1) / len(facets)
+        descent = descent._replace(steps=[*descent.steps, step])
+        before, totals = totals, _expected_totals(members, descent)
         gap, moved = np.abs(totals - target).max(), np.abs(totals - before).max()
-        if min(gap, moved) <= TOLERANCE * budget:
+        if min(gap, 10 * moved) <= TOLERANCE * budget:
             break
-    by_domain = (dict(zip(domains, tokens.tolist())) for tokens in (target, totals))
-    return Mixture(classifier, members, steps, max_rate, *by_domain)
+    keys = [(facet, name) for facet, (names, _) in facets.items() for name in names]
+    reports = (dict(zip(keys, tokens.tolist())) for tokens in (target, totals))
+    return Mixture(classifier, source, members, descent, *reports)
 
 
 def mixture_rates(mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -102,15 +139,15 @@ def mixture_rates(mixture: Mixture, seed: int = 0) -> DataFrame:
 
     ``copies`` is the rate rounded up or down at random, by a hash of the id and the seed.
     """
-    domains, steps, max_rate = mixture.classifier.domains, mixture.steps, mixture.max_rate
+    domains, descent = mixture.classifier.domains, mixture.descent
 
     @F.arrow_udf("double")
-    def rate(posteriors: pa.Array) -> pa.Array:
-        return pa.array(_rates(as_matrix(posteriors, len(domains)), steps, max_rate))
+    def rate(posteriors: pa.Array, sources: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(as_matrix(posteriors, len(domains)), sources))
 
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
     rated = mixture.members.withColumns(
-        {"domain": F.element_at(F.lit(domains), likeliest), "rate": rate("posterior")}
+        {"domain": F.element_at(F.lit(domains), likeliest), "rate": rate("posterior", "source")}
     )
     return rated.withColumn("copies", _copies(F.col("rate"), seed))
 
@@ -119,45 +156,63 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
     """Each row of ``docs`` as often as ``mixture_rates`` says, numbered from 0 in ``copy_no``.
 
     An earlier ``copy_no`` is replaced and rows without an id are left out. Null and empty texts
-    have the rate of the domains' priors. Rates are worked out afresh from the texts, which is
+    belong to the domains by their priors. Rates are worked out afresh from the texts, which is
     cheaper than a join.
     """
-    classifier, steps, max_rate = mixture.classifier, mixture.steps, mixture.max_rate
+    classifier, descent = mixture.classifier, mixture.descent
 
     @F.arrow_udf("double")
-    def rate(texts: pa.Array) -> pa.Array:
-        return pa.array(_rates(_posteriors(classifier, texts), steps, max_rate))
+    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(classifier.posteriors(texts), sources))
 
     rows = docs.drop("copy_no").where(F.col("doc_id").isNotNull())
-    counted = rows.select(F.struct("*").alias("row"), _copies(rate(whole_text()), seed).alias("n"))
+    copies = _copies(rate(whole_text(), mixture.source), seed)
+    counted = rows.select(F.struct("*").alias("row"), copies.alias("n"))
     repeated = counted.select("row", F.posexplode(F.array_repeat(F.lit(0), F.col("n"))))
     return repeated.select("row.*", F.col("pos").alias("copy_no"))
 
 
-def _posteriors(classifier: DomainClassifier, texts: pa.Array) -> np.ndarray:
-    return np.exp(classifier.log_posteriors(classifier.evidence(texts)))
+def _describe_members(texts: DataFrame, classifier: DomainClassifier) -> DataFrame:
+    def describe(batches: Batches) -> Batches:
+        for batch in batches:
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"],
+                    "source": batch["source"],
+                    "n_tokens": np.diff(split_words(batch["text"])[0]),
+                    "posterior": as_lists(classifier.posteriors(batch["text"])),
+                }
+            )
+
+    schema = "doc_id long, source string, n_tokens long, posterior array<double>"
+    return materialize(map_batches(texts, describe, schema).hint("rebalance"))
+
+
+def _largest_sources(members: DataFrame) -> list[str]:
+    sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("size"))
+    return [row.source for row in sizes.orderBy(F.desc("size"), "source").take(MAX_SOURCES)]
 
 
-def _rates(posteriors: np.ndarray, steps: list[np.ndarray], max_rate: float) -> np.ndarray:
-    """Replay the descent from rates of 1: a gradient step, then the projection onto the bounds."""
-    rates = np.ones(len(posteriors))
-    for step in steps:
-        rates = np.clip(rates - posteriors @ step, 0, max_rate)
-    return rates
+def _shares(names: Sequence, weights: Weights | None, natural: np.ndarray) -> np.ndarray:
+    if weights is None:
+        wanted = natural**FLATTENING
+    elif set(weights) <= set(names) and any(weights.values()) and min(weights.values()) >= 0:
+        wanted = np.array([weights.get(name, 0) for name in names])
+    else:
+        raise ValueError(f"weights must be for {names}, not negative and not all zero")
+    return wanted / (wanted.sum() or 1)
 
 
-def _expected_totals(
-    members: DataFrame, n_domains: int, steps: list[np.ndarray], max_rate: float
-) -> np.ndarray:
+def _expected_totals(members: DataFrame, descent: Descent) -> np.ndarray:
+    places = np.arange(descent.n_domains + len(descent.sources))
+
     def add(batches: Batches) -> Batches:
-        for batch in batches:
-            posteriors = as_matrix(batch["posterior"], n_domains)
-            tokens = batch["n_tokens"].to_numpy() * _rates(posteriors, steps, max_rate)
-            yield pa.record_batch({"domain": np.arange(n_domains), "tokens": tokens @ posteriors})
+        tokens = sum(map(descent.totals, batches), np.zeros(len(places)))
+        yield pa.record_batch({"place": places, "tokens": tokens})
 
-    partial = map_batches(members.drop("doc_id"), add, "domain long, tokens double")
-    totals = dict(partial.groupBy("domain").sum("tokens").collect())
-    return np.array([totals.get(domain, 0.0) for domain in range(n_domains)])
+    partial = map_batches(members.drop("doc_id"), add, "place long, tokens double")
+    totals = dict(partial.groupBy("place").sum("tokens").collect())
+    return np.array([totals.get(place, 0.0) for place in places])
 
 
 def _copies(rate: Column, seed: int) -> Column:

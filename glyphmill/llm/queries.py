@@ -73,17 +73,26 @@ def quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_mixture(
-    spark: SparkSession, data_dir: str, domain: str = "lang", weights: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    domain: str = "lang",
+    weights: Sequence[str] = (),
+    source_weights: Sequence[str] = (),
 ) -> DataFrame:
-    """Give every document a sampling rate, so that the domains get target shares of the tokens.
+    """Give every document a sampling rate, so that sources and domains get target token shares.
 
-    ``weights`` are written as in 'en=0.5'. Without them the natural shares are flattened.
+    Weights are written as in 'en=0.5'. Without them the natural shares are flattened.
     """
+
+    def parsed(pairs: Sequence[str]) -> dict[str, float] | None:
+        return {name: float(weight) for name, weight in (p.rsplit("=", 1) for p in pairs)} or None
+
     docs = read_corpus(spark, data_dir)
     classifier = learn_domains(docs, read_corpus(spark, data_dir, "labels"), domain)
-    targets = {name: float(weight) for name, weight in (pair.rsplit("=", 1) for pair in weights)}
-    return mixture_rates(fit_mixture(docs, classifier, targets or None)).select(
+    mixture = fit_mixture(docs, classifier, parsed(weights), "source", parsed(source_weights))
+    return mixture_rates(mixture).select(
         "doc_id",
+        "source",
         "n_tokens",
         "domain",
         F.array_max("posterior").alias("confidence"),

@@ -45,12 +45,26 @@ def test_expected_totals_meet_the_targets(docs, classifier):
     assert sorted(mixed.select("doc_id", "copy_no").collect()) == expected
 
 
+def test_sources_and_domains_that_overlap_meet_their_targets_together(docs, classifier):
+    source = "CASE WHEN doc_id % 7 = 0 THEN 'books' WHEN doc_id < 450 THEN 'web' END AS origin"
+    docs = docs.selectExpr("*", source)
+    weights, sources = {"east": 1, "north": 2, "south": 1}, {"web": 4, "books": 3, None: 3}
+    mixture = fit_mixture(docs, classifier, weights, "origin", sources, total_tokens=20_000)
+    rows, by_source = mixture_rates(mixture).collect(), Counter()
+    for row in rows:
+        by_source[row.source] += row.rate * row.n_tokens
+    by_domain = sum(np.multiply(row.posterior, row.rate * row.n_tokens) for row in rows)
+    assert by_source == pytest.approx({"web": 8000, "books": 6000, None: 6000}, rel=1e-3)
+    assert by_domain == pytest.approx([5000, 10_000, 5000], rel=1e-3)
+    assert resample(docs, mixture).count() == sum(row.copies for row in rows)
+
+
 def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
     mixture = fit_mixture(docs, classifier, {"east": 1}, max_rate=2)
     rates = by_id(mixture_rates(mixture))
     assert all(0 <= row.rate <= 2 for row in rates.values())
     assert rates[0].rate < 0.01 and rates[len(LANGUAGES) - 1].rate == 2
-    assert mixture.expected["east"] < mixture.target["east"] / 2
+    assert mixture.expected["domain", "east"] < mixture.target["domain", "east"] / 2
     with pytest.raises(ValueError, match="weights"):
         fit_mixture(docs, classifier, {"west": 1})
 

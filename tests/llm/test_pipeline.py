@@ -28,7 +28,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     planted += [f"{prose(101, 90)} {QUESTION}", clean[2].upper(), prose(102, 30_000), *ODD_TEXTS]
     ids = [*range(100 + len(planted)), 3, None]
     docs = documents(spark, [*clean, *planted, clean[3], prose(103, 90)], ids).selectExpr(
-        "*", "CASE WHEN doc_id < 10 THEN 'south' WHEN doc_id < 90 THEN 'north' END AS lang"
+        "*",
+        "CASE WHEN doc_id < 10 THEN 'south' WHEN doc_id < 90 THEN 'north' END AS lang",
+        "string(NULL) AS source",
     )
 
     columns, kept = docs.dtypes, {}
