@@ -42,12 +42,13 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents to flatten the languages' shares of tokens; adds ``copy_no``.
+    """Repeat or drop documents to flatten the token shares of sources and languages.
 
-    Without labelled documents there is a single domain, and every row stays once.
+    Adds ``copy_no``. Null sources count as one source, and without labelled documents all texts
+    count as one language.
     """
     classifier = learn_domains(docs, read_corpus(spark, sf_dir, "labels"))
-    return resample(docs, fit_mixture(docs, classifier))
+    return resample(docs, fit_mixture(docs, classifier, source_column="source"))
 
 
 STAGES = [
