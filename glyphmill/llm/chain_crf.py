@@ -11,6 +11,8 @@ import numpy as np
 
 from glyphmill.llm.arrays import lockstep
 
+MIN_SPREAD = 0.05
+
 
 def marginals(parameters: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The probability that each position is good, given its whole chain."""
@@ -41,14 +43,20 @@ def loss_and_gradient(
 def fit(
     features: np.ndarray, offsets: np.ndarray, labels: np.ndarray, penalty: float = 1e-4
 ) -> np.ndarray:
-    """The parameters that make ``labels`` likeliest under a ridge penalty; zeros without data."""
-
-    def penalised(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        loss, gradient = loss_and_gradient(parameters, features, offsets, labels)
-        return loss + penalty / 2 * parameters @ parameters, gradient + penalty * parameters
+    """The parameters that make ``labels`` likeliest under a ridge penalty; zeros without data.
 
+    Weights are penalised in units of their feature's spread, so that a faint feature is not muted.
+    """
     start = np.zeros(features.shape[1] + 1)
-    return _minimise(penalised, start) if len(labels) else start
+    if not len(labels):
+        return start
+    units = np.append(1 / np.maximum(features.std(axis=0), MIN_SPREAD), 1)
+
+    def penalised(point: np.ndarray) -> tuple[float, np.ndarray]:
+        loss, gradient = loss_and_gradient(units * point, features, offsets, labels)
+        return loss + penalty / 2 * point @ point, units * gradient + penalty * point
+
+    return units * _minimise(penalised, start)
 
 
 def _forward_backward(
