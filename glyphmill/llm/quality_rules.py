@@ -103,10 +103,18 @@ def _too_short(text: Column) -> Column:
 
 
 def _repetitive(text: Column) -> Column:
-    return let(
-        words(text),
-        lambda tokens: is_mostly_repeated(_count_repeated(tokens), F.size(tokens).cast("long")),
-    )
+    """Each duplicate hash accounts for two windows at most, which clears most texts unsorted."""
+
+    def verdict(tokens: Column) -> Column:
+        n_words = F.size(tokens).cast("long")
+        hashes = F.transform(
+            tokens, lambda _, at: F.hash(*(F.get(tokens, at + i) for i in range(REPEAT_WINDOW)))
+        )
+        at_most = 2 * REPEAT_WINDOW * _count_duplicates(hashes).cast("long")
+        exactly = is_mostly_repeated(_count_repeated(tokens), n_words)
+        return F.when(is_mostly_repeated(at_most, n_words), exactly).otherwise(False)
+
+    return let(words(text), verdict)
 
 
 def is_mostly_repeated(n_repeated: Column, n_words: Column) -> Column:
