@@ -18,7 +18,7 @@ from glyphmill.llm.text import covered_length, lower_ascii, words
 from glyphmill.sources.scratch import materialize
 
 # A word is a run of ASCII letters, digits and any characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[\p{Alnum}\P{ASCII}]+"
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
