@@ -25,24 +25,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``doc_id`` and ``component_id``, the smallest id it can reach through two-column ``links``.
 
     That smallest id itself gets no row. Small-star and large-star steps alternate (Kiveris et al.,
-    2014); they never add links, and they aggregate a hub's links before moving them.
+    2014); they never add links, and no step needs all links of a hub in one task.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where("high != low").distinct())
     while not _are_stars(edges):
-        hooked = edges.join(_lowest_neighbours(edges, "high"), "high").selectExpr(
+        lowest = join_side(edges.groupBy("high").agg(F.min("low").alias("lowest")))
+        hooked = edges.join(lowest, "high").selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low"
         )
-        jumped = hooked.join(_lowest_neighbours(hooked, "low"), "low", "left")
+        jumped = hooked.join(lowest.toDF("low", "lowest"), "low", "left")
         edges = materialize(jumped.selectExpr("high", "coalesce(lowest, low) AS low").distinct())
     return edges.toDF("doc_id", "component_id")
 
 
-def _lowest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low")).toDF(name, "lowest")
-
-
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
     nodes = ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS tangled"))
@@ -76,7 +73,8 @@ def link_within_groups(
         _n_blocks(F.expr("if(flag, 0, weight)"), block_weight).alias("n_loose"),
         (_n_blocks(F.col("weight"), block_weight) + 1).alias("n_blocks"),
     )
-    rest = join_side(split.join(counts.where("n_loose > 0"), "group"), 56).withColumn(
+    unsettled = split.join(join_side(counts.where("n_loose > 0")), "group")
+    rest = join_side(unsettled, 56).withColumn(
         "block",
         F.expr(
             "if(flag, n_loose + pmod(xxhash64(doc_id), n_blocks - n_loose),"

@@ -58,7 +58,8 @@ def group_near_duplicates(
     equal_sets = filled.groupBy("digest").agg(
         F.min("doc_id").alias("original"), F.count("*").alias("n")
     )
-    copies = filled.join(equal_sets.where("n > 1"), "digest").where("doc_id != original")
+    shared_sets = join_side(equal_sets.where("n > 1"), 64)
+    copies = filled.join(shared_sets, "digest").where("doc_id != original")
     copies = join_side(copies.groupBy("doc_id").agg(F.min("original").alias("original")))
 
     buckets = filled.join(copies, "doc_id", "left_anti").select(
