@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
+# Equal strings are hashed once within portions of this many, which keeps the lookup table small.
+HASHED_AT_ONCE = 1 << 17
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """The offsets of rows with these lengths."""
@@ -85,10 +88,13 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same in every task."""
-    encoded = strings.cast(pa.binary()).dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[encoded.indices.to_numpy()]
+    hashes = np.empty(len(strings), np.uint64)
+    for first in range(0, len(strings), HASHED_AT_ONCE):
+        some = slice(first, first + HASHED_AT_ONCE)
+        encoded = strings[some].cast(pa.binary()).dictionary_encode()
+        distinct = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
+        hashes[some] = np.fromiter(distinct, np.uint64)[encoded.indices.to_numpy()]
+    return hashes
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

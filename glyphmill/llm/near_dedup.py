@@ -139,7 +139,7 @@ def _test_sets(resemblance: Resemblance, batch: pa.RecordBatch) -> Linked:
     """The sketches again pick the pairs, and those are intersected in full."""
     sets = resemblance.shingle_sets(batch["text"])
     likely = _likely(resemblance, odd_sketches(minhash_samples(sets)))
-    shingles = pa.array(sets.values).dictionary_encode().indices.to_numpy()
+    shingles = np.unique(sets.values, return_inverse=True)[1].astype(np.int32)
     sizes, present = np.diff(sets.offsets), np.zeros(len(shingles), bool)
 
     def linked(row: int, others: np.ndarray) -> np.ndarray:
