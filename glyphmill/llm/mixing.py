@@ -185,7 +185,7 @@ def _describe_members(texts: DataFrame, classifier: DomainClassifier) -> DataFra
             )
 
     schema = "doc_id long, source string, n_tokens long, posterior array<double>"
-    return materialize(map_batches(texts, describe, schema).hint("rebalance"))
+    return materialize(map_batches(texts, describe, schema))
 
 
 def _largest_sources(members: DataFrame) -> list[str]:
@@ -204,15 +204,15 @@ def _shares(names: Sequence, weights: Weights | None, natural: np.ndarray) -> np
 
 
 def _expected_totals(members: DataFrame, descent: Descent) -> np.ndarray:
-    places = np.arange(descent.n_domains + len(descent.sources))
+    """One stage without a shuffle, in which every core returns one vector of totals."""
+    nothing = np.zeros(descent.n_domains + len(descent.sources))
 
     def add(batches: Batches) -> Batches:
-        tokens = sum(map(descent.totals, batches), np.zeros(len(places)))
-        yield pa.record_batch({"place": places, "tokens": tokens})
+        yield pa.record_batch({"totals": [sum(map(descent.totals, batches), nothing)]})
 
-    partial = map_batches(members.drop("doc_id"), add, "place long, tokens double")
-    totals = dict(partial.groupBy("place").sum("tokens").collect())
-    return np.array([totals.get(place, 0.0) for place in places])
+    by_core = members.drop("doc_id").coalesce(members.sparkSession.sparkContext.defaultParallelism)
+    partial = map_batches(by_core, add, "totals array<double>")
+    return sum((row.totals for row in partial.collect()), nothing)
 
 
 def _copies(rate: Column, seed: int) -> Column:
