@@ -71,6 +71,14 @@ def test_split_groups_odd_texts_and_the_threshold(spark, like_a_cluster):
     assert {i: row[1:] for i, row in result.items()} == grouped_plainly(dict(enumerate(texts)), 5)
 
 
+def test_pairs_right_at_the_threshold_are_found_beside_a_common_passage(spark):
+    passage = [f"common{i}" for i in range(50)]
+    originals = [passage + [f"w{doc}x{i}" for i in range(54)] for doc in range(400)]
+    texts = [" ".join(words[:n]) for words in originals for n in (104, 84)]
+    result = by_id(group_near_duplicates(documents(spark, texts)))
+    assert all(row.component_id == i - i % 2 for i, row in result.items())
+
+
 def test_a_mass_of_copies_takes_a_linear_number_of_comparisons(spark):
     compared = spark.sparkContext.accumulator(0)
 
