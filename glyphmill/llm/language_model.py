@@ -129,7 +129,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Both scores are log10 probabilities of the whole text: ``score`` under the model, and
     ``base_score`` under add-one token frequencies. A null or empty text is scored as its end token.
-    A repeated row repeats its result, and rows without an id are left out.
+    A repeated row repeats its result, and rows without an id are left out. Other columns are
+    ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model.vocabulary))
     network = model._replace(counts=None, vocabulary=None)

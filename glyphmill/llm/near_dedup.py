@@ -47,7 +47,7 @@ def group_near_duplicates(
 
     Words are lower-cased from A to Z. A pair exactly at the threshold is linked. Null and empty
     texts have no shingles and are linked with nothing. A repeated row repeats its result, and rows
-    without an id are left out.
+    without an id are left out. Other columns are ignored, and an empty table gives no rows.
     """
     texts = texts_of(docs)
     schema = "doc_id long, n_shingles long, n_bytes int, digest binary, bands array<long>"
