@@ -31,15 +31,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     edges = materialize(edges.where("high != low").distinct())
     while not _are_stars(edges):
-        lowest = join_side(edges.groupBy("high").agg(F.min("low").alias("lowest")))
-        hooked = edges.join(lowest, "high").selectExpr(
+        hooked = _with_lowest_neighbour(edges, "high").selectExpr(
             "if(low = lowest, high, low) AS high", "lowest AS low"
         )
-        jumped = hooked.join(lowest.toDF("low", "lowest"), "low", "left")
+        jumped = _with_lowest_neighbour(hooked, "low")
         edges = materialize(jumped.selectExpr("high", "coalesce(lowest, low) AS low").distinct())
     return edges.toDF("doc_id", "component_id")
 
 
+def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """The join is on inverted ids, so it gets a shuffle of its own, in which Spark splits hubs."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
+    keyed = lowest.select(F.bitwise_not("high").alias("key"), "lowest")
+    return edges.withColumn("key", F.bitwise_not(end)).join(keyed, "key", "left")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
     nodes = ends.groupBy("node").agg(F.expr("any(is_leaf) AND count(*) > 1 AS tangled"))
