@@ -9,7 +9,8 @@ import pytest
 from glyphmill.llm import randomness, secret_scan
 from glyphmill.llm.corpus import read_corpus
 from glyphmill.llm.queries import secret_spans
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
+from glyphmill.sources.scratch import materialize
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, prose
 
 ORDINARY = [
     "AbstractSingletonProxyFactoryBean",
@@ -111,3 +112,18 @@ def test_redaction_changes_only_secrets(spark):
         (4, "fine", 7),
     ]
     assert secret_scan.redact_secrets(documents(spark, [])).count() == 0
+
+
+def test_texts_that_share_an_id_each_lose_their_own_secrets(spark):
+    texts = ["token=abcdefgh first", "and then password=12345678", "nothing to hide here"]
+    redacted = secret_scan.redact_secrets(documents(spark, texts, [1, 1, 1]))
+    assert {row.text for row in redacted.collect()} == {
+        "token=[SECRET] first",
+        "and then password=[SECRET]",
+        "nothing to hide here",
+    }
+
+
+def test_redaction_moves_nothing_between_executors(spark, capsys):
+    docs = materialize(documents(spark, ["token=abcdefgh", "fine"]))
+    assert "Exchange" not in plan_of(secret_scan.redact_secrets(docs), capsys)
