@@ -9,6 +9,10 @@ Each gap is weighted by one over its natural total, and each document's step by
 tokens. That bounds the curvature, so a fixed step size is safe. A step is one number per target,
 and a rate follows from a document's memberships and the steps so far. No rate has to be stored
 between steps, only totals leave the tasks, and the texts are never shuffled.
+
+Where a source nearly is a domain, plain steps crawl. So each step carries on part of the one before
+(Beck and Teboulle, 2009), and that momentum starts afresh whenever the gaps have grown (O'Donoghue
+and Candès, 2015). Totals are linear in the rates, so looking ahead takes no further pass.
 """
 
 from collections.abc import Mapping, Sequence
@@ -41,8 +45,15 @@ MAX_SOURCES = 1024
 Weights = Mapping[str | None, float]
 
 
+class Step(NamedTuple):
+    """The share of the last move that is made again, and a push for every domain, then source."""
+
+    momentum: float
+    push: np.ndarray
+
+
 class Descent(NamedTuple):
-    """The gradient steps so far. Each has a number for every domain, then for every source.
+    """The gradient steps so far.
 
     The last source is None, which stands for all that are not named. There may be no sources.
     """
@@ -50,14 +61,16 @@ class Descent(NamedTuple):
     n_domains: int
     sources: Sequence[str | None]
     max_rate: float
-    steps: Sequence[np.ndarray] = ()
+    steps: Sequence[Step] = ()
 
     def rates(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
         """Replay the descent from rates of 1: a step, then the projection onto the bounds."""
         rates, places = np.ones(len(posteriors)), self.n_domains + self._number(sources)
-        for step in self.steps:
-            change = posteriors @ step[: self.n_domains] + (step[places] if self.sources else 0)
-            rates = np.clip(rates - change, 0, self.max_rate)
+        before = rates
+        for momentum, push in self.steps:
+            change = posteriors @ push[: self.n_domains] + (push[places] if self.sources else 0)
+            ahead = rates + momentum * (rates - before)
+            before, rates = rates, np.clip(ahead - change, 0, self.max_rate)
         return rates
 
     def totals(self, members: pa.RecordBatch) -> np.ndarray:
@@ -116,19 +129,14 @@ def fit_mixture(
         facets["source"] = sources, source_weights
 
     descent = Descent(len(classifier.domains), sources, max_rate)
-    totals = natural = _expected_totals(members, descent)
+    natural = _expected_totals(members, descent)
     by_facet = np.split(natural, [descent.n_domains])
     budget = by_facet[0].sum() if total_tokens is None else total_tokens
     shares = [_shares(*facet, own) for facet, own in zip(facets.values(), by_facet)]
     target = budget * np.concatenate(shares)
 
-    for _ in range(MAX_STEPS):
-        step = (totals - target) / np.maximum(natural, 1) / len(facets)
-        descent = descent._replace(steps=[*descent.steps, step])
-        before, totals = totals, _expected_totals(members, descent)
-        gap, moved = np.abs(totals - target).max(), np.abs(totals - before).max()
-        if min(gap, 10 * moved) <= TOLERANCE * budget:
-            break
+    scales = np.maximum(natural, 1) * len(facets)
+    descent, totals = _descend(members, descent, natural, target, scales, TOLERANCE * budget)
     keys = [(facet, name) for facet, (names, _) in facets.items() for name in names]
     reports = (dict(zip(keys, tokens.tolist())) for tokens in (target, totals))
     return Mixture(classifier, source, members, descent, *reports)
@@ -203,6 +211,31 @@ def _shares(names: Sequence, weights: Weights | None, natural: np.ndarray) -> np
     return wanted / (wanted.sum() or 1)
 
 
+def _descend(
+    members: DataFrame,
+    descent: Descent,
+    totals: np.ndarray,
+    target: np.ndarray,
+    scales: np.ndarray,
+    tolerance: float,
+) -> tuple[Descent, np.ndarray]:
+    """Add steps until the ``totals`` meet the ``target`` or stand still; returns both."""
+    before, streak = totals, 0
+    for _ in range(MAX_STEPS):
+        momentum = streak / (streak + 3)
+        push = (totals + momentum * (totals - before) - target) / scales
+        descent = descent._replace(steps=[*descent.steps, Step(momentum, push)])
+        before, totals = totals, _expected_totals(members, descent)
+        gap, moved = np.abs(totals - target).max(), np.abs(totals - before).max()
+        # Momentum also stands still as it turns round, so only a plain step can end the fit.
+        still = 10 * moved <= tolerance
+        if gap <= tolerance or (still and not momentum):
+            break
+        grown = np.sum(((totals - target) ** 2 - (before - target) ** 2) / scales) > 0
+        streak = 0 if grown or still else streak + 1
+    return descent, totals
+
+
 def _expected_totals(members: DataFrame, descent: Descent) -> np.ndarray:
     """One stage without a shuffle, in which every core returns one vector of totals."""
     nothing = np.zeros(descent.n_domains + len(descent.sources))

@@ -59,6 +59,16 @@ def test_sources_and_domains_that_overlap_meet_their_targets_together(docs, clas
     assert resample(docs, mixture).count() == sum(row.copies for row in rows)
 
 
+def test_targets_are_met_where_sources_and_domains_almost_coincide(docs, classifier):
+    # Only ten northern documents are not from the web, and they alone can close the gap.
+    docs = docs.where("doc_id < 600").selectExpr("*", "IF(doc_id < 390, 'web', NULL) AS origin")
+    weights, sources = {"east": 20, "north": 55, "south": 25}, {"web": 50, None: 50}
+    mixture = fit_mixture(docs, classifier, weights, "origin", sources, total_tokens=19_000)
+    assert mixture.expected == pytest.approx(mixture.target, rel=1e-3)
+    rows = mixture_rates(mixture).where("source = 'web'").collect()
+    assert sum(row.rate * row.n_tokens for row in rows) == pytest.approx(9500, rel=1e-3)
+
+
 def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
     mixture = fit_mixture(docs, classifier, {"east": 1}, max_rate=2)
     rates = by_id(mixture_rates(mixture))
