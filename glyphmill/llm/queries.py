@@ -20,7 +20,7 @@ from glyphmill.llm.quality_classifier import MAX_LABELLED, score_quality, train_
 from glyphmill.llm.secret_scan import SHAPES, find_secrets
 from glyphmill.llm.substring_dedup import remove_repeats
 from glyphmill.llm.token_counts import count_tokens
-from glyphmill.llm.warc import read_captures, write_archives
+from glyphmill.llm.warc import read_captures, read_crawl, write_archives
 from glyphmill.sources.scratch import output_folder
 from glyphmill.sources.tables import write_table
 
@@ -158,6 +158,11 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def index_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the captures of all WARC archives below a folder into ordered histories per URL."""
+    return merge_captures(read_crawl(spark, data_dir))
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 2048
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Write web pages as WARC 1.1 archives, and read such archives back.
+"""Write web pages as WARC 1.1 archives, and read such archives, also those of other crawlers.
 
 Every record is a gzip member of its own, so an index can point into a file. Each task writes its
 own archives straight to shared storage. A manifest that Spark commits lists the archives that
@@ -7,6 +7,7 @@ count, so those of failed or duplicated task attempts are never read.
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -16,11 +17,13 @@ from itertools import chain
 from urllib.parse import quote
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glyphmill.functions.batches import arrow_schema_of
 from glyphmill.llm.corpus import Batches, join_side, map_batches
+from glyphmill.sources.file_store import list_tree
 from glyphmill.sources.filesystem import publish_file, qualify, read_chunks
 from glyphmill.sources.scratch import materialize
 
@@ -80,22 +83,41 @@ def read_captures(spark: SparkSession, folder: str, with_payload: bool = False)
     """
     folder = qualify(spark, folder)
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
-    columns = f"{CAPTURES}, payload binary" if with_payload else CAPTURES
-    read = partial(_read, folder, arrow_schema_of(columns))
-    one_each = manifest.repartitionByRange(max(1, manifest.count()), "archive")
-    return one_each.mapInArrow(read, columns)
+    return _read_archives(manifest.select("archive"), folder, with_payload)
+
+
+def read_crawl(spark: SparkSession, folder: str, with_payload: bool = False) -> DataFrame:
+    """Like :func:`read_captures`, for all ``.warc.gz`` files below a folder without a manifest.
+
+    Only responses and revisits are captures. Ids that :func:`write_archives` did not make are
+    hashed into a ``page_id``. A response's digest is computed, and checked where the record states
+    a SHA-1 of the stored bytes. What a revisit does not state of its size, SHA-1 or original is
+    null. Every record must be a gzip member of its own. A folder without archives gives no rows.
+    """
+    folder = qualify(spark, folder)
+    files = list_tree(spark, folder).where(F.col("file_path").endswith(".warc.gz"))
+    archives = materialize(files.selectExpr("substr(file_path, 2) AS archive"))
+    return _read_archives(archives, folder, with_payload)
 
 
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``page_id``, ``url`` and ``html`` of every record; a revisit gets that of its response."""
-    captures = read_captures(spark, folder, with_payload=True)
-    responses = captures.where("record_type = 'response'").selectExpr(
-        "page_id AS source_id", "string(payload) AS html"
+    columns = "page_id", "url", "refers_to", "string(payload) AS html"
+    captures = materialize(read_captures(spark, folder, with_payload=True).selectExpr(*columns))
+    responses = captures.where("refers_to IS NULL").drop("refers_to")
+    revisits = captures.where("refers_to IS NOT NULL").drop("html")
+    originals = responses.selectExpr("page_id AS refers_to", "html").join(
+        join_side(revisits.select("refers_to").distinct()), "refers_to", "left_semi"
     )
-    source_id = F.coalesce("refers_to", "page_id")
-    sources = read_captures(spark, folder).withColumn("source_id", source_id)
-    joined = sources.join(responses.dropDuplicates(["source_id"]), "source_id")
-    return joined.select("page_id", "url", "html")
+    originals = join_side(originals.dropDuplicates(["refers_to"]), 32 + F.octet_length("html"))
+    return responses.unionByName(revisits.join(originals, "refers_to").drop("refers_to"))
+
+
+def _read_archives(archives: DataFrame, folder: str, with_payload: bool) -> DataFrame:
+    columns = f"{CAPTURES}, payload binary" if with_payload else CAPTURES
+    read = partial(_read, folder, arrow_schema_of(columns))
+    one_each = archives.repartitionByRange(max(1, archives.count()), "archive")
+    return one_each.mapInArrow(read, columns)
 
 
 def _find_revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
@@ -158,8 +180,8 @@ def _read(folder: str, schema: pa.Schema, batches: Batches) -> Batches:
     for archive in chain.from_iterable(batch["archive"].to_pylist() for batch in batches):
         captures, n_bytes, offset = [], 0, 0
         for record, length in _gzip_members(read_chunks(f"{folder}/{archive}")):
-            address = {"archive": archive, "offset": offset, "length": length}
-            captures.append(_parse_record(record) | address)
+            if capture := _parse_record(record):
+                captures.append(capture | {"archive": archive, "offset": offset, "length": length})
             n_bytes, offset = n_bytes + len(record), offset + length
             if n_bytes >= READ_BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(captures, schema)
@@ -183,29 +205,57 @@ def _gzip_members(chunks: Iterable[bytes]) -> Iterator[tuple[bytes, int]]:
         raise ValueError("an archive ends inside a record")
 
 
-def _parse_record(record: bytes) -> dict:
+def _parse_record(record: bytes) -> dict | None:
+    """The capture in a record; None for requests, metadata and the like."""
     fields, rest = _parse_head(record)
-    http, payload = _parse_head(rest[: int(fields["Content-Length"])])
-    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:"))
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and hashlib.sha1(payload).digest() != digest:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-    return {
-        "page_id": _page_id(fields["WARC-Record-ID"]),
-        "url": fields["WARC-Target-URI"],
-        "fetched_at": datetime.fromisoformat(fields["WARC-Date"]),
-        "record_type": fields["WARC-Type"],
-        "refers_to": None if is_response else _page_id(fields["WARC-Refers-To"]),
-        "payload_bytes": len(payload) if is_response else int(http["Content-Length"]),
-        "payload_digest": digest.hex(),
-        "payload": payload if is_response else None,
+    size, kind = int(fields["content-length"]), fields["warc-type"]
+    if len(rest) < size or rest[size:].strip():
+        raise ValueError(f"{fields['warc-record-id']} is not one whole gzip member")
+    if kind not in ("response", "revisit"):
+        return None
+
+    block = rest[:size]
+    http, payload = _parse_head(block) if block.startswith(b"HTTP/") else ({}, block)
+    stated = _stated_sha1(fields.get("warc-payload-digest", ""))
+    capture = {
+        "page_id": _page_id(fields["warc-record-id"]),
+        "url": fields["warc-target-uri"].strip("<>"),
+        "fetched_at": datetime.fromisoformat(fields["warc-date"]),
+        "record_type": kind,
     }
+    if kind == "revisit":
+        original, length = fields.get("warc-refers-to"), http.get("content-length", "")
+        return capture | {
+            "refers_to": _page_id(original) if original else None,
+            "payload_bytes": int(length) if length.isdecimal() else None,
+            "payload_digest": stated,
+        }
+
+    digest = hashlib.sha1(payload).hexdigest()
+    as_stored = "warc-truncated" not in fields and "transfer-encoding" not in http
+    if as_stored and stated not in (None, digest):
+        raise ValueError(f"the payload of {fields['warc-record-id']} does not match its digest")
+    return capture | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload}
 
 
 def _parse_head(message: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = message.partition(b"\r\n\r\n")
-    return dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:]), rest
+    """Fields by their lower-cased names, and the body. Lines may be folded or end in a bare LF."""
+    end = re.search(rb"\n\r?\n|\Z", message)
+    head = re.sub(r"\r?\n[ \t]+", " ", message[: end.start()].decode(errors="replace"))
+    fields = (line.partition(":") for line in head.split("\n")[1:])
+    return {name.lower(): value.strip() for name, _, value in fields}, message[end.end() :]
+
+
+def _stated_sha1(labelled: str) -> str | None:
+    """A SHA-1 in base 32 or 16 as lower-case hexadecimal; None for other algorithms."""
+    algorithm, _, value = labelled.lower().partition(":")
+    if algorithm not in ("sha1", "sha-1"):
+        return None
+    return value if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
 
 
 def _page_id(record_id: str) -> int:
-    return int(record_id.strip("<>").removeprefix(RECORD_ID_PREFIX))
+    name = record_id.strip("<>")
+    if name.startswith(RECORD_ID_PREFIX):
+        return int(name.removeprefix(RECORD_ID_PREFIX))
+    return int.from_bytes(xxhash.xxh3_64_digest(name.encode()), signed=True)

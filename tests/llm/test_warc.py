@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from glyphmill.llm.capture_index import loser_tree_merge, merge_captures, url_key
 from glyphmill.llm.corpus import read_corpus
-from glyphmill.llm.queries import archive_pages
-from glyphmill.llm.warc import read_captures, read_pages, write_archives
+from glyphmill.llm.queries import archive_pages, index_crawl
+from glyphmill.llm.warc import read_captures, read_crawl, read_pages, write_archives
 from glyphmill.sources.tables import local_table
 from tests.llm.corpora import ODD_TEXTS, by_id, prose
 
@@ -79,6 +79,70 @@ def test_stray_archives_are_ignored_and_cut_ones_refused(spark, tmp_path):
         read_captures(spark, str(tmp_path)).count()
 
 
+def crawled(kind, name, day, block, *more_fields):
+    """A record, made up for the test, as other crawlers write them."""
+    head = [
+        "WARC/1.0",
+        f"warc-type:{kind}",
+        f"WARC-Record-ID: <urn:uuid:{name}>",
+        f"WARC-Date: 2025-03-0{day}T12:00:00Z",
+        "WARC-Target-URI:\r\n <http://www.example.com/a>",
+        f"Content-Length: {len(block)}",
+        *more_fields,
+    ]
+    return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
+
+
+def test_the_archives_of_another_crawler_merge_into_one_history(spark, tmp_path):
+    old, new = (hashlib.sha1(payload).hexdigest() for payload in (b"old\n\n", b"\xff"))
+    stated = f"WARC-Payload-Digest: sha1:{old}"
+    archives = {
+        "one.warc.gz": [
+            crawled("warcinfo", "i", 1, b"software: none"),
+            crawled("response", "c", 3, b"HTTP/1.0 200 OK\nServer: caf\xe9\n\n\xff"),
+            crawled("response", "a", 1, b"HTTP/1.1 200 OK\r\n\r\nold\n\n", stated),
+        ],
+        "_late part/two.warc.gz": [
+            crawled("request", "q", 2, b"GET /a HTTP/1.1\r\n\r\n"),
+            crawled("revisit", "b", 2, b"", "WARC-Refers-To: <urn:uuid:a>", stated),
+            crawled("revisit", "d", 4, b"", "WARC-Payload-Digest: md5:00"),
+        ],
+        "empty.warc.gz": [],
+        "notes.txt": [b"no archive"],
+    }
+    (tmp_path / "_late part").mkdir()
+    assert index_crawl(spark, str(tmp_path)).count() == 0
+    for name, records in archives.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, records)))
+
+    index = index_crawl(spark, str(tmp_path)).orderBy("index_no").collect()
+    assert {row.url_key for row in index} == {"com,example)/a"}
+    assert [(r.capture_no, r.refers_to, r.payload_bytes, r.payload_digest) for r in index] == [
+        (0, None, 5, old),
+        (1, index[0].page_id, None, old),
+        (2, None, 1, new),
+        (3, None, None, None),
+    ]
+    for row in index:
+        member = (tmp_path / row.archive).read_bytes()[row.offset :][: row.length]
+        assert gzip.decompress(member) in archives[row.archive]
+
+
+# Both members are faulty on purpose.
+@pytest.mark.parametrize(
+    "member, message",
+    [
+        (crawled("response", "a", 1, b"page") * 2, "one whole gzip member"),
+        (crawled("response", "a", 1, b"page", f"WARC-Payload-Digest: sha1:{'A' * 32}"), "digest"),
+    ],
+    ids=["two records", "wrong digest"],
+)
+def test_faulty_members_are_refused(spark, tmp_path, member, message):
+    (tmp_path / "crawl.warc.gz").write_bytes(gzip.compress(member))
+    with pytest.raises(PythonException, match=message):
+        read_crawl(spark, str(tmp_path)).count()
+
+
 def test_url_keys(spark):
     keys = {
         "HTTPS://user@WWW.Example.com:443/A?b=2&a=1#top": "com,example)/a?a=1&b=2",
