@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from glyphmill.sources.scratch import materialize
 
+# Gaps in record numbers are counted by blocks of this many.
+BLOCK_NUMBERS = 4096
+
 
 class Numbered(NamedTuple):
     """Numbered ``rows``, and the ``sizes`` of their groups, which cost no pass over the rows."""
@@ -41,6 +44,26 @@ def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> Num
     return Numbered(numbered, offsets.where("_before = 0").selectExpr(*by, "_total AS n_records"))
 
 
+def close_gaps(rows: DataFrame, by: Sequence[str], block: int = BLOCK_NUMBERS) -> DataFrame:
+    """Like :func:`number_rows`, for what is left of a file's records, and without sorting them.
+
+    ``record_no`` is a row's place in its file, which is below 2**32. The rows are stored as they
+    lie; only a count and a list of the missing places for each block of a file meet in one task.
+    """
+    stored = materialize(rows).withColumn("_block", F.expr(f"record_no DIV {block}"))
+    places = F.sequence(F.col("_block") * block, F.max("record_no"))
+    blocks = stored.groupBy(*by, "_block").agg(
+        F.count("*").alias("_subtotal"),
+        F.array_except(places, F.collect_list("record_no")).alias("_gaps"),
+    )
+    in_block = f"record_no % {block} - size(filter(_gaps, gap -> gap < record_no))"
+    return stored.join(_accumulate(blocks, by, "_block"), [*by, "_block"]).selectExpr(
+        *rows.drop("record_no", "n_records").columns,
+        f"_before + {in_block} AS record_no",
+        "_total AS n_records",
+    )
+
+
 def total_before(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
@@ -59,10 +82,10 @@ def _sort_into_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranged.withColumn("_range", F.spark_partition_id())
 
 
-def _accumulate(subtotals: DataFrame, by: Sequence[str]) -> DataFrame:
+def _accumulate(subtotals: DataFrame, by: Sequence[str], part: str = "_range") -> DataFrame:
     """Stored, so that the planner sees how small it is and leaves the rows where they are."""
     group = Window.partitionBy(*by)
-    before = F.sum("_subtotal").over(group.orderBy("_range")) - F.col("_subtotal")
+    before = F.sum("_subtotal").over(group.orderBy(part)) - F.col("_subtotal")
     return materialize(
         subtotals.withColumns({"_before": before, "_total": F.sum("_subtotal").over(group)})
     )

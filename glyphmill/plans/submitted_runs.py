@@ -11,7 +11,7 @@ from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Network
 from glyphmill.operators.fitting import HISTORY_SCHEMA, Fitted
 from glyphmill.operators.fleet import SMALL_MODEL_WORK, fit_fleet, fits_one_task, work_per_round
 from glyphmill.operators.models import to_weights_table
-from glyphmill.operators.numbering import number_rows
+from glyphmill.operators.numbering import close_gaps
 from glyphmill.operators.pair_table import PairTable, feature_cache, read_cached_splits
 from glyphmill.operators.shard_results import with_defaults
 from glyphmill.operators.sharding import require_count
@@ -199,7 +199,7 @@ def _load_records(
     records = decoded.union(cached).selectExpr(
         "split", f"{_PAIR_NAME} AS pair", "record_no", "pixels AS inputs", "label"
     )
-    return number_rows(records, ["split", "pair"], ["record_no"]).rows
+    return close_gaps(records, ["split", "pair"])
 
 
 def _train(runs: DataFrame, records: DataFrame, rounds: int) -> Fitted:

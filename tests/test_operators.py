@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from glyphmill.functions.labels import to_target
 from glyphmill.functions.pixels import normalize, to_matrix, to_record
 from glyphmill.operators.exchange import add_up, fan_out
-from glyphmill.operators.numbering import number_rows, total_before
+from glyphmill.operators.numbering import close_gaps, number_rows, total_before
 from glyphmill.operators.packing import add_feature_vectors, pack_any_pixels, unpack_any_pixels
 from glyphmill.operators.samples import thin_out_copies
 from glyphmill.operators.sampling import draw_per_group
@@ -137,3 +137,13 @@ def test_adding_up_in_levels_counts_every_lane_once(spark):
     vectors = spark.createDataFrame(rows, "key int, lane int, vector binary")
     sums = add_up(vectors, ["key"], "vector", n_lanes=11, width=3).collect()
     assert {key: np.frombuffer(total).tolist() for key, total in sums} == {1: [0, 1], 11: [55, 11]}
+
+
+def test_gaps_close_at_both_ends_of_blocks_and_over_missing_ones(spark, like_a_cluster):
+    places = {"holes": [1, 2, 4, 7, 16, 17, 18, 19, 22], "whole": range(5), "far": [2**32 - 2]}
+    rows = [(file, place, place) for file, own in places.items() for place in own]
+    left = spark.createDataFrame(rows, "file string, place long, record_no long").repartition(3)
+    assert set(close_gaps(left, ["file"], block=4).collect()) == {
+        (file, place, i, len(own)) for file, own in places.items() for i, place in enumerate(own)
+    }
+    assert close_gaps(left.limit(0), ["file"]).count() == 0
