@@ -12,8 +12,7 @@ Its output folder has these tables:
 
 import math
 import time
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,6 +26,7 @@ from glyphmill.operators.pair_table import PAIR_KEY_SCHEMA, PairTable
 from glyphmill.operators.scoring import evaluate_network
 from glyphmill.operators.sharding import require_count
 from glyphmill.operators.training import MODEL_SCHEMA, ShardTrainer, TrainingOptions
+from glyphmill.session import side_steps
 from glyphmill.sources.fingerprints import fingerprint
 from glyphmill.sources.tables import SCHEMAS, local_table, table_path, write_once
 from glyphmill.sources.versioned import VersionedTable
@@ -75,14 +75,13 @@ class Launch:
             )
 
         notes = {"launch_no": last.get("launch_no", 0) + 1, "job_key": job_key}
-        self._report_inputs(notes["launch_no"])
-        round_no = last.get("round_no", 0)
-        with closing(self._tested_rounds(last)) as remaining:
-            for model in remaining:
-                round_no = model["round_no"]
-                stored.write_row(model | notes, round_no)
-                if round_no == stop_after or time.monotonic() >= deadline:
-                    break
+        refused = {"pairs": self.files.refused_pairs(), "records": self.files.refused_records()}
+        with side_steps(self.spark) as meanwhile:
+            meanwhile(self._report_refusals, refused)
+            self._report_inputs(notes["launch_no"])
+            round_no = self._train(
+                last, notes, lambda ended: ended == stop_after or time.monotonic() >= deadline
+            )
 
         status = {0: "too_few", self.rounds: "finished"}.get(round_no, "stopped")
         if status == "finished":
@@ -122,9 +121,11 @@ class Launch:
         settings = self.files.scale, recipe.n_shards, self.rounds, self.keep_shards, order
         return fingerprint(sources, *settings, recipe.start.weights.tobytes())
 
+    def _report_refusals(self, refused: dict[str, DataFrame]) -> None:
+        for kind, rows in refused.items():
+            write_once(rows, f"{self.output}/refused_{kind}")
+
     def _report_inputs(self, launch_no: int) -> None:
-        write_once(self.files.refused_pairs(), f"{self.output}/refused_pairs")
-        write_once(self.files.refused_records(), f"{self.output}/refused_records")
         if self.cache is not None:
             sources = self.files.fill(self.cache)
             self.pair_sources.write(sources.withColumn("launch_no", F.lit(launch_no)))
@@ -142,17 +143,30 @@ class Launch:
             dated = run.withColumn("submitted_at", F.now())
             write_once(dated, table_path(self.output, "train_runs"))
 
-    def _tested_rounds(self, last: dict) -> Iterator[dict]:
-        """Yield the model row and test metrics of each round that follows the ``last`` one."""
+    def _train(self, last: dict, notes: dict, stops_after: Callable[[int], bool]) -> int:
+        """Train on from the ``last`` round, and return the number of the newest that is stored.
+
+        Training takes one core per shard, so the others test a round while the next is trained.
+        """
         if last.get("round_no") == self.rounds or not self.recipe.count_records(self.splits):
-            return
+            return last.get("round_no", 0)
         model = last or self.recipe.model_row(self.splits, first_shard=0, round_no=0)
+        stored = stored_rounds(self.spark, self.output)
         test = self.splits.test.select("inputs", "label").persist()
+
+        def test_and_store(model: dict) -> None:
+            metrics = evaluate_network(test, network_of(model))
+            stored.write_row(model | metrics | notes, model["round_no"])
+
         try:
-            with open_trainer(self.splits, [self.recipe], self.options) as trainer:
-                while model["round_no"] < self.rounds:
-                    model = self._train_round(trainer, model)
-                    yield model | evaluate_network(test, network_of(model))
+            with side_steps(self.spark) as meanwhile:
+                meanwhile(test.count)
+                with open_trainer(self.splits, [self.recipe], self.options) as trainer:
+                    while True:
+                        model = self._train_round(trainer, model)
+                        meanwhile(test_and_store, model)
+                        if model["round_no"] == self.rounds or stops_after(model["round_no"]):
+                            return model["round_no"]
         finally:
             test.unpersist()
 

@@ -1,5 +1,10 @@
 """A Spark session with settings that suit image tables."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # These can only be chosen as the session starts.
@@ -43,3 +48,21 @@ def fill_in_settings(spark: SparkSession, defaults: dict[str, str]) -> list[str]
     for key in unset:
         spark.conf.set(key, defaults[key])
     return unset
+
+
+@contextmanager
+def side_steps(spark: SparkSession) -> Iterator[Callable[..., None]]:
+    """Gives a function that starts ``step(*arguments)`` beside the caller's own Spark jobs.
+
+    A step starts only once the one before it has succeeded, and the block waits for the last.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(lambda: None)
+
+        def start(step: Callable, *arguments: object) -> None:
+            nonlocal running
+            running.result()
+            running = pool.submit(inheritable_thread_target(spark)(step), *arguments)
+
+        yield start
+        running.result()
