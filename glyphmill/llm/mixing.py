@@ -8,14 +8,15 @@ the squared gaps between the totals and their targets.
 Each gap is weighted by one over its natural total, and each document's step by one over its
 tokens. That bounds the curvature, so a fixed step size is safe. A step is one number per target,
 and a rate follows from a document's memberships and the steps so far. No rate has to be stored
-between steps, only totals leave the tasks, and the texts are never shuffled.
+between steps, and only totals leave the tasks. The steps of a few sources travel with the tasks;
+those of many lie in a table that is joined to the documents. Both ways give the same rates.
 
 Where a source nearly is a domain, plain steps crawl. So each step carries on part of the one before
 (Beck and Teboulle, 2009), and that momentum starts afresh whenever the gaps have grown (O'Donoghue
 and Candès, 2015). Totals are linear in the rates, so looking ahead takes no further pass.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -26,21 +27,23 @@ from pyspark.sql import functions as F
 
 from glyphmill.functions.batches import as_lists, as_matrix
 from glyphmill.llm.arrays import split_words
-from glyphmill.llm.corpus import Batches, map_batches, texts_of, whole_text
+from glyphmill.llm.corpus import Batches, join_side, map_batches, texts_of, whole_text
 from glyphmill.llm.domain_classifier import DomainClassifier
 from glyphmill.sources.scratch import materialize
 
 MAX_RATE = 4.0
 MAX_STEPS = 60
 
-# The fit ends when no total is further than this share of all tokens from its target, or when a
-# step moves none by a tenth of that.
+# A target is met within the first share of all tokens and the second of its own, since among many
+# sources each is tiny. The fit ends when all are met, or when a step moves none by a tenth of that.
 TOLERANCE = 1e-4
+OWN_TOLERANCE = 1e-3
 
-# Without targets, a weight is the natural share to this power, which lifts the small ones. So many
-# of the largest sources then get a target of their own, and all others share one.
+# Without targets, a weight is the natural share to this power, which lifts the small ones.
 FLATTENING = 0.5
-MAX_SOURCES = 1024
+
+# The totals and pushes of more sources than this are kept in a table instead of in memory.
+SOURCES_IN_MEMORY = 1024
 
 Weights = Mapping[str | None, float]
 
@@ -52,10 +55,35 @@ class Step(NamedTuple):
     push: np.ndarray
 
 
+class Progress(NamedTuple):
+    """Token totals before and after the last step, with their targets, as arrays or as columns."""
+
+    target: np.ndarray | Column
+    scale: np.ndarray | Column
+    tolerance: np.ndarray | Column
+    before: np.ndarray | Column
+    expected: np.ndarray | Column
+
+    def push(self, momentum: float) -> np.ndarray | Column:
+        """The weighted gaps at the point that the momentum leads to."""
+        return (self.expected + momentum * (self.expected - self.before) - self.target) / self.scale
+
+    def missed(self) -> np.ndarray | Column:
+        """Whether each target is not met yet."""
+        return (self.expected - self.target) ** 2 > self.tolerance**2
+
+    def signs(self) -> list[np.ndarray | Column]:
+        """For each total, whether it is missed, whether it moved, and how its loss has grown."""
+        moved = (10 * (self.expected - self.before)) ** 2 > self.tolerance**2
+        growth = (self.expected - self.target) ** 2 - (self.before - self.target) ** 2
+        return [self.missed(), moved, growth / self.scale]
+
+
 class Descent(NamedTuple):
     """The gradient steps so far.
 
-    The last source is None, which stands for all that are not named. There may be no sources.
+    The last source is None, which stands for all that are not named. There are no sources here if
+    they have no targets, or if a table holds them.
     """
 
     n_domains: int
@@ -64,11 +92,18 @@ class Descent(NamedTuple):
     steps: Sequence[Step] = ()
 
     def rates(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        """Replay the descent from rates of 1: a step, then the projection onto the bounds."""
-        rates, places = np.ones(len(posteriors)), self.n_domains + self._number(sources)
-        before = rates
-        for momentum, push in self.steps:
-            change = posteriors @ push[: self.n_domains] + (push[places] if self.sources else 0)
+        """Replay the descent from rates of 1: a step, then the projection onto the bounds.
+
+        Each source is given by its name or, if a table holds it, by the list of its pushes.
+        """
+        if pa.types.is_list(sources.type):
+            by_source = as_matrix(sources, len(self.steps)).T
+        else:
+            places = self.n_domains + self._number(sources)
+            by_source = (push[places] if self.sources else 0 for _, push in self.steps)
+        before = rates = np.ones(len(posteriors))
+        for (momentum, push), own_push in zip(self.steps, by_source):
+            change = posteriors @ push[: self.n_domains] + own_push
             ahead = rates + momentum * (rates - before)
             before, rates = rates, np.clip(ahead - change, 0, self.max_rate)
         return rates
@@ -90,6 +125,8 @@ class Mixture(NamedTuple):
 
     ``members`` has the ``doc_id``, ``source``, ``n_tokens`` and ``posterior`` of its documents.
     The ``target`` and ``expected`` tokens are keyed by ("domain", name) and ("source", name).
+    Where sources are too many for memory, they are rows of ``source_table`` instead, with the
+    columns ``source``, ``target``, ``expected`` and ``pushes`` among others.
     """
 
     classifier: DomainClassifier
@@ -98,6 +135,7 @@ class Mixture(NamedTuple):
     descent: Descent
     target: dict[tuple[str, str | None], float]
     expected: dict[tuple[str, str | None], float]
+    source_table: DataFrame | None = None
 
 
 def fit_mixture(
@@ -114,7 +152,8 @@ def fit_mixture(
     With a ``source_column``, the sources get ``source_weights`` of them at the same time; null and
     unnamed sources share the weight of the key None. Tokens are words, and the total is by default
     that of ``docs``. What given weights omit gets none. Targets out of reach are approached as far
-    as the bounds and ``MAX_STEPS`` allow; ``expected`` shows how far.
+    as the bounds and ``MAX_STEPS`` allow; ``expected`` shows how far. Without ``source_weights``,
+    every source has a target of its own.
 
     Null and empty texts weigh nothing, a repeated row counts each time, and rows without an id are
     left out. Other columns are ignored, and an empty table has no members.
@@ -122,10 +161,15 @@ def fit_mixture(
     source = (F.col(source_column) if source_column else F.lit(None)).cast("string")
     members = _describe_members(texts_of(docs, source.alias("source")), classifier)
     facets = {"domain": (classifier.domains, weights)}
-    sources = []
-    if source_column:
-        named = _largest_sources(members) if source_weights is None else source_weights
-        sources = [*(name for name in named if name is not None), None]
+    sources, table = [], None
+    if source_column and source_weights is None:
+        table = members.groupBy("source").agg(F.sum("n_tokens").cast("double").alias("expected"))
+        named = [row.source for row in table.take(SOURCES_IN_MEMORY + 1)]
+        table = materialize(table) if len(named) > SOURCES_IN_MEMORY else None
+    else:
+        named = source_weights
+    if source_column and table is None:
+        sources = [*sorted(name for name in named if name is not None), None]
         facets["source"] = sources, source_weights
 
     descent = Descent(len(classifier.domains), sources, max_rate)
@@ -135,11 +179,17 @@ def fit_mixture(
     shares = [_shares(*facet, own) for facet, own in zip(facets.values(), by_facet)]
     target = budget * np.concatenate(shares)
 
-    scales = np.maximum(natural, 1) * len(facets)
-    descent, totals = _descend(members, descent, natural, target, scales, TOLERANCE * budget)
+    n_facets, widest = 2 if source_column else 1, TOLERANCE * max(float(budget), 1)
+    own_size = np.maximum(np.where(target > 0, target, natural), 1)
+    tolerance = np.minimum(OWN_TOLERANCE * own_size, widest)
+    progress = Progress(target, np.maximum(natural, 1) * n_facets, tolerance, natural, natural)
+    if table is not None:
+        table = _with_flattened_targets(table, float(budget), n_facets, widest)
+
+    descent, progress, table = _descend(members, descent, progress, table)
     keys = [(facet, name) for facet, (names, _) in facets.items() for name in names]
-    reports = (dict(zip(keys, tokens.tolist())) for tokens in (target, totals))
-    return Mixture(classifier, source, members, descent, *reports)
+    reports = (dict(zip(keys, tokens.tolist())) for tokens in (target, progress.expected))
+    return Mixture(classifier, source, members, descent, *reports, table)
 
 
 def mixture_rates(mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -154,10 +204,11 @@ def mixture_rates(mixture: Mixture, seed: int = 0) -> DataFrame:
         return pa.array(descent.rates(as_matrix(posteriors, len(domains)), sources))
 
     likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int")
-    rated = mixture.members.withColumns(
-        {"domain": F.element_at(F.lit(domains), likeliest), "rate": rate("posterior", "source")}
+    members, sources = _with_pushes(mixture.members, mixture.source_table)
+    rated = members.withColumns(
+        {"domain": F.element_at(F.lit(domains), likeliest), "rate": rate("posterior", sources)}
     )
-    return rated.withColumn("copies", _copies(F.col("rate"), seed))
+    return rated.drop("pushes").withColumn("copies", _copies(F.col("rate"), seed))
 
 
 def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
@@ -174,8 +225,14 @@ def resample(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
         return pa.array(descent.rates(classifier.posteriors(texts), sources))
 
     rows = docs.drop("copy_no").where(F.col("doc_id").isNotNull())
-    copies = _copies(rate(whole_text(), mixture.source), seed)
-    counted = rows.select(F.struct("*").alias("row"), copies.alias("n"))
+    rows = rows.select(F.struct("*").alias("row"), mixture.source.alias("source"))
+    rows, sources = _with_pushes(rows, mixture.source_table)
+    if mixture.source_table is not None:
+        unnamed = mixture.source_table.where("source IS NULL").first()
+        pushes = unnamed.pushes if unnamed else [0.0] * len(descent.steps)
+        sources = F.coalesce(sources, F.lit(pushes))
+    copies = _copies(rate(whole_text(), sources), seed)
+    counted = rows.select("*", "row.doc_id", "row.text").select("row", copies.alias("n"))
     repeated = counted.select("row", F.posexplode(F.array_repeat(F.lit(0), F.col("n"))))
     return repeated.select("row.*", F.col("pos").alias("copy_no"))
 
@@ -196,9 +253,31 @@ def _describe_members(texts: DataFrame, classifier: DomainClassifier) -> DataFra
     return materialize(map_batches(texts, describe, schema))
 
 
-def _largest_sources(members: DataFrame) -> list[str]:
-    sizes = members.groupBy("source").agg(F.sum("n_tokens").alias("size"))
-    return [row.source for row in sizes.orderBy(F.desc("size"), "source").take(MAX_SOURCES)]
+def _with_flattened_targets(
+    sizes: DataFrame, budget: float, n_facets: int, widest: float
+) -> DataFrame:
+    """The table of sources before the first step, with the columns of ``Progress``."""
+    natural = F.col("expected")
+    wanted = natural**FLATTENING
+    target = budget * wanted / (sizes.agg(F.sum(wanted)).first()[0] or 1)
+    return sizes.withColumns(
+        {
+            "target": target,
+            "scale": F.greatest(natural, F.lit(1)) * n_facets,
+            "tolerance": F.least(OWN_TOLERANCE * F.greatest(target, F.lit(1)), F.lit(widest)),
+            "before": natural,
+            "pushes": F.array().cast("array<double>"),
+        }
+    )
+
+
+def _with_pushes(rows: DataFrame, table: DataFrame | None) -> tuple[DataFrame, Column]:
+    """``rows``, and the column by which ``Descent.rates`` knows the ``source`` of each."""
+    if table is None:
+        return rows, F.col("source")
+    row_bytes = 32 + F.coalesce(F.octet_length("name"), F.lit(0)) + 8 * F.size("pushes")
+    side = join_side(table.selectExpr("source AS name", "pushes"), row_bytes)
+    return rows.join(side, F.expr("source <=> name"), "left").drop("name"), F.col("pushes")
 
 
 def _shares(names: Sequence, weights: Weights | None, natural: np.ndarray) -> np.ndarray:
@@ -212,28 +291,55 @@ def _shares(names: Sequence, weights: Weights | None, natural: np.ndarray) -> np
 
 
 def _descend(
-    members: DataFrame,
-    descent: Descent,
-    totals: np.ndarray,
-    target: np.ndarray,
-    scales: np.ndarray,
-    tolerance: float,
-) -> tuple[Descent, np.ndarray]:
-    """Add steps until the ``totals`` meet the ``target`` or stand still; returns both."""
-    before, streak = totals, 0
+    members: DataFrame, descent: Descent, progress: Progress, table: DataFrame | None
+) -> tuple[Descent, Progress, DataFrame | None]:
+    """Add steps until the totals of ``progress`` and ``table`` are on target or stand still."""
+    streak = 0
     for _ in range(MAX_STEPS):
         momentum = streak / (streak + 3)
-        push = (totals + momentum * (totals - before) - target) / scales
-        descent = descent._replace(steps=[*descent.steps, Step(momentum, push)])
-        before, totals = totals, _expected_totals(members, descent)
-        gap, moved = np.abs(totals - target).max(), np.abs(totals - before).max()
+        descent = descent._replace(steps=[*descent.steps, Step(momentum, progress.push(momentum))])
+        if table is None:
+            totals, signs = _expected_totals(members, descent), 0
+        else:
+            table, totals, signs = _step_in_table(members, descent, table)
+        progress = progress._replace(before=progress.expected, expected=totals)
+        n_missed, n_moved, growth = np.sum(progress.signs(), axis=1) + signs
         # Momentum also stands still as it turns round, so only a plain step can end the fit.
-        still = 10 * moved <= tolerance
-        if gap <= tolerance or (still and not momentum):
+        if not n_missed or not (n_moved or momentum):
             break
-        grown = np.sum(((totals - target) ** 2 - (before - target) ** 2) / scales) > 0
-        streak = 0 if grown or still else streak + 1
-    return descent, totals
+        streak = 0 if growth > 0 or not n_moved else streak + 1
+    return descent, progress, table
+
+
+def _step_in_table(
+    members: DataFrame, descent: Descent, table: DataFrame
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The table after the newest step, the totals of the domains, and the sums of its signs."""
+
+    @F.arrow_udf("double")
+    def rate(posteriors: pa.Array, pushes: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(as_matrix(posteriors, descent.n_domains), pushes))
+
+    def sums(columns: Iterable[Column]) -> Column:
+        return F.array(*(F.sum(column.cast("double")) for column in columns))
+
+    progress, domains = _table_progress(), range(descent.n_domains)
+    pushes = F.array_append("pushes", progress.push(descent.steps[-1].momentum))
+    pushed = table.withColumns({"pushes": pushes, "before": progress.expected})
+    rows, sources = _with_pushes(members, pushed)
+    rated = rows.withColumn("tokens", rate("posterior", sources) * F.col("n_tokens"))
+    reached = rated.groupBy(F.col("source").alias("name")).agg(
+        F.sum("tokens").alias("expected"),
+        sums(F.col("tokens") * F.col("posterior")[i] for i in domains).alias("by_domain"),
+    )
+    joined = pushed.drop("expected", "by_domain").join(reached, F.expr("source <=> name"))
+    table = materialize(joined.drop("name"))
+    summary = table.agg(sums(F.col("by_domain")[i] for i in domains), sums(progress.signs()))
+    return table, *map(np.array, summary.first())
+
+
+def _table_progress() -> Progress:
+    return Progress(*map(F.col, Progress._fields))
 
 
 def _expected_totals(members: DataFrame, descent: Descent) -> np.ndarray:

@@ -3,6 +3,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from glyphmill.llm import mixing
 from glyphmill.llm.corpus import read_corpus
 from glyphmill.llm.domain_classifier import train_domain_classifier
 from glyphmill.llm.mixing import fit_mixture, mixture_rates, resample
@@ -69,6 +70,30 @@ def test_targets_are_met_where_sources_and_domains_almost_coincide(docs, classif
     assert sum(row.rate * row.n_tokens for row in rows) == pytest.approx(9500, rel=1e-3)
 
 
+def test_thousands_of_equal_sources_all_keep_their_documents(spark):
+    docs = documents(spark, [prose(0, 20)] * 2000).selectExpr("*", "doc_id AS origin")
+    one_domain = train_domain_classifier(docs, labels_of(spark, []))
+    mixture = fit_mixture(docs, one_domain, source_column="origin")
+    rates = [row.rate for row in mixture_rates(mixture).collect()]
+    assert (min(rates), max(rates)) == pytest.approx((1, 1))
+    assert sorted(row.doc_id for row in resample(docs, mixture).collect()) == list(range(2000))
+
+
+def test_a_table_of_sources_gives_the_same_rates_as_memory(docs, classifier, monkeypatch):
+    docs = docs.selectExpr("*", "nullif(int(sqrt(doc_id % 37)), 2) AS origin")
+    in_memory = fit_mixture(docs, classifier, source_column="origin")
+    monkeypatch.setattr(mixing, "SOURCES_IN_MEMORY", 2)
+    in_table = fit_mixture(docs, classifier, source_column="origin")
+    rates = {i: row.rate for i, row in by_id(mixture_rates(in_table)).items()}
+    assert rates == pytest.approx({r.doc_id: r.rate for r in mixture_rates(in_memory).collect()})
+    reached = {("source", row.source): row.expected for row in in_table.source_table.collect()}
+    assert in_table.expected | reached == pytest.approx(in_memory.target, rel=1e-3)
+
+    with_unseen_source = docs.replace(3, 99, "origin")
+    mixes = [resample(with_unseen_source, mixture).collect() for mixture in (in_memory, in_table)]
+    assert Counter(mixes[0]) == Counter(mixes[1])
+
+
 def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
     mixture = fit_mixture(docs, classifier, {"east": 1}, max_rate=2)
     rates = by_id(mixture_rates(mixture))
