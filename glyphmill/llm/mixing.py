@@ -16,6 +16,7 @@ Where a source nearly is a domain, plain steps crawl. So each step carries on pa
 and Candès, 2015). Totals are linear in the rates, so looking ahead takes no further pass.
 """
 
+import warnings
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -31,9 +32,6 @@ from glyphmill.llm.corpus import Batches, join_side, map_batches, texts_of, whol
 from glyphmill.llm.domain_classifier import DomainClassifier
 from glyphmill.sources.scratch import materialize
 
-MAX_RATE = 4.0
-MAX_STEPS = 60
-
 # A target is met within the first share of all tokens and the second of its own, since among many
 # sources each is tiny. The fit ends when all are met, or when a step moves none by a tenth of that.
 TOLERANCE = 1e-4
@@ -45,9 +43,16 @@ FLATTENING = 0.5
 # The totals and pushes of more sources than this are kept in a table instead of in memory.
 SOURCES_IN_MEMORY = 1024
 
+# A warning counts all missed targets, and spells out so many of the widest gaps.
+GAPS_IN_WARNING = 20
+
 Weights = Mapping[str | None, float]
 
 
+class MissedTargetsWarning(UserWarning):
+    """A fit came to rest before all its targets were met."""
+
+
 class Step(NamedTuple):
     """The share of the last move that is made again, and a push for every domain, then source."""
 
@@ -88,7 +93,7 @@ class Descent(NamedTuple):
 
     n_domains: int
     sources: Sequence[str | None]
-    max_rate: float
+    max_rate: float | None
     steps: Sequence[Step] = ()
 
     def rates(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
@@ -145,15 +150,18 @@ def fit_mixture(
     source_column: str | None = None,
     source_weights: Weights | None = None,
     total_tokens: int | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float | None = None,
 ) -> Mixture:
-    """Fit rates from 0 to ``max_rate`` that give the domains ``weights`` of ``total_tokens``.
+    """Fit rates of 0 or more that give the domains ``weights`` of ``total_tokens``.
 
     With a ``source_column``, the sources get ``source_weights`` of them at the same time; null and
     unnamed sources share the weight of the key None. Tokens are words, and the total is by default
-    that of ``docs``. What given weights omit gets none. Targets out of reach are approached as far
-    as the bounds and ``MAX_STEPS`` allow; ``expected`` shows how far. Without ``source_weights``,
-    every source has a target of its own.
+    that of ``docs``. What given weights omit gets none. Without ``source_weights``, every source
+    has a target of its own.
+
+    Rates have no upper bound unless ``max_rate`` is given. The fit goes on until the targets are
+    met or the totals stand still, as they do where targets conflict or are out of reach. Then a
+    ``MissedTargetsWarning`` sets the targets against the expected tokens.
 
     Null and empty texts weigh nothing, a repeated row counts each time, and rows without an id are
     left out. Other columns are ignored, and an empty table has no members.
@@ -188,6 +196,7 @@ def fit_mixture(
 
     descent, progress, table = _descend(members, descent, progress, table)
     keys = [(facet, name) for facet, (names, _) in facets.items() for name in names]
+    _warn_of_misses(keys, progress, table)
     reports = (dict(zip(keys, tokens.tolist())) for tokens in (target, progress.expected))
     return Mixture(classifier, source, members, descent, *reports, table)
 
@@ -295,7 +304,7 @@ def _descend(
 ) -> tuple[Descent, Progress, DataFrame | None]:
     """Add steps until the totals of ``progress`` and ``table`` are on target or stand still."""
     streak = 0
-    for _ in range(MAX_STEPS):
+    while True:
         momentum = streak / (streak + 3)
         descent = descent._replace(steps=[*descent.steps, Step(momentum, progress.push(momentum))])
         if table is None:
@@ -306,9 +315,8 @@ def _descend(
         n_missed, n_moved, growth = np.sum(progress.signs(), axis=1) + signs
         # Momentum also stands still as it turns round, so only a plain step can end the fit.
         if not n_missed or not (n_moved or momentum):
-            break
+            return descent, progress, table
         streak = 0 if growth > 0 or not n_moved else streak + 1
-    return descent, progress, table
 
 
 def _step_in_table(
@@ -342,6 +350,25 @@ def _table_progress() -> Progress:
     return Progress(*map(F.col, Progress._fields))
 
 
+def _warn_of_misses(keys: Sequence[tuple], progress: Progress, table: DataFrame | None) -> None:
+    places = np.flatnonzero(progress.missed())
+    misses = [(*keys[i], progress.target[i], progress.expected[i]) for i in places]
+    n_missed = len(misses)
+    if table is not None:
+        missed = table.where(_table_progress().missed())
+        widest = missed.orderBy(F.expr("abs(target - expected)").desc(), "source")
+        n_missed += missed.count()
+        misses += [("source", r.source, r.target, r.expected) for r in widest.take(GAPS_IN_WARNING)]
+    if n_missed:
+        misses.sort(key=lambda miss: -abs(miss[2] - miss[3]))
+        gaps = "; ".join(
+            f"{facet} {name!r}: target {target:.1f}, expected {expected:.1f}"
+            for facet, name, target, expected in misses[:GAPS_IN_WARNING]
+        )
+        message = f"the mixture misses {n_missed} of its targets; the widest gaps in tokens: {gaps}"
+        warnings.warn(message, MissedTargetsWarning, stacklevel=3)
+
+
 def _expected_totals(members: DataFrame, descent: Descent) -> np.ndarray:
     """One stage without a shuffle, in which every core returns one vector of totals."""
     nothing = np.zeros(descent.n_domains + len(descent.sources))

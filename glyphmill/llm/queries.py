@@ -78,10 +78,12 @@ def domain_mixture(
     domain: str = "lang",
     weights: Sequence[str] = (),
     source_weights: Sequence[str] = (),
+    max_rate: float | None = None,
 ) -> DataFrame:
     """Give every document a sampling rate, so that sources and domains get target token shares.
 
-    Weights are written as in 'en=0.5'. Without them the natural shares are flattened.
+    Weights are written as in 'en=0.5'. Without them the natural shares are flattened. Rates have
+    no upper bound unless ``max_rate`` is given. Targets that are missed are reported in a warning.
     """
 
     def parsed(pairs: Sequence[str]) -> dict[str, float] | None:
@@ -89,7 +91,9 @@ def domain_mixture(
 
     docs = read_corpus(spark, data_dir)
     classifier = learn_domains(docs, read_corpus(spark, data_dir, "labels"), domain)
-    mixture = fit_mixture(docs, classifier, parsed(weights), "source", parsed(source_weights))
+    mixture = fit_mixture(
+        docs, classifier, parsed(weights), "source", parsed(source_weights), max_rate=max_rate
+    )
     return mixture_rates(mixture).select(
         "doc_id",
         "source",

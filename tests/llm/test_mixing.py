@@ -104,6 +104,26 @@ def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
         fit_mixture(docs, classifier, {"west": 1})
 
 
+def test_a_rare_language_is_lifted_all_the_way_to_its_target(spark, classifier):
+    docs = documents(spark, [prose(seed, 200, "north" if seed else "south") for seed in range(100)])
+    rates = by_id(mixture_rates(fit_mixture(docs, classifier)))
+    assert rates[0].rate == pytest.approx(100 / (1 + 99**0.5), rel=1e-2)
+
+
+def test_a_slow_fit_goes_on_until_its_targets_are_met(spark, classifier):
+    # One northern document is not from the web, and it alone can close the gap.
+    docs = documents(spark, [prose(0, 200)] * 800 + [prose(0, 200, "south")] * 800)
+    docs = docs.selectExpr("*", "IF(doc_id < 799, 'web', NULL) AS origin")
+    mixture = fit_mixture(docs, classifier, {"north": 3, "south": 2}, "origin", {"web": 1, None: 1})
+    assert mixture.expected == pytest.approx(mixture.target, rel=1e-3, abs=1)
+    assert len(mixture.descent.steps) > 60
+
+
+def test_missed_targets_are_reported(docs, classifier):
+    with pytest.warns(UserWarning, match=r"domain 'east': target 20000\.0, expected \d+"):
+        fit_mixture(docs, classifier, {"east": 1}, total_tokens=20_000, max_rate=2)
+
+
 def test_labels_that_texts_do_not_reveal_give_the_priors(spark, docs):
     labels = labels_of(spark, ((i, "ab"[i % 4 == 0]) for i in range(len(LANGUAGES))))
     mixture = fit_mixture(docs, train_domain_classifier(docs, labels), {"a": 3, "b": 1})

@@ -44,7 +44,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert ids["decontamination"] == ids["secret_scan"] == [*range(101), 105]
     assert kept["secret_scan"][100].text.endswith("password=[SECRET]")
     assert [text for _, text in kept["secret_scan"][:100]] == clean
-    assert sum(doc_id < 10 for doc_id in ids["mixing"]) == pytest.approx(40, abs=2)
+    # Flattening lifts 2,000 southern words among 50,091 to 8,485, which is a rate of 4.24.
+    assert sum(doc_id < 10 for doc_id in ids["mixing"]) == pytest.approx(42.4, abs=2)
 
 
 def test_an_empty_corpus(spark, tmp_path):
