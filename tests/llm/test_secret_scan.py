@@ -74,6 +74,23 @@ def test_random_keys_are_found_and_ordinary_strings_are_not(spark):
     assert not any(result[i].secrets for i in range(len(keys), len(texts)))
 
 
+@pytest.mark.parametrize(
+    "before, after, encoding",
+    [
+        ("é https://host.example/v1/user-keys/", "", "base62"),
+        ("https://host.example/v1/user_keys/", "/show", "base64_url"),
+        ("files/c++_build-", "_old/notes", "base62"),
+    ],
+)
+def test_keys_are_found_inside_runs_that_fit_no_encoding(spark, before, after, encoding):
+    # The addresses and their keys are made up for the test.
+    keys = [random_key(seed, 40, encoding) for seed in range(200)]
+    texts = [f"{before}{candidate}{after}" for candidate in keys + ORDINARY * 20]
+    result = by_id(secret_scan.redact_secrets(documents(spark, texts)))
+    assert sum(result[i].text == f"{before}[SECRET]{after}" for i in range(len(keys))) >= 190
+    assert all(result[i].text == texts[i] for i in range(len(keys), len(texts)))
+
+
 def test_each_test_sees_its_own_regularity():
     alphabet = "".join(randomness.ENCODINGS["base62"])
     zigzag = "".join(low + high for low, high in zip(alphabet[:31], alphabet[31:]))
