@@ -2,16 +2,16 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from glyphmill.session import fill_in_settings
 from glyphmill.sources.file_store import LISTING_SCHEMA, list_tree
+from glyphmill.sources.filesystem import exists, locate, qualify
 from glyphmill.sources.scratch import materialize, short_lived_scratch
 from glyphmill.sources.tables import SCHEMAS
-from glyphmill.sources.versioned import VersionedTable
 
 # A backlog is worked off in batches of this size, so that a failure loses one batch at most.
 BYTES_PER_BATCH = 256 << 30
@@ -40,49 +40,50 @@ class Feed:
         # A file stream refuses the path of a single file, but not a pattern that matches one.
         return self._reader().schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
 
-    def process_batches(self, rows: DataFrame, step: Callable[[DataFrame, int], None]) -> None:
+    def process_batches(
+        self,
+        rows: DataFrame,
+        step: Callable[[DataFrame, int], None],
+        refill: Callable[[], None] | None = None,
+    ) -> None:
         """Run a stream by calling ``step`` with each batch and its number.
 
         After a stop the last batch may come again, so ``step`` must be safe to repeat. If there is
         state, ``step`` must read the batch whole even then: state advances only as it is read.
+        ``refill`` is called once per ``interval``, to add to the table that the stream reads.
         """
 
         def run_step(batch: DataFrame, batch_id: int) -> None:
             with short_lived_scratch(self.spark):
                 step(batch, batch_id)
 
-        self._run(rows.writeStream.outputMode("update").foreachBatch(run_step))
+        self._run(rows.writeStream.outputMode("update").foreachBatch(run_step), refill)
 
     def process_new_files(self, root: str, step: Callable[[DataFrame, int], None]) -> None:
         """Like :meth:`process_batches`, for the listing of the files that appear below ``root``.
 
         Spark's file source passes over empty files and over names that begin with ``_`` or ``.``,
-        so the executors list the tree instead. A batch is noted in ``arrivals`` before its step
-        and in ``arrivals_done`` after it; one that is only in the first is delivered again.
+        so the executors list the tree instead. New paths are appended to the table ``listed``, one
+        Parquet file per batch, and the stream reads that table.
         """
-        arrivals = VersionedTable(self.spark, f"{self.output}/arrivals", LISTING_SCHEMA)
-        done = VersionedTable(self.spark, f"{self.output}/arrivals_done", "batch_id bigint")
-
-        def deliver_open_batches() -> None:
-            for batch_id in sorted(set(arrivals.versions()).difference(done.versions())):
-                with short_lived_scratch(self.spark):
-                    step(arrivals.read([batch_id]).drop("version"), batch_id)
-                done.write_row({"batch_id": batch_id}, batch_id)
-
-        def look(*_) -> None:
-            deliver_open_batches()
+        output = qualify(self.spark, self.output)
+        if exists(f"{output}/arrivals"):
+            # Batch numbers would start again, and steps pass over the numbers they have stored.
+            raise ValueError(f"{output} keeps its progress in an older layout; use a new folder")
+        listed = f"{output}/listed"
+        filesystem, path = locate(listed)
+        filesystem.create_dir(path)
+
+        def look() -> None:
             with short_lived_scratch(self.spark):
-                listing = list_tree(self.spark, root)
-                new = materialize(listing.join(arrivals.read(), "file_path", "left_anti"))
-                n_batches = self._count_batches(new)
-                for part in range(n_batches):
-                    arrivals.write(new.where(f"pmod(hash(file_path), {n_batches}) = {part}"))
-            deliver_open_batches()
-
-        if self.interval is None:
-            look()
-        else:
-            self._run(self.spark.readStream.format("rate").load().writeStream.foreachBatch(look))
+                known = self.spark.read.schema(LISTING_SCHEMA).parquet(listed)
+                new = materialize(list_tree(self.spark, root).join(known, "file_path", "left_anti"))
+                if n_batches := self._count_batches(new):
+                    new.repartition(n_batches).write.parquet(listed, mode="append")
+
+        look()
+        reader = replace(self, files_per_batch=1)._reader()
+        self.process_batches(reader.schema(LISTING_SCHEMA).parquet(listed), step, look)
 
     def append_to_table(self, rows: DataFrame, table: str, *partition_by: str) -> DataFrame:
         """Run a stream by appending each row exactly once to a Parquet table, and return that."""
@@ -105,7 +106,11 @@ class Feed:
             return math.ceil(n_bytes / BYTES_PER_BATCH)
         return math.ceil(n_files / self.files_per_batch)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _interval_seconds(self) -> float:
+        length = "SELECT unix_millis(timestamp_millis(0) + CAST(? AS INTERVAL))"
+        return max(self.spark.sql(length, [self.interval]).first()[0], 1) / 1000
+
+    def _run(self, writer: DataStreamWriter, refill: Callable[[], None] | None = None) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.output}/progress").trigger(**trigger)
 
@@ -124,4 +129,11 @@ class Feed:
             # A stream takes a copy of the settings as it starts, so the session gets its own back.
             for key in borrowed:
                 self.spark.conf.unset(key)
+        if refill and self.interval:
+            try:
+                seconds = self._interval_seconds()
+                while not query.awaitTermination(seconds):
+                    refill()
+            finally:
+                query.stop()
         query.awaitTermination()

@@ -150,7 +150,8 @@ def test_a_folder_stream_sees_hidden_folders_and_empty_files(spark, data, output
     for label, folder in enumerate(["/.old", "/_inbox", "/a"]):
         builders.write_tree(data, builders.pair(f"{folder}/train", [label]))
     builders.write_tree(data, builders.raw_pair("/blank/train", builders.TINY_IMAGE_FILE, b""))
-    with monkeypatch.context() as patch, pytest.raises(NameError):
+    failure = pytest.raises(StreamingQueryException, match="NameError: name 'to_sample_rows'")
+    with monkeypatch.context() as patch, failure:
         patch.delattr(file_feed, "to_sample_rows")
         file_feed.stream_idx_ingest(spark, str(data), files_per_batch=4, output=output)
 
@@ -160,6 +161,23 @@ def test_a_folder_stream_sees_hidden_folders_and_empty_files(spark, data, output
     assert refused.collect() == [("/blank", "bad_labels")]
 
 
+def test_a_folder_stream_resumes_from_its_checkpoint(spark, data, output):
+    root, seen = f"file:{builders.write_tree(data, {'/.a': b'', '/_b': b''})}", []
+
+    def step(files, batch_id):
+        seen.append((batch_id, *(row.file_path for row in files.collect())))
+        if len(seen) == 2:
+            raise OSError("the machine went away")
+
+    feed = Feed(spark, output, files_per_batch=1)
+    with pytest.raises(StreamingQueryException, match="went away"):
+        feed.process_new_files(root, step)
+    feed.process_new_files(root, step)
+    assert [batch_id for batch_id, _ in seen] == [0, 1, 1] and seen[1] == seen[2]
+    assert {path for _, path in seen} == {"/.a", "/_b"}
+    assert os.path.exists(f"{output}/progress/commits/1")
+
+
 def test_with_an_interval_a_folder_is_watched_until_the_stream_is_stopped(spark, data, output):
     batches = SimpleQueue()
     root = f"file:{builders.write_tree(data, {'/first': b''})}"
