@@ -35,7 +35,7 @@ def matched_plainly(text):
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -64,6 +64,14 @@ def test_known_shapes_at_their_limits(spark, tmp_path):
     assert [result[i][1:5] for i in range(len(texts))] == [matched_plainly(t)[:4] for t in texts]
 
 
+def test_an_assignment_spans_its_name_and_its_value(spark, tmp_path):
+    texts = [f'\U0001f600 Token = "{"a1" * 12}" passwd:short']
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spans = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(spans.encode()).hexdigest()
+    assert secret_spans(spark, str(tmp_path)).collect() == [(0, 1, 0, 1, digest, spans)]
+
+
 def test_random_keys_are_found_and_ordinary_strings_are_not(spark):
     encodings = ["base62", "base64", "base32", "upper_hex"]
     keys = [random_key(seed, 24 + seed % 40, encodings[seed % 4]) for seed in range(200)]
