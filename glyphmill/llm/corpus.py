@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glyphmill.session import fill_in_settings
+from glyphmill.session import in_bounded_batches
 from glyphmill.sources.fingerprints import files_of_tables
 from glyphmill.sources.scratch import materialize
 from glyphmill.sources.tables import table_path
@@ -26,9 +26,6 @@ BROADCAST_BYTES = 16 << 20
 MAX_SPREAD_BYTES = 128 << 20
 MIN_TASK_BYTES = 1 << 20
 
-# Texts vary too much in length for a row count to bound the memory of a Python worker.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20)}
-
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -64,8 +61,7 @@ def in_fold(n_folds: int, fold: int) -> Column:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over batches of bounded size, unless the session has its own bound."""
-    fill_in_settings(rows.sparkSession, BATCH_SETTINGS)
-    return rows.mapInArrow(work, schema)
+    return in_bounded_batches(rows).mapInArrow(work, schema)
 
 
 def join_side(rows: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
