@@ -7,6 +7,7 @@ import pytest
 from glyphmill.functions.network import Network
 from glyphmill.operators import packing, training
 from glyphmill.operators.fitting import Recipe, Splits, fit
+from glyphmill.operators.training import TrainingOptions
 from tests import builders, serial
 
 MB = 1 << 20
@@ -91,3 +92,12 @@ def test_features_are_made_a_portion_at_a_time(plain_session, limit_bytes):
     images = plain_session.range(0, 6000, 1, 1).selectExpr("binary(repeat('3', 784)) AS pixels")
     sums = packing.sum_feature_vectors(packing.add_feature_vectors(images).drop("pixels"))
     assert [row.feature_sum for row in sums.collect()] == pytest.approx([784 / 5] * 6000)
+
+
+@pytest.mark.parametrize("leg_bytes", [MB, 64 * N_INPUTS], ids=["one leg", "two legs"])
+def test_copies_of_the_records_are_streamed(splits, stream_lanes, leg_bytes):
+    stream_lanes()
+    recipes = [Recipe(str(copies), START, 16, copies=copies) for copies in (1, 3)]
+    weights = final_weights(fit(splits, recipes, 1, TrainingOptions(leg_bytes=leg_bytes)))
+    for copies in 1, 3:
+        assert_serial(weights[str(copies)], serial.shards_of(TRAIN.repeated(copies), 16))
