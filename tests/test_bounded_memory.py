@@ -6,7 +6,7 @@ import pytest
 
 from glyphmill.functions.network import Network
 from glyphmill.operators import packing, training
-from glyphmill.operators.fitting import Recipe, Splits, fit
+from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer
 from glyphmill.operators.training import TrainingOptions
 from tests import builders, serial
 
@@ -101,3 +101,13 @@ def test_copies_of_the_records_are_streamed(splits, stream_lanes, leg_bytes):
     weights = final_weights(fit(splits, recipes, 1, TrainingOptions(leg_bytes=leg_bytes)))
     for copies in 1, 3:
         assert_serial(weights[str(copies)], serial.shards_of(TRAIN.repeated(copies), 16))
+
+
+def test_streamed_training_resumes_with_a_new_trainer(splits, stream_lanes):
+    stream_lanes()
+    recipe = Recipe("model", START)
+    model = recipe.model_row(splits, first_shard=0, round_no=0)
+    for _ in range(2):
+        with open_trainer(splits, [recipe]) as trainer:
+            model = trainer.next_round(model)
+    assert_serial(model["weights"], serial.shards_of(TRAIN, 4), rounds=2)
