@@ -6,7 +6,7 @@ import pytest
 
 from glyphmill.functions.network import Network
 from glyphmill.operators import packing, training
-from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer
+from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer, starting_models
 from glyphmill.operators.training import TrainingOptions
 from tests import builders, serial
 
@@ -111,3 +111,11 @@ def test_streamed_training_resumes_with_a_new_trainer(splits, stream_lanes):
         with open_trainer(splits, [recipe]) as trainer:
             model = trainer.next_round(model)
     assert_serial(model["weights"], serial.shards_of(TRAIN, 4), rounds=2)
+
+
+def test_shard_models_that_are_kept_are_streamed_and_then_averaged(splits, stream_lanes):
+    stream_lanes()
+    recipes = [Recipe("model", START)]
+    with open_trainer(splits, recipes) as trainer:
+        (model,) = trainer.average(trainer.train_shards(starting_models(splits, recipes))).collect()
+    assert_serial(model.weights, serial.shards_of(TRAIN, 4))
