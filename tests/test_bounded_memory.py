@@ -119,3 +119,11 @@ def test_shard_models_that_are_kept_are_streamed_and_then_averaged(splits, strea
     with open_trainer(splits, recipes) as trainer:
         (model,) = trainer.average(trainer.train_shards(starting_models(splits, recipes))).collect()
     assert_serial(model.weights, serial.shards_of(TRAIN, 4))
+
+
+def test_lanes_of_many_shards_are_streamed_across_files(splits, stream_lanes, configure):
+    stream_lanes()
+    configure("spark.sql.files.maxRecordsPerFile", 45)
+    weights = final_weights(fit(splits, [Recipe(str(n), START, n) for n in (4, 64)], 1))
+    for n_shards in 4, 64:
+        assert_serial(weights[str(n_shards)], serial.shards_of(TRAIN, n_shards))
