@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from glyphmill.functions.network import Network
-from glyphmill.operators import packing, training
+from glyphmill.operators import packing, scoring, training
 from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer, starting_models
 from glyphmill.operators.training import TrainingOptions
 from tests import builders, serial
@@ -127,3 +127,12 @@ def test_lanes_of_many_shards_are_streamed_across_files(splits, stream_lanes, co
     weights = final_weights(fit(splits, [Recipe(str(n), START, n) for n in (4, 64)], 1))
     for n_shards in 4, 64:
         assert_serial(weights[str(n_shards)], serial.shards_of(TRAIN, n_shards))
+
+
+def test_pixel_lists_are_classified_a_portion_at_a_time(plain_session, limit_bytes):
+    limit_bytes(scoring, "as_matrix", 12 * MB)
+    images = plain_session.range(0, 6000, 1, 1).selectExpr("array_repeat(9, 784) AS pixels")
+    network = Network.random(n_hidden=2)
+    expected = network.probabilities(np.full((1, 784), 9)).max()
+    confidences = [row.confidence for row in scoring.classify(images, network).collect()]
+    assert confidences == pytest.approx([expected] * 6000)
