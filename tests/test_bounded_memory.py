@@ -8,6 +8,7 @@ from glyphmill.functions.network import Network
 from glyphmill.operators import packing, scoring, training
 from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer, starting_models
 from glyphmill.operators.training import TrainingOptions
+from glyphmill.sources.file_store import FolderStore
 from tests import builders, serial
 
 MB = 1 << 20
@@ -136,3 +137,16 @@ def test_pixel_lists_are_classified_a_portion_at_a_time(plain_session, limit_byt
     expected = network.probabilities(np.full((1, 784), 9)).max()
     confidences = [row.confidence for row in scoring.classify(images, network).collect()]
     assert confidences == pytest.approx([expected] * 6000)
+
+
+def test_pieces_of_files_are_fetched_a_portion_at_a_time(spark, tmp_path, monkeypatch):
+    content, readers = np.random.default_rng(0).bytes(8 * MB), []
+    (tmp_path / "file").write_bytes(content)
+    monkeypatch.setattr(
+        "pyspark.sql.functions.arrow_udf", lambda read, _: lambda piece: readers.append(read)
+    )
+    FolderStore(spark.range(0), 1).fetch_together("piece")
+    pieces = [{"uri": f"file:{tmp_path}/file", "offset": k * MB, "length": MB} for k in range(8)]
+    portions = list(readers[0](iter([pa.array([{"piece": piece} for piece in pieces])])))
+    assert [len(portion) for portion in portions] == [2] * 4
+    assert b"".join(pa.concat_arrays(portions).field("piece").to_pylist()) == content
