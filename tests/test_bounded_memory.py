@@ -150,3 +150,15 @@ def test_pieces_of_files_are_fetched_a_portion_at_a_time(spark, tmp_path, monkey
     portions = list(readers[0](iter([pa.array([{"piece": piece} for piece in pieces])])))
     assert [len(portion) for portion in portions] == [2] * 4
     assert b"".join(pa.concat_arrays(portions).field("piece").to_pylist()) == content
+
+
+def test_resumed_shuffled_rounds_are_the_same_streamed_and_cached(splits, stream_lanes):
+    recipe = Recipe("model", START)
+    options = TrainingOptions(batch_size=4, shuffle=True, window_batches=7)
+    expected = final_weights(fit(splits, [recipe], 2, options))["model"]
+    stream_lanes()
+    model = recipe.model_row(splits, first_shard=0, round_no=0)
+    for _ in range(2):
+        with open_trainer(splits, [recipe], options) as trainer:
+            model = trainer.next_round(model)
+    np.testing.assert_allclose(np.frombuffer(model["weights"]), np.frombuffer(expected), atol=1e-12)
