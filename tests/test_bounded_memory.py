@@ -6,9 +6,11 @@ import pytest
 
 from glyphmill.functions.network import Network
 from glyphmill.operators import packing, scoring, training
+from glyphmill.operators.digit_files import DigitFiles
 from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer, starting_models
+from glyphmill.operators.pair_table import feature_cache
 from glyphmill.operators.training import TrainingOptions
-from glyphmill.sources.file_store import FolderStore
+from glyphmill.sources.file_store import FolderStore, open_store
 from tests import builders, serial
 
 MB = 1 << 20
@@ -162,3 +164,15 @@ def test_resumed_shuffled_rounds_are_the_same_streamed_and_cached(splits, stream
         with open_trainer(splits, [recipe], options) as trainer:
             model = trainer.next_round(model)
     np.testing.assert_allclose(np.frombuffer(model["weights"]), np.frombuffer(expected), atol=1e-12)
+
+
+def test_records_from_the_feature_cache_are_streamed(spark, tmp_path, stream_lanes):
+    stream_lanes(784)
+    rows = builders.file_rows(builders.pair("/a/train", builders.cycle(90)))
+    data = builders.write_tables(tmp_path / "data", {"idx_files": rows})
+    files, cache = DigitFiles(open_store(spark, data)), feature_cache(spark, f"{tmp_path}/cache")
+    files.fill(cache)
+    start = Network.random(n_hidden=2)
+    weights = final_weights(fit(files.splits(cache), [Recipe("model", start, 1)], 1))
+    shard = serial.file_records(data, "/a/train-images-idx3-ubyte")
+    assert_serial(weights["model"], [shard], start=start)
