@@ -8,6 +8,7 @@ from glyphmill.functions.network import Network
 from glyphmill.operators import packing, scoring, training
 from glyphmill.operators.digit_files import DigitFiles
 from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer, starting_models
+from glyphmill.operators.fleet import fit_fleet
 from glyphmill.operators.pair_table import feature_cache
 from glyphmill.operators.training import TrainingOptions
 from glyphmill.sources.file_store import FolderStore, open_store
@@ -176,3 +177,15 @@ def test_records_from_the_feature_cache_are_streamed(spark, tmp_path, stream_lan
     weights = final_weights(fit(files.splits(cache), [Recipe("model", start, 1)], 1))
     shard = serial.file_records(data, "/a/train-images-idx3-ubyte")
     assert_serial(weights["model"], [shard], start=start)
+
+
+def test_the_large_models_of_a_fleet_are_streamed(spark, splits, stream_lanes):
+    stream_lanes()
+    plans = spark.sql(
+        "SELECT 'model' AS model_name, 1 AS train_set, 1 AS test_set, 4 AS n_shards, 0L AS n_test,"
+        f" 400L AS n_train, 0.001D AS learning_rate, {N_INPUTS} AS n_inputs, 4 AS n_hidden"
+    )
+    train = splits.train.selectExpr("*", "1 AS train_set")
+    test = splits.test.selectExpr("*", "1 AS test_set")
+    fitted = fit_fleet(plans, train, test, Network.random, rounds=1, small_bytes=0)
+    assert_serial(final_weights(fitted)["model"], serial.shards_of(TRAIN, 4))
