@@ -189,3 +189,9 @@ def test_the_large_models_of_a_fleet_are_streamed(spark, splits, stream_lanes):
     test = splits.test.selectExpr("*", "1 AS test_set")
     fitted = fit_fleet(plans, train, test, Network.random, rounds=1, small_bytes=0)
     assert_serial(final_weights(fitted)["model"], serial.shards_of(TRAIN, 4))
+
+
+def test_shards_of_unequal_length_are_streamed(splits, stream_lanes):
+    stream_lanes()
+    weights = final_weights(fit(splits, [Recipe("model", START, 2, "spread")], 1))
+    assert_serial(weights["model"], [TRAIN.cut(0, 201), TRAIN.cut(201, N_TRAIN)])
