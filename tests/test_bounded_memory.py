@@ -1,5 +1,7 @@
 """Python tasks hold a bounded part of their records, and give the same results for it."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -195,3 +197,12 @@ def test_shards_of_unequal_length_are_streamed(splits, stream_lanes):
     stream_lanes()
     weights = final_weights(fit(splits, [Recipe("model", START, 2, "spread")], 1))
     assert_serial(weights["model"], [TRAIN.cut(0, 201), TRAIN.cut(201, N_TRAIN)])
+
+
+def test_shuffled_legs_are_the_same_streamed_and_cached(splits, stream_lanes):
+    recipes = [Recipe("model", START, remainder="last")]
+    options = TrainingOptions(batch_size=4, shuffle=True, window_batches=7)
+    expected = final_weights(fit(splits, recipes, 1, options))["model"]
+    stream_lanes()
+    in_legs = final_weights(fit(splits, recipes, 1, replace(options, leg_bytes=56 * N_INPUTS)))
+    np.testing.assert_allclose(np.frombuffer(in_legs["model"]), np.frombuffer(expected), atol=1e-12)
