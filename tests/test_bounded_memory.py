@@ -206,3 +206,12 @@ def test_shuffled_legs_are_the_same_streamed_and_cached(splits, stream_lanes):
     stream_lanes()
     in_legs = final_weights(fit(splits, recipes, 1, replace(options, leg_bytes=56 * N_INPUTS)))
     np.testing.assert_allclose(np.frombuffer(in_legs["model"]), np.frombuffer(expected), atol=1e-12)
+
+
+def test_every_streamed_shard_gives_its_own_model(splits, stream_lanes):
+    stream_lanes()
+    recipes = [Recipe("model", START)]
+    with open_trainer(splits, recipes) as trainer:
+        models = sorted(trainer.train_shards(starting_models(splits, recipes)).collect())
+    for model, shard in zip(models, serial.shards_of(TRAIN, 4), strict=True):
+        assert_serial(model.weights, [shard])
