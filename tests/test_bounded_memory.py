@@ -215,3 +215,9 @@ def test_every_streamed_shard_gives_its_own_model(splits, stream_lanes):
         models = sorted(trainer.train_shards(starting_models(splits, recipes)).collect())
     for model, shard in zip(models, serial.shards_of(TRAIN, 4), strict=True):
         assert_serial(model.weights, [shard])
+
+
+def test_stored_lanes_are_streamed_anew_in_every_round(splits, stream_lanes):
+    stream_lanes()
+    weights = final_weights(fit(splits, [Recipe("model", START)], 3))
+    assert_serial(weights["model"], serial.shards_of(TRAIN, 4), rounds=3)
