@@ -37,10 +37,17 @@ from glyphmill.sources.scratch import materialize
 SMALL_MODEL_BYTES = 16 << 20
 SMALL_MODEL_WORK = 2e9
 
+# A final model with the test metrics of all its rounds.
+RESULT_SCHEMA = (
+    f"{MODEL_SCHEMA},"
+    " history array<struct<round_no: int, n_test: bigint, loss: double, accuracy: double>>"
+)
+
 _SETTINGS = ["model_name", "n_shards", "n_train", "learning_rate", "n_inputs", "n_hidden"]
 _HISTORY_COLUMNS = ["model_name", "round_no", "n_train", "n_test", "loss", "accuracy"]
 
 Start = Callable[[int, int], Network]
+Store = Callable[[DataFrame], DataFrame]
 
 
 def work_per_round() -> Column:
@@ -62,6 +69,7 @@ def fit_fleet(
     rounds: int = DEFAULT_ROUNDS,
     options: TrainingOptions = IN_ORDER,
     small_bytes: int = SMALL_MODEL_BYTES,
+    store: Store = materialize,
 ) -> Fitted:
     """Train one model for each row of ``plans`` and test it after every round.
 
@@ -70,6 +78,9 @@ def fit_fleet(
     ``n_test``. ``train`` has ``train_set``, ``record_no``, ``n_records``, packed ``inputs`` and
     ``label``; ``test`` likewise has ``test_set``. ``start`` makes a network from its layer sizes.
     A model without test records has null metrics.
+
+    ``store`` writes the results (``RESULT_SCHEMA``) and returns them as read back. A caller that
+    keeps the models passes its own, and so saves a scratch copy of all their weights.
     """
     require_count("rounds", rounds, 1)
     plans = materialize(plans.withColumn("is_small", fits_one_task(small_bytes)))
@@ -81,11 +92,12 @@ def fit_fleet(
     cores = plans.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(2 * cores, math.ceil((bytes_of_small or 0) / SMALL_MODEL_BYTES))
     fleet = _Fleet(train, test, start, rounds, options)
-    small = fleet.fit_within_tasks(plans.where("is_small"), n_tasks)
-    if not n_large:
-        return small
-    large = fleet.fit_across_tasks(plans.where("NOT is_small"), cores)
-    return Fitted(small.models.union(large.models), small.history.union(large.history))
+    results = fleet.fit_within_tasks(plans.where("is_small"), n_tasks)
+    if n_large:
+        results = results.unionByName(fleet.fit_across_tasks(plans.where("NOT is_small"), cores))
+    results = store(results)
+    history = results.selectExpr("model_name", "n_train", "inline(history)")
+    return Fitted(results.drop("history"), history.select(_HISTORY_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -96,10 +108,9 @@ class _Fleet:
     rounds: int
     options: TrainingOptions
 
-    def fit_within_tasks(self, plans: DataFrame, n_tasks: int) -> Fitted:
+    def fit_within_tasks(self, plans: DataFrame, n_tasks: int) -> DataFrame:
         start, rounds, options = self.start, self.rounds, self.options
-        schema = f"{MODEL_SCHEMA}, n_test bigint, loss double, accuracy double"
-        arrow_schema = arrow_schema_of(schema)
+        arrow_schema = arrow_schema_of(RESULT_SCHEMA)
 
         def fit_one(records: pa.Table, tests: pa.Table) -> pa.Table:
             model = _starting_model(records.select(_SETTINGS)[:1].to_pylist()[0], start)
@@ -109,22 +120,19 @@ class _Fleet:
             for round_no in range(1, rounds + 1):
                 model["round_no"] = round_no
                 model["weights"] = share_of_mean(model, train_epochs(records, model, {}, options))
-                report = model | {"weights": None, "n_test": len(labels)}
+                report = {"round_no": round_no, "n_test": len(labels)}
                 if len(labels):
                     predictions, losses = network_of(model).score(inputs, labels)
                     report |= {"loss": losses.mean(), "accuracy": (predictions == labels).mean()}
                 reports.append(report)
-            reports[-1]["weights"] = model["weights"]
-            return pa.Table.from_pylist(reports, arrow_schema)
+            return pa.Table.from_pylist([model | {"history": reports}], arrow_schema)
 
         shards = options.deal_into_windows(self._shards(plans)).select(*_SETTINGS, *EPOCH_COLUMNS)
         tests = self.test.join(plans, "test_set").select("model_name", "inputs", "label")
         spread = (rows.repartition(n_tasks, "model_name") for rows in (shards, tests))
-        reports = materialize(cogroup(*spread, ["model_name"]).applyInArrow(fit_one, schema))
-        models = reports.where(f"round_no = {rounds}").drop("n_test", "loss", "accuracy")
-        return Fitted(models, reports.select(_HISTORY_COLUMNS))
+        return cogroup(*spread, ["model_name"]).applyInArrow(fit_one, RESULT_SCHEMA)
 
-    def fit_across_tasks(self, plans: DataFrame, n_tasks: int) -> Fitted:
+    def fit_across_tasks(self, plans: DataFrame, n_tasks: int) -> DataFrame:
         start, arrow_schema = self.start, arrow_schema_of(MODEL_SCHEMA)
 
         def initialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,8 +154,10 @@ class _Fleet:
         to_test = trained.join(plans.select("model_name", "test_set"), "model_name")
         metrics = evaluate_model_rows(to_test, self.test, key, ["test_set"]).drop("n_test")
         every_round = plans.selectExpr("*", f"explode(sequence(1, {self.rounds})) AS round_no")
-        history = materialize(every_round.join(metrics, key, "left").select(_HISTORY_COLUMNS))
-        return Fitted(trained.where(f"round_no = {self.rounds}"), history)
+        reports = every_round.join(metrics, key, "left").groupBy("model_name").agg(
+            F.expr("sort_array(collect_list(struct(round_no, n_test, loss, accuracy))) AS history")
+        )
+        return trained.where(f"round_no = {self.rounds}").join(reports, "model_name")
 
     def _shards(self, plans: DataFrame) -> DataFrame:
         return cut_into_shards(self.train.join(plans, "train_set"), "n_shards")

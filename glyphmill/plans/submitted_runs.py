@@ -1,7 +1,8 @@
 """The job that works through ``train_runs``, the queue of submitted training runs."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +10,21 @@ from pyspark.sql import functions as F
 from glyphmill.functions.labels import is_class
 from glyphmill.functions.network import DEFAULT_LEARNING_RATE, Network
 from glyphmill.operators.fitting import HISTORY_SCHEMA, Fitted
-from glyphmill.operators.fleet import SMALL_MODEL_WORK, fit_fleet, fits_one_task, work_per_round
+from glyphmill.operators.fleet import (
+    RESULT_SCHEMA,
+    SMALL_MODEL_BYTES,
+    SMALL_MODEL_WORK,
+    Store,
+    fit_fleet,
+    fits_one_task,
+    work_per_round,
+)
 from glyphmill.operators.models import to_weights_table
 from glyphmill.operators.numbering import close_gaps
 from glyphmill.operators.pair_table import PairTable, feature_cache, read_cached_splits
 from glyphmill.operators.shard_results import with_defaults
 from glyphmill.operators.sharding import require_count
-from glyphmill.operators.training import DEFAULT_ROUNDS, MODEL_SCHEMA, shuffled
+from glyphmill.operators.training import DEFAULT_ROUNDS, shuffled
 from glyphmill.sources.file_store import FileStore, open_store
 from glyphmill.sources.idx_catalog import PAIR_KEY, describe_pairs
 from glyphmill.sources.idx_reader import (
@@ -49,13 +58,22 @@ class RunResults:
     """
 
     def __init__(self, spark: SparkSession, output: str):
-        self._models = VersionedTable(spark, f"{output}/models", MODEL_SCHEMA)
+        self._models = VersionedTable(spark, f"{output}/models", RESULT_SCHEMA)
         self._history = VersionedTable(spark, f"{output}/history", HISTORY_SCHEMA)
         self._summary = VersionedTable(spark, f"{output}/summary", SUMMARY_SCHEMA)
 
-    def add(self, runs: DataFrame, fitted: Fitted) -> None:
-        """Store a wave: ``runs`` with ``run_id`` and ``model_name``, and their fitted models."""
-        version = self._models.write(fitted.models)
+    def add(self, runs: DataFrame, train: Callable[[Store], Fitted]) -> None:
+        """Store a wave: ``runs`` with ``run_id`` and ``model_name``, and what ``train`` fits.
+
+        The weights go straight from the tasks that train them into the table ``models``.
+        """
+        version = self._models.next_version()
+
+        def store(models: DataFrame) -> DataFrame:
+            self._models.write(models, version)
+            return self._models.read([version]).drop("version")
+
+        fitted = train(store)
         self._history.write(fitted.history, version)
         summary = runs.select("run_id", "model_name").join(fitted.summary(), "model_name")
         self._summary.write(summary, version)
@@ -108,7 +126,7 @@ def train_submitted_runs(
         cache = feature_cache(spark, f"{output}/cache")
         records = _load_records(store, members, _needed_pairs(pairs, accepted), cache)
         for wave in waves:
-            results.add(wave, _train(wave, records, rounds))
+            results.add(wave, partial(_train, wave, records, rounds))
 
     refused = runs.where("status IS NOT NULL").select("run_id", "status")
     return results.summary().unionByName(refused, allowMissingColumns=True)
@@ -202,7 +220,7 @@ def _load_records(
     return close_gaps(records, ["split", "pair"])
 
 
-def _train(runs: DataFrame, records: DataFrame, rounds: int) -> Fitted:
+def _train(runs: DataFrame, records: DataFrame, rounds: int, store: Store) -> Fitted:
     return fit_fleet(
         runs.drop("run_id", "status", "is_cached").distinct(),
         records.where("split = 'train'").withColumnRenamed("pair", "train_set"),
@@ -210,4 +228,6 @@ def _train(runs: DataFrame, records: DataFrame, rounds: int) -> Fitted:
         Network.random,
         rounds,
         shuffled(),
+        SMALL_MODEL_BYTES,
+        store,
     )

@@ -1,9 +1,11 @@
 """Python tasks hold a bounded part of their records, and give the same results for it."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from glyphmill.functions.network import Network
@@ -13,7 +15,9 @@ from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer, start
 from glyphmill.operators.fleet import fit_fleet
 from glyphmill.operators.pair_table import feature_cache
 from glyphmill.operators.training import TrainingOptions
+from glyphmill.plans.submitted_runs import train_submitted_runs
 from glyphmill.sources.file_store import FolderStore, open_store
+from glyphmill.sources.scratch import shared_folder
 from tests import builders, serial
 
 MB = 1 << 20
@@ -221,3 +225,15 @@ def test_stored_lanes_are_streamed_anew_in_every_round(splits, stream_lanes):
     stream_lanes()
     weights = final_weights(fit(splits, [Recipe("model", START)], 3))
     assert_serial(weights["model"], serial.shards_of(TRAIN, 4), rounds=3)
+
+
+def test_the_weights_of_a_submitted_run_are_written_once(spark, tmp_path):
+    files = builders.pair("/a/train", builders.cycle(8)) | builders.pair("/a/t10k", [1])
+    runs = [(1, "/a", None, None, None, None, 5, builders.march(1))]
+    tables = {"idx_files": builders.file_rows(files), "train_runs": runs}
+    data = builders.write_tables(tmp_path, tables)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    earlier = set(shared.rglob("part-*.parquet"))
+    assert train_submitted_runs(spark, data, rounds=1).first().status == "trained"
+    written = [pq.read_metadata(file) for file in set(shared.rglob("part-*.parquet")) - earlier]
+    assert sum(file.num_rows for file in written if "weights" in file.schema.names) == 1
