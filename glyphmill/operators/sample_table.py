@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glyphmill.operators.packing import pack_any_pixels, unpack_any_pixels
 from glyphmill.operators.samples import once_per_sample
 from glyphmill.sources.versioned import VersionedTable
 
@@ -27,13 +28,11 @@ class SampleTable:
 
         def new_rows(deliveries: DataFrame, part: str) -> DataFrame:
             known = stored.where(f"part = '{part}'").select("sample_id")
-            new = once_per_sample(deliveries).join(known, "sample_id", "left_anti")
-            return new.selectExpr("*", f"'{part}' AS part")
+            return once_per_sample(deliveries).join(known, "sample_id", "left_anti")
 
-        load = new_rows(images, "image").unionByName(
-            new_rows(labels, "label"), allowMissingColumns=True
-        )
-        return self._log.write(load)
+        # Removing copies sorts the rows, and packed pixels take a quarter of the memory.
+        new_images = unpack_any_pixels(new_rows(pack_any_pixels(images), "image"))
+        return self._log.write_parts({"image": new_images, "label": new_rows(labels, "label")})
 
     def read(self) -> DataFrame:
         """The samples; ``image_load`` and ``label_load`` tell which loads brought the two parts."""

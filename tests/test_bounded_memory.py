@@ -1,5 +1,6 @@
 """Python tasks hold a bounded part of their records, and give the same results for it."""
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from glyphmill.functions.network import Network
 from glyphmill.operators import packing, scoring, training
@@ -14,10 +16,12 @@ from glyphmill.operators.digit_files import DigitFiles
 from glyphmill.operators.fitting import Recipe, Splits, fit, open_trainer, starting_models
 from glyphmill.operators.fleet import fit_fleet
 from glyphmill.operators.pair_table import feature_cache
+from glyphmill.operators.sample_table import SampleTable
 from glyphmill.operators.training import TrainingOptions
 from glyphmill.plans.submitted_runs import train_submitted_runs
 from glyphmill.sources.file_store import FolderStore, open_store
 from glyphmill.sources.scratch import shared_folder
+from glyphmill.sources.tables import read_deliveries
 from tests import builders, serial
 
 MB = 1 << 20
@@ -237,3 +241,22 @@ def test_the_weights_of_a_submitted_run_are_written_once(spark, tmp_path):
     assert train_submitted_runs(spark, data, rounds=1).first().status == "trained"
     written = [pq.read_metadata(file) for file in set(shared.rglob("part-*.parquet")) - earlier]
     assert sum(file.num_rows for file in written if "weights" in file.schema.names) == 1
+
+
+def test_a_load_sorts_packed_pixels_and_stores_them_unchanged(spark, tmp_path, monkeypatch, capsys):
+    lists = [[0, 255], [], None, [None, 1], [-1], [256]]
+    rows = [(k, 1, "train", pixels, builders.march(1)) for k, pixels in enumerate(lists)]
+    data = builders.write_tables(tmp_path / "data", {"images": rows * 2, "image_labels": []})
+    write = DataFrameWriter.parquet
+
+    def explaining(writer, path, **options):
+        assert not options.get("partitionBy"), "a partitioned write sorts the pixel lists"
+        writer._df.explain("formatted")
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explaining)
+    table = SampleTable(spark, f"{tmp_path}/samples")
+    table.merge(*read_deliveries(spark, data))
+    sorts = re.findall(r"\) Sort\nInput \[\d+\]: (.*pixels.*)", capsys.readouterr().out)
+    assert sorts and all("damaged_pixels" in columns for columns in sorts)
+    assert sorted(table.read().select("sample_id", "pixels").collect()) == list(enumerate(lists))
