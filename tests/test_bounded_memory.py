@@ -231,6 +231,34 @@ def test_stored_lanes_are_streamed_anew_in_every_round(splits, stream_lanes):
     assert_serial(weights["model"], serial.shards_of(TRAIN, 4), rounds=3)
 
 
+@pytest.mark.parametrize("leg_bytes", [MB, 84 * N_INPUTS], ids=["one leg", "two legs"])
+def test_models_with_equal_shards_read_one_stored_copy(spark, splits, stream_lanes, leg_bytes):
+    recipes = [
+        Recipe("small", START, 3),
+        Recipe("other shards", START, 3, "last"),
+        Recipe("quick", START, 3, learning_rate=0.01),
+        Recipe("large", Network.random(N_INPUTS, 6), 3),
+    ]
+    options = TrainingOptions(batch_size=4, shuffle=True, window_batches=7)
+    expected = final_weights(fit(splits, recipes, 1, options))
+    stream_lanes()
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    with open_trainer(splits, recipes, replace(options, leg_bytes=leg_bytes)) as trainer:
+        files = shared.glob("*/legs_to_go=*/lane=*/part-*")
+        assert sum(pq.read_metadata(file).num_rows for file in files) == 402 + 403
+        models = trainer.train_rounds(starting_models(splits, recipes)).collect()
+    assert sorted(model.model_name for model in models) == sorted(expected)
+    for model in models:
+        weights = np.frombuffer(expected[model.model_name])
+        np.testing.assert_allclose(np.frombuffer(model.weights), weights, atol=1e-12)
+
+
+def test_the_largest_network_gets_the_first_lanes(splits):
+    recipes = [Recipe(str(size), Network.random(N_INPUTS, size)) for size in (2, 8, 4)]
+    firsts = starting_models(splits, recipes).select("n_hidden", "first_shard").collect()
+    assert dict(firsts) == {8: 0, 4: 4, 2: 8}
+
+
 def test_the_weights_of_a_submitted_run_are_written_once(spark, tmp_path):
     files = builders.pair("/a/train", builders.cycle(8)) | builders.pair("/a/t10k", [1])
     runs = [(1, "/a", None, None, None, None, 5, builders.march(1))]
